@@ -44,7 +44,7 @@ def _with_anchors(rows: DataFrame, series: Series, columns: Sequence[str]) -> Da
             ]
         carried = numbered.groupBy(BLOCK).agg(*from_other_blocks)
         anchors = {name: F.coalesce(anchor, name) for name, anchor in nearest_within(BLOCK).items()}
-        return numbered.join(carried, BLOCK).withColumns(anchors)
+        return numbered.join(carried, BLOCK).withColumns(anchors).drop(BLOCK)
 
     return series.route(rows, short=by_window, long=by_block)
 

@@ -47,7 +47,7 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, headers: Mapping[st
     found = spark.read.options(**_DIALECT).csv(path).columns
     require_columns(found, wanted, path)
     layout = {
-        wanted.get(header, f"_unused_{number}"): schema[wanted[header]] if header in wanted else "binary"
+        wanted.get(header, f"_unused_{number}"): schema[wanted[header]] if header in wanted else "string"
         for number, header in enumerate(found)
     }
     return null_non_finite(_reader(spark, layout).csv(path).select(*schema))
