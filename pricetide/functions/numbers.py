@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import add
@@ -12,8 +11,11 @@ from pyspark.sql import functions as F
 
 
 def finite(value: Column) -> Column:
-    """Null in place of NaN and the infinities. Spark orders NaN above infinity, so one test covers all."""
-    return F.when(F.abs(value) < math.inf, value)
+    """Null in place of NaN and the infinities, whose difference from themselves is NaN.
+
+    Without a branch, Spark evaluates a costly ``value`` only once.
+    """
+    return F.nanvl(value - (value - value), F.lit(None))
 
 
 def total(terms: Iterable[Column]) -> Column:

@@ -38,7 +38,7 @@ def parse_number(text: Column) -> Column:
 
     The pattern comes first because a bare cast reads ``7d`` as 7 and ``nan`` as a number.
     """
-    return F.when(matches(text, NUMBER_PATTERN), finite(text.try_cast("double")))
+    return finite(F.when(matches(text, NUMBER_PATTERN), text.try_cast("double")))
 
 
 def parse_price(text: Column) -> Column:

@@ -33,7 +33,7 @@ def penalized_weights(
     for _ in range(_MAX_STEPS):
         active = np.flatnonzero(signs)
         goal = np.zeros_like(weights)
-        goal[active] = np.linalg.solve(gram[np.ix_(active, active)], moment[active] - l1 * signs[active])
+        goal[active] = np.linalg.solve(gram[active][:, active], moment[active] - l1 * signs[active])
         crossing = np.flatnonzero(goal * signs < 0)
         if crossing.size:
             shares = weights[crossing] / (weights[crossing] - goal[crossing])
@@ -86,15 +86,25 @@ class ElasticNet(LinearLearner):
         return self.fit_prefixes(x, y, [len(y)])[0]
 
     def fit_prefixes(self, x: np.ndarray, y: np.ndarray, sizes: Sequence[int]) -> list[Parameters]:
-        fits, weights = [], None
-        for size in sizes:
-            (centre, scale), (intercept, _) = centre_and_scale(x[:size]), centre_and_scale(y[:size])
-            scaled = (x[:size] - centre) / scale
-            gram, moment = scaled.T @ scaled / size, scaled.T @ (y[:size] - intercept) / size
-            weights = penalized_weights(gram, moment, *self.penalties(size), start=weights)
-            fits.append({"centre": centre, "scale": scale, "weights": weights, "intercept": intercept})
+        # Running sums serve all prefixes. Taken around the first row, they are exactly zero for a constant column.
+        values, counts = np.column_stack([x, y])[: sizes[-1]], np.array(sizes)
+        offsets = values - values[0]
+        means = offsets.cumsum(axis=0)[counts - 1] / counts[:, None]
+        products = np.cumsum([part.T @ part for part in np.split(offsets, sizes[:-1])], axis=0)
+        covariances = products / counts[:, None, None] - means[:, :, None] * means[:, None, :]
+        fits: list[Parameters] = []
+        for size, mean, covariance in zip(sizes, values[0] + means, covariances):
+            fits.append(self.fit_moments(size, mean, covariance, start=fits[-1]["weights"] if fits else None))
         return fits
 
+    def fit_moments(self, row_count: int, mean: np.ndarray, covariance: np.ndarray, start: np.ndarray | None = None) -> Parameters:
+        """Fit from the means and population covariances of the features and, in last place, the label."""
+        variance = covariance.diagonal()[:-1]
+        scale = np.sqrt(np.where(variance > 0, variance, 1.0))
+        gram, moment = covariance[:-1, :-1] / scale / scale[:, None], covariance[:-1, -1] / scale
+        weights = penalized_weights(gram, moment, *self.penalties(row_count), start)
+        return {"centre": mean[:-1], "scale": scale, "weights": weights, "intercept": mean[-1]}
+
 
 @dataclass(frozen=True)
 class Lasso(ElasticNet):

@@ -36,7 +36,7 @@ def by_series(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], task
 def _predict_splits(learner: Learner, x: np.ndarray, y: np.ndarray, train_rows: np.ndarray) -> np.ndarray:
     predicted = np.full(len(y), np.nan)
     sizes = np.unique(train_rows[train_rows > 0]).astype(int).tolist()
-    for size, parameters in zip(sizes, learner.fit_prefixes(x, y, sizes)):
+    for size, parameters in zip(sizes, learner.fit_prefixes(x, y, sizes) if sizes else []):
         predicted[train_rows == size] = learner.predict(parameters, x[train_rows == size])
     return predicted
 

@@ -18,6 +18,9 @@ from pricetide.models.learner import Learner, Parameters, centre_and_scale
 
 _ROWS_PER_YEAR = 12
 
+# Few enough for the sums of all their splits to stay in the processor's cache.
+_NODES_AT_ONCE = 96
+
 
 def _whole_units(values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``values`` as whole multiples of a unit, small enough for all weighted sums to be exact in single precision.
@@ -28,12 +31,21 @@ def _whole_units(values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, n
     return np.rint(values / unit).astype(np.float32), unit
 
 
-def _side_scores(sums: np.ndarray, l1: np.ndarray | None, l2: float) -> np.ndarray:
-    """The loss that a leaf saves, from its row count ``sums[0]`` and its target sum ``sums[1]``."""
-    counts, totals = sums
-    scores = np.square(totals if l1 is None else totals - np.minimum(np.maximum(totals, -l1), l1))
-    scores /= counts + np.float32(l2 or 1e-9)
-    return scores
+def _split_scores(left: np.ndarray, l1: np.ndarray | None = None, l2: float = 0.0) -> np.ndarray:
+    """The loss that each split's two leaves save, from the row count ``left[0]`` and target sum ``left[1]``.
+
+    Splits run along the last axis. The first sends all rows left, so it also gives the node's totals.
+    """
+    scores = []
+    for sums in (left, left[..., :1] - left):
+        saved = np.abs(sums[1])
+        if l1 is not None:
+            saved -= l1
+            saved.clip(0, np.inf, out=saved)
+        saved *= saved
+        saved /= sums[0] + (l2 or 1e-9)
+        scores.append(saved)
+    return np.add(*scores, out=scores[0])
 
 
 @dataclass(frozen=True)
@@ -101,7 +113,7 @@ class RandomForest(TreeEnsemble):
             split = np.zeros(len(samples), np.intp)
             if depth < self.max_depth:
                 splittable = np.flatnonzero(samples.sum(axis=1) >= 2 * self.min_leaf_rows)
-                for chunk in np.array_split(splittable, len(splittable) // 128 + 1):
+                for chunk in np.array_split(splittable, len(splittable) // _NODES_AT_ONCE + 1):
                     split[chunk] = self._best_splits(goes_left, target, samples[chunk].astype(np.float32))
             links.append(offset + node_of)
             splits.append(split)
@@ -118,9 +130,8 @@ class RandomForest(TreeEnsemble):
     def _best_splits(self, goes_left: np.ndarray, target: np.ndarray, weights: np.ndarray) -> np.ndarray:
         cells = np.stack([weights, weights * _whole_units(target, weights)[0]])
         left = cells @ goes_left
-        right = left[:, :, :1] - left
-        scores = _side_scores(left, None, 0) + _side_scores(right, None, 0)
-        scores[:, 1:] *= np.minimum(left[0], right[0])[:, 1:] >= self.min_leaf_rows
+        scores, counts = _split_scores(left), left[0]
+        scores[:, 1:] *= ((counts >= self.min_leaf_rows) & (counts <= counts[:, :1] - self.min_leaf_rows))[:, 1:]
         return scores.argmax(axis=1)
 
 
@@ -144,37 +155,46 @@ class BoostedTrees(TreeEnsemble):
         return ranks < np.maximum(np.floor(share * eligible.sum(axis=1, keepdims=True)), 1)
 
     def _grow(self, goes_left: np.ndarray, y: np.ndarray, in_fit: np.ndarray) -> list[Parameters]:
-        fits, leaves = len(in_fit), 2**self.max_depth
+        fits, node_count = len(in_fit), 2 ** (self.max_depth + 1)
         seen_rows = self._draw(0, in_fit, self.row_share).astype(np.float32)
         seen_features = self._draw(1, np.ones((1, goes_left.shape[1] // self.bins), bool), self.feature_share)
         eligible = np.insert(seen_features.repeat(self.bins, axis=2), 0, True, axis=2).astype(np.float32)
-        goes_right = 1 - goes_left.T.astype(np.intp, order="C")
         base = np.array([centre_and_scale(y[mask])[0] for mask in in_fit])
         residuals = y - base[:, None]
-        split, value = np.zeros((fits, self.trees, 2 * leaves), np.intp), np.zeros((fits, self.trees, 2 * leaves))
-        each_fit, each_row = np.arange(fits)[:, None], np.arange(len(y))
+        split, value = np.zeros((self.trees, node_count, fits), np.intp), np.zeros((self.trees, node_count, fits))
         for tree, weights in enumerate(seen_rows):
-            target, unit = _whole_units(residuals, weights)
-            l1 = (self.l1 / unit).astype(np.float32) if self.l1 else None
-            cells = np.stack([weights, weights * target])[:, None]
-            # Nodes are numbered as in a heap: 1 is the root, and 2n and 2n + 1 are the children of n.
-            nodes, left = np.ones(weights.shape, np.intp), cells @ goes_left
-            for depth in range(self.max_depth):
-                level = 2**depth
-                if depth:
-                    first_born = cells * (nodes == np.arange(level, 2 * level, 2)[:, None, None])
-                    sums = (first_born.reshape(-1, len(y)) @ goes_left).reshape(left.shape)
-                    left = np.stack([sums, left - sums], axis=2).reshape(2, level, fits, -1)
-                scores = _side_scores(left, l1, self.l2) + _side_scores(left[..., :1] - left, l1, self.l2)
-                scores *= eligible[tree]
-                split[:, tree, level : 2 * level] = scores.argmax(axis=2).T
-                nodes = 2 * nodes + goes_right[split[each_fit, tree, nodes], each_row]
-            slots = (nodes + 2 * leaves * each_fit).ravel()
-            counts, totals = (np.bincount(slots, part.ravel(), 2 * leaves * fits) for part in (weights, weights * residuals))
-            steps = (totals - totals.clip(-self.l1, self.l1)) / np.maximum(counts + self.l2, 1)
-            value[:, tree] = self.learning_rate * steps.reshape(fits, -1)
-            residuals -= value[each_fit, tree, nodes]
-        starts = 2 * leaves * np.arange(self.trees)
-        children = (starts[:, None] + np.arange(4 * leaves) % (2 * leaves)).reshape(-1, 2)
-        shared = {"roots": starts + 1, "children": children}
-        return [{**shared, "split": split[at].ravel(), "value": value[at].ravel(), "base": base[at]} for at in range(fits)]
+            leaves = self._grow_one(goes_left, residuals, weights, eligible[tree], split[tree])
+            counts, sums = (np.bincount(leaves.ravel(), part.ravel(), value[0].size) for part in (weights, weights * residuals))
+            steps = self.learning_rate * (sums - sums.clip(-self.l1, self.l1)) / np.maximum(counts + self.l2, 1)
+            value[tree] = steps.reshape(node_count, fits)
+            residuals -= steps[leaves]
+        starts = node_count * np.arange(self.trees)
+        shape = {"roots": starts + 1, "children": (starts[:, None] + np.arange(2 * node_count) % node_count).reshape(-1, 2)}
+        return [shape | {"split": split[..., at].ravel(), "value": value[..., at].ravel(), "base": base[at]} for at in range(fits)]
+
+    def _grow_one(
+        self, goes_left: np.ndarray, residuals: np.ndarray, weights: np.ndarray, eligible: np.ndarray, split: np.ndarray
+    ) -> np.ndarray:
+        """Grow the next tree of every fit into ``split[node, fit]``; return each row's leaf as a flat index into it.
+
+        Nodes are numbered as in a heap: 1 is the root, and 2n and 2n + 1 are the children of n.
+        """
+        fits, rows = weights.shape
+        target, unit = _whole_units(residuals, weights)
+        l1 = (self.l1 / unit).astype(np.float32) if self.l1 else None
+        cells = np.array([weights, weights * target])[:, None]
+        each_fit, row_starts = np.arange(fits)[:, None], np.arange(rows) * goes_left.shape[1]
+        nodes, left = np.ones(weights.shape, np.intp), cells @ goes_left
+        for depth in range(self.max_depth):
+            level = 2**depth
+            if depth:
+                # Only left children are summed. A right child is its parent less its sibling.
+                left_children = cells * (nodes == np.arange(level, 2 * level, 2)[:, None, None])
+                parents, left = left, np.empty((2, level, *left.shape[2:]), np.float32)
+                left[:, 0::2] = (left_children.reshape(-1, rows) @ goes_left).reshape(parents.shape)
+                np.subtract(parents, left[:, 0::2], out=left[:, 1::2])
+            scores = _split_scores(left, l1, self.l2)
+            scores *= eligible
+            split[level : 2 * level] = scores.argmax(axis=2)
+            nodes = 2 * nodes + (goes_left.take(row_starts + split.take(nodes * fits + each_fit)) == 0)
+        return nodes * fits + each_fit

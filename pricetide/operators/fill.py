@@ -4,47 +4,50 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.operators.series import BLOCK, LENGTH, POSITION, Series, before, number_blocks, so_far
+from pricetide.operators.series import BLOCK, LENGTH, POSITION, Series, number_blocks
 
-
-def _known(column: str) -> Column:
-    return F.expr(f"if(`{column}` is null, null, struct({POSITION} as at, `{column}` as value))")
+# For each side: the sort order that meets it first, and the aggregate for a block's cell nearest to the next block.
+_SIDES = {"previous": ("asc", "max_by"), "next": ("desc", "min_by")}
 
 
 def _with_anchors(rows: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
     """Add ``position`` and, for each column, the nearest known cell on either side, the row itself included.
 
-    The anchors are structs (at, value) named ``_previous_<column>`` and ``_next_<column>``. The next one
-    comes from a running frame in reverse order, because a frame that ends at the last row is quadratic.
+    Its value is ``_<side>_<column>`` and its position ``_<side>_<column>_at``. The next cell comes from a
+    running frame in reverse order, because a frame that ends at the last row takes quadratic time.
     """
-    known = {column: _known(column) for column in columns}
-    sides = {"_previous": (F.asc, F.max), "_next": (F.desc, F.min)}
-
-    def nearest_within(*partition: str) -> dict[str, Column]:
-        anchors = {}
-        for side, (direction, _) in sides.items():
-            frame = so_far(Window.partitionBy(*partition).orderBy(direction(POSITION)))
-            anchors |= {f"{side}_{name}": F.last(cell, True).over(frame) for name, cell in known.items()}
-        return anchors
+    places = [f"if(`{name}` is null, null, {POSITION}) as `{name}_at`" for name in columns]
+    cells = {cell: f"{name}_at" for name in columns for cell in (name, f"{name}_at")}
+    kept = [f"`{name}`" for name in (*rows.columns, POSITION)]
+
+    def nearest_within(partition: str) -> dict[str, str]:
+        return {
+            f"`_{side}_{cell}`": f"last(`{cell}`, true) over "
+            f"(partition by {partition} order by {POSITION} {order} rows unbounded preceding)"
+            for side, (order, _) in _SIDES.items()
+            for cell in cells
+        }
 
     def by_window(part: DataFrame) -> DataFrame:
-        numbered = part.withColumn(POSITION, F.row_number().over(series.window).cast("long"))
-        return numbered.withColumns(nearest_within(*series.keys))
+        placed = part.withColumn(POSITION, F.row_number().over(series.window)).selectExpr("*", *places)
+        anchors = nearest_within(", ".join(f"`{key}`" for key in series.keys))
+        return placed.selectExpr(*kept, *[f"{anchor} as {name}" for name, anchor in anchors.items()])
 
     def by_block(part: DataFrame) -> DataFrame:
-        numbered = number_blocks(series.in_blocks(part), series, F.lit(1)).drop(LENGTH)
-        from_other_blocks = []
-        for side, (direction, outermost) in sides.items():
-            frame = before(series.across_blocks.orderBy(direction(BLOCK)))
-            from_other_blocks += [
-                F.last(outermost(cell), True).over(frame).alias(f"{side}_{name}") for name, cell in known.items()
-            ]
-        carried = numbered.groupBy(BLOCK).agg(*from_other_blocks)
-        anchors = {name: F.coalesce(anchor, name) for name, anchor in nearest_within(BLOCK).items()}
-        return numbered.join(carried, BLOCK).withColumns(anchors).drop(BLOCK)
+        placed = number_blocks(series.in_blocks(part), series, F.lit(1)).drop(LENGTH).selectExpr("*", *places)
+        same_series = ", ".join(f"{BLOCK}.`{key}`" for key in series.keys)
+        from_other_blocks = [
+            f"last({nearest}(`{cell}`, `{place}`), true) over (partition by {same_series} order by {BLOCK} {order} "
+            f"rows between unbounded preceding and 1 preceding) as `_{side}_{cell}`"
+            for side, (order, nearest) in _SIDES.items()
+            for cell, place in cells.items()
+        ]
+        carried = placed.groupBy(BLOCK).agg(*map(F.expr, from_other_blocks))
+        anchors = [f"coalesce({anchor}, {name}) as {name}" for name, anchor in nearest_within(BLOCK).items()]
+        return placed.join(carried, BLOCK).selectExpr(*kept, *anchors)
 
     return series.route(rows, short=by_window, long=by_block)
 
@@ -56,19 +59,20 @@ def interpolate(rows: DataFrame, series: Series, columns: Sequence[str], fill_le
     Known values never change, and a column without any value stays null.
     """
 
-    def filled(column: str) -> Column:
-        low, high = f"`_previous_{column}`", f"`_next_{column}`"
-        line = f"{low}.value + ({high}.value - {low}.value) * try_divide({POSITION} - {low}.at, {high}.at - {low}.at)"
-        return F.expr(f"coalesce(`{column}`, {line}, {low}.value, {f'{high}.value' if fill_leading else 'null'})")
+    def filled(name: str) -> str:
+        low, low_at, high, high_at = (f"`_{side}_{name}{part}`" for side in _SIDES for part in ("", "_at"))
+        line = f"{low} + ({high} - {low}) * try_divide({POSITION} - {low_at}, {high_at} - {low_at})"
+        # A known cell is both of its own anchors, so its line is null and it keeps its value.
+        return f"coalesce({line}, {low}, {high if fill_leading else 'null'}) as `{name}`"
 
     anchored = _with_anchors(rows, series, columns)
-    return anchored.select(*[filled(name).alias(name) if name in columns else name for name in rows.columns])
+    return anchored.selectExpr(*[filled(name) if name in columns else f"`{name}`" for name in rows.columns])
 
 
 def carry_known_values(rows: DataFrame, series: Series, column: str) -> DataFrame:
     """Add ``forward_value`` (the latest known value so far) and ``backward_value`` (the earliest to come)."""
     return _with_anchors(rows, series, [column]).select(
         *rows.columns,
-        F.col(f"_previous_{column}")["value"].alias("forward_value"),
-        F.col(f"_next_{column}")["value"].alias("backward_value"),
+        F.col(f"_previous_{column}").alias("forward_value"),
+        F.col(f"_next_{column}").alias("backward_value"),
     )
