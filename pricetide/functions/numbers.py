@@ -9,6 +9,9 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A column whose deviation is within this share of its mean is constant but for floating-point noise.
+NOISE_SHARE = 1e-12
+
 
 def finite(value: Column) -> Column:
     """Null in place of NaN and the infinities, whose difference from themselves is NaN.

@@ -51,7 +51,8 @@ _MEAN_ROWS = f"select *, mean_index as index_value, mean_inflation as inflation
 OFFICIAL_INDICES = _side_by_side(_OFFICIAL_ROWS, ["economy_id"])
 OFFICIAL_INDICES_WITH_PRICES = _with_prices(OFFICIAL_INDICES)
 OFFICIAL_DATASET = _published(OFFICIAL_INDICES)
-LEGACY_DATASET = _published(_side_by_side(_MEAN_ROWS, ["economy_id"]))
+LEGACY_INDICES = _side_by_side(_MEAN_ROWS, ["economy_id"])
+LEGACY_DATASET = _published(LEGACY_INDICES)
 STATE_DATASETS = _modelling_table(_side_by_side(PREFERRED_ROWS, _UNIT), each("@", _UNIT))
 
 _GAPS = each("legacy.@ - official.@ as @", [*INDEX_COLUMNS, *INFLATION_COLUMNS])

@@ -136,6 +136,11 @@ def extra_indicator_gain(
     return forecasts.indicator_gain(_monthly(spark, input_dir), study, study.model("ridge").learner, indicator)
 
 
+def nowcast_advantage(spark: SparkSession, input_dir: str, study: Study = Study()) -> DataFrame:
+    """How much of each series' ridge accuracy comes from indicators of the very month that is predicted."""
+    return forecasts.same_month_advantage(_monthly(spark, input_dir), study, study.model("ridge").learner)
+
+
 def next_month_forecast(spark: SparkSession, input_dir: str, study: Study = Study()) -> DataFrame:
     """Forecast each series' coming month by ridge regression, using nothing from that month."""
     return forecasts.next_month(study.feature_rows(_monthly(spark, input_dir)), study, study.model("ridge").learner)

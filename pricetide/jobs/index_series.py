@@ -20,6 +20,10 @@ def _facts(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, "cpi_facts")
 
 
+def _monthly(spark: SparkSession, input_dir: str) -> DataFrame:
+    return index_series.monthly_rows_by_series(_facts(spark, input_dir))
+
+
 def dedup_cpi_facts(spark: SparkSession, input_dir: str) -> DataFrame:
     """One row per series and valid month: the first that carries a rate, or else the first of all."""
     return index_series.monthly_rows(_facts(spark, input_dir))
@@ -37,7 +41,7 @@ def duplicate_months(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def series_head_tail(spark: SparkSession, input_dir: str, head: int = 5, tail: int = 12) -> DataFrame:
     """A preview of every series: its first and its latest months."""
-    preview = head_and_tail(dedup_cpi_facts(spark, input_dir), INDEX_SERIES, head, tail)
+    preview = head_and_tail(_monthly(spark, input_dir), INDEX_SERIES, head, tail)
     row_no = F.col(POSITION).cast("int").alias("row_no")
     return preview.select(*INDEX_KEYS, "month_start", row_no, "in_head", "in_tail", "index_value", "inflation")
 
@@ -49,33 +53,33 @@ def subgroup_monthly_means(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def interpolate_inflation(spark: SparkSession, input_dir: str) -> DataFrame:
     """The rates of every series, with the missing ones filled by straight lines between known ones."""
-    monthly = dedup_cpi_facts(spark, input_dir).withColumn("inflation_filled", F.col("inflation"))
+    monthly = _monthly(spark, input_dir).withColumn("inflation_filled", F.col("inflation"))
     was_filled = (F.isnull("inflation") & F.isnotnull("inflation_filled")).alias("was_filled")
     return interpolate(monthly, INDEX_SERIES, ["inflation_filled"]).select(*_ROW, "inflation_filled", was_filled)
 
 
 def fill_index_levels(spark: SparkSession, input_dir: str) -> DataFrame:
     """Known levels carried forward and backward over the gaps of every series."""
-    carried = carry_known_values(dedup_cpi_facts(spark, input_dir), INDEX_SERIES, "index_value")
+    carried = carry_known_values(_monthly(spark, input_dir), INDEX_SERIES, "index_value")
     both_ways = ["forward_value", "backward_value"]
     return carried.select(*_ROW, *both_ways, F.coalesce(*both_ways).alias("filled_value"))
 
 
 def index_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Percentage changes over one and three observations, with the months that each step spans."""
-    changes = index_series.with_changes(dedup_cpi_facts(spark, input_dir))
+    changes = index_series.with_changes(_monthly(spark, input_dir))
     return changes.select(*_ROW, "previous_index", "pct_change_1", "pct_change_3", "months_since_previous")
 
 
 def rebase_cpi_series(spark: SparkSession, input_dir: str, base_year: int = 2013) -> DataFrame:
     """All series on one base, so that each averages 100 over the base year."""
-    rebased = rebase(dedup_cpi_facts(spark, input_dir), INDEX_SERIES, "index_value", F.year("month_start") == base_year)
+    rebased = rebase(_monthly(spark, input_dir), INDEX_SERIES, "index_value", F.year("month_start") == base_year)
     return rebased.select(*_ROW, "base_value", "rebased_index")
 
 
 def inflation_consistency(spark: SparkSession, input_dir: str) -> DataFrame:
     """How well each series' published rates agree with the twelve-month change of its published levels."""
-    return index_series.rate_consistency(dedup_cpi_facts(spark, input_dir))
+    return index_series.rate_consistency(_monthly(spark, input_dir))
 
 
 def approx_inflation_quartiles(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricetide.models.catalog import ALL_MODELS, BASELINES, DETERMINISTIC_MODELS
 from pricetide.models.fitted import score
-from pricetide.models.leaderboard import count_wins, errors_in_long_form, fold_metrics
+from pricetide.models.leaderboard import cost_of_honest_choice, count_wins, errors_in_long_form, fold_metrics
 from pricetide.operators.distribution import histogram, kernel_density
 from pricetide.operators.splits import CV
 from pricetide.plans.comparison import Comparison
@@ -58,6 +58,11 @@ def model_win_counts(spark: SparkSession, input_dir: str, study: Study = Study()
     return count_wins(core_leaderboard(spark, input_dir, study=study), study.keys, study.models(DETERMINISTIC_MODELS))
 
 
+def selection_optimism(spark: SparkSession, input_dir: str, study: Study = Study()) -> DataFrame:
+    """How much each series' reported error owes to choosing the winner on the very holdout that it is scored on."""
+    return cost_of_honest_choice(core_leaderboard(spark, input_dir, study=study), study.keys)
+
+
 def top_model_predictions(spark: SparkSession, input_dir: str, count: int = 6, study: Study = Study()) -> DataFrame:
     """The holdout predictions of each series' best models, each with its rank and error."""
     return _comparison(spark, input_dir, study).top_predictions(count)

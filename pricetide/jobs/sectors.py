@@ -19,12 +19,18 @@ def _panel(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, "sector_panel")
 
 
-def clean_sector_panel(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_sector_panel(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Repair years and month names, read the numbers and fill every gap within each area and sector.
 
     Writes ``clean``, the rows without a usable year as ``quarantine``, and ``remaining_nulls`` per column.
+    With ``strict`` an unusable year fails the run instead.
     """
-    return sector_stages.publish_clean(_panel(spark, input_dir), output_folder(spark, output_dir, "clean-panel"))
+    panel = _panel(spark, input_dir)
+    if strict and (row := sectors.unusable_years(panel).first()):
+        raise ValueError(f"Row {row.row_id} of the sector panel has the unusable year {row.year_text!r}.")
+    return sector_stages.publish_clean(panel, output_folder(spark, output_dir, "clean-panel"))
 
 
 def panel_null_counts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -62,6 +62,22 @@ def errors_in_long_form(leaderboard: DataFrame, keys: Sequence[str]) -> DataFram
     return leaderboard.select(*keys, "model", stacked("metric", errors))
 
 
+def cost_of_honest_choice(leaderboard: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per series: the holdout's winner beside the model that the folds choose, each with its holdout error.
+
+    The second is chosen without seeing the holdout. The difference is the ``optimism`` of the winner's score.
+    """
+    winner = F.min(F.struct("model_rank", "model", "test_rmse"))
+    chosen = F.min(F.struct(comparable("cv_rmse_mean"), "model", "test_rmse"))
+    return leaderboard.groupBy(*keys).agg(
+        winner["model"].alias("holdout_choice"),
+        winner["test_rmse"].alias("holdout_choice_rmse"),
+        chosen["model"].alias("cv_choice"),
+        chosen["test_rmse"].alias("cv_choice_rmse"),
+        (chosen["test_rmse"] - winner["test_rmse"]).alias("optimism"),
+    )
+
+
 def count_wins(leaderboard: DataFrame, keys: Sequence[str], models: Sequence[Model]) -> DataFrame:
     """Per model over all series: its mean errors, and how often it wins on the holdout and in the folds."""
     family = F.create_map(*[F.lit(text) for model in models for text in (model.name, model.family)])[F.col("model")]

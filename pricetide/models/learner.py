@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from pricetide.functions.numbers import NOISE_SHARE
+
 Parameters = dict[str, np.ndarray]
 
 
@@ -41,10 +43,16 @@ class Model:
     family: str = "Custom"
 
 
+def scale_of(mean: np.ndarray, variance: np.ndarray) -> np.ndarray:
+    """The divisor that standardizes a column: its deviation, or 1 if it is constant."""
+    return np.sqrt(np.where(variance > np.square(NOISE_SHARE * mean), variance, 1.0))
+
+
 def centre_and_scale(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and population deviation of each column. A constant column gets exactly its value, and 1."""
-    is_constant = values.min(axis=0) == values.max(axis=0)
-    return np.where(is_constant, values[0], values.mean(axis=0)), np.where(is_constant, 1.0, values.std(axis=0))
+    """Mean and :func:`scale_of` each column. The mean of equal values is exactly that value."""
+    offsets = values - values[0]
+    centre = values[0] + offsets.mean(axis=0)
+    return centre, scale_of(centre, offsets.var(axis=0))
 
 
 @dataclass(frozen=True)
@@ -83,7 +91,9 @@ class MedianFilled(Learner):
     learner: Learner
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> Parameters:
-        medians = np.ma.median(np.ma.masked_invalid(x), axis=0).filled(np.nan)
+        # Sorting puts NaN last, so the middle of the known values is found by their count.
+        known = np.count_nonzero(~np.isnan(x), axis=0)
+        medians = np.take_along_axis(np.sort(x, axis=0), np.array([(known - 1) // 2, known // 2]), axis=0).mean(axis=0)
         return {"medians": medians, **self.learner.fit(self._filled(x, medians), y)}
 
     def predict(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from pricetide.models.learner import Learner, Parameters, centre_and_scale
+from pricetide.models.learner import Learner, Parameters, centre_and_scale, scale_of
 
 # Directions this much weaker than the strongest are floating-point noise on an exact dependence.
 DEPENDENCE_TOLERANCE = 1e-10
@@ -99,8 +99,7 @@ class ElasticNet(LinearLearner):
 
     def fit_moments(self, row_count: int, mean: np.ndarray, covariance: np.ndarray, start: np.ndarray | None = None) -> Parameters:
         """Fit from the means and population covariances of the features and, in last place, the label."""
-        variance = covariance.diagonal()[:-1]
-        scale = np.sqrt(np.where(variance > 0, variance, 1.0))
+        scale = scale_of(mean, covariance.diagonal())[:-1]
         gram, moment = covariance[:-1, :-1] / scale / scale[:, None], covariance[:-1, -1] / scale
         weights = penalized_weights(gram, moment, *self.penalties(row_count), start)
         return {"centre": mean[:-1], "scale": scale, "weights": weights, "intercept": mean[-1]}

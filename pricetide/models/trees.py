@@ -125,7 +125,13 @@ class RandomForest(TreeEnsemble):
         split, children = np.concatenate(splits), np.arange(offset).repeat(2).reshape(-1, 2)
         children[split > 0] = np.concatenate(links[1:]).reshape(-1, 2)
         nodes = {"split": split, "children": children, "value": np.concatenate(values), "base": np.asarray(y[0])}
-        return [{"roots": roots, **nodes} for roots in links[0].reshape(len(in_fit), -1)]
+        return [
+            nodes | {"roots": roots, "label_range": np.array([y[mask].min(), y[mask].max()])}
+            for roots, mask in zip(links[0].reshape(len(in_fit), -1), in_fit)
+        ]
+
+    def predict(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
+        return super().predict(parameters, x).clip(*parameters["label_range"])
 
     def _best_splits(self, goes_left: np.ndarray, target: np.ndarray, weights: np.ndarray) -> np.ndarray:
         cells = np.stack([weights, weights * _whole_units(target, weights)[0]])

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions.numbers import percent_of, total
+from pricetide.functions.numbers import NOISE_SHARE, percent_of, total
 from pricetide.operators.series import Series, with_series_totals
 from pricetide.operators.skew import look_up
 from pricetide.operators.statistics import exact_quantiles
@@ -36,18 +36,16 @@ def impute_median(rows: DataFrame, series: Series, columns: Sequence[str], is_tr
 def standardize(rows: DataFrame, series: Series, columns: Sequence[str], is_training: Column) -> DataFrame:
     """Centre ``columns`` on their training mean and divide by their training population deviation.
 
-    A column that is constant in training is only centred. Its extremes tell: its computed deviation need
-    not be exactly zero.
+    A column that is constant in training is only centred.
     """
-    moments = {"_mean": F.avg, "_std": F.stddev_pop, "_min": F.min, "_max": F.max}
     statistics = {}
     for name in columns:
         training_value = F.when(is_training, F.col(name))
-        statistics |= {f"{moment}_{name}": aggregate(training_value) for moment, aggregate in moments.items()}
+        statistics |= {f"_mean_{name}": F.avg(training_value), f"_std_{name}": F.stddev_pop(training_value)}
 
     def scaled(name: str) -> str:
-        varying = f"try_divide(`{name}` - `_mean_{name}`, `_std_{name}`)"
-        return f"if(`_min_{name}` = `_max_{name}`, `{name}` - `_min_{name}`, {varying}) as `{name}`"
+        mean, deviation = f"`_mean_{name}`", f"`_std_{name}`"
+        return f"(`{name}` - {mean}) / if({deviation} > {NOISE_SHARE} * abs({mean}), {deviation}, 1) as `{name}`"
 
     measured = with_series_totals(rows, series, statistics)
     return measured.selectExpr(*[scaled(name) if name in columns else f"`{name}`" for name in rows.columns])

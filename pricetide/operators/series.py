@@ -141,7 +141,8 @@ def with_series_totals(rows: DataFrame, series: Series, totals: Mapping[str, Col
     """Add aggregates over the whole series to each of its rows. Each must be a single aggregate call."""
 
     def by_window(part: DataFrame) -> DataFrame:
-        return part.withColumns({name: value.over(throughout(series.window)) for name, value in totals.items()})
+        whole_series = throughout(series.window)
+        return part.withColumns({name: value.over(whole_series) for name, value in totals.items()})
 
     def by_join(part: DataFrame) -> DataFrame:
         per_series = part.groupBy(*series.keys).agg(*[value.alias(name) for name, value in totals.items()])

@@ -52,6 +52,11 @@ class FeatureSet:
         """The feature columns."""
         return tuple(self.families)
 
+    @property
+    def indicator_features(self) -> tuple[str, ...]:
+        """The features that are, or derive from, an indicator."""
+        return tuple(name for name, family in self.families.items() if "Indicator" in family)
+
     def indicator_history(self, name: str, window: WindowSpec) -> dict[str, Column]:
         """The lags and percentage changes of one indicator."""
         lags = {f"{name}_lag_{lag}": F.lag(name, lag).over(window) for lag in self.indicator_lags}

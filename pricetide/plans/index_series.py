@@ -47,6 +47,19 @@ def monthly_rows(facts: DataFrame) -> DataFrame:
     return keep_preferred(with_valid_month(facts))
 
 
+def monthly_rows_by_series(facts: DataFrame) -> DataFrame:
+    """:func:`monthly_rows`, partitioned and sorted by series, so that windows on them need no second shuffle.
+
+    Few months repeat, so aggregating first would hardly shrink the table. It is done only for hot series,
+    which the calendar then bounds; the others lose their repeats in the sort that the windows need anyway.
+    """
+    dated = with_valid_month(facts).select(*INDEX_KEYS, "month_start", "row_id", "index_value", "inflation")
+    bounded = INDEX_SERIES.measured(facts).route(dated, short=lambda rows: rows, long=keep_preferred)
+    by_preference = Window.partitionBy(*INDEX_KEYS).orderBy(*INDEX_SERIES.ordering, F.isnull("inflation"), "row_id")
+    is_repeat = F.lag("month_start").over(by_preference).eqNullSafe(F.col("month_start"))
+    return bounded.withColumn("is_repeat", is_repeat).where(~F.col("is_repeat")).drop("is_repeat")
+
+
 def repeated_months(facts: DataFrame) -> DataFrame:
     """The months that a series holds more than once, and whether their rows disagree."""
     months = with_valid_month(facts).groupBy(*INDEX_KEYS, "month_start")

@@ -42,12 +42,16 @@ def latest_quote(order: str) -> Column:
 def monthly_closes(parsed: DataFrame, keys: Sequence[str] = ("feed_id",), order: str = "quote_id") -> DataFrame:
     """Each feed's last usable quote of every month, as ``close_date`` and ``close_price``.
 
-    A maximum is indifferent to repeats and to arrival order, so this serves streams too.
+    A maximum is indifferent to repeats and to arrival order, so this serves streams too. Both usability and
+    the month are read off that maximum: a filter on its inputs would be pushed down and parse every text twice.
     """
-    close = latest_quote(order)
-    months = parsed.withColumn("month_start", usable_month()).dropna(subset="month_start")
-    return months.groupBy(*keys, "month_start").agg(
-        close[order].alias(order), close["quote_date"].alias("close_date"), close["price"].alias("close_price")
+    months = parsed.groupBy(*keys, usable_month().alias("month")).agg(latest_quote(order).alias("close"))
+    return months.dropna(subset="close").select(
+        *keys,
+        F.trunc("close.quote_date", "month").alias("month_start"),
+        f"close.{order}",
+        F.col("close.quote_date").alias("close_date"),
+        F.col("close.price").alias("close_price"),
     )
 
 
@@ -77,12 +81,17 @@ def economy_prices(closes: DataFrame, economies: DataFrame, feeds: Mapping[str,
     return prices_side_by_side(delivered, "economy_id", "price_name", {name: name for name in feeds})
 
 
+def each_quote_once(quotes: DataFrame) -> DataFrame:
+    """The parsed quotes without their copies, which share a ``quote_id``, and with their number of ``deliveries``."""
+    values = [F.max(name).alias(name) for name in ("feed_id", "quote_date", "price")]
+    return parse_quotes(quotes).groupBy("quote_id").agg(*values, F.count("*").alias("deliveries"))
+
+
 def feed_quality(quotes: DataFrame) -> DataFrame:
     """Per feed: quotes, repeated deliveries, unreadable dates and prices, and the months without a close."""
-    once = parse_quotes(quotes).groupBy("quote_id", "feed_id", "quote_date", "price").agg(F.count("*").alias("deliveries"))
     first, last = F.min(usable_month()), F.max(usable_month())
     absent = months_spanned(first, last) - F.size(F.collect_set(usable_month()))
-    return once.groupBy("feed_id").agg(
+    return each_quote_once(quotes).groupBy("feed_id").agg(
         F.count("*").alias("quote_count"),
         F.sum(F.col("deliveries") - 1).alias("repeated_rows"),
         F.count_if(F.isnull("quote_date")).alias("bad_dates"),
@@ -95,6 +104,6 @@ def feed_quality(quotes: DataFrame) -> DataFrame:
 
 def trailing_quote_statistics(quotes: DataFrame, sizes: Sequence[int] = (3, 6, 12)) -> DataFrame:
     """Every usable quote once, with the mean and deviation of the previous n prices of its feed."""
-    usable = parse_quotes(quotes).dropna().distinct()
+    usable = drop_incomplete(each_quote_once(quotes), ["quote_date", "price"]).drop("deliveries")
     feeds = Series(["feed_id"], ["quote_date", "quote_id"]).measured(quotes)
     return look_back(usable, feeds, max(sizes), lambda window: trailing_statistics("price", sizes, window))

@@ -36,18 +36,21 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     return _reader(rows.sparkSession, dict(rows.dtypes)).csv(path)
 
 
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of a CSV file, or of the first one in a folder."""
+    return spark.read.options(**_DIALECT).csv(path).columns
+
+
 def read_csv(spark: SparkSession, path: str, schema: Schema, headers: Mapping[str, str] | None = None) -> DataFrame:
     """Read the columns of ``schema``, with their declared types, from a CSV file or a folder of them.
 
     Columns are found by header, so a file may hold others and order them freely. ``headers`` gives the
-    header of each column that the file calls by another name. A missing column fails at once, and a value
-    of the wrong type fails the job that meets it.
+    header of each column that the file calls by another name. A missing column fails at once. A value of
+    the wrong type, or a file whose header differs from the first one's, fails the job that meets it.
     """
     wanted = {(headers or {}).get(name, name): name for name in schema}
-    found = spark.read.options(**_DIALECT).csv(path).columns
+    found = csv_header(spark, path)
     require_columns(found, wanted, path)
-    layout = {
-        wanted.get(header, f"_unused_{number}"): schema[wanted[header]] if header in wanted else "string"
-        for number, header in enumerate(found)
-    }
-    return null_non_finite(_reader(spark, layout).csv(path).select(*schema))
+    layout = {header: schema[wanted[header]] if header in wanted else "string" for header in found}
+    rows = _reader(spark, layout).csv(path, enforceSchema=False)
+    return null_non_finite(rows.selectExpr(*[f"`{header}` as `{name}`" for header, name in wanted.items()]))

@@ -79,9 +79,8 @@ class UpsertTable:
             raise FileNotFoundError(f"No finished version of the table at {self.path}.")
         rows = self.spark.read.parquet(*folders)
         if len(folders) > 1:
-            values = F.struct(*[name for name in rows.columns if name not in self.keys])
-            latest = rows.groupBy(*self.keys).agg(F.max_by(values, _VERSION).alias("_latest"))
-            rows = latest.select(*self.keys, "_latest.*").select(*rows.columns)
+            latest = [F.max_by(name, _VERSION).alias(name) for name in rows.columns if name not in self.keys]
+            rows = rows.groupBy(*self.keys).agg(*latest).select(*rows.columns)
         return rows.where(~F.col(_DELETED))
 
     def read(self, version: int | None = None) -> DataFrame:

@@ -46,11 +46,11 @@ def start_joined_months(
         touched = changed.select(*_MONTH_KEYS).union(repriced.select(*_MONTH_KEYS))
         current = inputs.read(batch)
         indices = baskets_side_by_side(current.dropna(subset="economy_id"), ["economy_id"])
-        prices = economy_prices(current.dropna(subset="feed_id"), economies)
+        prices = economy_prices(current.dropna(subset="close_price"), economies)
         joined.upsert(indices.join(touched, _MONTH_KEYS, "left_semi").join(prices, _MONTH_KEYS), batch)
 
-    usable = parse_quotes(quotes).withColumn("month_start", usable_month()).dropna(subset="month_start")
-    arrivals = headline_rows(facts, labels).unionByName(usable, allowMissingColumns=True)
+    dated_quotes = parse_quotes(quotes).withColumn("month_start", usable_month())
+    arrivals = headline_rows(facts, labels).unionByName(dated_quotes, allowMissingColumns=True)
     values = preferred_row(F.col("row_id")) | {"close_price": latest_quote("quote_id")["price"]}
     current_inputs = arrivals.groupBy(*_INPUT_KEYS).agg(*[value.alias(name) for name, value in values.items()])
     return start_updates(current_inputs, output_dir, publish, interval)

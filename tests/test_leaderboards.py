@@ -65,6 +65,15 @@ def test_win_counts(spark, input_dir):
     assert_same_rows(leaderboards.model_win_counts(spark, input_dir), expected, 1e-6)
 
 
+def test_selection_optimism(spark, input_dir):
+    board = brute_force.leaderboard(input_dir)
+    by_folds = board.loc[board.round(6).sort_values(["cv_rmse_mean", "model"]).index]
+    winner, chosen = (rows.groupby("series_id").first() for rows in (board.sort_values("model_rank"), by_folds))
+    columns = {"holdout_choice": winner.model, "holdout_choice_rmse": winner.test_rmse, "cv_choice": chosen.model}
+    expected = pd.DataFrame(columns).assign(cv_choice_rmse=chosen.test_rmse, optimism=chosen.test_rmse - winner.test_rmse)
+    assert_same_rows(leaderboards.selection_optimism(spark, input_dir), expected.reset_index(), 1e-6)
+
+
 def test_top_predictions(spark, input_dir):
     columns = ["series_id", "model_rank", "model", "test_rmse", "month_start", "actual", "predicted"]
     expected = brute_force.ranked_holdout(input_dir).query("model_rank <= 6")[columns]

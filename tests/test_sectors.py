@@ -64,6 +64,11 @@ def test_cleaning_accounts_for_every_row_and_null(spark, dirty_dir, tmp_path):
     assert stored_csv(tmp_path / "remaining_nulls").set_index("column_name").null_cells.to_dict() == clean.isna().sum().to_dict()
 
 
+def test_strict_cleaning_refuses_an_unusable_year(spark, dirty_dir):
+    with pytest.raises(ValueError, match="unusable year"):
+        sectors.clean_sector_panel(spark, dirty_dir, strict=True)
+
+
 def test_missing_columns_are_named(spark, tiny_dir):
     panel = read_table(spark, tiny_dir, "sector_panel")
     with pytest.raises(MissingColumnError, match="sector panel: fuel_light"):

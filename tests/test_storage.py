@@ -41,6 +41,13 @@ def test_csv_columns_are_found_by_header(spark, tmp_path):
         read_csv(spark, str(path), {"volume": "int"}, {"volume": "Vol."}).collect()
 
 
+def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "two.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_csv(spark, str(tmp_path), {"a": "int", "b": "int"}).collect()
+
+
 def test_input_tables_may_be_csv(spark, dirty_dir, tmp_path):
     panel = read_table(spark, dirty_dir, "sector_panel")
     write_csv(panel, str(tmp_path / "sector_panel.csv"))

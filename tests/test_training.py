@@ -91,6 +91,14 @@ def test_rebuild_names_a_winner_no_worse_than_last_month(spark, tiny_dir, tmp_pa
     assert (ranked.test_rmse <= board[board.model == "naive"].test_rmse).all()
 
 
+def test_from_download_folders_to_winners(spark, sample_dir, tmp_path):
+    summary = training.compare_models_from_files(spark, sample_dir, str(tmp_path), DETERMINISTIC_MODELS)
+    dataset = stored_csv(tmp_path / "dataset").rename(columns={"folder_id": "series_id"})
+    as_monthly_table = made_up.write_table(tmp_path / "again", "monthly_series", dataset.to_dict("records"))
+    assert summary.where("status = 'ok'").count() > 0
+    assert_same_rows(summary.withColumnRenamed("folder_id", "series_id"), leaderboards.run_summary(spark, as_monthly_table))
+
+
 def test_a_restart_reuses_the_finished_stages(spark, sample_dir, tmp_path, monkeypatch):
     def run(**options) -> tuple[list[tuple], int | None, int | None]:
         outcome = tuples(training.rebuild_and_compare(spark, sample_dir, str(tmp_path), BASELINES, **options))
