@@ -64,13 +64,19 @@ def publish_datasets(clean: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     return dict(zip(SECTOR_DATASETS, run_together(clean.sparkSession, *writes)))
 
 
-def publish_forecasts(clean: DataFrame, series: Series, output_dir: str) -> DataFrame:
-    """Write ``forecasts`` and ``too_short``; return the first."""
-    examples = checkpoint(sectors.inflation_examples(clean, series))
+def publish_forecasts(typed: DataFrame, output_dir: str, fill_first: bool = False) -> DataFrame:
+    """Write ``forecasts`` and ``too_short`` from cleaned rows, or from typed ones after filling; return the first."""
+
+    def prepare(rows: DataFrame, series: Series) -> DataFrame:
+        return sectors.inflation_examples(sectors.fill_gaps(rows, series) if fill_first else rows, series)
+
+    needed = typed.drop(*set(SECTOR_MEASURES) - {"general_index", *sectors.LEVEL_PREDICTORS})
+    all_series = SECTOR_SERIES.measured(needed)
+    examples = checkpoint(all_series.apart(needed, prepare))
     forecasts, _ = run_together(
-        clean.sparkSession,
-        lambda: write_csv(sectors.sector_forecasts(examples, series), f"{output_dir}/forecasts"),
-        lambda: write_csv(sectors.too_short_to_test(clean, examples), f"{output_dir}/too_short"),
+        typed.sparkSession,
+        lambda: write_csv(all_series.apart(examples, sectors.sector_forecasts), f"{output_dir}/forecasts"),
+        lambda: write_csv(sectors.too_short_to_test(typed, examples), f"{output_dir}/too_short"),
     )
     return forecasts
 
@@ -99,8 +105,7 @@ def run_stages(spark: SparkSession, input_dir: str, output_dir: str, stop_after:
         publish_datasets(read_clean(spark, output_dir), output_dir)
 
     def forecast() -> None:
-        stored = read_datasets(spark, output_dir)
-        publish_forecasts(stored, SECTOR_SERIES.measured(stored), output_dir)
+        publish_forecasts(read_datasets(spark, output_dir), output_dir)
 
     def index_prices() -> None:
         write_csv(sectors.price_indices(read_table(spark, input_dir, "yearly_prices")), f"{output_dir}/price_index")

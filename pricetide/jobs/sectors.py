@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from pricetide.jobs import sector_stages
 from pricetide.plans import sectors
-from pricetide.plans.sectors import SECTOR_SERIES
 from pricetide.runtime import checkpoint, output_folder, run_together
 from pricetide.sources.csv_tables import read_csv, write_csv
 from pricetide.sources.tables import read_table
@@ -47,13 +46,13 @@ def split_panel_by_sector(spark: SparkSession, input_dir: str, output_dir: str |
 
 def commodity_index_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish ``commodity``: the equal-weight mean of seven food groups per area, sector and month."""
-    table = sectors.commodity_indices(sectors.clean_panel(_panel(spark, input_dir)))
+    table = sectors.commodity_indices(sectors.clean_panel(_panel(spark, input_dir), sectors.COMMODITY_GROUPS))
     return write_csv(table, f"{output_folder(spark, output_dir, 'commodity-index')}/commodity")
 
 
 def indicator_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish ``indicators``: the food, fuel, commodity and general index per area, sector and month."""
-    table = sectors.indicators(sectors.clean_panel(_panel(spark, input_dir)))
+    table = sectors.indicators(sectors.clean_panel(_panel(spark, input_dir), sectors.INDICATOR_MEASURES))
     return write_csv(table, f"{output_folder(spark, output_dir, 'indicators')}/indicators")
 
 
@@ -75,15 +74,14 @@ def forecast_by_sector(spark: SparkSession, input_dir: str, output_dir: str | No
 
     Writes ``forecasts`` and the series that are ``too_short`` to test.
     """
-    panel, output_dir = _panel(spark, input_dir), output_folder(spark, output_dir, "sector-forecasts")
-    series = SECTOR_SERIES.measured(panel)
-    return sector_stages.publish_forecasts(sectors.clean_panel(panel, series), series, output_dir)
+    typed = sectors.parse_panel(_panel(spark, input_dir))
+    return sector_stages.publish_forecasts(typed, output_folder(spark, output_dir, "sector-forecasts"), fill_first=True)
 
 
 def forecast_stored_sectors(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The sector forecast from the stored datasets ``rural``, ``urban`` and ``combined`` in ``input_dir``."""
-    stored, output_dir = sector_stages.read_datasets(spark, input_dir), output_folder(spark, output_dir, "sector-forecasts")
-    return sector_stages.publish_forecasts(stored, SECTOR_SERIES.measured(stored), output_dir)
+    stored = sector_stages.read_datasets(spark, input_dir)
+    return sector_stages.publish_forecasts(stored, output_folder(spark, output_dir, "sector-forecasts"))
 
 
 def run_sector_jobs(

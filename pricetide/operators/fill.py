@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.operators.series import BLOCK, LENGTH, POSITION, Series, number_blocks
+from pricetide.operators.series import BLOCK, POSITION, Series, numbered_blocks
+from pricetide.runtime import task_count
 
 # For each side: the sort order that meets it first, and the aggregate for a block's cell nearest to the next block.
 _SIDES = {"previous": ("asc", "max_by"), "next": ("desc", "min_by")}
@@ -37,7 +38,7 @@ def _with_anchors(rows: DataFrame, series: Series, columns: Sequence[str]) -> Da
         return placed.selectExpr(*kept, *[f"{anchor} as {name}" for name, anchor in anchors.items()])
 
     def by_block(part: DataFrame) -> DataFrame:
-        placed = number_blocks(series.in_blocks(part), series, F.lit(1)).drop(LENGTH).selectExpr("*", *places)
+        placed = numbered_blocks(part, series).selectExpr("*", *places)
         same_series = ", ".join(f"{BLOCK}.`{key}`" for key in series.keys)
         from_other_blocks = [
             f"last({nearest}(`{cell}`, `{place}`), true) over (partition by {same_series} order by {BLOCK} {order} "
@@ -47,7 +48,7 @@ def _with_anchors(rows: DataFrame, series: Series, columns: Sequence[str]) -> Da
         ]
         carried = placed.groupBy(BLOCK).agg(*map(F.expr, from_other_blocks))
         anchors = [f"coalesce({anchor}, {name}) as {name}" for name, anchor in nearest_within(BLOCK).items()]
-        return placed.join(carried, BLOCK).selectExpr(*kept, *anchors)
+        return placed.repartition(task_count(rows.sparkSession), BLOCK).join(carried, BLOCK).selectExpr(*kept, *anchors)
 
     return series.route(rows, short=by_window, long=by_block)
 

@@ -1,9 +1,9 @@
 """Ordered work on series of any length.
 
 A series with one row per month is short, and a plain window serves it. One that keeps repeated months or
-every single quote has no bound. :meth:`Series.measured` finds the long ones. They are cut into blocks by
-range, each block gets its own window, and only a small summary of each block passes along the series.
-Both ways give the same rows.
+every single quote has no bound. :meth:`Series.measured` finds the long ones. They are sorted across many
+tasks, each block of consecutive rows gets its own window, and only a small summary of each block passes
+along the series. Both ways give the same rows.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pricetide.operators.skew import find_hot_keys, look_up
+from pricetide.operators.skew import broadcast_if_small, find_hot_keys, hot_key_rows, look_up
 from pricetide.runtime import checkpoint, task_count
 
 POSITION = "position"
@@ -29,11 +29,6 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def before(window: WindowSpec) -> WindowSpec:
-    """The frame of all earlier rows."""
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
 def throughout(window: WindowSpec) -> WindowSpec:
     """The frame of all rows. It keeps the order, and so shares one pass with the ordered frames."""
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -61,80 +56,65 @@ class Series:
         """Along one whole series."""
         return Window.partitionBy(*self.keys).orderBy(*self.ordering)
 
-    @property
-    def block_window(self) -> WindowSpec:
-        """Along one block."""
-        return Window.partitionBy(BLOCK).orderBy(*self.ordering)
-
-    @property
-    def across_blocks(self) -> WindowSpec:
-        """Along the block summaries of one series, of which there are no more than tasks."""
-        return Window.partitionBy(*[F.col(BLOCK)[key] for key in self.keys]).orderBy(BLOCK)
-
-    def in_blocks(self, rows: DataFrame) -> DataFrame:
-        """Add ``BLOCK``, which names a run of consecutive rows of one series.
-
-        Range boundaries come from a sample, so the result is checkpointed: every later step and every
-        repeated task has to see the same blocks.
-        """
-        ranged = rows.repartitionByRange(task_count(rows.sparkSession, per_core=4), *self.keys, *self.ordering)
-        return checkpoint(ranged.withColumn(BLOCK, F.struct(*self.keys, F.spark_partition_id().alias("_range"))))
-
     def route(self, rows: DataFrame, short: Step, long: Step) -> DataFrame:
         """Apply ``short`` to the short series and ``long`` to the long ones, if there are any."""
         if self.is_long is None:
             return short(rows)
         return short(rows.where(~self.is_long)).unionByName(long(rows.where(self.is_long)))
 
-
-def number_blocks(blocks: DataFrame, series: Series, weight: Column) -> DataFrame:
-    """:func:`number_rows` for rows that are already in blocks, which they keep."""
-    sizes = blocks.groupBy(BLOCK).agg(F.sum(weight).alias("_size"))
-    offsets = sizes.select(
-        BLOCK,
-        F.coalesce(F.sum("_size").over(before(series.across_blocks)), F.lit(0)).alias("_offset"),
-        F.sum("_size").over(throughout(series.across_blocks)).alias(LENGTH),
-    )
-    position = F.col("_offset") + F.sum(weight).over(so_far(series.block_window))
-    return blocks.join(offsets, BLOCK).withColumn(POSITION, position).drop("_offset")
+    def apart(self, rows: DataFrame, plan: Callable[[DataFrame, Series], DataFrame]) -> DataFrame:
+        """Apply a ``plan`` of several ordered steps, parting short and long series once instead of at each step."""
+        all_short, all_long = replace(self, is_long=None), replace(self, is_long=F.lit(True))
+        return self.route(rows, short=lambda part: plan(part, all_short), long=lambda part: plan(part, all_long))
 
 
-def number_rows(rows: DataFrame, series: Series, copies: str | None = None) -> DataFrame:
-    """Add each row's ``position`` from 1 and the ``series_length``.
+def numbered_blocks(rows: DataFrame, series: Series) -> DataFrame:
+    """:func:`number_rows` by a distributed sort. Also adds ``BLOCK``, which names a series' rows in one task.
 
-    If a column says how many ``copies`` a row stands for, its position is that of the last copy.
+    Range boundaries come from a sample, so the sorted rows are checkpointed: every later step and every
+    repeated task has to see the same blocks. A series has no more blocks than there are tasks.
     """
-    weight = F.col(copies) if copies else F.lit(1)
-    counts = {POSITION: F.sum(weight).over(so_far(series.window)), LENGTH: F.sum(weight).over(throughout(series.window))}
+    order = [*series.keys, *series.ordering]
+    ranged = rows.repartitionByRange(task_count(rows.sparkSession, per_core=2), *order).sortWithinPartitions(*order)
+    block = F.struct(*series.keys, F.spark_partition_id().alias("_range"))
+    blocks = checkpoint(ranged.withColumns({BLOCK: block, "_serial": F.monotonically_increasing_id()}))
+
+    across = Window.partitionBy(*[F.col(BLOCK)[key] for key in series.keys]).orderBy(BLOCK)
+    offsets = blocks.groupBy(BLOCK).agg(
+        (F.sum(F.count("*")).over(so_far(across)) - F.max("_serial")).alias("_offset"),
+        F.sum(F.count("*")).over(throughout(across)).alias(LENGTH),
+    )
+    placed = blocks.join(broadcast_if_small(offsets), BLOCK)
+    return placed.select(*rows.columns, BLOCK, (F.col("_serial") + F.col("_offset")).alias(POSITION), LENGTH)
+
+
+def number_rows(rows: DataFrame, series: Series) -> DataFrame:
+    """Add each row's ``position`` from 1 and the ``series_length``, in place of any earlier numbering."""
+    window = series.window
+    counts = {POSITION: F.row_number().over(window).cast("long"), LENGTH: F.count("*").over(throughout(window))}
     return series.route(
-        rows,
+        rows.drop(POSITION, LENGTH),
         short=lambda part: part.withColumns(counts),
-        long=lambda part: number_blocks(series.in_blocks(part), series, weight).drop(BLOCK),
+        long=lambda part: numbered_blocks(part, series).drop(BLOCK),
     )
 
 
 def look_back(
-    rows: DataFrame, series: Series, depth: int, derive: Callable[[WindowSpec], Mapping[str, Column]]
+    rows: DataFrame, series: Series, depth: int, derive: Callable[[WindowSpec], dict[str, Column]]
 ) -> DataFrame:
     """Add the columns that ``derive`` builds on a window; they may reach back ``depth`` rows.
 
-    Each block of a long series borrows the ``depth`` rows before it and drops them again afterwards.
+    A long series is cut into stretches of equal length, each of which borrows the ``depth`` rows before it.
     """
 
-    def by_block(part: DataFrame) -> DataFrame:
-        blocks = series.in_blocks(part)
-        newest_first = Window.partitionBy(BLOCK).orderBy(*[F.desc_nulls_first(name) for name in series.order])
-        tails = blocks.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") <= depth)
-        handovers = tails.select(
-            BLOCK,
-            F.lead(BLOCK).over(series.window).alias("_next_block"),
-            F.collect_list(F.struct(*part.columns)).over(series.window.rowsBetween(1 - depth, 0)).alias("_recent"),
-        ).where(F.col("_next_block") != F.col(BLOCK))
-        borrowed = handovers.select(F.inline("_recent"), F.col("_next_block").alias(BLOCK), F.lit(False).alias("_own"))
-        extended = blocks.withColumn("_own", F.lit(True)).unionByName(borrowed)
-        return extended.withColumns(dict(derive(series.block_window))).where("_own").drop(BLOCK, "_own")
+    def by_stretch(part: DataFrame) -> DataFrame:
+        length = max(hot_key_rows(part.sparkSession) // 10, 1)
+        own, furthest = (F.expr(f"({POSITION} + {ahead}) div {length}") for ahead in (0, depth))
+        lent = numbered_blocks(part, series).withColumn("_stretch", F.explode(F.sequence(own, furthest)))
+        derived = lent.withColumns(derive(Window.partitionBy(*series.keys, "_stretch").orderBy(POSITION)))
+        return derived.where(F.col("_stretch") == own).drop("_stretch", BLOCK, POSITION, LENGTH)
 
-    return series.route(rows, short=lambda part: part.withColumns(dict(derive(series.window))), long=by_block)
+    return series.route(rows, short=lambda part: part.withColumns(derive(series.window)), long=by_stretch)
 
 
 def with_series_totals(rows: DataFrame, series: Series, totals: Mapping[str, Column]) -> DataFrame:
@@ -145,6 +125,7 @@ def with_series_totals(rows: DataFrame, series: Series, totals: Mapping[str, Col
         return part.withColumns({name: value.over(whole_series) for name, value in totals.items()})
 
     def by_join(part: DataFrame) -> DataFrame:
+        part = checkpoint(part)
         per_series = part.groupBy(*series.keys).agg(*[value.alias(name) for name, value in totals.items()])
         return look_up(part, per_series, series.keys, series.is_long)
 

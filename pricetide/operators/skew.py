@@ -4,34 +4,45 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.runtime import task_count
+from pricetide.runtime import checkpoint, task_count
 
 HOT_KEY_ROWS_SETTING = "spark.pricetide.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 MAX_LISTED_KEYS = 1_000
 MAX_SALTS = 1_024
+MAX_BROADCAST_ROWS = 100_000
 
 _SALT = "_salt"
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The most rows of one key that a single task should be given."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the keys that hold more than ``spark.pricetide.hotKeyRows`` rows; None if there are none.
 
     Runs one pre-aggregated count over the key columns. The test only chooses between two exact plans, so
     it may err on the safe side: it compares hashes, and passes every key when the hot ones are too many to list.
     """
-    most_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     key_hash = F.xxhash64(*keys)
     counts = rows.groupBy(key_hash.alias("key_hash")).count()
-    hot = counts.where(F.col("count") > most_rows).head(MAX_LISTED_KEYS + 1)
+    hot = counts.where(F.col("count") > hot_key_rows(rows.sparkSession)).head(MAX_LISTED_KEYS + 1)
     if not hot:
         return None
     return F.lit(True) if len(hot) > MAX_LISTED_KEYS else key_hash.isin([row.key_hash for row in hot])
 
 
+def broadcast_if_small(summary: DataFrame) -> DataFrame:
+    """Compute a narrow summary once and count it. Only a small one is marked for broadcast; a larger is shuffled."""
+    summary = checkpoint(summary)
+    return F.broadcast(summary) if summary.count() <= MAX_BROADCAST_ROWS else summary
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left-sided equi-join in which null is a label like any other and matches itself."""
     renamed = {key: f"_right_{key}" for key in keys}

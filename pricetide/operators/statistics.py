@@ -9,18 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.operators.columns import stacked
-from pricetide.operators.series import LENGTH, POSITION, Series, number_blocks
+from pricetide.operators.series import LENGTH, POSITION, Series, numbered_blocks
 from pricetide.operators.skew import join_on
 
 
 def _ranked_quantiles(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], probabilities: Sequence[float]
 ) -> DataFrame:
-    """Quantiles read off a distributed ranking of the distinct values, which no task has to hold."""
-    cells = rows.select(*keys, stacked("_column", {name: {"_value": F.col(name).cast("double")} for name in columns}))
-    counted = cells.dropna(subset="_value").groupBy(*keys, "_column", "_value").count()
-    by_value = Series([*keys, "_column"], order=["_value"])
-    ranked = number_blocks(by_value.in_blocks(counted), by_value, F.col("count"))
+    """Quantiles read off a distributed sort. The input partition breaks ties, so equal values spread out too."""
+    values = {name: {"_value": F.col(name).cast("double")} for name in columns}
+    cells = rows.select(*keys, stacked("_column", values)).dropna(subset="_value")
+    by_value = Series([*keys, "_column"], order=["_value", "_origin"])
+    ranked = numbered_blocks(cells.withColumn("_origin", F.spark_partition_id()), by_value)
 
     def quantile(probability: float) -> Column:
         rank = (F.col(LENGTH) - 1) * probability

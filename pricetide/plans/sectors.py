@@ -15,6 +15,7 @@ from pricetide.models.learner import Model
 from pricetide.models.linear import LeastSquares
 from pricetide.operators.columns import drop_incomplete, require_columns, stacked
 from pricetide.operators.fill import interpolate
+from pricetide.operators.quality import with_month
 from pricetide.operators.scaling import rebase
 from pricetide.operators.series import LENGTH, POSITION, Series, look_back, number_rows, with_series_totals
 from pricetide.operators.skew import find_hot_keys, join_on, look_up
@@ -33,6 +34,7 @@ NOT_COLLECTED = {"rural": ("housing",)}
 
 # The food groups of the composite commodity index.
 COMMODITY_GROUPS = ("cereals", "pulses", "vegetables", "fruits", "oils_fats", "sugar", "spices")
+INDICATOR_MEASURES = ("food_beverages", "fuel_light", "general_index", *COMMODITY_GROUPS)
 
 # The index levels that predict a sector's monthly inflation.
 LEVEL_PREDICTORS = ("food_beverages", "fuel_light", "vegetables", "oils_fats", "transport")
@@ -48,23 +50,24 @@ def unusable_years(panel: DataFrame) -> DataFrame:
     return panel.where(parse_year(F.col("year_text")).isNull())
 
 
-def parse_panel(panel: DataFrame) -> DataFrame:
+def parse_panel(panel: DataFrame, measures: Sequence[str] = SECTOR_MEASURES) -> DataFrame:
     """The rows with a usable year, typed. A row with an unknown month name stays, without ``month_start``."""
-    needed = ["row_id", "area_id", "sector", "year_text", "month_name", *SECTOR_MEASURES]
+    needed = ["row_id", "area_id", "sector", "year_text", "month_name", *measures]
     require_columns(panel.columns, needed, "the sector panel")
     year, month_name = parse_year(F.col("year_text")), corrected(trimmed(F.col("month_name")), MONTH_CORRECTIONS)
     named = panel.withColumns({"ref_year": year, "month_name": month_name}).dropna(subset="ref_year")
-    return named.select(
-        *ROW_COLUMNS,
-        month_start(F.col("ref_year"), month_number(F.col("month_name"))).alias("month_start"),
-        *[parse_number(F.col(name)).alias(name) for name in SECTOR_MEASURES],
-    )
+    dated = with_month(named.withColumn("month_code", month_number(F.col("month_name"))))
+    return dated.select(*ROW_COLUMNS, "month_start", *[parse_number(F.col(name)).alias(name) for name in measures])
+
+
+def fill_gaps(typed: DataFrame, series: Series) -> DataFrame:
+    """Fill every measure: linearly inside a series, and by the nearest value at its ends."""
+    return interpolate(typed, series, [name for name in typed.columns if name in SECTOR_MEASURES], fill_leading=True)
 
 
-def clean_panel(panel: DataFrame, series: Series | None = None) -> DataFrame:
-    """The typed panel with every gap filled: linearly inside a series, by the nearest value at its ends."""
-    parsed = parse_panel(panel)
-    return interpolate(parsed, series or SECTOR_SERIES.measured(panel), SECTOR_MEASURES, fill_leading=True)
+def clean_panel(panel: DataFrame, measures: Sequence[str] = SECTOR_MEASURES) -> DataFrame:
+    """The raw panel, typed and filled."""
+    return fill_gaps(parse_panel(panel, measures), SECTOR_SERIES.measured(panel))
 
 
 def nulls_per_column(rows: DataFrame) -> DataFrame:
@@ -117,8 +120,7 @@ def commodity_indices(clean: DataFrame) -> DataFrame:
 
 def indicators(clean: DataFrame, identity: Sequence[str] = ROW_COLUMNS) -> DataFrame:
     """Each cleaned row's food, fuel, commodity and general index."""
-    needed = [*identity, "food_beverages", "fuel_light", "general_index", *COMMODITY_GROUPS]
-    require_columns(clean.columns, needed, "the cleaned sector table")
+    require_columns(clean.columns, [*identity, *INDICATOR_MEASURES], "the cleaned sector table")
     return clean.select(
         *identity,
         F.col("food_beverages").alias("food_index"),
@@ -148,7 +150,7 @@ def indicators_and_crude(panel: DataFrame, yearly: DataFrame) -> DataFrame:
         .agg(F.avg("price_index").alias("crude_index"))
         .dropna(subset="month_start")
     )
-    rows = indicators(clean_panel(panel), ["row_id", "area_id", "sector", "month_start"])
+    rows = indicators(clean_panel(panel, INDICATOR_MEASURES), ["row_id", "area_id", "sector", "month_start"])
     return look_up(rows, crude, ["area_id", "month_start"], find_hot_keys(panel, ["area_id"]))
 
 
