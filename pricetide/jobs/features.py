@@ -35,7 +35,9 @@ def split_summary(spark: SparkSession, input_dir: str, study: Study = Study()) -
     return study.backtest.slice_summary(study.feature_rows(_monthly(spark, input_dir)), study.keys)
 
 
-def expanding_folds(spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = Study()) -> DataFrame:
+def expanding_folds(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = Study()
+) -> DataFrame:
     """The chronological cross-validation folds of each series. Writes the others, with the reason, as ``skipped``."""
     monthly = _monthly(spark, input_dir)
     rows = study.feature_rows(monthly)
@@ -56,5 +58,7 @@ def impute_training_median(
 def standardize_features(spark: SparkSession, input_dir: str, study: Study = Study()) -> DataFrame:
     """All features of each series that can be backtested, scaled by the statistics of its training slice alone."""
     rows = study.feature_rows(_monthly(spark, input_dir)).where(study.backtest.is_long_enough)
-    flagged = rows.select(*study.keys, "month_start", study.backtest.is_holdout.alias("is_holdout"), *study.features.names)
+    flagged = rows.select(
+        *study.keys, "month_start", study.backtest.is_holdout.alias("is_holdout"), *study.features.names
+    )
     return standardize(flagged, study.series, study.features.names, ~F.col("is_holdout"))

@@ -15,11 +15,11 @@ from pricetide.models.catalog import BASELINES
 from pricetide.models.learner import Model
 from pricetide.models.seasonal import SAME_MONTH_MEAN
 from pricetide.operators.splits import HOLDOUT
-from pricetide.plans import forecasts
+from pricetide.plans import experiments, forecasts
+from pricetide.plans.stored_backtest import StoredBacktest
 from pricetide.plans.study import HOLDOUT_START, Study
-from pricetide.runtime import output_folder
+from pricetide.runtime import checkpoint, output_folder
 from pricetide.sources.tables import read_table
-from pricetide.sources.upsert_table import UpsertTable
 
 # The columns that show the members of the voting model, in its order.
 _MEMBER_COLUMNS = ("ridge_predicted", "lasso_predicted", "boosting_predicted", "regularized_predicted")
@@ -29,7 +29,9 @@ def _monthly(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, "monthly_series")
 
 
-def walk_forward(spark: SparkSession, input_dir: str, models: Sequence[str] = BASELINES, study: Study = Study()) -> DataFrame:
+def walk_forward(
+    spark: SparkSession, input_dir: str, models: Sequence[str] = BASELINES, study: Study = Study()
+) -> DataFrame:
     """Predict each holdout month by a fresh fit on all earlier months, with any of the standard models."""
     rows = study.feature_rows(_monthly(spark, input_dir))
     predictions = study.predictions(rows, study.models(models), [HOLDOUT])
@@ -121,7 +123,7 @@ def forecast_voting(
 
 def tune_penalties(spark: SparkSession, input_dir: str, study: Study = Study()) -> DataFrame:
     """Choose each series' ridge, lasso and elastic-net penalty by cross-validation, never looking at the holdout."""
-    return forecasts.penalty_search(study.feature_rows(_monthly(spark, input_dir)), study)
+    return experiments.penalty_search(study.feature_rows(_monthly(spark, input_dir)), study)
 
 
 def recursive_forecast(spark: SparkSession, input_dir: str, model: str = "ridge", study: Study = Study()) -> DataFrame:
@@ -133,12 +135,12 @@ def extra_indicator_gain(
     spark: SparkSession, input_dir: str, indicator: str = "fx_price", study: Study = Study()
 ) -> DataFrame:
     """Whether one more indicator, by default the exchange rate, improves each series' ridge backtest."""
-    return forecasts.indicator_gain(_monthly(spark, input_dir), study, study.model("ridge").learner, indicator)
+    return experiments.indicator_gain(_monthly(spark, input_dir), study, study.model("ridge").learner, indicator)
 
 
 def nowcast_advantage(spark: SparkSession, input_dir: str, study: Study = Study()) -> DataFrame:
     """How much of each series' ridge accuracy comes from indicators of the very month that is predicted."""
-    return forecasts.same_month_advantage(_monthly(spark, input_dir), study, study.model("ridge").learner)
+    return experiments.same_month_advantage(_monthly(spark, input_dir), study, study.model("ridge").learner)
 
 
 def next_month_forecast(spark: SparkSession, input_dir: str, study: Study = Study()) -> DataFrame:
@@ -154,12 +156,9 @@ def resume_backtest(
     instalment: int = 12,
     study: Study = Study(),
 ) -> DataFrame:
-    """Store a one-step backtest as ``backtest`` in runs of ``instalment`` origins, until a run finds nothing to add.
+    """Store a one-step backtest as ``backtest/<model>`` in runs of ``instalment`` origins, until none is open.
 
     After a stop, call it again with the same folder: what is stored is neither fitted nor written again.
     """
-    rows = study.feature_rows(_monthly(spark, input_dir))
-    store = UpsertTable(spark, f"{output_folder(spark, output_dir, 'backtest')}/backtest", [*study.keys, "origin_no"])
-    while not forecasts.continue_backtest(rows, study, study.model(model), store, instalment).isEmpty():
-        pass
-    return store.read()
+    stored = StoredBacktest(spark, f"{output_folder(spark, output_dir, 'backtest')}/backtest/{model}", study)
+    return stored.finish(checkpoint(study.feature_rows(_monthly(spark, input_dir))), study.model(model), instalment)

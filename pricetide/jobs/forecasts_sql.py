@@ -14,7 +14,8 @@ NAIVE_PREDICTIONS = f"select * exclude (age) from ({ALL_NAIVE_PREDICTIONS}) wher
 NEIGHBOR_PREDICTIONS = f"""
     with feature_rows as materialized ({BACKTEST_ROWS}),
     origins as (
-        select *, {each("if(min(@) over past = max(@) over past, 1, stddev_pop(@) over past) as @_scale", FEATURE_NAMES)}
+        select *,
+               {each("if(min(@) over past = max(@) over past, 1, stddev_pop(@) over past) as @_scale", FEATURE_NAMES)}
         from feature_rows
         window past as (partition by series_id order by pos rows between unbounded preceding and 1 preceding)
         qualify age < 24
@@ -26,7 +27,8 @@ NEIGHBOR_PREDICTIONS = f"""
         qualify row_number() over (partition by o.series_id, o.pos order by distance, t.pos) <= 5
     )
     select series_id, month_start, actual,
-           coalesce(avg(neighbor_label) filter (distance = 0), sum(neighbor_label / distance) / sum(1 / distance)) as predicted
+           coalesce(avg(neighbor_label) filter (distance = 0),
+                    sum(neighbor_label / distance) / sum(1 / distance)) as predicted
     from nearest
     group by all
 """

@@ -56,8 +56,13 @@ def validate_series(
     return verdicts
 
 
-def describe_columns(spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = Study()) -> DataFrame:
-    """Count, mean, spread and exact quartiles of each series' modelling columns. Writes ``description`` to three decimals."""
+def describe_columns(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = Study()
+) -> DataFrame:
+    """Count, mean, spread and exact quartiles of each series' modelling columns.
+
+    Also writes them to three decimals as ``description``.
+    """
     description = checkpoint(_description(spark, input_dir, study))
     write_csv(round_measures(description), f"{output_folder(spark, output_dir, 'description')}/description")
     return description

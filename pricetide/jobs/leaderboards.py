@@ -99,7 +99,9 @@ def run_summary(spark: SparkSession, input_dir: str, study: Study = Study()) ->
     return _comparison(spark, input_dir, study).summary()
 
 
-def save_best_models(spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = Study()) -> DataFrame:
+def save_best_models(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = Study()
+) -> DataFrame:
     """Save each series' winner, fitted on the rows before the holdout, as ``models``."""
     winners = _comparison(spark, input_dir, study).fitted_winners()
     return write_parquet(winners, f"{output_folder(spark, output_dir, 'models')}/models")

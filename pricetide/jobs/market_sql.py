@@ -37,7 +37,9 @@ FEED_QUALITY = f"""
            count(distinct quote_id) filter (price is null) as bad_prices,
            min(usable_month) as first_month, max(usable_month) as last_month,
            coalesce(datediff('month', first_month, last_month) + 1 - count(distinct usable_month), 0) as missing_months
-    from (select *, if(price is null, null, date_trunc('month', quote_date)::date) as usable_month from ({PARSED_QUOTES}))
+    from (
+        select *, if(price is null, null, date_trunc('month', quote_date)::date) as usable_month from ({PARSED_QUOTES})
+    )
     group by feed_id
 """
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,18 +29,13 @@ CLEAN_SCHEMA = {
     **dict.fromkeys(SECTOR_MEASURES, "double"),
 }
 
-# Each stage in order, with the main outputs that it adds.
-STAGES = {
-    "clean": ("clean",),
-    "split": tuple(SECTOR_DATASETS),
-    "derive": ("commodity", "indicators", "forecasts", "price_index"),
-}
-
 
 def read_clean(spark: SparkSession, folder: str, name: str = "clean") -> DataFrame:
     """The stored cleaned table, or one of the sector datasets."""
     schema = {column: kind for column, kind in CLEAN_SCHEMA.items() if column not in NOT_COLLECTED.get(name, ())}
-    return read_csv(spark, f"{folder}/{name}", schema).withColumn("month_start", parse_stored_date(F.col("month_start")))
+    return read_csv(spark, f"{folder}/{name}", schema).withColumn(
+        "month_start", parse_stored_date(F.col("month_start"))
+    )
 
 
 def read_datasets(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +57,9 @@ def publish_clean(panel: DataFrame, output_dir: str) -> DataFrame:
 
 def publish_datasets(clean: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     """Write one dataset per sector, each with its own columns; return them as stored."""
-    writes = [partial(write_csv, sectors.sector_dataset(clean, name), f"{output_dir}/{name}") for name in SECTOR_DATASETS]
+    writes = [
+        partial(write_csv, sectors.sector_dataset(clean, name), f"{output_dir}/{name}") for name in SECTOR_DATASETS
+    ]
     return dict(zip(SECTOR_DATASETS, run_together(clean.sparkSession, *writes)))
 
 
@@ -81,49 +80,58 @@ def publish_forecasts(typed: DataFrame, output_dir: str, fill_first: bool = Fals
     return forecasts
 
 
-def run_stages(spark: SparkSession, input_dir: str, output_dir: str, stop_after: str | None = None) -> list[str]:
-    """Run the ``STAGES`` up to ``stop_after`` and return the names of their main outputs.
+@dataclass(frozen=True)
+class _Step:
+    """Work that makes ``outputs`` and side ``reports`` from the written tables that it ``reads``."""
 
-    A step is skipped if all that it writes is marked as finished and is no older than the files it reads.
-    So a restart redoes only what was interrupted, and what depends on that. New input needs a new folder.
-    """
-    if stop_after not in (None, *STAGES):
-        raise ValueError(f"Unknown stage {stop_after!r}; choose from {list(STAGES)}.")
+    work: Callable[[], object]
+    outputs: Sequence[str]
+    reads: Sequence[str] = ()
+    reports: Sequence[str] = ()
 
-    def step(writes: list[str], reads: list[str], work) -> None:
-        sources = [f"{output_dir}/{name}" for name in reads]
-        if not all(is_current(spark, f"{output_dir}/{name}", *sources) for name in writes):
-            work()
+    def run_if_due(self, spark: SparkSession, folder: str) -> None:
+        inputs = [f"{folder}/{name}" for name in self.reads]
+        if not all(is_current(spark, f"{folder}/{name}", *inputs) for name in (*self.outputs, *self.reports)):
+            self.work()
 
-    def from_clean(name: str, plan) -> None:
-        step([name], ["clean"], lambda: write_csv(plan(read_clean(spark, output_dir)), f"{output_dir}/{name}"))
 
-    def clean() -> None:
-        publish_clean(read_table(spark, input_dir, "sector_panel"), output_dir)
+def _stages(spark: SparkSession, input_dir: str, folder: str) -> dict[str, list[_Step]]:
+    """The stages in order. The steps of one stage do not depend on each other."""
+    raw, clean, datasets = partial(read_table, spark, input_dir), partial(read_clean, spark, folder), [*SECTOR_DATASETS]
 
-    def split() -> None:
-        publish_datasets(read_clean(spark, output_dir), output_dir)
+    def table(name: str, rows: Callable[[], DataFrame], reads: Sequence[str] = ()) -> _Step:
+        return _Step(lambda: write_csv(rows(), f"{folder}/{name}"), [name], reads)
 
-    def forecast() -> None:
-        publish_forecasts(read_datasets(spark, output_dir), output_dir)
+    def cleaning() -> None:
+        publish_clean(raw("sector_panel"), folder)
 
-    def index_prices() -> None:
-        write_csv(sectors.price_indices(read_table(spark, input_dir, "yearly_prices")), f"{output_dir}/price_index")
+    def forecasting() -> None:
+        publish_forecasts(read_datasets(spark, folder), folder)
 
-    steps = {
-        "clean": [partial(step, ["clean", "quarantine", "remaining_nulls"], [], clean)],
-        "split": [partial(step, list(SECTOR_DATASETS), ["clean"], split)],
+    return {
+        "clean": [_Step(cleaning, ["clean"], reports=["quarantine", "remaining_nulls"])],
+        "split": [_Step(lambda: publish_datasets(clean(), folder), datasets, reads=["clean"])],
         "derive": [
-            partial(from_clean, "commodity", sectors.commodity_indices),
-            partial(from_clean, "indicators", sectors.indicators),
-            partial(step, ["forecasts", "too_short"], list(SECTOR_DATASETS), forecast),
-            partial(step, ["price_index"], [], index_prices),
+            table("commodity", lambda: sectors.commodity_indices(clean()), reads=["clean"]),
+            table("indicators", lambda: sectors.indicators(clean()), reads=["clean"]),
+            _Step(forecasting, ["forecasts"], reads=datasets, reports=["too_short"]),
+            table("price_index", lambda: sectors.price_indices(raw("yearly_prices"))),
         ],
     }
-    outputs = []
-    for stage, names in STAGES.items():
-        run_together(spark, *steps[stage])
-        outputs += names
+
+
+def run_stages(spark: SparkSession, input_dir: str, output_dir: str, stop_after: str | None = None) -> list[str]:
+    """Run the stages ``clean``, ``split`` and ``derive`` up to ``stop_after``; return the names of their outputs.
+
+    A step is skipped if all that it writes is marked as finished and is no older than the files it reads.
+    So a restart redoes only what was interrupted, and what depends on that. New input needs a new folder.
+    """
+    stages, outputs = _stages(spark, input_dir, output_dir), []
+    if stop_after not in (None, *stages):
+        raise ValueError(f"Unknown stage {stop_after!r}; choose from {list(stages)}.")
+    for stage, steps in stages.items():
+        run_together(spark, *[partial(step.run_if_due, spark, output_dir) for step in steps])
+        outputs += [name for step in steps for name in step.outputs]
         if stage == stop_after:
             break
     return outputs

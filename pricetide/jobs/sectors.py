@@ -38,7 +38,7 @@ def panel_null_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def split_panel_by_sector(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the cleaned table as ``rural`` (without housing), ``urban`` and ``combined``, and profile them as read back."""
+    """Write the cleaned table as ``rural`` (without housing), ``urban`` and ``combined``, and profile each."""
     clean = checkpoint(sectors.clean_panel(_panel(spark, input_dir)))
     stored = sector_stages.publish_datasets(clean, output_folder(spark, output_dir, "sector-datasets"))
     return reduce(DataFrame.unionByName, [sectors.dataset_profile(rows, name) for name, rows in stored.items()])

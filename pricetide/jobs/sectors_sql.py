@@ -6,7 +6,7 @@ from pricetide.sources.tables import MONTH_PRICE_COLUMNS, SECTOR_MEASURES
 
 PARSED_PANEL = f"""
     select row_id, area_id, sector, try_cast({trimmed("year_text")} as int) as ref_year, repaired as month_name,
-           make_date(ref_year, list_position({[name.lower() for name in MONTH_NAMES]}, lower(repaired)), 1) as month_start,
+           make_date(ref_year, list_position({list(map(str.lower, MONTH_NAMES))}, lower(repaired)), 1) as month_start,
            {each(number("@") + " as @", SECTOR_MEASURES)}
     from (select *, regexp_replace({trimmed("month_name")}, '^Marcrh$', 'March') as repaired from sector_panel)
     where regexp_full_match({trimmed("year_text")}, '(19|20|21)[0-9][0-9]')
@@ -67,7 +67,8 @@ INDICATORS_WITH_CRUDE = f"""
     )
     select i.* exclude (ref_year, month_name), crude_index
     from ({_DATED_INDICATORS}) i
-    left join crude c on c.area_id = i.area_id and c.ref_year = i.ref_year and c.month_name = strftime(i.month_start, '%b')
+    left join crude c
+        on c.area_id = i.area_id and c.ref_year = i.ref_year and c.month_name = strftime(i.month_start, '%b')
 """
 
 STORED_ROW_COUNTS = f"""
@@ -83,7 +84,8 @@ STORED_ROW_COUNTS = f"""
     stored as (
         select unnest(['clean', 'commodity', 'indicators']) as output_name, area_id from clean
         union all
-        select case sector when 'Rural' then 'rural' when 'Urban' then 'urban' when 'Rural+Urban' then 'combined' end, area_id
+        select case sector when 'Rural' then 'rural' when 'Urban' then 'urban' when 'Rural+Urban' then 'combined' end,
+               area_id
         from clean
         union all
         select 'forecasts', area_id from usable qualify row_number() over (partition by area_id, sector) > 100

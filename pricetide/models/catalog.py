@@ -32,7 +32,9 @@ def standard_models(features: Sequence[str], names: Sequence[str] = ALL_MODELS)
         Model("random_forest", RandomForest(trees=250, max_depth=8, min_leaf_rows=2), features, "Tree Ensemble"),
         Model("gradient_boosting", boosting, features, "Tree Ensemble"),
         Model("regularized_boosting", BoostedTrees(trees=250, l1=0.1, **deep_boosting), features, "Advanced Ensemble"),
-        Model("voting", Blend((ridge, lasso, boosting, BoostedTrees(trees=200, **deep_boosting))), features, "Ensemble"),
+        Model(
+            "voting", Blend((ridge, lasso, boosting, BoostedTrees(trees=200, **deep_boosting))), features, "Ensemble"
+        ),
     ]
     by_name = {model.name: model for model in catalog}
     if unknown := [name for name in names if name not in by_name]:

@@ -97,7 +97,9 @@ class ElasticNet(LinearLearner):
             fits.append(self.fit_moments(size, mean, covariance, start=fits[-1]["weights"] if fits else None))
         return fits
 
-    def fit_moments(self, row_count: int, mean: np.ndarray, covariance: np.ndarray, start: np.ndarray | None = None) -> Parameters:
+    def fit_moments(
+        self, row_count: int, mean: np.ndarray, covariance: np.ndarray, start: np.ndarray | None = None
+    ) -> Parameters:
         """Fit from the means and population covariances of the features and, in last place, the label."""
         scale = scale_of(mean, covariance.diagonal())[:-1]
         gram, moment = covariance[:-1, :-1] / scale / scale[:, None], covariance[:-1, -1] / scale

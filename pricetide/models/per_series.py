@@ -12,11 +12,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from pricetide.functions.numbers import total
 from pricetide.models.learner import Blend, Learner, Model, Repeat
-from pricetide.operators.columns import stacked
+from pricetide.operators.columns import output_schema, stacked
 from pricetide.operators.series import POSITION
 from pricetide.operators.splits import TRAIN_ROWS
 from pricetide.runtime import task_count
@@ -80,8 +79,7 @@ def predict(
     predictions = [prediction(model.learner, model.features).alias(model.name) for model in models]
     if fitted:
         inputs = [*passed, POSITION, TRAIN_ROWS, *[name for _, features in fitted for name in features]]
-        outputs = [StructField(f"_fit_{number}", DoubleType()) for number in range(len(fitted))]
-        schema = StructType([*[StructField(name, rows.schema[name].dataType) for name in passed], *outputs])
+        schema = output_schema(rows, passed, **{f"_fit_{number}": "double" for number in range(len(fitted))})
         scored = by_series(rows, keys, inputs, tasks_per_core).applyInArrow(fit_and_predict, schema)
     else:
         scored = rows.dropna(subset=TRAIN_ROWS)
@@ -91,4 +89,6 @@ def predict(
 def stack_models(predictions: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Turn the model columns of :func:`predict` into rows with ``model`` and ``predicted``."""
     variants = {model.name: {"predicted": F.col(f"`{model.name}`")} for model in models}
-    return predictions.select(*[name for name in predictions.columns if name not in variants], stacked("model", variants))
+    return predictions.select(
+        *[name for name in predictions.columns if name not in variants], stacked("model", variants)
+    )

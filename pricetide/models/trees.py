@@ -1,8 +1,12 @@
 """Tree ensembles for one short series.
 
 A backtest needs dozens of ensembles per series, each on a hundred-odd rows. A distributed fit would spend
-its time on scheduling, so Spark spreads the series and each task grows its trees level by level with matrix
-products. For one ensemble over all series, use MLlib through :mod:`pricetide.models.pooled`.
+its time on scheduling, so Spark spreads the series and each task grows its trees level by level. For one
+ensemble over all series, use MLlib through :mod:`pricetide.models.pooled`.
+
+The 0/1 matrix ``goes_left[row, split]`` lists every possible split. A node is a vector of row weights, so one
+matrix product gives the left-hand sums of all splits of all nodes of a level. Split 0 sends every row left: it
+stands for not splitting, and its sums are the node's totals.
 """
 
 from __future__ import annotations
@@ -16,36 +20,39 @@ import numpy as np
 
 from pricetide.models.learner import Learner, Parameters, centre_and_scale
 
-_ROWS_PER_YEAR = 12
-
 # Few enough for the sums of all their splits to stay in the processor's cache.
 _NODES_AT_ONCE = 96
 
 
-def _whole_units(values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``values`` as whole multiples of a unit, small enough for all weighted sums to be exact in single precision.
+def _whole_years(rows: int) -> int:
+    return rows - rows % 12 if rows >= 12 else rows
+
 
-    Exact sums do not depend on the order of adding, so a task that runs again elsewhere grows the same trees.
+def _counts_and_targets(weights: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each row adds to a node's count and target sum, as ``[2, node, row]``, and the unit of the targets.
+
+    In that unit targets are whole numbers whose sums are exact in single precision. Exact sums do not depend
+    on the order of adding, so a task that runs again on another machine grows the same trees.
     """
-    unit = np.maximum((np.abs(values) * weights).sum(axis=-1, keepdims=True), 1e-12) / 2**22
-    return np.rint(values / unit).astype(np.float32), unit
+    unit = np.maximum((np.abs(targets) * weights).sum(axis=-1, keepdims=True), 1e-12) / 2**22
+    return np.array([weights, weights * np.rint(targets / unit)], np.float32), unit
 
 
-def _split_scores(left: np.ndarray, l1: np.ndarray | None = None, l2: float = 0.0) -> np.ndarray:
-    """The loss that each split's two leaves save, from the row count ``left[0]`` and target sum ``left[1]``.
+def _split_scores(left_sums: np.ndarray, l1: np.ndarray | None = None, l2: float = 0.0) -> np.ndarray:
+    """The loss that the two leaves of each split save, from ``left_sums[count or target, ..., split]``."""
 
-    Splits run along the last axis. The first sends all rows left, so it also gives the node's totals.
-    """
-    scores = []
-    for sums in (left, left[..., :1] - left):
-        saved = np.abs(sums[1])
+    def saved_by(counts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        saved = np.abs(targets)
         if l1 is not None:
             saved -= l1
             saved.clip(0, np.inf, out=saved)
         saved *= saved
-        saved /= sums[0] + (l2 or 1e-9)
-        scores.append(saved)
-    return np.add(*scores, out=scores[0])
+        saved /= counts + max(l2, 1e-9)
+        return saved
+
+    scores = saved_by(*left_sums)
+    scores += saved_by(*(left_sums[..., :1] - left_sums))
+    return scores
 
 
 @dataclass(frozen=True)
@@ -54,6 +61,9 @@ class TreeEnsemble(Learner):
 
     The quantiles come from a fit's whole years of training rows. Fits within a year thus share them and
     are grown together, yet each is exactly the fit that its own rows would give alone.
+
+    A fitted ensemble has a ``base`` value, the ``roots`` of its trees, and per node a ``feature``, a
+    ``threshold``, two ``children`` and the ``value`` that it adds as a leaf.
     """
 
     trees: int = 250
@@ -63,23 +73,23 @@ class TreeEnsemble(Learner):
 
     @abstractmethod
     def _grow(self, goes_left: np.ndarray, y: np.ndarray, in_fit: np.ndarray) -> list[Parameters]:
-        """For each row of the mask ``in_fit``: ``roots``, ``base``, and each node's ``split``, ``children``, ``value``."""
+        """One ensemble per row of the mask ``in_fit[fit, row]``; nodes give the number of their ``split``."""
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> Parameters:
         return self.fit_prefixes(x, y, [len(y)])[0]
 
     def fit_prefixes(self, x: np.ndarray, y: np.ndarray, sizes: Sequence[int]) -> list[Parameters]:
-        # Split 0 sends every row left, which is how a node declines to split.
-        feature = np.append(0, np.arange(x.shape[1]).repeat(self.bins))
+        features = np.append(0, np.arange(x.shape[1]).repeat(self.bins))
         fits = []
-        for edge_rows, group in groupby(sizes, lambda size: size - size % _ROWS_PER_YEAR or size):
-            together = np.array(list(group))
-            edges = np.quantile(x[:edge_rows], np.arange(1, self.bins + 1) / self.bins, axis=0)
-            threshold, rows = np.append(np.inf, edges.T), together[-1]
-            goes_left = (x[:rows, feature] <= threshold).astype(np.float32, order="C")
-            for grown in self._grow(goes_left, y[:rows], np.arange(rows) < together[:, None]):
-                split = grown.pop("split")
-                fits.append({"feature": feature[split], "threshold": threshold[split], **grown})
+        for quantile_rows, group in groupby(sizes, _whole_years):
+            group_sizes = np.array(list(group))
+            rows = group_sizes.max()
+            quantiles = np.quantile(x[:quantile_rows], np.arange(1, self.bins + 1) / self.bins, axis=0)
+            thresholds = np.append(np.inf, quantiles.T)
+            goes_left = (x[:rows, features] <= thresholds).astype(np.float32, order="C")
+            for ensemble in self._grow(goes_left, y[:rows], np.arange(rows) < group_sizes[:, None]):
+                split = ensemble.pop("split")
+                fits.append(ensemble | {"feature": features[split], "threshold": thresholds[split]})
         return fits
 
     def predict(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
@@ -98,54 +108,60 @@ class RandomForest(TreeEnsemble):
     max_depth: int = 8
     min_leaf_rows: int = 2
 
+    def predict(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
+        return super().predict(parameters, x).clip(*parameters["label_range"])
+
     def _grow(self, goes_left: np.ndarray, y: np.ndarray, in_fit: np.ndarray) -> list[Parameters]:
-        draws = np.random.default_rng(self.seed).poisson(size=(len(y), self.trees)).T.astype(np.uint8)
-        samples = in_fit[:, None, :] * draws
-        samples = np.where(samples.any(axis=2, keepdims=True), samples, in_fit[:, None, :]).reshape(-1, len(y))
-        target = y - y[0]
-        sides = goes_left.T.astype(np.uint8)
-        links, splits, values, offset = [], [], [], 0
+        targets, left_rows = y - y[0], goes_left.T.astype(np.uint8)
+        nodes, node_count = self._bootstrap(in_fit), 0
+        numbers, splits, values = [], [], []
         for depth in range(self.max_depth + 1):
             # Neighbouring fits differ by one row, so most of their nodes are equal. Those are grown once.
-            as_bytes = np.ascontiguousarray(samples).view(f"V{len(y)}").ravel()
-            _, distinct, node_of = np.unique(as_bytes, return_index=True, return_inverse=True)
-            samples = samples[distinct]
-            split = np.zeros(len(samples), np.intp)
-            if depth < self.max_depth:
-                splittable = np.flatnonzero(samples.sum(axis=1) >= 2 * self.min_leaf_rows)
-                for chunk in np.array_split(splittable, len(splittable) // _NODES_AT_ONCE + 1):
-                    split[chunk] = self._best_splits(goes_left, target, samples[chunk].astype(np.float32))
-            links.append(offset + node_of)
+            as_bytes = np.ascontiguousarray(nodes).view(f"V{len(y)}").ravel()
+            _, distinct, place = np.unique(as_bytes, return_index=True, return_inverse=True)
+            nodes = nodes[distinct]
+            numbers.append(node_count + place)
+            node_count += len(nodes)
+
+            split = self._best_splits(goes_left, targets, nodes) if depth < self.max_depth else 0 * distinct
             splits.append(split)
-            values.append(samples @ target / samples.sum(axis=1) / self.trees)
-            offset += len(samples)
-            parents = samples[split > 0]
-            left = parents * sides[split[split > 0]]
-            samples = np.stack([left, parents - left], axis=1).reshape(-1, len(y))
-        split, children = np.concatenate(splits), np.arange(offset).repeat(2).reshape(-1, 2)
-        children[split > 0] = np.concatenate(links[1:]).reshape(-1, 2)
-        nodes = {"split": split, "children": children, "value": np.concatenate(values), "base": np.asarray(y[0])}
+            values.append((nodes * targets).sum(axis=1) / nodes.sum(axis=1) / self.trees)
+            parents = nodes[split > 0]
+            left = parents * left_rows[split[split > 0]]
+            nodes = np.stack([left, parents - left], axis=1).reshape(-1, len(y))
+
+        # A leaf is both of its own children.
+        split, children = np.concatenate(splits), np.arange(node_count).repeat(2).reshape(-1, 2)
+        children[split > 0] = np.concatenate(numbers[1:]).reshape(-1, 2)
+        shared = {"base": y[0], "split": split, "children": children, "value": np.concatenate(values)}
         return [
-            nodes | {"roots": roots, "label_range": np.array([y[mask].min(), y[mask].max()])}
-            for roots, mask in zip(links[0].reshape(len(in_fit), -1), in_fit)
+            shared | {"roots": roots, "label_range": np.array([y[rows].min(), y[rows].max()])}
+            for roots, rows in zip(numbers[0].reshape(len(in_fit), -1), in_fit)
         ]
 
-    def predict(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
-        return super().predict(parameters, x).clip(*parameters["label_range"])
+    def _bootstrap(self, in_fit: np.ndarray) -> np.ndarray:
+        """The root of each tree of each fit. A sample that came out empty takes every row once."""
+        rows, all_rows = in_fit.shape[1], in_fit[:, None, :]
+        samples = all_rows * np.random.default_rng(self.seed).poisson(size=(rows, self.trees)).T.astype(np.uint8)
+        return np.where(samples.any(axis=2, keepdims=True), samples, all_rows).reshape(-1, rows)
 
-    def _best_splits(self, goes_left: np.ndarray, target: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        cells = np.stack([weights, weights * _whole_units(target, weights)[0]])
-        left = cells @ goes_left
-        scores, counts = _split_scores(left), left[0]
-        scores[:, 1:] *= ((counts >= self.min_leaf_rows) & (counts <= counts[:, :1] - self.min_leaf_rows))[:, 1:]
-        return scores.argmax(axis=1)
+    def _best_splits(self, goes_left: np.ndarray, targets: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        split, least = np.zeros(len(nodes), np.intp), self.min_leaf_rows
+        large_enough = np.flatnonzero(nodes.sum(axis=1) >= 2 * least)
+        for chunk in np.array_split(large_enough, len(large_enough) // _NODES_AT_ONCE + 1):
+            left_sums = _counts_and_targets(nodes[chunk], targets)[0] @ goes_left
+            scores, counts = _split_scores(left_sums), left_sums[0]
+            scores[:, 1:] *= ((counts >= least) & (counts <= counts[:, :1] - least))[:, 1:]
+            split[chunk] = scores.argmax(axis=1)
+        return split
 
 
 @dataclass(frozen=True)
 class BoostedTrees(TreeEnsemble):
     """Gradient boosting on squared error. Each tree sees a share of the rows and of the features.
 
-    ``l1`` and ``l2`` penalize leaf values, in the choice of splits too (Chen and Guestrin, 2016).
+    ``l1`` and ``l2`` penalize leaf values, in the choice of splits too (Chen and Guestrin, 2016). Within a
+    tree, nodes are numbered as in a heap: 1 is the root, and 2n and 2n + 1 are the children of n.
     """
 
     learning_rate: float = 0.05
@@ -154,53 +170,59 @@ class BoostedTrees(TreeEnsemble):
     l1: float = 0.0
     l2: float = 0.0
 
-    def _draw(self, stream: int, eligible: np.ndarray, share: float) -> np.ndarray:
-        """For each tree and each row of the mask ``eligible``, a mask of a random ``share`` of its items."""
-        lots = np.random.default_rng([self.seed, stream]).random((eligible.shape[1], self.trees)).T
-        ranks = np.where(eligible, lots[:, None, :], np.inf).argsort(axis=2).argsort(axis=2)
-        return ranks < np.maximum(np.floor(share * eligible.sum(axis=1, keepdims=True)), 1)
-
     def _grow(self, goes_left: np.ndarray, y: np.ndarray, in_fit: np.ndarray) -> list[Parameters]:
-        fits, node_count = len(in_fit), 2 ** (self.max_depth + 1)
-        seen_rows = self._draw(0, in_fit, self.row_share).astype(np.float32)
-        seen_features = self._draw(1, np.ones((1, goes_left.shape[1] // self.bins), bool), self.feature_share)
-        eligible = np.insert(seen_features.repeat(self.bins, axis=2), 0, True, axis=2).astype(np.float32)
-        base = np.array([centre_and_scale(y[mask])[0] for mask in in_fit])
+        fits, tree_size = len(in_fit), 2 ** (self.max_depth + 1)
+        all_features = np.ones((1, (goes_left.shape[1] - 1) // self.bins), bool)
+        seen_rows = self._sample(in_fit, self.row_share, stream=0)
+        seen_features = self._sample(all_features, self.feature_share, stream=1)
+        seen_splits = np.insert(seen_features.repeat(self.bins, axis=2), 0, 1, axis=2)
+
+        base = np.array([centre_and_scale(y[rows])[0] for rows in in_fit])
         residuals = y - base[:, None]
-        split, value = np.zeros((self.trees, node_count, fits), np.intp), np.zeros((self.trees, node_count, fits))
+        splits, values = np.zeros((self.trees, tree_size, fits), np.intp), np.zeros((self.trees, tree_size, fits))
         for tree, weights in enumerate(seen_rows):
-            leaves = self._grow_one(goes_left, residuals, weights, eligible[tree], split[tree])
-            counts, sums = (np.bincount(leaves.ravel(), part.ravel(), value[0].size) for part in (weights, weights * residuals))
+            leaves = self._grow_next(goes_left, residuals, weights, seen_splits[tree], splits[tree])
+            counts = np.bincount(leaves.ravel(), weights.ravel(), tree_size * fits)
+            sums = np.bincount(leaves.ravel(), (weights * residuals).ravel(), tree_size * fits)
             steps = self.learning_rate * (sums - sums.clip(-self.l1, self.l1)) / np.maximum(counts + self.l2, 1)
-            value[tree] = steps.reshape(node_count, fits)
+            values[tree] = steps.reshape(tree_size, fits)
             residuals -= steps[leaves]
-        starts = node_count * np.arange(self.trees)
-        shape = {"roots": starts + 1, "children": (starts[:, None] + np.arange(2 * node_count) % node_count).reshape(-1, 2)}
-        return [shape | {"split": split[..., at].ravel(), "value": value[..., at].ravel(), "base": base[at]} for at in range(fits)]
 
-    def _grow_one(
-        self, goes_left: np.ndarray, residuals: np.ndarray, weights: np.ndarray, eligible: np.ndarray, split: np.ndarray
-    ) -> np.ndarray:
-        """Grow the next tree of every fit into ``split[node, fit]``; return each row's leaf as a flat index into it.
+        starts = tree_size * np.arange(self.trees)
+        children = (starts[:, None] + np.arange(2 * tree_size) % tree_size).reshape(-1, 2)
+        shared = {"roots": starts + 1, "children": children}
+        return [
+            shared | {"base": base[fit], "split": splits[..., fit].ravel(), "value": values[..., fit].ravel()}
+            for fit in range(fits)
+        ]
+
+    def _sample(self, eligible: np.ndarray, share: float, stream: int) -> np.ndarray:
+        """A random ``share`` of the items of the mask ``eligible[fit, item]``, as 0/1 in ``[tree, fit, item]``."""
+        lots = np.random.default_rng([self.seed, stream]).random((eligible.shape[1], self.trees)).T
+        ranks = np.where(eligible, lots[:, None, :], np.inf).argsort(axis=2).argsort(axis=2)
+        return (ranks < np.maximum(np.floor(share * eligible.sum(axis=1, keepdims=True)), 1)).astype(np.float32)
 
-        Nodes are numbered as in a heap: 1 is the root, and 2n and 2n + 1 are the children of n.
-        """
+    def _grow_next(
+        self, goes_left: np.ndarray, residuals: np.ndarray, weights: np.ndarray, seen: np.ndarray, split: np.ndarray
+    ) -> np.ndarray:
+        """Grow the next tree of every fit into ``split[node, fit]``; return each row's leaf as a flat index into it."""
         fits, rows = weights.shape
-        target, unit = _whole_units(residuals, weights)
+        cells, unit = _counts_and_targets(weights, residuals)
         l1 = (self.l1 / unit).astype(np.float32) if self.l1 else None
-        cells = np.array([weights, weights * target])[:, None]
         each_fit, row_starts = np.arange(fits)[:, None], np.arange(rows) * goes_left.shape[1]
-        nodes, left = np.ones(weights.shape, np.intp), cells @ goes_left
+        node_of_row = np.ones((fits, rows), np.intp)
+        left_sums = cells[:, None] @ goes_left
         for depth in range(self.max_depth):
-            level = 2**depth
+            first = 2**depth
             if depth:
                 # Only left children are summed. A right child is its parent less its sibling.
-                left_children = cells * (nodes == np.arange(level, 2 * level, 2)[:, None, None])
-                parents, left = left, np.empty((2, level, *left.shape[2:]), np.float32)
-                left[:, 0::2] = (left_children.reshape(-1, rows) @ goes_left).reshape(parents.shape)
-                np.subtract(parents, left[:, 0::2], out=left[:, 1::2])
-            scores = _split_scores(left, l1, self.l2)
-            scores *= eligible
-            split[level : 2 * level] = scores.argmax(axis=2)
-            nodes = 2 * nodes + (goes_left.take(row_starts + split.take(nodes * fits + each_fit)) == 0)
-        return nodes * fits + each_fit
+                in_left_child = cells[:, None] * (node_of_row == np.arange(first, 2 * first, 2)[:, None, None])
+                of_parents, left_sums = left_sums, np.empty((2, first, *left_sums.shape[2:]), np.float32)
+                left_sums[:, 0::2] = (in_left_child.reshape(-1, rows) @ goes_left).reshape(of_parents.shape)
+                np.subtract(of_parents, left_sums[:, 0::2], out=left_sums[:, 1::2])
+            scores = _split_scores(left_sums, l1, self.l2)
+            scores *= seen
+            split[first : 2 * first] = scores.argmax(axis=2)
+            split_of_row = split.take(node_of_row * fits + each_fit)
+            node_of_row = 2 * node_of_row + (goes_left.take(row_starts + split_of_row) == 0)
+        return node_of_row * fits + each_fit

@@ -21,6 +21,17 @@ def require_columns(present: Sequence[str], needed: Iterable[str], source: str)
         raise MissingColumnError(f"Missing in {source}: {', '.join(missing)}. Found: {', '.join(present)}.")
 
 
+def ddl(schema: Mapping[str, str]) -> str:
+    """A mapping of column names to types as a Spark schema string."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
+
+
+def output_schema(rows: DataFrame, kept: Iterable[str], **added: str) -> str:
+    """The schema of an Arrow function that passes on the ``kept`` columns of ``rows`` and appends typed ones."""
+    types = dict(rows.dtypes)
+    return ddl({name: types[name] for name in kept} | added)
+
+
 def _doubles(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if kind == "double"]
 

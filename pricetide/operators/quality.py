@@ -106,7 +106,11 @@ def validate(rows: DataFrame, keys: Sequence[str], required: Sequence[str]) -> D
 
 
 def passing_months(
-    rows: DataFrame, keys: Sequence[str], required: Sequence[str], optional: Sequence[str] = (), tasks: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    required: Sequence[str],
+    optional: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """The months of the series that :func:`validate` passes, with their required and optional measures.
 

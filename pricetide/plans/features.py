@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -57,6 +58,18 @@ class FeatureSet:
         """The features that are, or derive from, an indicator."""
         return tuple(name for name, family in self.families.items() if "Indicator" in family)
 
+    @property
+    def label_depth(self) -> int:
+        """How many months of earlier labels the features reach back."""
+        return max([*self.label_lags, *self.rolling_sizes])
+
+    def label_features(self, past: np.ndarray) -> dict[str, float]:
+        """The label's lags and rolling statistics for a single month, from the labels before it, oldest first."""
+        features = {f"inflation_lag_{lag}": past[-lag] for lag in self.label_lags}
+        for size in self.rolling_sizes:
+            features |= {f"rolling_mean_{size}": past[-size:].mean(), f"rolling_std_{size}": past[-size:].std(ddof=1)}
+        return features
+
     def indicator_history(self, name: str, window: WindowSpec) -> dict[str, Column]:
         """The lags and percentage changes of one indicator."""
         lags = {f"{name}_lag_{lag}": F.lag(name, lag).over(window) for lag in self.indicator_lags}
@@ -65,7 +78,9 @@ class FeatureSet:
     def derive(self, months: DataFrame, window: WindowSpec) -> DataFrame:
         """Add all features to gap-free monthly series, in one pass of one window. Warm-up rows keep their nulls."""
         if self.indicator_delay:
-            months = months.withColumns({name: F.lag(name, self.indicator_delay).over(window) for name in self.indicators})
+            months = months.withColumns(
+                {name: F.lag(name, self.indicator_delay).over(window) for name in self.indicators}
+            )
         columns = {f"inflation_lag_{lag}": F.lag(self.label, lag).over(window) for lag in self.label_lags}
         for name in self.indicators:
             columns |= self.indicator_history(name, window)

@@ -28,7 +28,8 @@ def preferred_row(order: Column) -> dict[str, Column]:
     null take no part. Two plain minima allow a hash aggregate, where a minimum of structs would need a sort.
     """
     rated = F.when(F.isnotnull("inflation"), order)
-    index_value = F.when(F.min(rated).isNull(), F.min_by("index_value", order)).otherwise(F.min_by("index_value", rated))
+    has_rate = F.min(rated).isNotNull()
+    index_value = F.when(has_rate, F.min_by("index_value", rated)).otherwise(F.min_by("index_value", order))
     return {
         "row_id": F.coalesce(F.min(rated), F.min(order)),
         "index_value": index_value,

@@ -77,7 +77,9 @@ def subscriptions(economies: DataFrame, feeds: Mapping[str, str] = FEED_COLUMNS)
 
 def economy_prices(closes: DataFrame, economies: DataFrame, feeds: Mapping[str, str] = FEED_COLUMNS) -> DataFrame:
     """Each economy's closes side by side by month. Most economies share the world feeds, hence the salted join."""
-    delivered = fan_out(subscriptions(economies, feeds), closes.select("feed_id", "month_start", "close_price"), "feed_id")
+    delivered = fan_out(
+        subscriptions(economies, feeds), closes.select("feed_id", "month_start", "close_price"), "feed_id"
+    )
     return prices_side_by_side(delivered, "economy_id", "price_name", {name: name for name in feeds})
 
 

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from pricetide.operators.columns import null_non_finite, require_columns
+from pricetide.operators.columns import ddl, null_non_finite, require_columns
 from pricetide.sources.folders import replacing
 
 Schema = Mapping[str, str]
@@ -18,11 +18,6 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 _NULL_MARKER = "\x00null"
 
 
-def ddl(schema: Schema) -> str:
-    """A mapping of column names to types as a Spark schema string."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
-
-
 def _reader(spark: SparkSession, schema: Schema) -> DataFrameReader:
     """Text may hold line ends, which rules out splitting a file. Tables of numbers and dates stay splittable."""
     has_text = "string" in schema.values()

@@ -43,7 +43,9 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     It refuses a folder that holds anything but a Spark table, so a mistyped location costs nobody their files.
     """
     spark = rows.sparkSession
-    foreign = [name for name in entry_names(spark, path) if not name.startswith(("part-", "_", ".")) and "=" not in name]
+    foreign = [
+        name for name in entry_names(spark, path) if not name.startswith(("part-", "_", ".")) and "=" not in name
+    ]
     if foreign:
         raise FileExistsError(f"Not replacing {path}: it holds {foreign[0]!r}, which is no part of a written table.")
     return rows.write.mode("overwrite").options(

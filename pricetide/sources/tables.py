@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.functions.dates import MONTH_NAMES
-from pricetide.operators.columns import null_non_finite
-from pricetide.sources.csv_tables import Schema, ddl, read_csv
+from pricetide.operators.columns import ddl, null_non_finite
+from pricetide.sources.csv_tables import Schema, read_csv
 from pricetide.sources.folders import exists
 
 # The index levels of the wide sector table, in their published order.

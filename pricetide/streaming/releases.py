@@ -76,7 +76,9 @@ def quality_table(spark: SparkSession, output_dir: str) -> UpsertTable:
 
 def start_quality_monitor(facts: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Publish :func:`quality_table` after each batch. A late row closes its gap, however late."""
-    return start_updates(series_quality(facts), output_dir, quality_table(facts.sparkSession, output_dir).upsert, interval)
+    return start_updates(
+        series_quality(facts), output_dir, quality_table(facts.sparkSession, output_dir).upsert, interval
+    )
 
 
 def naive_errors(rates: DataFrame) -> DataFrame:
@@ -84,7 +86,8 @@ def naive_errors(rates: DataFrame) -> DataFrame:
     by_month = Window.partitionBy(*INDEX_KEYS).orderBy(month_index(F.col("month_start")))
     earlier = {model: F.max("inflation").over(by_month.rangeBetween(-lag, -lag)) for model, lag in NAIVE_LAGS.items()}
     forecasts = stacked("model", {model: {"predicted": F.col(model)} for model in NAIVE_LAGS})
-    scored = rates.withColumns(earlier).select(*INDEX_KEYS, "month_start", "inflation", forecasts).dropna(subset="predicted")
+    predictions = rates.withColumns(earlier).select(*INDEX_KEYS, "month_start", "inflation", forecasts)
+    scored = predictions.dropna(subset="predicted")
     return scored.groupBy(*INDEX_KEYS, "model").agg(
         F.count("*").alias("months_scored"),
         F.max("month_start").alias("last_month"),

@@ -94,7 +94,9 @@ def fit_and_predict(rows: pd.DataFrame, forecaster: Forecaster, train_rows: int,
 
 
 def folds(rows: pd.DataFrame, forecaster: Forecaster) -> list[pd.DataFrame]:
-    return [fit_and_predict(rows, forecaster, len(rows) - 84 + 12 * fold, 12).assign(fold=fold) for fold in (1, 2, 3, 4)]
+    return [
+        fit_and_predict(rows, forecaster, len(rows) - 84 + 12 * fold, 12).assign(fold=fold) for fold in (1, 2, 3, 4)
+    ]
 
 
 @cache
@@ -117,7 +119,8 @@ def metrics(block: pd.DataFrame) -> pd.Series:
 
 @cache
 def block_metrics(input_dir: str) -> pd.DataFrame:
-    return backtest(input_dir).groupby(["series_id", "model", "fold"]).apply(metrics, include_groups=False).reset_index()
+    blocks = backtest(input_dir).groupby(["series_id", "model", "fold"])
+    return blocks.apply(metrics, include_groups=False).reset_index()
 
 
 @cache

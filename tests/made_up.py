@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from pricetide.functions.dates import MONTH_NAMES
+from pricetide.plans.index_series import INDEX_KEYS
 from pricetide.sources.tables import MONTH_PRICE_COLUMNS, SCHEMAS, SECTOR_MEASURES
 
 _ARROW_TYPES = {
@@ -23,9 +24,13 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 _NOT_FINITE = [None, None, math.nan, math.inf, -math.inf]
-_ODD_NUMBERS = ["NA", "-", "", None, "7d", "9f", "nan", "Infinity", "1e999", "0x1p3", "1.2.3", "١٢", "1 2", "5\x00", "."]
+_ODD_NUMBERS = [
+    "NA", "-", "", None, "7d", "9f", "nan", "Infinity", "1e999", "0x1p3", "1.2.3", "١٢", "1 2", "5\x00", "."
+]
 _ODD_NUMBERS += [" 101.5\t", "+1.02e2", ".5", "99.", "0", "-3.5\n", "1,5"]
-_ODD_DATES = ["31-02-2020", "00-00-0000", "1-3-2020", " 01-03-2020", "01-03-2020\n", "2020-03-01", "01-01-1899", "", None]
+_ODD_DATES = [
+    "31-02-2020", "00-00-0000", "1-3-2020", " 01-03-2020", "01-03-2020\n", "2020-03-01", "01-01-1899", "", None
+]
 _ODD_MONTHS = [(None, 3), (2015, None), (2015, 0), (2015, 13), (1899, 12), (2200, 1), (-(2**31), 2**31 - 1)]
 
 
@@ -65,10 +70,12 @@ def cpi_facts() -> list[dict]:
                 level = chance.choice([0.0, *_NOT_FINITE]) if chance.random() < 0.1 else chance.randint(1000, 1003) / 10
                 rate = chance.choice(_NOT_FINITE) if chance.random() < 0.3 else chance.randint(-10, 30) / 4
                 cells = [*labels, year, month, level, rate, _arrival(chance)]
-                names = "economy_id state_name sector group_name subgroup ref_year month_code index_value inflation released_at"
-                rows.append(dict(zip(names.split(), cells)))
+                names = [*INDEX_KEYS, "ref_year", "month_code", "index_value", "inflation", "released_at"]
+                rows.append(dict(zip(names, cells)))
     undated = rows[0] | {"economy_id": 6, "month_code": 13}
-    without_values = [rows[0] | {"economy_id": 7, "month_code": m, "index_value": None, "inflation": None} for m in (1, 2, 5)]
+    without_values = [
+        rows[0] | {"economy_id": 7, "month_code": m, "index_value": None, "inflation": None} for m in (1, 2, 5)
+    ]
     return _numbered(rows + [rows[30]] * 300 + [undated] + without_values, "row_id", chance)
 
 
@@ -76,7 +83,8 @@ def market_quotes() -> list[dict]:
     chance, rows = random.Random(2), []
     for feed, per_month in {1: 14, 2: 3, 3: 2, 4: 2}.items():
         for year, month in _months(2011, 2014) * per_month:
-            day = chance.choice(_ODD_DATES) if chance.random() < 0.08 else f"{chance.choice([1, 15, 28]):02}-{month:02}-{year}"
+            is_odd = chance.random() < 0.08
+            day = chance.choice(_ODD_DATES) if is_odd else f"{chance.choice([1, 15, 28]):02}-{month:02}-{year}"
             price = chance.choice(_ODD_NUMBERS) if chance.random() < 0.15 else f"{chance.uniform(900, 1100):,.2f}"
             rows.append({"feed_id": feed, "date_text": day, "price_text": price, "received_at": _arrival(chance)})
     rows.append({"feed_id": 5, "date_text": "29-02-2012", "price_text": "n/a", "received_at": _arrival(chance)})
@@ -172,7 +180,9 @@ def yearly_prices() -> list[dict]:
     }
     for (area, product), listed in years.items():
         for year in listed:
-            prices = [chance.choice(_NOT_FINITE) if chance.random() < 0.2 else chance.uniform(40, 120) for _ in range(12)]
+            prices = [
+                chance.choice(_NOT_FINITE) if chance.random() < 0.2 else chance.uniform(40, 120) for _ in range(12)
+            ]
             cells = dict(zip(MONTH_PRICE_COLUMNS.values(), [0.0] * 12 if (area, year) == (3, 2013) else prices))
             rows.append({"area_id": area, "product_name": product, "ref_year": year} | cells)
     return _numbered(rows, "row_id", chance)

@@ -41,7 +41,8 @@ def workbook(rows: list[list], shared: bool = True, tail: str = "") -> bytes:
     sheet = "".join(line(number, row) for number, row in enumerate(rows, start=1))
     targets = {"a": "worksheets/sheet1.xml", "b": "/xl/worksheets/sheet2.xml", "c": "sharedStrings.xml"}
     relations = [
-        f'<Relationship Id="{name}" Type="{_RELATIONS}/{"sharedStrings" if name == "c" else "worksheet"}" Target="{target}"/>'
+        f'<Relationship Id="{name}" Target="{target}" '
+        f'Type="{_RELATIONS}/{"sharedStrings" if name == "c" else "worksheet"}"/>'
         for name, target in targets.items()
     ]
     tabs = '<sheet name="Data" sheetId="2" r:id="b"/><sheet name="About" sheetId="1" r:id="a"/>'

@@ -36,7 +36,9 @@ def assert_same_rows(result: DataFrame, expected: DataFrame | pa.Table | pd.Data
     elif isinstance(expected, pd.DataFrame):
         assert list(expected.columns) == found.column_names
         expected = pa.table({field.name: pa.array(expected[field.name]).cast(field.type) for field in found.schema})
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in found.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     assert found.num_rows == expected.num_rows
     found, expected = _in_order(found), _in_order(expected)
     for field in found.schema:

@@ -20,7 +20,9 @@ def test_every_job_has_help(capsys):
 
 
 def test_options_reach_nested_settings(spark, tiny_dir, tmp_path):
-    options = ["--models", "naive", "ridge", "--holdout-rows", "3", "--label-lags", "1", "2", "--save", f"{tmp_path}/out"]
+    options = [
+        "--models", "naive", "ridge", "--holdout-rows", "3", "--label-lags", "1", "2", "--save", f"{tmp_path}/out"
+    ]
     main(["walk_forward", tiny_dir, *options])
     assert set(stored_csv(tmp_path / "out").groupby(["series_id", "model"]).size()) == {3}
 
@@ -37,7 +39,9 @@ def test_sector_and_price_spreadsheets_of_one_area_join(spark, tmp_path):
     measures = [header for name, header in list(HEADERS["sector_panel"].items())[3:] if name != "housing"]
     months = {"January": "100", "February ": "NA", "Marcrh": "104"}
     sheets = {
-        "sector_panel": [{"Sector": "Rural", "Year": 2013, "Month": m} | dict.fromkeys(measures, v) for m, v in months.items()],
+        "sector_panel": [
+            {"Sector": "Rural", "Year": 2013, "Month": m} | dict.fromkeys(measures, v) for m, v in months.items()
+        ],
         "yearly_prices": [dict.fromkeys(HEADERS["yearly_prices"].values()) | {"Year": 2013, "Jan": 30, "Mar": 50}],
     }
     for table, rows in sheets.items():

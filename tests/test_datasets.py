@@ -33,12 +33,15 @@ def test_a_rerun_replaces_the_table_and_its_coverage(spark, dirty_dir, tmp_path)
     official = datasets.build_dataset(spark, dirty_dir, str(tmp_path))
     stored = stored_csv(tmp_path / "dataset")
     assert_same_rows(official, stored, tolerance=0)
-    assert stored_csv(tmp_path / "coverage").set_index("economy_id").row_count.to_dict() == stored.economy_id.value_counts().to_dict()
+    coverage = stored_csv(tmp_path / "coverage").set_index("economy_id")
+    assert coverage.row_count.to_dict() == stored.economy_id.value_counts().to_dict()
 
 
 def test_one_sector_of_the_state_table_can_be_read_alone(spark, dirty_dir, tmp_path):
     table = datasets.build_state_datasets(spark, dirty_dir, str(tmp_path))
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/state_datasets/sector_part=Rural"), table.where("sector = 'Rural'"))
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/state_datasets/sector_part=Rural"), table.where("sector = 'Rural'")
+    )
 
 
 def test_merges_delete_rows_survive_a_stop_and_can_be_repeated(spark, dirty_dir, tmp_path, monkeypatch):
@@ -79,8 +82,12 @@ def test_strict_validation_names_the_fault(spark, dirty_dir, tmp_path):
 
 def test_side_reports_are_written(spark, dirty_dir, tmp_path):
     series_count = inspection.dataset_quality_report(spark, dirty_dir, str(tmp_path)).count()
-    sizes = {name: len(stored_csv(tmp_path / name)) for name in ("description", "correlations", "feature_families", "splits")}
-    assert sizes == {"description": 7 * series_count, "correlations": 49 * series_count, "feature_families": 6, "splits": 17}
+    sizes = {
+        name: len(stored_csv(tmp_path / name)) for name in ("description", "correlations", "feature_families", "splits")
+    }
+    assert sizes == {
+        "description": 7 * series_count, "correlations": 49 * series_count, "feature_families": 6, "splits": 17
+    }
     description = stored_csv(tmp_path / "description")
     assert description.equals(description.round(3))
     features.expanding_folds(spark, dirty_dir, str(tmp_path))

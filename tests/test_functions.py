@@ -17,13 +17,18 @@ MARCH = datetime.date(2020, 3, 1)
 
 CASES = {
     text.parse_number: {"\t1.5e1\r\n": 15.0, "-.5": -0.5, "+7.": 7.0}
-    | dict.fromkeys(["NA", "", "-", ".", "7d", "1f", "nan", "Infinity", "1e999", "0x10", "1,5", "1e", "１", "\xa01", None]),
+    | dict.fromkeys(
+        ["NA", "", "-", ".", "7d", "1f", "nan", "Infinity", "1e999", "0x10", "1,5", "1e", "１", "\xa01", None]
+    ),
     text.parse_price: {" 1,234.5 ": 1234.5, "0": 0.0, "-1,0": -10.0, ",": None, "1.2.3": None},
     text.trimmed: {"\t March \r\n": "March", "\xa0a b": "\xa0a b", " ": "", None: None},
     dates.month_number: {"March": 3, "dEcEmBeR": 12, "Mar": None, "Smarch": None, None: None},
-    dates.parse_year: {" 2020\t": 2020, "1900": 1900, "2199": 2199} | dict.fromkeys(["1899", "2200", "2O20", "02020", "+2020"]),
+    dates.parse_year: {" 2020\t": 2020, "1900": 1900, "2199": 2199}
+    | dict.fromkeys(["1899", "2200", "2O20", "02020", "+2020"]),
     dates.parse_day_first: {"01-03-2020": MARCH, "29-02-2000": datetime.date(2000, 2, 29)}
-    | dict.fromkeys(["29-02-1900", "1-3-2020", "01-13-2020", "01-03-2020 ", "01-03-2020\n", "01/03/2020", "01-03-2200"]),
+    | dict.fromkeys(
+        ["29-02-1900", "1-3-2020", "01-13-2020", "01-03-2020 ", "01-03-2020\n", "01/03/2020", "01-03-2200"]
+    ),
     dates.parse_stored_date: {"2020-03-01": MARCH, "3/1/2020": MARCH, "03/01/2020": MARCH, None: None},
 }
 

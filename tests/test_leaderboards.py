@@ -42,7 +42,9 @@ def test_ranking_and_splits_can_be_chosen(spark, dirty_dir):
 
 
 def test_errors_in_long_form(spark, input_dir):
-    named = brute_force.leaderboard(input_dir).rename(columns={"cv_rmse_mean": "CV RMSE Mean", "test_rmse": "Test RMSE"})
+    named = brute_force.leaderboard(input_dir).rename(
+        columns={"cv_rmse_mean": "CV RMSE Mean", "test_rmse": "Test RMSE"}
+    )
     expected = named.melt(["series_id", "model"], ["CV RMSE Mean", "Test RMSE"], "metric", "rmse")
     assert_same_rows(leaderboards.cv_vs_holdout(spark, input_dir), expected, 1e-6)
 
@@ -70,7 +72,9 @@ def test_selection_optimism(spark, input_dir):
     by_folds = board.loc[board.round(6).sort_values(["cv_rmse_mean", "model"]).index]
     winner, chosen = (rows.groupby("series_id").first() for rows in (board.sort_values("model_rank"), by_folds))
     columns = {"holdout_choice": winner.model, "holdout_choice_rmse": winner.test_rmse, "cv_choice": chosen.model}
-    expected = pd.DataFrame(columns).assign(cv_choice_rmse=chosen.test_rmse, optimism=chosen.test_rmse - winner.test_rmse)
+    expected = pd.DataFrame(columns).assign(
+        cv_choice_rmse=chosen.test_rmse, optimism=chosen.test_rmse - winner.test_rmse
+    )
     assert_same_rows(leaderboards.selection_optimism(spark, input_dir), expected.reset_index(), 1e-6)
 
 
@@ -113,8 +117,11 @@ def test_density(spark, input_dir):
 def test_summary(spark, input_dir):
     verdicts, quality = (run_sql(sql, input_dir).to_pandas() for sql in (VERDICTS, QUALITY_SUMMARY))
     winners = brute_force.leaderboard(input_dir).query("model_rank == 1")
-    expected = verdicts.merge(quality).merge(winners, how="left").rename(columns={"row_count": "raw_rows", "model": "best_model"})
-    expected["feature_rows"] = expected.series_id.map(brute_force.feature_rows(input_dir).series_id.value_counts()).fillna(0)
+    expected = verdicts.merge(quality).merge(winners, how="left").rename(
+        columns={"row_count": "raw_rows", "model": "best_model"}
+    )
+    sizes = brute_force.feature_rows(input_dir).series_id.value_counts()
+    expected["feature_rows"] = expected.series_id.map(sizes).fillna(0)
     expected.loc[(expected.status == "ok") & (expected.feature_rows < 73), "status"] = "too_short"
     summary = leaderboards.run_summary(spark, input_dir)
     assert_same_rows(summary, expected[summary.columns], 1e-6)
@@ -145,6 +152,8 @@ def test_importances_are_near_their_expectation(spark, input_dir, tmp_path):
 
         found = published[published.series_id == series_id].set_index("feature_name")
         assert set(found.model) == {winners[series_id]}
-        assert list(found.index) == list(found.sort_values(["importance", "feature_name"], ascending=[False, True]).index)
+        assert list(found.index) == list(
+            found.sort_values(["importance", "feature_name"], ascending=[False, True]).index
+        )
         assert ((found.importance - expectation[found.index]).abs() <= allowance[found.index]).all()
         assert ((expectation - allowance).drop(found.index) <= found.importance.iloc[-1]).all()

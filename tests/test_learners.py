@@ -59,7 +59,7 @@ def _plain_tree(x, target, weights, edges, depth, least_rows=1, l1=0.0, l2=0.0)
         shrunk = np.sign(part @ target) * max(abs(part @ target) - l1, 0)
         return shrunk / (part.sum() + l2), shrunk**2 / (part.sum() + l2)
 
-    lefts = [weights * (x[:, column] <= edge) for column in range(x.shape[1]) for edge in edges[:, column]] if depth else []
+    lefts = [weights * (x[:, column] <= edge) for column in range(x.shape[1]) for edge in edges[:, column] if depth]
     lefts = [left for left in lefts if least_rows <= left.sum() <= weights.sum() - least_rows]
     gains = [leaf(left)[1] + leaf(weights - left)[1] - leaf(weights)[1] for left in lefts]
     if max(gains, default=0) <= 0:

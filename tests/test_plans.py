@@ -50,8 +50,11 @@ def test_fits_reuse_the_partitioning_of_the_features(spark, tiny_dir):
 
 
 def test_label_filters_and_column_choice_reach_the_scan(spark, tiny_dir):
-    pushed, columns = plan_of(datasets.official_index_frame(spark, tiny_dir)).split("PushedFilters")[1].split("ReadSchema")
-    assert all(test in pushed for test in ("EqualTo(state_name,National)", "In(group_name", "GreaterThanOrEqual(ref_year"))
+    plan = plan_of(datasets.official_index_frame(spark, tiny_dir))
+    pushed, columns = plan.split("PushedFilters")[1].split("ReadSchema")
+    assert all(
+        test in pushed for test in ("EqualTo(state_name,National)", "In(group_name", "GreaterThanOrEqual(ref_year")
+    )
     assert "footnote" not in columns and "released_at" not in columns
 
 

@@ -19,15 +19,18 @@ LEVELS = ["food_beverages", "fuel_light", "vegetables", "oils_fats", "transport"
 
 
 def _plain_forecasts(input_dir: str) -> pd.DataFrame:
-    clean = run_sql(CLEAN_PANEL, input_dir).to_pandas().dropna(subset="month_start").sort_values(["month_start", "row_id"])
+    dated = run_sql(CLEAN_PANEL, input_dir).to_pandas().dropna(subset="month_start")
+    clean = dated.sort_values(["month_start", "row_id"])
     parts = []
     for _, rows in clean[clean.sector.isin(["Rural", "Urban", "Rural+Urban"])].groupby(["area_id", "sector"]):
         actual = (rows.general_index / rows.general_index.shift().replace(0, np.nan) - 1) * 100
-        table = rows[LEVELS].dropna(axis=1, how="all").assign(one=1, a=actual.shift(1), b=actual.shift(2), y=actual).dropna()
+        levels = rows[LEVELS].dropna(axis=1, how="all")
+        table = levels.assign(one=1, lag_1=actual.shift(1), lag_2=actual.shift(2), y=actual).dropna()
         if len(table) > 100:
             x, y = table.drop(columns="y"), table.y
             predicted = x.iloc[100:] @ np.linalg.lstsq(x.iloc[:100], y.iloc[:100])[0]
-            part = rows.loc[predicted.index, ["row_id", "area_id", "sector", "month_start"]].assign(actual=y, predicted=predicted)
+            later = rows.loc[predicted.index, ["row_id", "area_id", "sector", "month_start"]]
+            part = later.assign(actual=y, predicted=predicted)
             parts.append(part.assign(test_rmse=np.sqrt(((part.actual - predicted) ** 2).mean())))
     return pd.concat(parts)
 
@@ -60,8 +63,10 @@ def test_forecast_from_stored_datasets_with_either_date_format(spark, tiny_dir,
 def test_cleaning_accounts_for_every_row_and_null(spark, dirty_dir, tmp_path):
     clean = sectors.clean_sector_panel(spark, dirty_dir, str(tmp_path)).toPandas()
     quarantined = stored_csv(tmp_path / "quarantine")
-    assert len(quarantined) and sorted([*clean.row_id, *quarantined.row_id]) == sorted(r["row_id"] for r in made_up.sector_panel())
-    assert stored_csv(tmp_path / "remaining_nulls").set_index("column_name").null_cells.to_dict() == clean.isna().sum().to_dict()
+    all_ids = sorted(row["row_id"] for row in made_up.sector_panel())
+    assert len(quarantined) and sorted([*clean.row_id, *quarantined.row_id]) == all_ids
+    reported = stored_csv(tmp_path / "remaining_nulls").set_index("column_name").null_cells
+    assert reported.to_dict() == clean.isna().sum().to_dict()
 
 
 def test_strict_cleaning_refuses_an_unusable_year(spark, dirty_dir):
@@ -88,9 +93,13 @@ def test_a_restart_redoes_only_unfinished_work_and_what_depends_on_it(spark, tin
     complete = times()
     assert [name for name in complete if complete[name] != at_stop[name]] == ["commodity", "forecasts"]
 
-    half_written = spark.range(1).write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    half_written = spark.range(1).write.mode("overwrite").option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", False
+    )
     half_written.csv(f"{tmp_path}/urban")
     assert_same_rows(sectors.run_sector_jobs(spark, tiny_dir, str(tmp_path)), counts)
     assert [name for name, time in times().items() if time != complete[name]] == ["urban", "forecasts"]
-    stored, expected = (rows.sort_values("row_id") for rows in (stored_csv(tmp_path / "forecasts"), _plain_forecasts(tiny_dir)))
+    stored, expected = (
+        rows.sort_values("row_id") for rows in (stored_csv(tmp_path / "forecasts"), _plain_forecasts(tiny_dir))
+    )
     np.testing.assert_allclose(stored.predicted, expected.predicted, atol=1e-7)

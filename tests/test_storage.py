@@ -17,9 +17,26 @@ from tests.support import assert_same_rows, stored_csv, tuples
 
 def test_csv_round_trip_is_exact(spark, tmp_path):
     # Awkward texts, made up to defeat a careless reader.
-    texts = [None, "", " ", " padded\t", 'say "hi", \\ bye', "two\nlines", "dos\r\nlines", "\r", "#hash", "NA", "null", "é", '"']
+    texts = [
+        None,
+        "",
+        " ",
+        " padded\t",
+        'say "hi", \\ bye',
+        "two\nlines",
+        "dos\r\nlines",
+        "\r",
+        "#hash",
+        "NA",
+        "null",
+        "é",
+        '"',
+    ]
     numbers = [None, 0.1 + 0.2, 5e-324, 1.7976931348623157e308, -1e-7, *range(8)]
-    rows = [(text, number and float(number) or None, datetime.date(1900, 1, 1), text) for text, number in zip(texts, numbers)]
+    rows = [
+        (text, number and float(number) or None, datetime.date(1900, 1, 1), text)
+        for text, number in zip(texts, numbers)
+    ]
     table = spark.createDataFrame(rows, "text string, number double, day date, last string")
     path = str(tmp_path / "table")
     write_csv(table.limit(1), path)
@@ -81,7 +98,8 @@ def test_upserts_deletes_and_earlier_versions(spark, tmp_path):
 def test_a_stopped_upsert_is_invisible_and_a_repeated_one_is_ignored(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["id"])
     table.upsert(spark.range(2), 0)
-    spark.range(90, 99).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{tmp_path}/changes/1")
+    unfinished = spark.range(90, 99).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unfinished.parquet(f"{tmp_path}/changes/1")
     assert (table.version(), table.read().count()) == (0, 2)
     assert table.upsert(spark.range(3), 1).count() == table.upsert(spark.range(50), 1).count() == 3
     assert tuples(table.read()) == [(0,), (1,), (2,)]

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from pricetide.jobs import leaderboards, training
 from pricetide.models.catalog import ALL_MODELS, BASELINES, DETERMINISTIC_MODELS
 from pricetide.models.fitted import fit_models, permutation_importances, score
+from pricetide.plans.dataset import BASKETS
 from pricetide.plans.forecasts import forecast_from
 from pricetide.plans.study import HOLDOUT_START, Study
+from pricetide.sources.downloads import DownloadNames
 from pricetide.sources.folders import finished_at, write_parquet
 from pricetide.sources.tables import read_table
 from tests import brute_force, made_up
+from tests.made_up_files import HEADER, file_rows, quote_file, workbook
 from tests.support import assert_same_rows, stored_csv, tuples
 
 
@@ -34,7 +37,8 @@ def test_all_outputs_agree_with_each_other(spark, dirty_dir, tmp_path):
 
     keys = ["series_id", "model"]
     figures = board.set_index(keys).sort_index()
-    from_predictions = stored_csv(tmp_path / "predictions").groupby(keys).apply(brute_force.metrics, include_groups=False)
+    predictions = stored_csv(tmp_path / "predictions")
+    from_predictions = predictions.groupby(keys).apply(brute_force.metrics, include_groups=False)
     pd.testing.assert_frame_equal(from_predictions.add_prefix("test_"), figures.filter(like="test_"))
     np.testing.assert_allclose(stored_csv(tmp_path / "fold_metrics").groupby(keys).rmse.mean(), figures.cv_rmse_mean)
 
@@ -48,13 +52,19 @@ def test_all_outputs_agree_with_each_other(spark, dirty_dir, tmp_path):
     assert set(skipped) == {"too_short", "bad_month", "duplicate", "missing_value", "gap"}
 
     scored = leaderboards.score_saved_models(spark, dirty_dir, str(tmp_path / "models")).toPandas()
-    first_months = [rows.sort_values("month_start").groupby("series_id").predicted.first() for rows in (scored, stored_csv(tmp_path / "residuals"))]
+    first_months = [
+        rows.sort_values("month_start").groupby("series_id").predicted.first()
+        for rows in (scored, stored_csv(tmp_path / "residuals"))
+    ]
     np.testing.assert_allclose(*first_months, atol=1e-9)
 
 
 def test_no_model_sees_the_label_it_predicts_or_later_ones(spark, tmp_path):
     series, study = made_up.sound_series(1), Study(backtest=replace(Study().backtest, holdout_rows=6, folds=1))
-    changed = [row | {"series_id": 2} | ({"general_inflation": 50.0 * at} if at >= 165 else {}) for at, row in enumerate(series)]
+    changed = [
+        row | {"series_id": 2} | ({"general_inflation": 50.0 * at} if at >= 165 else {})
+        for at, row in enumerate(series)
+    ]
     monthly = read_table(spark, made_up.write_table(tmp_path, "monthly_series", series + changed), "monthly_series")
     predictions = study.predictions(study.feature_rows(monthly), study.models()).toPandas()
     pairs = predictions.pivot(index=["month_start", "model"], columns="series_id", values="predicted").sort_index()
@@ -65,38 +75,59 @@ def test_no_model_sees_the_label_it_predicts_or_later_ones(spark, tmp_path):
 
 def test_every_model_can_be_saved_loaded_and_explained(spark, tmp_path):
     study = Study()
-    monthly = read_table(spark, made_up.write_table(tmp_path, "monthly_series", made_up.sound_series(1)), "monthly_series")
+    monthly = read_table(
+        spark, made_up.write_table(tmp_path, "monthly_series", made_up.sound_series(1)), "monthly_series"
+    )
     rows, keys, models = study.feature_rows(monthly).checkpoint(), ["copy"], study.models()
     copies = rows.withColumn("copy", F.explode(F.lit(list(ALL_MODELS))))
-    early, late = copies.where(F.col("month_start") < HOLDOUT_START), copies.where(F.col("month_start") >= HOLDOUT_START)
-    saved = write_parquet(fit_models(early.withColumn("model", F.col("copy")), keys, study.label, models), f"{tmp_path}/saved")
+    is_late = F.col("month_start") >= HOLDOUT_START
+    early, late = copies.where(~is_late), copies.where(is_late)
+    saved = write_parquet(
+        fit_models(early.withColumn("model", F.col("copy")), keys, study.label, models), f"{tmp_path}/saved"
+    )
 
     scored = score(saved, late, keys, models).toPandas().pivot(index="month_start", columns="model", values="predicted")
     direct = forecast_from(rows, study, models, HOLDOUT_START).toPandas().sort_values("month_start")
     np.testing.assert_allclose(scored, direct[scored.columns], atol=1e-12)
 
     importances = permutation_importances(saved, late, keys, study.label, models, repeats=3).toPandas()
-    strongest_two = importances.sort_values("importance").groupby("model").tail(2).groupby("model").feature_name.agg(set)
+    strongest = importances.sort_values("importance").groupby("model").tail(2)
+    strongest_two = strongest.groupby("model").feature_name.agg(set)
     for model in ("lasso", "random_forest", "gradient_boosting", "voting"):
         assert strongest_two[model] == {"inflation_lag_1", "food_index_pct_change_1"}
     assert list(importances.query("model == 'naive' and importance != 0").feature_name) == ["inflation_lag_1"]
 
 
 def test_rebuild_names_a_winner_no_worse_than_last_month(spark, tiny_dir, tmp_path):
-    outcome = training.rebuild_and_compare(spark, tiny_dir, str(tmp_path)).toPandas().set_index("economy_id").sort_index()
+    returned = training.rebuild_and_compare(spark, tiny_dir, str(tmp_path))
+    outcome = returned.toPandas().set_index("economy_id").sort_index()
     coverage = stored_csv(tmp_path / "coverage").set_index("economy_id").sort_index()
-    assert outcome[["dataset_rows", "first_month", "last_month"]].astype(str).values.tolist() == coverage.astype(str).values.tolist()
-    board, ranked = stored_csv(tmp_path / "leaderboard").set_index("economy_id").sort_index(), outcome[outcome.status == "ok"]
+    extent = outcome[["dataset_rows", "first_month", "last_month"]]
+    assert extent.astype(str).values.tolist() == coverage.astype(str).values.tolist()
+    board = stored_csv(tmp_path / "leaderboard").set_index("economy_id").sort_index()
+    ranked = outcome[outcome.status == "ok"]
     assert len(ranked) and list(ranked.best_model) == list(board[board.model_rank == 1].model)
     assert (ranked.test_rmse <= board[board.model == "naive"].test_rmse).all()
 
 
-def test_from_download_folders_to_winners(spark, sample_dir, tmp_path):
-    summary = training.compare_models_from_files(spark, sample_dir, str(tmp_path), DETERMINISTIC_MODELS)
-    dataset = stored_csv(tmp_path / "dataset").rename(columns={"folder_id": "series_id"})
-    as_monthly_table = made_up.write_table(tmp_path / "again", "monthly_series", dataset.to_dict("records"))
-    assert summary.where("status = 'ok'").count() > 0
-    assert_same_rows(summary.withColumnRenamed("folder_id", "series_id"), leaderboards.run_summary(spark, as_monthly_table))
+def test_downloads_lead_to_the_same_winner_as_their_monthly_table(spark, tmp_path):
+    series, names = made_up.sound_series(1), DownloadNames()
+    lines = [
+        [row["ref_year"], row["month_code"], "National", "Combined", group, f"{group}-Overall"]
+        + [row[f"{basket}_index"], row[f"{basket}_inflation"]]
+        for basket, group in BASKETS.items()
+        for row in series
+    ]
+    folder = {names.workbook: workbook([HEADER, *lines])}
+    for price, feed in names.feeds.items():
+        closes = {f"01-{row['month_code']:02}-{row['ref_year']}": row[price] for row in series}
+        folder[feed + names.quote_suffix] = quote_file(closes)
+    made_up.write_table(tmp_path, "source_files", file_rows({1: folder}))
+    input_dir = made_up.write_table(tmp_path, "monthly_series", series)
+
+    summary = training.compare_models_from_files(spark, input_dir, models=DETERMINISTIC_MODELS)
+    assert summary.first().status == "ok"
+    assert_same_rows(summary.withColumnRenamed("folder_id", "series_id"), leaderboards.run_summary(spark, input_dir))
 
 
 def test_a_restart_reuses_the_finished_stages(spark, sample_dir, tmp_path, monkeypatch):
