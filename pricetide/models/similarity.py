@@ -27,8 +27,8 @@ class NearestNeighbors(Learner):
         return {"scale": centre_and_scale(x)[1], "rows": x, "labels": y}
 
     def predict(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
-        gaps = x[:, None, :] - parameters["rows"]
-        all_distances = np.sqrt(np.einsum("ijk,ijk,k->ij", gaps, gaps, parameters["scale"] ** -2.0))
+        inverse_variance = parameters["scale"] ** -2.0
+        all_distances = np.sqrt([np.einsum("jk,k->j", (parameters["rows"] - row) ** 2, inverse_variance) for row in x])
         nearest = np.argsort(all_distances, axis=1, kind="stable")[:, : self.neighbors]
         distances, labels = np.take_along_axis(all_distances, nearest, axis=1), parameters["labels"][nearest]
         is_match = distances == 0

@@ -23,11 +23,21 @@ from pricetide.models.learner import Learner, Parameters, centre_and_scale
 # Few enough for the sums of all their splits to stay in the processor's cache.
 _NODES_AT_ONCE = 96
 
+# The most memory that one level of a forest may take. A long series grows its trees in several batches.
+_LEVEL_BYTES = 2**25
+
 
 def _whole_years(rows: int) -> int:
     return rows - rows % 12 if rows >= 12 else rows
 
 
+def _distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different rows of a byte matrix, and the place of each original row among them."""
+    as_bytes = np.ascontiguousarray(rows).view(f"V{rows.shape[1]}").ravel()
+    _, first, place = np.unique(as_bytes, return_index=True, return_inverse=True)
+    return rows[first], place
+
+
 def _counts_and_targets(weights: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """What each row adds to a node's count and target sum, as ``[2, node, row]``, and the unit of the targets.
 
@@ -113,37 +123,39 @@ class RandomForest(TreeEnsemble):
 
     def _grow(self, goes_left: np.ndarray, y: np.ndarray, in_fit: np.ndarray) -> list[Parameters]:
         targets, left_rows = y - y[0], goes_left.T.astype(np.uint8)
-        nodes, node_count = self._bootstrap(in_fit), 0
-        numbers, splits, values = [], [], []
-        for depth in range(self.max_depth + 1):
-            # Neighbouring fits differ by one row, so most of their nodes are equal. Those are grown once.
-            as_bytes = np.ascontiguousarray(nodes).view(f"V{len(y)}").ravel()
-            _, distinct, place = np.unique(as_bytes, return_index=True, return_inverse=True)
-            nodes = nodes[distinct]
-            numbers.append(node_count + place)
-            node_count += len(nodes)
-
-            split = self._best_splits(goes_left, targets, nodes) if depth < self.max_depth else 0 * distinct
-            splits.append(split)
-            values.append((nodes * targets).sum(axis=1) / nodes.sum(axis=1) / self.trees)
-            parents = nodes[split > 0]
-            left = parents * left_rows[split[split > 0]]
-            nodes = np.stack([left, parents - left], axis=1).reshape(-1, len(y))
+        samples = self._bootstrap(in_fit)
+        batches = min(samples.size * 2**self.max_depth // _LEVEL_BYTES + 1, self.trees)
+        roots, offspring, splits, values, node_count = [], [], [], [], 0
+        for batch in np.array_split(samples, batches):
+            nodes = batch.reshape(-1, len(y))
+            for depth in range(self.max_depth + 1):
+                # Neighbouring fits differ by one row, so most of their nodes are equal. Those are grown once.
+                nodes, place = _distinct_rows(nodes)
+                (offspring if depth else roots).append(node_count + place)
+                node_count += len(nodes)
+
+                is_last = depth == self.max_depth
+                split = np.zeros(len(nodes), np.intp) if is_last else self._best_splits(goes_left, targets, nodes)
+                splits.append(split)
+                values.append(np.einsum("ij,j->i", nodes, targets) / nodes.sum(axis=1) / self.trees)
+                parents = nodes[split > 0]
+                left = parents * left_rows[split[split > 0]]
+                nodes = np.stack([left, parents - left], axis=1).reshape(-1, len(y))
 
         # A leaf is both of its own children.
         split, children = np.concatenate(splits), np.arange(node_count).repeat(2).reshape(-1, 2)
-        children[split > 0] = np.concatenate(numbers[1:]).reshape(-1, 2)
+        children[split > 0] = np.concatenate(offspring).reshape(-1, 2)
         shared = {"base": y[0], "split": split, "children": children, "value": np.concatenate(values)}
         return [
-            shared | {"roots": roots, "label_range": np.array([y[rows].min(), y[rows].max()])}
-            for roots, rows in zip(numbers[0].reshape(len(in_fit), -1), in_fit)
+            shared | {"roots": own_roots, "label_range": np.array([y[rows].min(), y[rows].max()])}
+            for own_roots, rows in zip(np.concatenate(roots).reshape(self.trees, -1).T, in_fit)
         ]
 
     def _bootstrap(self, in_fit: np.ndarray) -> np.ndarray:
-        """The root of each tree of each fit. A sample that came out empty takes every row once."""
-        rows, all_rows = in_fit.shape[1], in_fit[:, None, :]
-        samples = all_rows * np.random.default_rng(self.seed).poisson(size=(rows, self.trees)).T.astype(np.uint8)
-        return np.where(samples.any(axis=2, keepdims=True), samples, all_rows).reshape(-1, rows)
+        """How often each row is drawn, as ``[tree, fit, row]``. A sample that came out empty takes every row once."""
+        draws = np.random.default_rng(self.seed).poisson(size=(in_fit.shape[1], self.trees)).astype(np.uint8)
+        samples = draws.T[:, None, :] * in_fit
+        return np.where(samples.any(axis=2, keepdims=True), samples, in_fit)
 
     def _best_splits(self, goes_left: np.ndarray, targets: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         split, least = np.zeros(len(nodes), np.intp), self.min_leaf_rows

@@ -11,7 +11,6 @@ from pricetide.runtime import checkpoint, task_count
 
 HOT_KEY_ROWS_SETTING = "spark.pricetide.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
-MAX_LISTED_KEYS = 1_000
 MAX_SALTS = 1_024
 MAX_BROADCAST_ROWS = 100_000
 
@@ -26,15 +25,14 @@ def hot_key_rows(spark: SparkSession) -> int:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the keys that hold more than ``spark.pricetide.hotKeyRows`` rows; None if there are none.
 
-    Runs one pre-aggregated count over the key columns. The test only chooses between two exact plans, so
-    it may err on the safe side: it compares hashes, and passes every key when the hot ones are too many to list.
+    Runs one pre-aggregated count over the key columns. It lists only the heaviest keys, as many as there are
+    tasks, since any other key holds less than an average task's share of the rows. The test compares hashes,
+    which is safe because it only chooses between two exact plans.
     """
-    key_hash = F.xxhash64(*keys)
-    counts = rows.groupBy(key_hash.alias("key_hash")).count()
-    hot = counts.where(F.col("count") > hot_key_rows(rows.sparkSession)).head(MAX_LISTED_KEYS + 1)
-    if not hot:
-        return None
-    return F.lit(True) if len(hot) > MAX_LISTED_KEYS else key_hash.isin([row.key_hash for row in hot])
+    spark, key_hash = rows.sparkSession, f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    counts = rows.groupBy(F.expr(key_hash).alias("key_hash")).count().where(F.col("count") > hot_key_rows(spark))
+    heaviest = counts.orderBy(F.desc("count")).head(task_count(spark))
+    return F.expr(f"{key_hash} in ({', '.join(f'{row.key_hash}L' for row in heaviest)})") if heaviest else None
 
 
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
@@ -57,7 +55,7 @@ def _salt_count(rows: DataFrame) -> int:
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], is_hot: Column | None, how: str = "left"
 ) -> DataFrame:
-    """Join ``table``, which has one row per key, to ``rows``; ``is_hot`` comes from :func:`find_hot_keys`.
+    """Join ``table``, which has one row per key, to ``rows``; ``is_hot`` is :func:`find_hot_keys` of these keys.
 
     Rows of a hot key are salted, and only those keys' table rows are repeated. The salt includes the input
     partition, which also spreads exact copies of one row and is the same when a task runs again.

@@ -151,7 +151,8 @@ def indicators_and_crude(panel: DataFrame, yearly: DataFrame) -> DataFrame:
         .dropna(subset="month_start")
     )
     rows = indicators(clean_panel(panel, INDICATOR_MEASURES), ["row_id", "area_id", "sector", "month_start"])
-    return look_up(rows, crude, ["area_id", "month_start"], find_hot_keys(panel, ["area_id"]))
+    keys = ["area_id", "month_start"]
+    return look_up(rows, crude, keys, find_hot_keys(parse_panel(panel, measures=()), keys))
 
 
 def forecastable(clean: DataFrame) -> DataFrame:

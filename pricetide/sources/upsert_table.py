@@ -22,6 +22,8 @@ class UpsertTable:
     as finished, so a stopped write leaves the previous version readable and can simply be repeated. After
     every ``snapshot_every`` versions the whole table is written once, which bounds the work of a read.
     Nothing is ever removed: folders older than the latest snapshot are left to the storage's retention rules.
+
+    A table without keys only appends. It needs no snapshots, and reading it is a plain scan.
     """
 
     spark: SparkSession
@@ -61,7 +63,7 @@ class UpsertTable:
         flagged = rows.withColumnRenamed(deleted, _DELETED) if deleted else rows.withColumn(_DELETED, F.lit(False))
         stamped = flagged.withColumn(_VERSION, F.lit(version).cast("long"))
         replacing(stamped, folder).parquet(folder)
-        if version - self._latest("snapshots") >= self.snapshot_every:
+        if self.keys and version - self._latest("snapshots") >= self.snapshot_every:
             snapshot = f"{self.path}/snapshots/{version}"
             replacing(self._live_rows(version), snapshot).parquet(snapshot)
         return self.spark.read.schema(stamped.schema).parquet(folder).drop(_VERSION, _DELETED)
@@ -78,7 +80,7 @@ class UpsertTable:
         if not folders:
             raise FileNotFoundError(f"No finished version of the table at {self.path}.")
         rows = self.spark.read.parquet(*folders)
-        if len(folders) > 1:
+        if self.keys and len(folders) > 1:
             latest = [F.max_by(name, _VERSION).alias(name) for name in rows.columns if name not in self.keys]
             rows = rows.groupBy(*self.keys).agg(*latest).select(*rows.columns)
         return rows.where(~F.col(_DELETED))

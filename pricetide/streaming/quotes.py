@@ -26,7 +26,7 @@ def start_monthly_closes(quotes: DataFrame, output_dir: str, interval: str | Non
 
 def file_quotes_table(spark: SparkSession, output_dir: str) -> UpsertTable:
     """The parsed lines of all quote files taken in."""
-    return UpsertTable(spark, f"{output_dir}/quotes", ["file_id", "line_no"])
+    return UpsertTable(spark, f"{output_dir}/quotes", keys=())
 
 
 def file_log_table(spark: SparkSession, output_dir: str) -> UpsertTable:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricetide.functions.dates import month_index, months_spanned
+from pricetide.functions.dates import months_spanned
 from pricetide.functions.metrics import mae, rmse
 from pricetide.functions.numbers import null_count
-from pricetide.operators.columns import stacked
+from pricetide.operators.columns import drop_incomplete, stacked
 from pricetide.operators.quality import with_month, with_valid_month
 from pricetide.operators.skew import join_on
 from pricetide.plans.index_series import INDEX_KEYS, keep_preferred
@@ -81,13 +81,24 @@ def start_quality_monitor(facts: DataFrame, output_dir: str, interval: str | Non
     )
 
 
-def naive_errors(rates: DataFrame) -> DataFrame:
+def yearly_rates(facts: DataFrame) -> DataFrame:
+    """Per series and year: the preferred ``rates`` of its twelve months; in a batch or a stream.
+
+    The labels of a series outweigh its rates, so a row per year takes far less state than one per month.
+    """
+    rates = [F.min_by("inflation", F.when(F.col("month_code") == month, F.col("row_id"))) for month in range(1, 13)]
+    rated = with_valid_month(facts).dropna(subset="inflation")
+    return rated.groupBy(*INDEX_KEYS, "ref_year").agg(F.array(*rates).alias("rates"))
+
+
+def naive_errors(yearly: DataFrame) -> DataFrame:
     """Per series and naive model: its errors over the months whose own rate and earlier rate both exist."""
-    by_month = Window.partitionBy(*INDEX_KEYS).orderBy(month_index(F.col("month_start")))
-    earlier = {model: F.max("inflation").over(by_month.rangeBetween(-lag, -lag)) for model, lag in NAIVE_LAGS.items()}
-    forecasts = stacked("model", {model: {"predicted": F.col(model)} for model in NAIVE_LAGS})
-    predictions = rates.withColumns(earlier).select(*INDEX_KEYS, "month_start", "inflation", forecasts)
-    scored = predictions.dropna(subset="predicted")
+    year_before = F.first("rates").over(Window.partitionBy(*INDEX_KEYS).orderBy("ref_year").rangeBetween(-1, -1))
+    two_years = F.concat(F.coalesce(year_before, F.array_repeat(F.lit(None), 12)), "rates")
+    months = yearly.withColumn("two_years", two_years).select("*", F.posexplode("rates").alias("at", "inflation"))
+    earlier = {model: {"predicted": F.get("two_years", F.col("at") + 12 - lag)} for model, lag in NAIVE_LAGS.items()}
+    predictions = with_month(months.withColumn("month_code", F.col("at") + 1)).select("*", stacked("model", earlier))
+    scored = drop_incomplete(predictions, ["inflation", "predicted"])
     return scored.groupBy(*INDEX_KEYS, "model").agg(
         F.count("*").alias("months_scored"),
         F.max("month_start").alias("last_month"),
@@ -107,12 +118,11 @@ def start_forecast_errors(facts: DataFrame, output_dir: str, interval: str | Non
     A new or replaced rate changes up to four errors. The series of a batch are scored again from their
     stored rates, so corrections leave no floating-point residue in running sums.
     """
-    rates = UpsertTable(facts.sparkSession, f"{output_dir}/rates", [*INDEX_KEYS, "month_start"])
+    rates = UpsertTable(facts.sparkSession, f"{output_dir}/rates", [*INDEX_KEYS, "ref_year"])
     errors = errors_table(facts.sparkSession, output_dir)
 
     def rescore(changed: DataFrame, batch: int) -> None:
         touched = rates.upsert(changed, batch).select(*INDEX_KEYS).distinct()
         errors.upsert(naive_errors(join_on(rates.read(batch), touched, INDEX_KEYS, "left_semi")), batch)
 
-    preferred = keep_preferred(with_valid_month(facts).dropna(subset="inflation"))
-    return start_updates(preferred.select(*rates.keys, "inflation"), output_dir, rescore, interval)
+    return start_updates(yearly_rates(facts), output_dir, rescore, interval)
