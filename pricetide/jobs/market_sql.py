@@ -21,14 +21,13 @@ MONTHLY_CLOSES = f"""
     qualify row_number() over (partition by feed_id, month_start order by quote_date desc, quote_id desc) = 1
 """
 
+_OF_EACH_ECONOMY = "@ as materialized (select * from economies join closes on feed_id = @_feed_id)"
+
 ECONOMY_PRICES = f"""
-    with closes as ({MONTHLY_CLOSES})
-    select economy_id, fx.month_start, fx.close_price as fx_price, crude.close_price as crude_price,
+    with closes as materialized ({MONTHLY_CLOSES}), {each(_OF_EACH_ECONOMY, ["fx", "crude", "commodity"])}
+    select economy_id, month_start, fx.close_price as fx_price, crude.close_price as crude_price,
            commodity.close_price as commodity_index
-    from economies
-    join closes fx on fx.feed_id = fx_feed_id
-    join closes crude on crude.feed_id = crude_feed_id and crude.month_start = fx.month_start
-    join closes commodity on commodity.feed_id = commodity_feed_id and commodity.month_start = fx.month_start
+    from fx join crude using (economy_id, month_start) join commodity using (economy_id, month_start)
 """
 
 FEED_QUALITY = f"""
