@@ -26,6 +26,7 @@ from pricetide.jobs import (
 )
 from pricetide.models.learner import Model
 from pricetide.sources.csv_tables import write_csv
+from pricetide.sources.folders import exists
 
 _MODULES = (
     training, datasets, downloads, imports, index_series, market, sectors, inspection, features, forecasts, pooled,
@@ -82,7 +83,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.add_argument("input_dir", help="the folder that holds the input tables")
-        command.add_argument("--save", metavar="PATH", help="write the main result as CSV instead of showing its top")
+        command.add_argument("--save", metavar="PATH", help="a new folder for the main result, instead of showing it")
         _add_options(command, _job_defaults(job))
     return parser
 
@@ -92,6 +93,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     job = JOBS[arguments.job]
     spark = SparkSession.builder.appName(f"pricetide {arguments.job}").getOrCreate()
+    if arguments.save and exists(spark, arguments.save):
+        raise FileExistsError(f"{arguments.save} exists already; --save needs a new folder.")
     result = job(spark, arguments.input_dir, **_chosen(_job_defaults(job), arguments))
     if arguments.save:
         write_csv(result, arguments.save)

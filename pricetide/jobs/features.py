@@ -12,34 +12,30 @@ from pricetide.operators.scaling import impute_median, standardize
 from pricetide.plans.study import HOLDOUT_START, Study
 from pricetide.runtime import output_folder
 from pricetide.sources.csv_tables import write_csv
-from pricetide.sources.tables import read_table
-
-
-def _monthly(spark: SparkSession, input_dir: str) -> DataFrame:
-    return read_table(spark, input_dir, "monthly_series")
+from pricetide.sources.tables import read_monthly
 
 
 def build_features(spark: SparkSession, input_dir: str, study: Study = Study()) -> DataFrame:
     """The label and the 37 level, lag, change, rolling and seasonal features of every valid series and month."""
-    rows = study.feature_rows(_monthly(spark, input_dir))
+    rows = study.feature_rows(read_monthly(spark, input_dir))
     return rows.select(*study.keys, "month_start", study.label, *study.features.names)
 
 
 def feature_family_counts(spark: SparkSession, input_dir: str, study: Study = Study()) -> DataFrame:
     """The six feature families, and how many values each loses to warm-up and zero prices."""
-    return study.features.family_counts(study.derived_months(_monthly(spark, input_dir)))
+    return study.features.family_counts(study.derived_months(read_monthly(spark, input_dir)))
 
 
 def split_summary(spark: SparkSession, input_dir: str, study: Study = Study()) -> DataFrame:
     """Size and months of each series' training slice and of its holdout."""
-    return study.backtest.slice_summary(study.feature_rows(_monthly(spark, input_dir)), study.keys)
+    return study.backtest.slice_summary(study.feature_rows(read_monthly(spark, input_dir)), study.keys)
 
 
 def expanding_folds(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = Study()
 ) -> DataFrame:
     """The chronological cross-validation folds of each series. Writes the others, with the reason, as ``skipped``."""
-    monthly = _monthly(spark, input_dir)
+    monthly = read_monthly(spark, input_dir)
     rows = study.feature_rows(monthly)
     skipped = study.readiness(monthly, rows).where(F.col("status") != PASSED)
     write_csv(skipped, f"{output_folder(spark, output_dir, 'folds')}/skipped")
@@ -50,14 +46,14 @@ def impute_training_median(
     spark: SparkSession, input_dir: str, cutoff: datetime.date = HOLDOUT_START, study: Study = Study()
 ) -> DataFrame:
     """All dated rows, with missing indicators filled by each series' median of the months before ``cutoff``."""
-    monthly, indicators = _monthly(spark, input_dir), study.features.indicators
+    monthly, indicators = read_monthly(spark, input_dir), study.features.indicators
     rows = with_valid_month(monthly).select(*study.keys, "month_start", *indicators)
     return impute_median(rows, study.series.measured(monthly), indicators, F.col("month_start") < cutoff)
 
 
 def standardize_features(spark: SparkSession, input_dir: str, study: Study = Study()) -> DataFrame:
     """All features of each series that can be backtested, scaled by the statistics of its training slice alone."""
-    rows = study.feature_rows(_monthly(spark, input_dir)).where(study.backtest.is_long_enough)
+    rows = study.feature_rows(read_monthly(spark, input_dir)).where(study.backtest.is_long_enough)
     flagged = rows.select(
         *study.keys, "month_start", study.backtest.is_holdout.alias("is_holdout"), *study.features.names
     )

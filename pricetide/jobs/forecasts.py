@@ -19,21 +19,17 @@ from pricetide.plans import experiments, forecasts
 from pricetide.plans.stored_backtest import StoredBacktest
 from pricetide.plans.study import HOLDOUT_START, Study
 from pricetide.runtime import checkpoint, output_folder
-from pricetide.sources.tables import read_table
+from pricetide.sources.tables import read_monthly
 
 # The columns that show the members of the voting model, in its order.
 _MEMBER_COLUMNS = ("ridge_predicted", "lasso_predicted", "boosting_predicted", "regularized_predicted")
 
 
-def _monthly(spark: SparkSession, input_dir: str) -> DataFrame:
-    return read_table(spark, input_dir, "monthly_series")
-
-
 def walk_forward(
     spark: SparkSession, input_dir: str, models: Sequence[str] = BASELINES, study: Study = Study()
 ) -> DataFrame:
     """Predict each holdout month by a fresh fit on all earlier months, with any of the standard models."""
-    rows = study.feature_rows(_monthly(spark, input_dir))
+    rows = study.feature_rows(read_monthly(spark, input_dir))
     predictions = study.predictions(rows, study.models(models), [HOLDOUT])
     return predictions.select(*study.keys, "model", "month_start", "actual", "predicted")
 
@@ -72,14 +68,14 @@ def backtest_custom_model(
     spark: SparkSession, input_dir: str, model: Model = SAME_MONTH_MEAN, study: Study = Study()
 ) -> DataFrame:
     """Run a model of your own through the same folds and one-step backtest as the standard ones."""
-    predictions = study.predictions(study.feature_rows(_monthly(spark, input_dir)), [model])
+    predictions = study.predictions(study.feature_rows(read_monthly(spark, input_dir)), [model])
     return predictions.select(*study.keys, "month_start", "scheme", "split_no", "actual", "predicted")
 
 
 def _fit_once(
     spark: SparkSession, input_dir: str, name: str, cutoff: datetime.date, study: Study, predict_training: bool = False
 ) -> DataFrame:
-    rows, model = study.feature_rows(_monthly(spark, input_dir)), replace(study.model(name), name="predicted")
+    rows, model = study.feature_rows(read_monthly(spark, input_dir)), replace(study.model(name), name="predicted")
     return forecasts.forecast_from(rows, study, [model], cutoff, predict_training)
 
 
@@ -117,35 +113,35 @@ def forecast_voting(
     """Predict the months from ``cutoff`` on by the mean of ridge, lasso and two boosted models, showing each."""
     blend = study.model("voting")
     members = [Model(name, member, blend.features) for name, member in zip(_MEMBER_COLUMNS, blend.learner.members)]
-    rows = study.feature_rows(_monthly(spark, input_dir))
+    rows = study.feature_rows(read_monthly(spark, input_dir))
     return forecasts.forecast_from(rows, study, [*members, replace(blend, name="predicted")], cutoff).drop("is_holdout")
 
 
 def tune_penalties(spark: SparkSession, input_dir: str, study: Study = Study()) -> DataFrame:
     """Choose each series' ridge, lasso and elastic-net penalty by cross-validation, never looking at the holdout."""
-    return experiments.penalty_search(study.feature_rows(_monthly(spark, input_dir)), study)
+    return experiments.penalty_search(study.feature_rows(read_monthly(spark, input_dir)), study)
 
 
 def recursive_forecast(spark: SparkSession, input_dir: str, model: str = "ridge", study: Study = Study()) -> DataFrame:
     """Compare one-step predictions of the holdout with a forecast that feeds on its own predictions."""
-    return forecasts.recursive_predictions(_monthly(spark, input_dir), study, study.model(model))
+    return forecasts.recursive_predictions(read_monthly(spark, input_dir), study, study.model(model))
 
 
 def extra_indicator_gain(
     spark: SparkSession, input_dir: str, indicator: str = "fx_price", study: Study = Study()
 ) -> DataFrame:
     """Whether one more indicator, by default the exchange rate, improves each series' ridge backtest."""
-    return experiments.indicator_gain(_monthly(spark, input_dir), study, study.model("ridge").learner, indicator)
+    return experiments.indicator_gain(read_monthly(spark, input_dir), study, study.model("ridge").learner, indicator)
 
 
 def nowcast_advantage(spark: SparkSession, input_dir: str, study: Study = Study()) -> DataFrame:
     """How much of each series' ridge accuracy comes from indicators of the very month that is predicted."""
-    return experiments.same_month_advantage(_monthly(spark, input_dir), study, study.model("ridge").learner)
+    return experiments.same_month_advantage(read_monthly(spark, input_dir), study, study.model("ridge").learner)
 
 
 def next_month_forecast(spark: SparkSession, input_dir: str, study: Study = Study()) -> DataFrame:
     """Forecast each series' coming month by ridge regression, using nothing from that month."""
-    return forecasts.next_month(study.feature_rows(_monthly(spark, input_dir)), study, study.model("ridge").learner)
+    return forecasts.next_month(study.feature_rows(read_monthly(spark, input_dir)), study, study.model("ridge").learner)
 
 
 def resume_backtest(
@@ -161,4 +157,4 @@ def resume_backtest(
     After a stop, call it again with the same folder: what is stored is neither fitted nor written again.
     """
     stored = StoredBacktest(spark, f"{output_folder(spark, output_dir, 'backtest')}/backtest/{model}", study)
-    return stored.finish(checkpoint(study.feature_rows(_monthly(spark, input_dir))), study.model(model), instalment)
+    return stored.finish(checkpoint(study.feature_rows(read_monthly(spark, input_dir))), study.model(model), instalment)

@@ -15,24 +15,20 @@ from pricetide.plans.study import Study
 from pricetide.runtime import checkpoint, output_folder, run_together
 from pricetide.sources.csv_tables import read_csv, write_csv
 from pricetide.sources.folders import replacing
-from pricetide.sources.tables import SCHEMAS, read_table
+from pricetide.sources.tables import SCHEMAS, read_monthly
 
 _CALENDAR = ("ref_year", "month_code")
 
 
-def _monthly(spark: SparkSession, input_dir: str) -> DataFrame:
-    return read_table(spark, input_dir, "monthly_series")
-
-
 def _description(spark: SparkSession, input_dir: str, study: Study) -> DataFrame:
-    monthly = _monthly(spark, input_dir)
+    monthly = read_monthly(spark, input_dir)
     return describe(monthly, study.series.measured(monthly), [*_CALENDAR, *study.features.measures])
 
 
 def load_dataset_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the monthly table as ``monthly_series.csv``, and load its modelling columns again, losing nothing."""
-    path = f"{output_folder(spark, output_dir, 'export')}/monthly_series.csv"
-    write_csv(_monthly(spark, input_dir), path)
+    """Export the monthly table as ``monthly_export``, and load its modelling columns again, losing nothing."""
+    path = f"{output_folder(spark, output_dir, 'export')}/monthly_export"
+    write_csv(read_monthly(spark, input_dir), path)
     identity, measures = ("series_id", *_CALENDAR), Study().features.measures
     loaded = read_csv(spark, path, {name: SCHEMAS["monthly_series"][name] for name in (*identity, *measures)})
     return with_month(loaded).select(*identity, "month_start", *measures)
@@ -46,7 +42,7 @@ def validate_series(
     All rows are stored under ``validated/status=<status>``: ``ok`` hands on the passing series, and the other
     folders quarantine the failing ones by reason. With ``strict`` any fault fails the run before that.
     """
-    monthly = _monthly(spark, input_dir)
+    monthly = read_monthly(spark, input_dir)
     verdicts = checkpoint(study.verdicts(monthly).select(*study.keys, "row_count", "status"))
     if strict:
         raise_on_faults(verdicts, study.keys)
@@ -70,7 +66,7 @@ def describe_columns(
 
 def correlation_matrix(spark: SparkSession, input_dir: str, study: Study = Study()) -> DataFrame:
     """The correlations of label, indicators, year and month within every series."""
-    return correlations(_monthly(spark, input_dir), study.keys, [*_CALENDAR, *study.features.measures])
+    return correlations(read_monthly(spark, input_dir), study.keys, [*_CALENDAR, *study.features.measures])
 
 
 def dataset_quality_report(
@@ -82,7 +78,7 @@ def dataset_quality_report(
     """
     output_dir = output_folder(spark, output_dir, "quality-report")
     reports = {
-        "quality": lambda: quality_summary(_monthly(spark, input_dir), study.keys, study.features.measures),
+        "quality": lambda: quality_summary(read_monthly(spark, input_dir), study.keys, study.features.measures),
         "description": lambda: round_measures(_description(spark, input_dir, study)),
         "correlations": lambda: correlation_matrix(spark, input_dir, study),
         "feature_families": lambda: feature_family_counts(spark, input_dir, study),

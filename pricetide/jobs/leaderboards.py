@@ -17,22 +17,20 @@ from pricetide.plans.study import Study
 from pricetide.runtime import output_folder
 from pricetide.sources.csv_tables import write_csv
 from pricetide.sources.folders import write_parquet
-from pricetide.sources.tables import read_table
-
-
-def _monthly(spark: SparkSession, input_dir: str) -> DataFrame:
-    return read_table(spark, input_dir, "monthly_series")
+from pricetide.sources.tables import read_monthly
 
 
 def _comparison(spark: SparkSession, input_dir: str, study: Study) -> Comparison:
-    return Comparison(_monthly(spark, input_dir), study, study.models(DETERMINISTIC_MODELS))
+    return Comparison(read_monthly(spark, input_dir), study, study.models(DETERMINISTIC_MODELS))
 
 
 def core_leaderboard(
     spark: SparkSession, input_dir: str, models: Sequence[str] = DETERMINISTIC_MODELS, study: Study = Study()
 ) -> DataFrame:
     """Rank the models of every series by holdout error, with their cross-validation figures."""
-    return study.leaderboard(study.predictions(study.feature_rows(_monthly(spark, input_dir)), study.models(models)))
+    return study.leaderboard(
+        study.predictions(study.feature_rows(read_monthly(spark, input_dir)), study.models(models))
+    )
 
 
 def baseline_leaderboard(spark: SparkSession, input_dir: str, study: Study = Study()) -> DataFrame:
@@ -44,7 +42,7 @@ def cross_validate_models(
     spark: SparkSession, input_dir: str, models: Sequence[str] = DETERMINISTIC_MODELS, study: Study = Study()
 ) -> DataFrame:
     """Score the models on each expanding fold of every series."""
-    rows = study.feature_rows(_monthly(spark, input_dir))
+    rows = study.feature_rows(read_monthly(spark, input_dir))
     return fold_metrics(study.predictions(rows, study.models(models), [CV]), study.keys)
 
 
@@ -109,7 +107,7 @@ def save_best_models(
 
 def score_saved_models(spark: SparkSession, input_dir: str, models_dir: str, study: Study = Study()) -> DataFrame:
     """Score each series' latest months with the models saved in ``models_dir``. Nothing is trained."""
-    latest = study.feature_rows(_monthly(spark, input_dir)).where(study.backtest.is_holdout)
+    latest = study.feature_rows(read_monthly(spark, input_dir)).where(study.backtest.is_holdout)
     saved, rows = spark.read.parquet(models_dir), latest.withColumn("actual", F.col(study.label))
     return score(saved, rows, study.keys, study.models(ALL_MODELS), carry=["actual"])
 

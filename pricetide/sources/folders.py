@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# By default a stream skips a file that is dated a week before the newest one, as a copied file may well be.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

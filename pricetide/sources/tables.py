@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.functions.dates import MONTH_NAMES
 from pricetide.operators.columns import ddl, null_non_finite
-from pricetide.sources.csv_tables import Schema, read_csv
-from pricetide.sources.folders import exists
+from pricetide.sources.csv_tables import Schema, csv_header, read_csv
+from pricetide.sources.folders import ANY_FILE_AGE, exists
 
 # The index levels of the wide sector table, in their published order.
 SECTOR_MEASURES = (
@@ -22,6 +22,7 @@ INDEX_COLUMNS = ("food_index", "fuel_index", "general_index")
 INFLATION_COLUMNS = ("food_inflation", "fuel_inflation", "general_inflation")
 PRICE_COLUMNS = ("fx_price", "crude_price", "commodity_index")
 MONTHLY_VALUES = (*INDEX_COLUMNS, *INFLATION_COLUMNS, *PRICE_COLUMNS)
+_MONTHLY_COLUMNS = {"ref_year": "int", "month_code": "int", **dict.fromkeys(MONTHLY_VALUES, "double")}
 
 # The month columns of the wide price table, by short month name.
 MONTH_PRICE_COLUMNS = {month[:3]: f"{month[:3].lower()}_price" for month in MONTH_NAMES}
@@ -46,12 +47,7 @@ SCHEMAS: dict[str, Schema] = {
     },
     "economies": dict.fromkeys(["economy_id", "fx_feed_id", "crude_feed_id", "commodity_feed_id"], "bigint"),
     "source_files": {"file_id": "bigint", "folder_id": "bigint", "file_name": "string", "file_bytes": "binary"},
-    "monthly_series": {
-        "series_id": "bigint",
-        "ref_year": "int",
-        "month_code": "int",
-        **dict.fromkeys(MONTHLY_VALUES, "double"),
-    },
+    "monthly_series": {"series_id": "bigint", **_MONTHLY_COLUMNS},
     "sector_panel": {
         "row_id": "bigint",
         "area_id": "bigint",
@@ -75,9 +71,24 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return null_non_finite(spark.read.parquet(parquet))
 
 
+def read_dataset(spark: SparkSession, path: str) -> DataFrame:
+    """A published modelling table, of economies or of download folders. A folder's id may be its path."""
+    key = {"folder_id": "string"} if "folder_id" in csv_header(spark, path) else {"economy_id": "bigint"}
+    return read_csv(spark, path, key | _MONTHLY_COLUMNS)
+
+
+def read_monthly(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The modelling input: ``monthly_series``, or else the ``dataset`` that a build published in that folder."""
+    has_table = any(exists(spark, f"{input_dir}/monthly_series.{kind}") for kind in ("parquet", "csv"))
+    if has_table or not exists(spark, f"{input_dir}/dataset"):
+        return read_table(spark, input_dir, "monthly_series")
+    dataset = read_dataset(spark, f"{input_dir}/dataset")
+    return dataset.withColumn("series_id", dataset[0])
+
+
 def stream_table(spark: SparkSession, landing_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of an input table as a stream, from Parquet files that keep landing in a folder."""
-    reader = spark.readStream.schema(ddl(SCHEMAS[name]))
+    reader = spark.readStream.schema(ddl(SCHEMAS[name])).options(**ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return null_non_finite(reader.parquet(landing_dir))

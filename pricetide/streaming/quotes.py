@@ -31,7 +31,7 @@ def file_quotes_table(spark: SparkSession, output_dir: str) -> UpsertTable:
 
 def file_log_table(spark: SparkSession, output_dir: str) -> UpsertTable:
     """Per quote file taken in: its lines, its usable lines and its latest quote."""
-    return UpsertTable(spark, f"{output_dir}/file_log", ["folder_id", "feed_name"])
+    return UpsertTable(spark, f"{output_dir}/file_log", keys=())
 
 
 def start_file_intake(
@@ -41,14 +41,14 @@ def start_file_intake(
     quotes, log = file_quotes_table(files.sparkSession, output_dir), file_log_table(files.sparkSession, output_dir)
 
     def take_in(arrived: DataFrame, batch: int) -> None:
-        last = latest_quote("line_no")
-        contents = quotes.upsert(parse_quote_files(arrived, names), batch).groupBy(*log.keys).agg(
+        lines, last = quotes.upsert(parse_quote_files(arrived, names), batch), latest_quote("line_no")
+        contents = lines.groupBy("file_id").agg(
             F.count("*").alias("line_count"),
             F.count(usable_month()).alias("usable_count"),
             last["quote_date"].alias("last_date"),
             last["price"].alias("last_price"),
         )
-        entries = list_quote_files(arrived, names).select(*log.keys).join(contents, list(log.keys), "left")
+        entries = list_quote_files(arrived, names).drop("has_header").join(contents, "file_id", "left")
         log.upsert(entries.fillna({"line_count": 0, "usable_count": 0}), batch)
 
     return start_updates(files.where(F.col("file_name").endswith(names.quote_suffix)), output_dir, take_in, interval)

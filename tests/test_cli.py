@@ -25,6 +25,8 @@ def test_options_reach_nested_settings(spark, tiny_dir, tmp_path):
     ]
     main(["walk_forward", tiny_dir, *options])
     assert set(stored_csv(tmp_path / "out").groupby(["series_id", "model"]).size()) == {3}
+    with pytest.raises(FileExistsError):
+        main(["walk_forward", tiny_dir, *options])
 
 
 def test_a_monthly_spreadsheet_can_be_modelled(spark, tmp_path, capsys):

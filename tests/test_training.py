@@ -21,7 +21,7 @@ from pricetide.sources.folders import finished_at, write_parquet
 from pricetide.sources.tables import read_table
 from tests import brute_force, made_up
 from tests.made_up_files import HEADER, file_rows, quote_file, workbook
-from tests.support import assert_same_rows, stored_csv, tuples
+from tests.support import assert_same_rows, stored_csv, tuples, values
 
 
 def test_all_outputs_agree_with_each_other(spark, dirty_dir, tmp_path):
@@ -109,6 +109,11 @@ def test_rebuild_names_a_winner_no_worse_than_last_month(spark, tiny_dir, tmp_pa
     assert len(ranked) and list(ranked.best_model) == list(board[board.model_rank == 1].model)
     assert (ranked.test_rmse <= board[board.model == "naive"].test_rmse).all()
 
+    scored = leaderboards.score_saved_models(spark, str(tmp_path), f"{tmp_path}/models", Study(keys=("economy_id",)))
+    assert scored.count() == 24 * len(ranked)
+    alone = leaderboards.baseline_leaderboard(spark, str(tmp_path)).where("model = 'naive'")
+    assert values(alone, "test_rmse", "series_id") == pytest.approx(list(board[board.model == "naive"].test_rmse))
+
 
 def test_downloads_lead_to_the_same_winner_as_their_monthly_table(spark, tmp_path):
     series, names = made_up.sound_series(1), DownloadNames()
