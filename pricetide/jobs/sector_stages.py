@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +10,12 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.dates import parse_stored_date
 from pricetide.operators.series import Series
-from pricetide.plans import sectors
+from pricetide.plans import sector_forecast, sectors
 from pricetide.plans.sectors import NOT_COLLECTED, SECTOR_DATASETS, SECTOR_SERIES
 from pricetide.runtime import checkpoint, run_together
 from pricetide.sources.csv_tables import read_csv, write_csv
-from pricetide.sources.folders import is_current
-from pricetide.sources.tables import SECTOR_MEASURES, read_table
+from pricetide.sources.stages import Stage
+from pricetide.sources.tables import SECTOR_MEASURES, read_table, table_path
 
 # Dates are declared as text, since a spreadsheet that saves a dataset again changes their format.
 CLEAN_SCHEMA = {
@@ -29,13 +28,19 @@ CLEAN_SCHEMA = {
     **dict.fromkeys(SECTOR_MEASURES, "double"),
 }
 
+# The phases of a whole run in order, each with the main outputs that it adds.
+PHASES = {
+    "clean": ("clean",),
+    "split": tuple(SECTOR_DATASETS),
+    "derive": ("commodity", "indicators", "forecasts", "price_index"),
+}
+
 
 def read_clean(spark: SparkSession, folder: str, name: str = "clean") -> DataFrame:
     """The stored cleaned table, or one of the sector datasets."""
     schema = {column: kind for column, kind in CLEAN_SCHEMA.items() if column not in NOT_COLLECTED.get(name, ())}
-    return read_csv(spark, f"{folder}/{name}", schema).withColumn(
-        "month_start", parse_stored_date(F.col("month_start"))
-    )
+    stored = read_csv(spark, f"{folder}/{name}", schema)
+    return stored.withColumn("month_start", parse_stored_date(F.col("month_start")))
 
 
 def read_datasets(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,40 +72,29 @@ def publish_forecasts(typed: DataFrame, output_dir: str, fill_first: bool = Fals
     """Write ``forecasts`` and ``too_short`` from cleaned rows, or from typed ones after filling; return the first."""
 
     def prepare(rows: DataFrame, series: Series) -> DataFrame:
-        return sectors.inflation_examples(sectors.fill_gaps(rows, series) if fill_first else rows, series)
+        return sector_forecast.inflation_examples(sectors.fill_gaps(rows, series) if fill_first else rows, series)
 
-    needed = typed.drop(*set(SECTOR_MEASURES) - {"general_index", *sectors.LEVEL_PREDICTORS})
+    needed = typed.drop(*set(SECTOR_MEASURES) - {"general_index", *sector_forecast.LEVEL_PREDICTORS})
     all_series = SECTOR_SERIES.measured(needed)
     examples = checkpoint(all_series.apart(needed, prepare))
     forecasts, _ = run_together(
         typed.sparkSession,
-        lambda: write_csv(all_series.apart(examples, sectors.sector_forecasts), f"{output_dir}/forecasts"),
-        lambda: write_csv(sectors.too_short_to_test(typed, examples), f"{output_dir}/too_short"),
+        lambda: write_csv(all_series.apart(examples, sector_forecast.fit_and_test), f"{output_dir}/forecasts"),
+        lambda: write_csv(sector_forecast.too_short_to_test(typed, examples), f"{output_dir}/too_short"),
     )
     return forecasts
 
 
-@dataclass(frozen=True)
-class _Step:
-    """Work that makes ``outputs`` and side ``reports`` from the written tables that it ``reads``."""
-
-    work: Callable[[], object]
-    outputs: Sequence[str]
-    reads: Sequence[str] = ()
-    reports: Sequence[str] = ()
-
-    def run_if_due(self, spark: SparkSession, folder: str) -> None:
-        inputs = [f"{folder}/{name}" for name in self.reads]
-        if not all(is_current(spark, f"{folder}/{name}", *inputs) for name in (*self.outputs, *self.reports)):
-            self.work()
-
+def _stages(spark: SparkSession, input_dir: str, folder: str) -> dict[str, list[Stage]]:
+    """The work of each phase. The stages of one phase do not depend on each other."""
+    raw, clean = partial(read_table, spark, input_dir), partial(read_clean, spark, folder)
+    panel, prices = ([table_path(spark, input_dir, name)] for name in ("sector_panel", "yearly_prices"))
 
-def _stages(spark: SparkSession, input_dir: str, folder: str) -> dict[str, list[_Step]]:
-    """The stages in order. The steps of one stage do not depend on each other."""
-    raw, clean, datasets = partial(read_table, spark, input_dir), partial(read_clean, spark, folder), [*SECTOR_DATASETS]
+    def paths(*names: str) -> list[str]:
+        return [f"{folder}/{name}" for name in names]
 
-    def table(name: str, rows: Callable[[], DataFrame], reads: Sequence[str] = ()) -> _Step:
-        return _Step(lambda: write_csv(rows(), f"{folder}/{name}"), [name], reads)
+    def one_table(name: str, rows: Callable[[], DataFrame], reads: Sequence[str]) -> Stage:
+        return Stage(lambda: write_csv(rows(), f"{folder}/{name}"), paths(name), reads)
 
     def cleaning() -> None:
         publish_clean(raw("sector_panel"), folder)
@@ -109,29 +103,28 @@ def _stages(spark: SparkSession, input_dir: str, folder: str) -> dict[str, list[
         publish_forecasts(read_datasets(spark, folder), folder)
 
     return {
-        "clean": [_Step(cleaning, ["clean"], reports=["quarantine", "remaining_nulls"])],
-        "split": [_Step(lambda: publish_datasets(clean(), folder), datasets, reads=["clean"])],
+        "clean": [Stage(cleaning, paths("clean", "quarantine", "remaining_nulls"), reads=panel)],
+        "split": [Stage(lambda: publish_datasets(clean(), folder), paths(*SECTOR_DATASETS), reads=paths("clean"))],
         "derive": [
-            table("commodity", lambda: sectors.commodity_indices(clean()), reads=["clean"]),
-            table("indicators", lambda: sectors.indicators(clean()), reads=["clean"]),
-            _Step(forecasting, ["forecasts"], reads=datasets, reports=["too_short"]),
-            table("price_index", lambda: sectors.price_indices(raw("yearly_prices"))),
+            one_table("commodity", lambda: sectors.commodity_indices(clean()), reads=paths("clean")),
+            one_table("indicators", lambda: sectors.indicators(clean()), reads=paths("clean")),
+            Stage(forecasting, paths("forecasts", "too_short"), reads=paths(*SECTOR_DATASETS)),
+            one_table("price_index", lambda: sectors.price_indices(raw("yearly_prices")), reads=prices),
         ],
     }
 
 
 def run_stages(spark: SparkSession, input_dir: str, output_dir: str, stop_after: str | None = None) -> list[str]:
-    """Run the stages ``clean``, ``split`` and ``derive`` up to ``stop_after``; return the names of their outputs.
+    """Run the ``PHASES`` up to ``stop_after``, and return the names of their main outputs.
 
-    A step is skipped if all that it writes is marked as finished and is no older than the files it reads.
-    So a restart redoes only what was interrupted, and what depends on that. New input needs a new folder.
+    A restart redoes only what was interrupted or has new input, and what depends on that.
     """
+    if stop_after not in (None, *PHASES):
+        raise ValueError(f"Unknown phase {stop_after!r}; choose from {list(PHASES)}.")
     stages, outputs = _stages(spark, input_dir, output_dir), []
-    if stop_after not in (None, *stages):
-        raise ValueError(f"Unknown stage {stop_after!r}; choose from {list(stages)}.")
-    for stage, steps in stages.items():
-        run_together(spark, *[partial(step.run_if_due, spark, output_dir) for step in steps])
-        outputs += [name for step in steps for name in step.outputs]
-        if stage == stop_after:
+    for phase, names in PHASES.items():
+        run_together(spark, *[partial(stage.run_if_due, spark) for stage in stages[phase]])
+        outputs += names
+        if phase == stop_after:
             break
     return outputs

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -28,16 +30,29 @@ def entry_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries]
 
 
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When a file or folder last changed, in milliseconds; None if there is none."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime() if file_system.exists(location) else None
+
+
 def finished_at(spark: SparkSession, path: str) -> int | None:
-    """When the table at ``path`` was committed, in milliseconds; None if it is absent or was left unfinished."""
-    file_system, marker = _locate(spark, f"{path}/{SUCCESS_MARKER}")
-    return file_system.getFileStatus(marker).getModificationTime() if file_system.exists(marker) else None
+    """When the table at ``path`` was committed; None if it is absent or was left unfinished."""
+    return modified_at(spark, f"{path}/{SUCCESS_MARKER}")
 
 
-def is_current(spark: SparkSession, path: str, *inputs: str) -> bool:
-    """Whether the table at ``path`` is finished and no older than the written tables it was made from."""
-    own, *others = (finished_at(spark, folder) for folder in (path, *inputs))
-    return own is not None and all(other is not None and other <= own for other in others)
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
 
 
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:

@@ -63,12 +63,16 @@ SCHEMAS: dict[str, Schema] = {
 }
 
 
+def table_path(spark: SparkSession, input_dir: str, name: str) -> str:
+    """Where an input table lies: as Parquet, unless there is only a CSV form."""
+    parquet, csv = f"{input_dir}/{name}.parquet", f"{input_dir}/{name}.csv"
+    return csv if not exists(spark, parquet) and exists(spark, csv) else parquet
+
+
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """One input table, with NaN and infinities read as null."""
-    parquet, csv = f"{input_dir}/{name}.parquet", f"{input_dir}/{name}.csv"
-    if not exists(spark, parquet) and exists(spark, csv):
-        return read_csv(spark, csv, SCHEMAS[name])
-    return null_non_finite(spark.read.parquet(parquet))
+    path = table_path(spark, input_dir, name)
+    return read_csv(spark, path, SCHEMAS[name]) if path.endswith(".csv") else null_non_finite(spark.read.parquet(path))
 
 
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
@@ -79,8 +83,7 @@ def read_dataset(spark: SparkSession, path: str) -> DataFrame:
 
 def read_monthly(spark: SparkSession, input_dir: str) -> DataFrame:
     """The modelling input: ``monthly_series``, or else the ``dataset`` that a build published in that folder."""
-    has_table = any(exists(spark, f"{input_dir}/monthly_series.{kind}") for kind in ("parquet", "csv"))
-    if has_table or not exists(spark, f"{input_dir}/dataset"):
+    if exists(spark, table_path(spark, input_dir, "monthly_series")) or not exists(spark, f"{input_dir}/dataset"):
         return read_table(spark, input_dir, "monthly_series")
     dataset = read_dataset(spark, f"{input_dir}/dataset")
     return dataset.withColumn("series_id", dataset[0])

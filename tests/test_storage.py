@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from pricetide.operators.columns import MissingColumnError
 from pricetide.runtime import checkpoint, output_folder, run_together, shared_folder
 from pricetide.sources.csv_tables import read_csv, write_csv
+from pricetide.sources.stages import Stage
 from pricetide.sources.tables import read_table
 from pricetide.sources.upsert_table import UpsertTable
 from tests.support import assert_same_rows, stored_csv, tuples
@@ -78,6 +80,23 @@ def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "thesis.txt").exists()
 
 
+def test_a_stage_runs_again_only_when_something_has_changed(spark, tmp_path):
+    source, target, runs = tmp_path / "source.csv", f"{tmp_path}/target", []
+    source.write_text("id\n1\n")
+
+    def runs_with(settings: object) -> bool:
+        runs.clear()
+        stage = Stage(lambda: runs.append(write_csv(spark.range(1), target)), [target], [str(source)], settings)
+        stage.run_if_due(spark)
+        return bool(runs)
+
+    assert [runs_with(1), runs_with(1), runs_with(2)] == [True, False, True]
+    os.utime(source, (0, 10**9))
+    assert [runs_with(2), runs_with(2)] == [True, False]
+    write_csv(spark.range(2), target)
+    assert runs_with(2)
+
+
 def test_upserts_deletes_and_earlier_versions(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["key"], snapshot_every=2)
     versions = [

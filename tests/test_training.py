@@ -144,12 +144,15 @@ def test_a_restart_reuses_the_finished_stages(spark, sample_dir, tmp_path, monke
         patch.setattr(training.Comparison, "summary", lambda self: 1 / 0)
         run()
     built_at = finished_at(spark, f"{tmp_path}/dataset")
-    resumed, repeated, redone = run(), run(), run(resume=False)
-    assert resumed[1] == built_at and repeated == resumed and redone[1] > built_at
+    resumed, repeated = run(), run()
+    assert resumed[1] == built_at and repeated == resumed
     assert {row[4] for row in resumed[0]} >= {"ok", "gap"}
     assert all((row[4] == "ok") == (row[5] is not None) for row in resumed[0])
     assert len(stored_csv(tmp_path / "leaderboard")) == 2 * sum(row[4] == "ok" for row in resumed[0])
 
+    in_another_mode = run(mode="legacy")
+    assert all(now != before for now, before in zip(in_another_mode, resumed))
+
 
 def test_nothing_to_model_is_no_error(spark, dirty_dir, empty_dir):
     assert training.compare_models(spark, empty_dir).collect() == []
