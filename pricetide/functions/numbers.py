@@ -38,8 +38,8 @@ def row_mean(columns: Sequence[str]) -> Column:
 
 
 def percent_change(value: Column, earlier: Column) -> Column:
-    """Growth over ``earlier`` in percent, null where that is zero."""
-    return (F.try_divide(value, earlier) - 1) * 100
+    """Growth over ``earlier`` in percent, null where that is zero or so small that the result overflows."""
+    return finite((F.try_divide(value, earlier) - 1) * 100)
 
 
 def percent_of(value: Column, base: Column) -> Column:

@@ -14,6 +14,7 @@ from pricetide.functions.metrics import error_metrics
 from pricetide.models.learner import Model
 from pricetide.operators.columns import stacked
 from pricetide.operators.splits import CV
+from pricetide.runtime import task_count
 
 RANK_BY = ("test_rmse", "cv_rmse_mean", "test_mae")
 RANK_DECIMALS = 6
@@ -39,7 +40,7 @@ def rank_models(predictions: DataFrame, keys: Sequence[str], rank_by: Sequence[s
     """Per series and model: ``model_rank``, three cross-validation figures and four holdout figures.
 
     By default the holdout decides, which flatters the winner's holdout score. Rank by ``cv_rmse_mean`` to
-    keep that score an honest estimate.
+    keep that score an honest estimate. A model whose figures are NaN ranks last.
     """
 
     def in_folds(metric: str) -> Column:
@@ -51,7 +52,8 @@ def rank_models(predictions: DataFrame, keys: Sequence[str], rank_by: Sequence[s
         "cv_mae_mean": F.avg(in_folds("mae")),
         **{f"test_{name}": F.max(F.when(F.isnull("fold"), F.col(name))) for name in ("rmse", "mae", "mape", "r2")},
     }
-    scores = _block_metrics(predictions, keys).groupBy(*keys, "model").agg(*[v.alias(k) for k, v in figures.items()])
+    blocks = _block_metrics(predictions, keys).repartition(task_count(predictions.sparkSession), *keys)
+    scores = blocks.groupBy(*keys, "model").agg(*[value.alias(name) for name, value in figures.items()])
     order = Window.partitionBy(*keys).orderBy(*map(comparable, rank_by), "model")
     return scores.select(*keys, "model", F.row_number().over(order).alias("model_rank"), *figures)
 

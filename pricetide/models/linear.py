@@ -67,7 +67,9 @@ class LeastSquares(LinearLearner):
         (centre, scale), (intercept, _) = centre_and_scale(x), centre_and_scale(y)
         if not self.standardize:
             scale = np.ones_like(scale)
-        weights = np.linalg.lstsq((x - centre) / scale, y - intercept, rcond=DEPENDENCE_TOLERANCE)[0]
+        scaled, weights = (x - centre) / scale, np.full_like(centre, np.nan)
+        if np.isfinite(scaled).all():
+            weights = np.linalg.lstsq(scaled, y - intercept, rcond=DEPENDENCE_TOLERANCE)[0]
         return {"centre": centre, "scale": scale, "weights": weights, "intercept": intercept}
 
 

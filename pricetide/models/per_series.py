@@ -7,6 +7,7 @@ and splits use them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +33,14 @@ def by_series(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], task
     return needed.repartition(task_count(rows.sparkSession, tasks_per_core), *keys).groupBy(*keys)
 
 
-def _predict_splits(learner: Learner, x: np.ndarray, y: np.ndarray, train_rows: np.ndarray) -> np.ndarray:
-    predicted = np.full(len(y), np.nan)
-    sizes = np.unique(train_rows[train_rows > 0]).astype(int).tolist()
-    for size, parameters in zip(sizes, learner.fit_prefixes(x, y, sizes) if sizes else []):
-        predicted[train_rows == size] = learner.predict(parameters, x[train_rows == size])
-    return predicted
+def _predict_splits(learner: Learner, x: np.ndarray, y: np.ndarray, train_rows: np.ndarray) -> pa.Array:
+    predicted, is_trained = np.full(len(y), np.nan), train_rows > 0
+    sizes = np.unique(train_rows[is_trained]).astype(int).tolist()
+    # A value so absurd that the arithmetic overflows must not stop the other series.
+    with suppress(np.linalg.LinAlgError), np.errstate(all="ignore"):
+        for size, parameters in zip(sizes, learner.fit_prefixes(x, y, sizes) if sizes else []):
+            predicted[train_rows == size] = learner.predict(parameters, x[train_rows == size])
+    return pa.array(predicted, mask=~is_trained)
 
 
 def predict(
@@ -51,8 +54,8 @@ def predict(
     """Predict each row that has ``train_rows`` by a fresh fit on that many leading rows of its series.
 
     Returns the keys, the ``carry`` columns, ``actual`` and one column named after each model, which is null
-    where nothing trains. Naive models and blends are plain column expressions, and a learner that several
-    models share is fitted once.
+    where nothing trains and NaN where a fit broke down. Naive models and blends are plain column expressions,
+    and a learner that several models share is fitted once.
     """
     fitted: list[tuple[Learner, tuple[str, ...]]] = []
     passed = dict.fromkeys([*keys, *carry, label])
@@ -73,7 +76,7 @@ def predict(
         result = series.select(list(passed))
         for number, (learner, features) in enumerate(fitted):
             predicted = _predict_splits(learner, matrix(series, features), y, train_rows)
-            result = result.append_column(f"_fit_{number}", pa.array(predicted, from_pandas=True))
+            result = result.append_column(f"_fit_{number}", predicted)
         return result.filter(series[TRAIN_ROWS].is_valid())
 
     predictions = [prediction(model.learner, model.features).alias(model.name) for model in models]

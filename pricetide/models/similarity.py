@@ -11,7 +11,10 @@ from pricetide.models.learner import Learner, Parameters, centre_and_scale
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared distances by one matrix product: fast, but not exact enough to tell a zero or a tie."""
-    return np.maximum((left**2).sum(axis=1)[:, None] - 2 * left @ right.T + (right**2).sum(axis=1), 0)
+    distances = -2 * left @ right.T
+    distances += np.einsum("ij,ij->i", left, left)[:, None]
+    distances += np.einsum("ij,ij->i", right, right)
+    return distances.clip(0, np.inf, out=distances)
 
 
 @dataclass(frozen=True)

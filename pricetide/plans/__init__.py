@@ -1 +1 @@
-"""The domain logic, from DataFrames to DataFrames. Reading and publishing are left to the jobs."""
+"""The domain logic, from DataFrames to DataFrames. Only the ``stored_*`` modules keep tables of their own."""

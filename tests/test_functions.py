@@ -58,6 +58,12 @@ def test_row_mean_skips_nulls(spark):
     assert values(rows.withColumn("mean", numbers.row_mean(["a", "b", "c"])), "mean", "at") == [2.0, None]
 
 
+def test_a_change_from_zero_or_next_to_zero_is_null(spark):
+    rows = spark.createDataFrame(list(enumerate([2.0, 0.0, 1e-320, None])), "at int, earlier double")
+    changes = rows.withColumn("change", numbers.percent_change(F.lit(3.0), rows.earlier))
+    assert values(changes, "change", "at") == [50.0, None, None, None]
+
+
 def test_halves_go_to_even_in_reports(spark):
     rows = spark.createDataFrame([(1, 0.0625), (2, 0.1875), (3, None)], "at int, value double")
     assert values(round_measures(rows), "value", "at") == [0.062, 0.188, None]

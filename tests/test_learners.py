@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from pricetide.models.catalog import standard_models
-from pricetide.models.linear import penalized_weights
+from pricetide.models.linear import LeastSquares, penalized_weights
 from pricetide.models.similarity import NearestNeighbors, SupportVectors
 from pricetide.models.trees import BoostedTrees, RandomForest
 
@@ -104,6 +104,13 @@ def test_a_constant_label_is_predicted_exactly(name):
         assert set(learner.predict(learner.fit(features, np.full(len(features), 0.3)), x)) == {0.3}
 
 
+def test_least_squares_gives_nan_where_the_arithmetic_overflows():
+    (x, y), learner = _sample(), LeastSquares(standardize=False)
+    x[1:3, 0] = 1.7e308
+    with np.errstate(all="ignore"):
+        assert np.isnan(learner.predict(learner.fit(x, y), x)).all()
+
+
 def test_a_forest_stays_within_its_labels():
     (x, y), learner = _sample(), RandomForest()
     predicted = learner.predict(learner.fit(x, y), 100 * x)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime
-from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from pricetide.jobs import leaderboards, training
 from pricetide.models.catalog import ALL_MODELS, BASELINES, DETERMINISTIC_MODELS
 from pricetide.models.fitted import fit_models, permutation_importances, score
+from pricetide.operators.splits import Backtest
 from pricetide.plans.dataset import BASKETS
 from pricetide.plans.forecasts import forecast_from
 from pricetide.plans.study import HOLDOUT_START, Study
@@ -60,7 +60,7 @@ def test_all_outputs_agree_with_each_other(spark, dirty_dir, tmp_path):
 
 
 def test_no_model_sees_the_label_it_predicts_or_later_ones(spark, tmp_path):
-    series, study = made_up.sound_series(1), Study(backtest=replace(Study().backtest, holdout_rows=6, folds=1))
+    series, study = made_up.sound_series(1), Study(backtest=Backtest(holdout_rows=6, folds=1))
     changed = [
         row | {"series_id": 2} | ({"general_inflation": 50.0 * at} if at >= 165 else {})
         for at, row in enumerate(series)
@@ -73,6 +73,19 @@ def test_no_model_sees_the_label_it_predicts_or_later_ones(spark, tmp_path):
     assert until_the_change[1].equals(until_the_change[2]) and not pairs[1].equals(pairs[2])
 
 
+def test_absurd_values_stop_no_other_series(spark, tmp_path):
+    absurd = {2: {"general_inflation": 1e200}, 3: {"crude_price": 1.7e308}, 4: {"food_index": 1e-320}}
+    rows = [
+        row | (absurd.get(series_id, {}) if at in (20, 21) else {})
+        for series_id in (1, *absurd)
+        for at, row in enumerate(made_up.sound_series(series_id, 2021))
+    ]
+    input_dir, study = made_up.write_table(tmp_path, "monthly_series", rows), Study(backtest=Backtest(3, 1, 3))
+    board = training.compare_models(spark, input_dir, study=study).toPandas()
+    assert len(board) == 4 * 12
+    assert np.isfinite(board.query("series_id == 1 or model_rank == 1").test_rmse).all()
+
+
 def test_every_model_can_be_saved_loaded_and_explained(spark, tmp_path):
     study = Study()
     monthly = read_table(
