@@ -59,12 +59,12 @@ def look_up(
 
     Rows of a hot key are salted, and only those keys' table rows are repeated. The salt includes the input
     partition, which spreads even exact copies of one row. It leaves out doubles, whose last digits may change
-    when a lost task is computed again.
+    when a lost task is computed again, and maps, which Spark cannot hash.
     """
     if is_hot is None:
         return join_on(rows, table, keys, how)
     salts = F.when(is_hot, _salt_count(rows)).otherwise(1)
-    exact_columns = [name for name, kind in rows.dtypes if "double" not in kind]
+    exact_columns = [name for name, kind in rows.dtypes if "double" not in kind and "map<" not in kind]
     salted = rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *exact_columns), salts))
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted, repeated, [*keys, _SALT], how).drop(_SALT)
