@@ -28,6 +28,8 @@ _DISK_BACKED_STATE = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+    # RocksDB would otherwise reserve megabytes of disk for every partition of the state, however small.
+    f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
 }
 
 _TEXTS = "doc_id bigint, text string"
