@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pricetide.models.learner import Blend, Model, Repeat
 from pricetide.models.linear import ElasticNet, Lasso, LeastSquares, Ridge
 from pricetide.models.similarity import NearestNeighbors, SupportVectors
-from pricetide.models.trees import BoostedTrees, RandomForest
+from pricetide.models.trees import SPLIT_BINS, BoostedTrees, RandomForest
 
 BASELINES = ("naive", "seasonal_naive")
 DETERMINISTIC_MODELS = (*BASELINES, "linear", "ridge", "lasso", "elastic_net", "knn")
 ALL_MODELS = (*DETERMINISTIC_MODELS, "svr", "random_forest", "gradient_boosting", "regularized_boosting", "voting")
 
 
-def standard_models(features: Sequence[str], names: Sequence[str] = ALL_MODELS) -> list[Model]:
-    """The named models, the fitted ones reading ``features``."""
+def standard_models(features: Sequence[str], names: Sequence[str] = ALL_MODELS, bins: int = SPLIT_BINS) -> list[Model]:
+    """The named models, the fitted ones reading ``features``. Trees split between ``bins`` bins of each."""
     features = tuple(features)
     ridge, lasso = Ridge(alpha=1.0), Lasso(alpha=0.01)
-    boosting = BoostedTrees(trees=250, max_depth=3, learning_rate=0.05, row_share=0.9)
-    deep_boosting = {"max_depth": 4, "learning_rate": 0.05, "row_share": 0.9, "feature_share": 0.9, "l2": 1.0}
+    forest = RandomForest(trees=250, max_depth=8, min_leaf_rows=2, bins=bins)
+    boosting = BoostedTrees(trees=250, max_depth=3, learning_rate=0.05, row_share=0.9, bins=bins)
+    deep_boosting = replace(boosting, max_depth=4, feature_share=0.9, l2=1.0)
     catalog = [
         Model("naive", Repeat(), ("inflation_lag_1",), "Baseline"),
         Model("seasonal_naive", Repeat(), ("inflation_lag_12",), "Baseline"),
@@ -29,12 +31,10 @@ def standard_models(features: Sequence[str], names: Sequence[str] = ALL_MODELS)
         Model("elastic_net", ElasticNet(alpha=0.01, l1_share=0.4), features, "Linear"),
         Model("knn", NearestNeighbors(neighbors=5), features, "Distance-Based"),
         Model("svr", SupportVectors(cost=5.0, epsilon=0.1), features, "Kernel Method"),
-        Model("random_forest", RandomForest(trees=250, max_depth=8, min_leaf_rows=2), features, "Tree Ensemble"),
+        Model("random_forest", forest, features, "Tree Ensemble"),
         Model("gradient_boosting", boosting, features, "Tree Ensemble"),
-        Model("regularized_boosting", BoostedTrees(trees=250, l1=0.1, **deep_boosting), features, "Advanced Ensemble"),
-        Model(
-            "voting", Blend((ridge, lasso, boosting, BoostedTrees(trees=200, **deep_boosting))), features, "Ensemble"
-        ),
+        Model("regularized_boosting", replace(deep_boosting, l1=0.1), features, "Advanced Ensemble"),
+        Model("voting", Blend((ridge, lasso, boosting, replace(deep_boosting, trees=200))), features, "Ensemble"),
     ]
     by_name = {model.name: model for model in catalog}
     if unknown := [name for name in names if name not in by_name]:

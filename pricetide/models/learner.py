@@ -12,6 +12,9 @@ from pricetide.functions.numbers import NOISE_SHARE
 
 Parameters = dict[str, np.ndarray]
 
+# The parameter in which an iterative learner says whether it reached its tolerance.
+CONVERGED = "converged"
+
 
 class Learner(ABC):
     """Fits one short series inside a task. Subclass it to backtest, save and explain a model of your own.

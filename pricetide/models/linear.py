@@ -7,28 +7,38 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from pricetide.models.learner import Learner, Parameters, centre_and_scale, scale_of
+from pricetide.models.learner import CONVERGED, Learner, Parameters, centre_and_scale, scale_of
 
 # Directions this much weaker than the strongest are floating-point noise on an exact dependence.
 DEPENDENCE_TOLERANCE = 1e-10
 _SLOPE_TOLERANCE = 1e-9
+_TWIN_TOLERANCE = 1e-12
 _MAX_STEPS = 10_000
 
 
+def _has_earlier_twin(gram: np.ndarray) -> np.ndarray:
+    """Which features coincide with an earlier one, up to sign and rounding error."""
+    mean_square = (gram.diagonal() + gram.diagonal()[:, None]) / 2
+    return np.triu(np.abs(gram) >= mean_square * (1 - _TWIN_TOLERANCE), 1).any(axis=0)
+
+
 def penalized_weights(
     gram: np.ndarray, moment: np.ndarray, l1: float, l2: float, start: np.ndarray | None = None
-) -> np.ndarray:
+) -> tuple[np.ndarray, bool]:
     """The exact minimizer of ``w'Gw/2 - m'w + l1*|w| + l2*w'w/2``, by feature-sign search (Lee et al., 2006).
 
     Once the signs of the weights are right, they solve a linear system. The search admits one feature at a
     time and drops any whose weight would cross zero. Unlike coordinate descent it is not slowed by strongly
-    correlated lags. ``start`` only shortens the search.
+    correlated lags. ``start`` only shortens the search. Also returns whether the search came to its end.
+
+    Without ``l2``, coinciding features could share a weight in any way. The first of them then takes it all.
     """
+    is_eligible = ~_has_earlier_twin(gram) if l1 and not l2 else True
     # A trace of ridge keeps the system solvable while linearly dependent features are in it together.
     gram = gram + np.eye(len(moment)) * max(l2, 1e-13)
     if l1 == 0:
-        return np.linalg.solve(gram, moment)
-    weights = np.zeros_like(moment) if start is None else start.copy()
+        return np.linalg.solve(gram, moment), True
+    weights = np.zeros_like(moment) if start is None else start * is_eligible
     signs = np.sign(weights)
     for _ in range(_MAX_STEPS):
         active = np.flatnonzero(signs)
@@ -42,12 +52,12 @@ def penalized_weights(
             weights[first] = signs[first] = 0
             continue
         weights = goal
-        slopes = np.where(signs == 0, moment - gram @ weights, 0)
+        slopes = np.where((signs == 0) & is_eligible, moment - gram @ weights, 0)
         steepest = np.abs(slopes).argmax()
         if not abs(slopes[steepest]) > l1 + _SLOPE_TOLERANCE * np.abs(moment).max():
-            break
+            return weights, True
         signs[steepest] = np.sign(slopes[steepest])
-    return weights
+    return weights, False
 
 
 class LinearLearner(Learner):
@@ -105,8 +115,8 @@ class ElasticNet(LinearLearner):
         """Fit from the means and population covariances of the features and, in last place, the label."""
         scale = scale_of(mean, covariance.diagonal())[:-1]
         gram, moment = covariance[:-1, :-1] / scale / scale[:, None], covariance[:-1, -1] / scale
-        weights = penalized_weights(gram, moment, *self.penalties(row_count), start)
-        return {"centre": mean[:-1], "scale": scale, "weights": weights, "intercept": mean[-1]}
+        weights, converged = penalized_weights(gram, moment, *self.penalties(row_count), start)
+        return {"centre": mean[:-1], "scale": scale, "weights": weights, "intercept": mean[-1], CONVERGED: converged}
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from pricetide.models.learner import Learner, Parameters, centre_and_scale
+from pricetide.models.learner import CONVERGED, Learner, Parameters, centre_and_scale
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -67,7 +67,7 @@ class SupportVectors(Learner):
         for _ in range(self.max_steps):
             solution = solver @ (target + stiffness * (coefficients - tension))
             moved = solution[:-1] + tension
-            if np.abs(solution[:-1] - coefficients).max() < self.tolerance:
+            if converged := np.abs(solution[:-1] - coefficients).max() < self.tolerance:
                 break
             shrunk = moved - moved.clip(-self.epsilon / stiffness, self.epsilon / stiffness)
             coefficients = shrunk.clip(-self.cost, self.cost)
@@ -79,6 +79,7 @@ class SupportVectors(Learner):
             "rows": rows,
             "coefficients": solution[:-1],
             "intercept": np.asarray(level + solution[-1]),
+            CONVERGED: np.asarray(converged),
         }
 
     def predict(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:

@@ -1,240 +1,161 @@
-"""Tree ensembles for one short series.
+"""Tree ensembles for the refits of a model comparison.
 
-A backtest needs dozens of ensembles per series, each on a hundred-odd rows. A distributed fit would spend
-its time on scheduling, so Spark spreads the series and each task grows its trees level by level. For one
-ensemble over all series, use MLlib through :mod:`pricetide.models.pooled`.
-
-The 0/1 matrix ``goes_left[row, split]`` lists every possible split. A node is a vector of row weights, so one
-matrix product gives the left-hand sums of all splits of all nodes of a level. Split 0 sends every row left: it
-stands for not splitting, and its sums are the node's totals.
+A comparison needs over a hundred ensembles per series, each on a hundred-odd rows. MLlib would spend its time on
+scheduling them, so Spark spreads the series and each task grows their trees. Every job that fits only once uses
+MLlib instead (:mod:`pricetide.models.pooled_trees`).
 """
 
 from __future__ import annotations
 
-from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 
 from pricetide.models.learner import Learner, Parameters, centre_and_scale
 
-# Few enough for the sums of all their splits to stay in the processor's cache.
-_NODES_AT_ONCE = 96
-
-# The most memory that one level of a forest may take. A long series grows its trees in several batches.
-_LEVEL_BYTES = 2**25
-
-
-def _whole_years(rows: int) -> int:
-    return rows - rows % 12 if rows >= 12 else rows
-
-
-def _distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different rows of a byte matrix, and the place of each original row among them."""
-    as_bytes = np.ascontiguousarray(rows).view(f"V{rows.shape[1]}").ravel()
-    _, first, place = np.unique(as_bytes, return_index=True, return_inverse=True)
-    return rows[first], place
-
-
-def _counts_and_targets(weights: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What each row adds to a node's count and target sum, as ``[2, node, row]``, and the unit of the targets.
+SPLIT_BINS = 32
 
-    In that unit targets are whole numbers whose sums are exact in single precision. Exact sums do not depend
-    on the order of adding, so a task that runs again on another machine grows the same trees.
-    """
-    unit = np.maximum((np.abs(targets) * weights).sum(axis=-1, keepdims=True), 1e-12) / 2**22
-    return np.array([weights, weights * np.rint(targets / unit)], np.float32), unit
+# A forest grows as many trees at once as have about this many rows together, which keeps their sums in the cache.
+_ROWS_AT_ONCE = 1_500
 
 
-def _split_scores(left_sums: np.ndarray, l1: np.ndarray | None = None, l2: float = 0.0) -> np.ndarray:
-    """The loss that the two leaves of each split save, from ``left_sums[count or target, ..., split]``."""
+def _shrink(sums: np.ndarray, l1: np.ndarray | float) -> np.ndarray:
+    """Move target sums towards zero by ``l1``, in place."""
+    return np.subtract(sums, np.minimum(np.maximum(sums, -l1), l1), out=sums) if np.any(l1) else sums
 
-    def saved_by(counts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        saved = np.abs(targets)
-        if l1 is not None:
-            saved -= l1
-            saved.clip(0, np.inf, out=saved)
-        saved *= saved
-        saved /= counts + max(l2, 1e-9)
-        return saved
 
-    scores = saved_by(*left_sums)
-    scores += saved_by(*(left_sums[..., :1] - left_sums))
-    return scores
+def _parameters(base: float, edges: np.ndarray, grown: np.ndarray, tree_weight: float) -> Parameters:
+    feature, last_bin = grown[:2].astype(np.intp)
+    return {"base": base, "feature": feature, "threshold": edges[last_bin, feature], "value": grown[2] * tree_weight}
 
 
 @dataclass(frozen=True)
 class TreeEnsemble(Learner):
-    """Trees that split at ``bins`` quantiles of each feature.
-
-    The quantiles come from a fit's whole years of training rows. Fits within a year thus share them and
-    are grown together, yet each is exactly the fit that its own rows would give alone.
+    """Regression trees that split between ``bins`` quantile bins of each feature, taken from all training rows.
 
-    A fitted ensemble has a ``base`` value, the ``roots`` of its trees, and per node a ``feature``, a
-    ``threshold``, two ``children`` and the ``value`` that it adds as a leaf.
+    ``l1`` and ``l2`` penalize leaf values, in the choice of splits too (Chen and Guestrin, 2016). A fit has a ``base``
+    value, a ``feature`` and a ``threshold`` per tree and node, and a ``value`` per tree and leaf. Node 1 is the root,
+    and node n has the children 2n and 2n + 1. A node that does not split has an infinite threshold.
     """
 
     trees: int = 250
     max_depth: int = 3
-    bins: int = 16
+    min_leaf_rows: int = 1
+    l1: float = 0.0
+    l2: float = 0.0
+    bins: int = SPLIT_BINS
     seed: int = 42
 
-    @abstractmethod
-    def _grow(self, goes_left: np.ndarray, y: np.ndarray, in_fit: np.ndarray) -> list[Parameters]:
-        """One ensemble per row of the mask ``in_fit[fit, row]``; nodes give the number of their ``split``."""
-
-    def fit(self, x: np.ndarray, y: np.ndarray) -> Parameters:
-        return self.fit_prefixes(x, y, [len(y)])[0]
-
-    def fit_prefixes(self, x: np.ndarray, y: np.ndarray, sizes: Sequence[int]) -> list[Parameters]:
-        features = np.append(0, np.arange(x.shape[1]).repeat(self.bins))
-        fits = []
-        for quantile_rows, group in groupby(sizes, _whole_years):
-            group_sizes = np.array(list(group))
-            rows = group_sizes.max()
-            quantiles = np.quantile(x[:quantile_rows], np.arange(1, self.bins + 1) / self.bins, axis=0)
-            thresholds = np.append(np.inf, quantiles.T)
-            goes_left = (x[:rows, features] <= thresholds).astype(np.float32, order="C")
-            for ensemble in self._grow(goes_left, y[:rows], np.arange(rows) < group_sizes[:, None]):
-                split = ensemble.pop("split")
-                fits.append(ensemble | {"feature": features[split], "threshold": thresholds[split]})
-        return fits
-
     def predict(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
-        feature, children, roots = (parameters[name].astype(np.intp) for name in ("feature", "children", "roots"))
-        nodes = np.tile(roots, (len(x), 1))
+        feature, tree = parameters["feature"].astype(np.intp), np.arange(len(parameters["value"]))
+        node = np.ones((len(x), len(tree)), np.intp)
         for _ in range(self.max_depth):
-            goes_right = np.take_along_axis(x, feature[nodes], axis=1) > parameters["threshold"][nodes]
-            nodes = children[nodes, goes_right.astype(np.intp)]
-        return parameters["base"] + parameters["value"][nodes].sum(axis=1)
+            node = 2 * node + (np.take_along_axis(x, feature[tree, node], axis=1) > parameters["threshold"][tree, node])
+        return parameters["base"] + parameters["value"][tree, node - 2**self.max_depth].sum(axis=1)
+
+    def _binned(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The upper edges of the bins as ``[bin, feature]``, and the bin of each cell of ``x``."""
+        edges = np.vstack([np.quantile(x, np.arange(1, self.bins) / self.bins, axis=0), np.full(x.shape[1], np.inf)])
+        return edges, (x > edges[:, None]).sum(axis=0, dtype=np.int32)
+
+    def _split_scores(self, cells: np.ndarray, node: np.ndarray, weights: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """The loss saved by splitting after each ``[bin, node, feature]``; after the last bin, by not splitting.
+
+        A row adds its weight plus i times its target sum, so one pass totals both. Target sums are whole numbers in
+        their node's unit. That makes the totals exact, so a repeated task grows the same trees on any machine.
+        """
+        unit, features = np.bincount(node, np.abs(sums)).clip(1e-12) / 2**22, cells.shape[1]
+        places = np.arange(len(unit) * features).reshape(-1, features).take(node, axis=0)
+        places += cells * np.int32(len(unit) * features)
+        running = np.zeros((self.bins, len(unit) * features), np.complex64)
+        amounts = (weights + 1j * np.rint(sums / unit[node])).astype(np.complex64)
+        np.add.at(running.ravel(), places.ravel(), amounts.repeat(features))
+        for below, above in zip(running, running[1:]):
+            above += below
+
+        left = running.real.copy(), running.imag.copy()
+        right, l1 = [side[-1] - side for side in left], (self.l1 / unit).astype(np.float32).repeat(features)
+        is_allowed = (left[0] >= self.min_leaf_rows) & (right[0] >= self.min_leaf_rows)
+        is_allowed[-1] = True
+        for rows, saved in (left, right):
+            rows += max(self.l2, 1e-9)
+            np.divide(np.square(_shrink(saved, l1), out=saved), rows, out=saved)
+        scores = np.add(left[1], right[1], out=left[1])
+        return np.multiply(scores, is_allowed, out=scores).reshape(self.bins, -1, features)
+
+    def _grow(
+        self, cells: np.ndarray, tree: np.ndarray, weights: np.ndarray, targets: np.ndarray, usable: np.ndarray | bool
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Grow several trees level by level on the ``usable`` features. Each row belongs to one ``tree``.
+
+        Returns ``[feature or last left bin or leaf value, tree, number]``, and the leaf value of each row.
+        """
+        width, sums = 2**self.max_depth, weights * targets
+        feature, last_bin = np.zeros((tree[-1] + 1) * width, np.intp), np.full((tree[-1] + 1) * width, self.bins - 1)
+        row_starts, node = np.arange(len(tree)) * cells.shape[1], np.ones(len(tree), np.intp)
+        for _ in range(self.max_depth):
+            at = tree * width + node
+            is_open = np.bincount(at, weights, len(feature)) >= 2 * self.min_leaf_rows
+            if len(rows := np.flatnonzero(is_open[at] & (weights > 0))):
+                open_node = is_open.cumsum()[at[rows]] - 1
+                scores = self._split_scores(cells.take(rows, axis=0), open_node, weights[rows], sums[rows])
+                feature[is_open] = best = np.where(usable, scores.max(axis=0), -1).argmax(axis=1)
+                last_bin[is_open] = scores[:, np.arange(len(best)), best].argmax(axis=0)
+            node = 2 * node + (cells.take(row_starts + feature[at]) > last_bin[at])
+
+        leaf = tree * width + node - width
+        leaf_rows, leaf_sums = (np.bincount(leaf, amounts, len(feature)) for amounts in (weights, sums))
+        values = _shrink(leaf_sums, self.l1) / np.maximum(leaf_rows + self.l2, 1)
+        return np.array([feature, last_bin, values]).reshape(3, -1, width), values[leaf]
 
 
 @dataclass(frozen=True)
 class RandomForest(TreeEnsemble):
-    """The mean of trees on Poisson bootstrap samples, with every feature eligible at every split."""
+    """The mean of trees on bootstrap samples, with every feature eligible at every split."""
 
     max_depth: int = 8
     min_leaf_rows: int = 2
 
+    def fit(self, x: np.ndarray, y: np.ndarray) -> Parameters:
+        (edges, cells), (base, _), grown = self._binned(x), centre_and_scale(y), []
+        draws = np.random.default_rng(self.seed).multinomial(len(y), np.full(len(y), 1 / len(y)), self.trees)
+        for batch in np.array_split(draws, min(draws.size // _ROWS_AT_ONCE + 1, self.trees)):
+            tree, row = np.nonzero(batch)
+            grown.append(self._grow(cells[row], tree, batch[tree, row], y[row] - base, usable=True)[0])
+        label_range = {"label_range": np.array([y.min(), y.max()])}
+        return _parameters(base, edges, np.concatenate(grown, axis=1), 1 / self.trees) | label_range
+
     def predict(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
         return super().predict(parameters, x).clip(*parameters["label_range"])
 
-    def _grow(self, goes_left: np.ndarray, y: np.ndarray, in_fit: np.ndarray) -> list[Parameters]:
-        targets, left_rows = y - y[0], goes_left.T.astype(np.uint8)
-        samples = self._bootstrap(in_fit)
-        batches = min(samples.size * 2**self.max_depth // _LEVEL_BYTES + 1, self.trees)
-        roots, offspring, splits, values, node_count = [], [], [], [], 0
-        for batch in np.array_split(samples, batches):
-            nodes = batch.reshape(-1, len(y))
-            for depth in range(self.max_depth + 1):
-                # Neighbouring fits differ by one row, so most of their nodes are equal. Those are grown once.
-                nodes, place = _distinct_rows(nodes)
-                (offspring if depth else roots).append(node_count + place)
-                node_count += len(nodes)
-
-                is_last = depth == self.max_depth
-                split = np.zeros(len(nodes), np.intp) if is_last else self._best_splits(goes_left, targets, nodes)
-                splits.append(split)
-                values.append(np.einsum("ij,j->i", nodes, targets) / nodes.sum(axis=1) / self.trees)
-                parents = nodes[split > 0]
-                left = parents * left_rows[split[split > 0]]
-                nodes = np.stack([left, parents - left], axis=1).reshape(-1, len(y))
-
-        # A leaf is both of its own children.
-        split, children = np.concatenate(splits), np.arange(node_count).repeat(2).reshape(-1, 2)
-        children[split > 0] = np.concatenate(offspring).reshape(-1, 2)
-        shared = {"base": y[0], "split": split, "children": children, "value": np.concatenate(values)}
-        return [
-            shared | {"roots": own_roots, "label_range": np.array([y[rows].min(), y[rows].max()])}
-            for own_roots, rows in zip(np.concatenate(roots).reshape(self.trees, -1).T, in_fit)
-        ]
-
-    def _bootstrap(self, in_fit: np.ndarray) -> np.ndarray:
-        """How often each row is drawn, as ``[tree, fit, row]``. A sample that came out empty takes every row once."""
-        draws = np.random.default_rng(self.seed).poisson(size=(in_fit.shape[1], self.trees)).astype(np.uint8)
-        samples = draws.T[:, None, :] * in_fit
-        return np.where(samples.any(axis=2, keepdims=True), samples, in_fit)
-
-    def _best_splits(self, goes_left: np.ndarray, targets: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        split, least = np.zeros(len(nodes), np.intp), self.min_leaf_rows
-        large_enough = np.flatnonzero(nodes.sum(axis=1) >= 2 * least)
-        for chunk in np.array_split(large_enough, len(large_enough) // _NODES_AT_ONCE + 1):
-            left_sums = _counts_and_targets(nodes[chunk], targets)[0] @ goes_left
-            scores, counts = _split_scores(left_sums), left_sums[0]
-            scores[:, 1:] *= ((counts >= least) & (counts <= counts[:, :1] - least))[:, 1:]
-            split[chunk] = scores.argmax(axis=1)
-        return split
-
 
 @dataclass(frozen=True)
 class BoostedTrees(TreeEnsemble):
-    """Gradient boosting on squared error. Each tree sees a share of the rows and of the features.
-
-    ``l1`` and ``l2`` penalize leaf values, in the choice of splits too (Chen and Guestrin, 2016). Within a
-    tree, nodes are numbered as in a heap: 1 is the root, and 2n and 2n + 1 are the children of n.
-    """
+    """Gradient boosting on squared error. Each tree sees a share of the rows and of the features."""
 
     learning_rate: float = 0.05
     row_share: float = 0.9
     feature_share: float = 1.0
-    l1: float = 0.0
-    l2: float = 0.0
 
-    def _grow(self, goes_left: np.ndarray, y: np.ndarray, in_fit: np.ndarray) -> list[Parameters]:
-        fits, tree_size = len(in_fit), 2 ** (self.max_depth + 1)
-        all_features = np.ones((1, (goes_left.shape[1] - 1) // self.bins), bool)
-        seen_rows = self._sample(in_fit, self.row_share, stream=0)
-        seen_features = self._sample(all_features, self.feature_share, stream=1)
-        seen_splits = np.insert(seen_features.repeat(self.bins, axis=2), 0, 1, axis=2)
-
-        base = np.array([centre_and_scale(y[rows])[0] for rows in in_fit])
-        residuals = y - base[:, None]
-        splits, values = np.zeros((self.trees, tree_size, fits), np.intp), np.zeros((self.trees, tree_size, fits))
-        for tree, weights in enumerate(seen_rows):
-            leaves = self._grow_next(goes_left, residuals, weights, seen_splits[tree], splits[tree])
-            counts = np.bincount(leaves.ravel(), weights.ravel(), tree_size * fits)
-            sums = np.bincount(leaves.ravel(), (weights * residuals).ravel(), tree_size * fits)
-            steps = self.learning_rate * (sums - sums.clip(-self.l1, self.l1)) / np.maximum(counts + self.l2, 1)
-            values[tree] = steps.reshape(tree_size, fits)
-            residuals -= steps[leaves]
-
-        starts = tree_size * np.arange(self.trees)
-        children = (starts[:, None] + np.arange(2 * tree_size) % tree_size).reshape(-1, 2)
-        shared = {"roots": starts + 1, "children": children}
-        return [
-            shared | {"base": base[fit], "split": splits[..., fit].ravel(), "value": values[..., fit].ravel()}
-            for fit in range(fits)
-        ]
-
-    def _sample(self, eligible: np.ndarray, share: float, stream: int) -> np.ndarray:
-        """A random ``share`` of the items of the mask ``eligible[fit, item]``, as 0/1 in ``[tree, fit, item]``."""
-        lots = np.random.default_rng([self.seed, stream]).random((eligible.shape[1], self.trees)).T
-        ranks = np.where(eligible, lots[:, None, :], np.inf).argsort(axis=2).argsort(axis=2)
-        return (ranks < np.maximum(np.floor(share * eligible.sum(axis=1, keepdims=True)), 1)).astype(np.float32)
-
-    def _grow_next(
-        self, goes_left: np.ndarray, residuals: np.ndarray, weights: np.ndarray, seen: np.ndarray, split: np.ndarray
-    ) -> np.ndarray:
-        """Grow the next tree of every fit into ``split[node, fit]``; return each row's leaf as a flat index into it."""
-        fits, rows = weights.shape
-        cells, unit = _counts_and_targets(weights, residuals)
-        l1 = (self.l1 / unit).astype(np.float32) if self.l1 else None
-        each_fit, row_starts = np.arange(fits)[:, None], np.arange(rows) * goes_left.shape[1]
-        node_of_row = np.ones((fits, rows), np.intp)
-        left_sums = cells[:, None] @ goes_left
-        for depth in range(self.max_depth):
-            first = 2**depth
-            if depth:
-                # Only left children are summed. A right child is its parent less its sibling.
-                in_left_child = cells[:, None] * (node_of_row == np.arange(first, 2 * first, 2)[:, None, None])
-                of_parents, left_sums = left_sums, np.empty((2, first, *left_sums.shape[2:]), np.float32)
-                left_sums[:, 0::2] = (in_left_child.reshape(-1, rows) @ goes_left).reshape(of_parents.shape)
-                np.subtract(of_parents, left_sums[:, 0::2], out=left_sums[:, 1::2])
-            scores = _split_scores(left_sums, l1, self.l2)
-            scores *= seen
-            split[first : 2 * first] = scores.argmax(axis=2)
-            split_of_row = split.take(node_of_row * fits + each_fit)
-            node_of_row = 2 * node_of_row + (goes_left.take(row_starts + split_of_row) == 0)
-        return node_of_row * fits + each_fit
+    def fit(self, x: np.ndarray, y: np.ndarray) -> Parameters:
+        return self.fit_prefixes(x, y, [len(y)])[0]
+
+    def fit_prefixes(self, x: np.ndarray, y: np.ndarray, sizes: Sequence[int]) -> list[Parameters]:
+        # The fits have nothing in common but the calls in which each grows its next tree.
+        edges, cells = zip(*[self._binned(x[:size]) for size in sizes])
+        cells, fit = np.ascontiguousarray(np.vstack(cells)), np.arange(len(sizes)).repeat(sizes)
+        bases = [centre_and_scale(y[:size])[0] for size in sizes]
+        residuals, grown = np.concatenate([y[:size] - base for size, base in zip(sizes, bases)]), []
+        seen_rows = np.hstack([self._sample(size, self.row_share, stream=0) for size in sizes])
+        for seen, usable in zip(seen_rows, self._sample(x.shape[1], self.feature_share, stream=1)):
+            trees, steps = self._grow(cells, fit, seen, residuals, usable)
+            grown.append(trees)
+            residuals -= self.learning_rate * steps
+        by_fit = zip(bases, edges, np.transpose(grown, (2, 1, 0, 3)))
+        return [_parameters(*of_fit, self.learning_rate) for of_fit in by_fit]
+
+    def _sample(self, count: int, share: float, stream: int) -> np.ndarray:
+        """For each tree, a random ``share`` of ``count`` items, as a mask."""
+        lots = np.random.default_rng([self.seed, stream]).random((self.trees, count))
+        return lots.argsort(axis=1) < max(int(share * count), 1)

@@ -51,6 +51,9 @@ def ridge(x, y, later, alpha=1.0):
 def elastic_net(x, y, later, alpha=0.01, l1_share=0.4):
     """By alternating directions, run until the optimality conditions hold."""
     x, later = standardized(x, later)
+    if l1_share == 1:
+        apart = np.minimum(*[np.abs(x[:, :, None] - sign * x[:, None, :]).max(axis=0) for sign in (1, -1)])
+        x = x * ~np.triu(apart < 1e-7, 1).any(axis=0)
     l1, identity, stiffness = alpha * l1_share, np.eye(x.shape[1]), 0.05
     gram, moment = x.T @ x / len(y) + alpha * (1 - l1_share) * identity, x.T @ (y - _level(y)) / len(y)
     inverse, weights, dual = np.linalg.inv(gram + stiffness * identity), 0 * moment, 0 * moment

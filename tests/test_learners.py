@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from pricetide.models.catalog import standard_models
-from pricetide.models.linear import LeastSquares, penalized_weights
+from pricetide.models.linear import Lasso, LeastSquares, penalized_weights
 from pricetide.models.similarity import NearestNeighbors, SupportVectors
 from pricetide.models.trees import BoostedTrees, RandomForest
 
@@ -28,11 +28,19 @@ def test_penalized_weights_are_optimal_despite_dependent_features(rows, l1, l2):
         x = (x - x.mean(axis=0)) / x.std(axis=0)
         gram, moment = x.T @ x / rows, x.T @ (y - y.mean()) / rows
         for start in (None, np.random.default_rng(seed).normal(size=len(moment))):
-            weights = penalized_weights(gram, moment, l1, l2, start)
+            weights, converged = penalized_weights(gram, moment, l1, l2, start)
+            assert converged
             slopes = moment - gram @ weights - l2 * weights
             assert np.where(weights == 0, np.abs(slopes) - l1, np.abs(slopes - l1 * np.sign(weights))).max() < 1e-8
 
 
+def test_lasso_weights_only_the_first_of_coinciding_features():
+    x, y = _sample()
+    x = np.column_stack([x[:, :2], 7 - 0.1 * x[:, 0], 3 * x[:, 0], x[:, 2:]])
+    on_two_rows, on_all = (fit["weights"] for fit in Lasso().fit_prefixes(x, y, [2, 72]))
+    assert list(np.flatnonzero(on_two_rows)) == [0] and on_all[0] and not on_all[2:4].any()
+
+
 @pytest.mark.parametrize("spread", [0.2, 1, 50])
 def test_support_vectors_close_the_duality_gap(spread):
     x, y = _sample()
@@ -72,19 +80,21 @@ def _edges(x: np.ndarray, bins: int) -> np.ndarray:
     return np.quantile(x, np.arange(1, bins + 1) / bins, axis=0)
 
 
+@pytest.mark.parametrize("rows, bins", [(71, 32), (72, 32), (83, 32), (83, 50)])
 @pytest.mark.parametrize("l1, l2", [(0.0, 0.0), (0.5, 1.0)])
-def test_boosting_equals_plain_trees_on_residuals(l1, l2):
-    (x, y), learner = _sample(), BoostedTrees(trees=12, max_depth=3, learning_rate=0.3, row_share=1.0, l1=l1, l2=l2)
+def test_boosting_equals_plain_trees_on_residuals(l1, l2, rows, bins):
+    (x, y), learner = _sample(rows), BoostedTrees(trees=12, bins=bins, learning_rate=0.3, row_share=1.0, l1=l1, l2=l2)
     expected = np.full(len(y), y.mean())
     for _ in range(learner.trees):
         expected += 0.3 * _plain_tree(x, y - expected, np.ones(len(y)), _edges(x, learner.bins), 3, l1=l1, l2=l2)
     np.testing.assert_allclose(learner.predict(learner.fit(x, y), x), expected, atol=1e-5)
 
 
+@pytest.mark.parametrize("rows", [71, 72, 83])
 @pytest.mark.parametrize("seed", range(4))
-def test_a_forest_of_one_equals_a_plain_tree_on_its_sample(seed):
-    (x, y), learner = _sample(), RandomForest(trees=1, seed=seed)
-    weights = np.random.default_rng(seed).poisson(size=len(y))
+def test_a_forest_of_one_equals_a_plain_tree_on_its_sample(seed, rows):
+    (x, y), learner = _sample(rows), RandomForest(trees=1, seed=seed)
+    weights = np.random.default_rng(seed).multinomial(rows, np.full(rows, 1 / rows))
     expected = _plain_tree(x, y, weights, _edges(x, learner.bins), 8, least_rows=2)
     np.testing.assert_allclose(learner.predict(learner.fit(x, y), x) * (weights > 0), expected, atol=1e-9)
 
