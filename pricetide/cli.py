@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.jobs import (
     datasets,
+    diagnostics,
     downloads,
     features,
     forecasts,
@@ -21,6 +22,7 @@ from pricetide.jobs import (
     leaderboards,
     market,
     pooled,
+    publishing,
     sectors,
     training,
 )
@@ -30,7 +32,7 @@ from pricetide.sources.folders import exists
 
 _MODULES = (
     training, datasets, downloads, imports, index_series, market, sectors, inspection, features, forecasts, pooled,
-    leaderboards,
+    leaderboards, diagnostics, publishing,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

@@ -7,6 +7,8 @@ row per month at 3,600 rows, which is why such a series may be sorted or fitted
 from __future__ import annotations
 
 import math
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -65,10 +67,13 @@ def parse_year(text: Column) -> Column:
     return F.when(matches(text, rf"\s*+{YEAR_PATTERN}\s*+"), text.try_cast("int"))
 
 
-def parse_day_first(text: Column) -> Column:
-    """A real day written exactly as ``dd-MM-yyyy``; else null."""
+def parse_day_first(text: Column, formats: Sequence[str] = ("dd-MM-yyyy",)) -> Column:
+    """A real day written exactly in one of the ``formats``, which differ in their separators only; else null."""
+    if unknown := [name for name in formats if not re.fullmatch(r"dd\WMM\Wyyyy", name)]:
+        raise ValueError(f"Not a format like dd-MM-yyyy or dd/MM/yyyy: {unknown}")
+    shapes = [rf"\d\d{re.escape(name[2])}\d\d{re.escape(name[5])}{YEAR_PATTERN}" for name in formats]
     iso = F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2))
-    return F.when(matches(text, rf"\d\d-\d\d-{YEAR_PATTERN}"), iso.try_cast("date"))
+    return F.when(matches(text, "|".join(shapes)), iso.try_cast("date"))
 
 
 def parse_stored_date(text: Column) -> Column:

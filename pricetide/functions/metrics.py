@@ -16,8 +16,9 @@ def rmse(actual: Column, predicted: Column) -> Column:
 
 
 def mae(actual: Column, predicted: Column) -> Column:
-    """Mean absolute error. It never exceeds the RMSE, not even in the last digit when all errors are equal."""
-    return F.least(F.avg(F.abs(actual - predicted)), rmse(actual, predicted))
+    """Mean absolute error. Where all errors are equal, rounding could lift it just above the RMSE; it does not."""
+    mean, root_mean_square = F.avg(F.abs(actual - predicted)), rmse(actual, predicted)
+    return F.when(mean.between(root_mean_square, root_mean_square * (1 + 1e-12)), root_mean_square).otherwise(mean)
 
 
 def mape(actual: Column, predicted: Column) -> Column:

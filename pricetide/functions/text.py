@@ -41,6 +41,12 @@ def parse_number(text: Column) -> Column:
     return finite(F.when(matches(text, NUMBER_PATTERN), text.try_cast("double")))
 
 
+def parse_whole_number(text: Column) -> Column:
+    """A number without a fraction, however it is written, as an integer; else null."""
+    number = parse_number(text)
+    return F.when(number == F.rint(number), number.try_cast("int"))
+
+
 def parse_price(text: Column) -> Column:
     """A quoted price such as ``1,234.56``: a number once its thousands separators are gone."""
     return parse_number(F.replace(text, F.lit(","), F.lit("")))

@@ -1,5 +1,6 @@
-"""Jobs that forecast the inflation of each series in ``monthly_series`` from that series alone.
+"""Jobs that forecast the inflation of each series in ``monthly_series``.
 
+Tree ensembles that are fitted only once learn from all series together; any other fit learns from its own series.
 Series that fail validation or are too short for the backtest give no rows; ``run_summary`` says why.
 """
 
@@ -10,10 +11,14 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pricetide.functions.numbers import total
 from pricetide.models.catalog import BASELINES
 from pricetide.models.learner import Model
 from pricetide.models.seasonal import SAME_MONTH_MEAN
+from pricetide.models.trees import TreeEnsemble
+from pricetide.operators.skew import join_on
 from pricetide.operators.splits import HOLDOUT
 from pricetide.plans import experiments, forecasts
 from pricetide.plans.stored_backtest import StoredBacktest
@@ -72,49 +77,57 @@ def backtest_custom_model(
     return predictions.select(*study.keys, "month_start", "scheme", "split_no", "actual", "predicted")
 
 
-def _fit_once(
-    spark: SparkSession, input_dir: str, name: str, cutoff: datetime.date, study: Study, predict_training: bool = False
-) -> DataFrame:
-    rows, model = study.feature_rows(read_monthly(spark, input_dir)), replace(study.model(name), name="predicted")
-    return forecasts.forecast_from(rows, study, [model], cutoff, predict_training)
-
-
 def forecast_svr(
     spark: SparkSession, input_dir: str, cutoff: datetime.date = HOLDOUT_START, study: Study = Study()
 ) -> DataFrame:
     """Fit support vector regression on the months before ``cutoff``, and predict those and the later ones."""
-    return _fit_once(spark, input_dir, "svr", cutoff, study, predict_training=True)
+    rows, model = study.feature_rows(read_monthly(spark, input_dir)), replace(study.model("svr"), name="predicted")
+    return forecasts.forecast_from(rows, study, [model], cutoff, predict_training=True)
+
+
+def _by_trees(spark: SparkSession, input_dir: str, name: str, cutoff: datetime.date, study: Study) -> DataFrame:
+    rows = study.feature_rows(read_monthly(spark, input_dir))
+    return forecasts.pooled_tree_forecasts(rows, study, {"predicted": study.model(name).learner}, cutoff)
 
 
 def forecast_random_forest(
     spark: SparkSession, input_dir: str, cutoff: datetime.date = HOLDOUT_START, study: Study = Study()
 ) -> DataFrame:
-    """Predict the months from ``cutoff`` on with a random forest trained on the earlier ones."""
-    return _fit_once(spark, input_dir, "random_forest", cutoff, study).drop("is_holdout")
+    """Predict the months from ``cutoff`` on with an MLlib random forest trained on the earlier ones."""
+    return _by_trees(spark, input_dir, "random_forest", cutoff, study)
 
 
 def forecast_gradient_boosting(
     spark: SparkSession, input_dir: str, cutoff: datetime.date = HOLDOUT_START, study: Study = Study()
 ) -> DataFrame:
-    """Predict the months from ``cutoff`` on with boosted trees trained on the earlier ones."""
-    return _fit_once(spark, input_dir, "gradient_boosting", cutoff, study).drop("is_holdout")
+    """Predict the months from ``cutoff`` on with MLlib's boosted trees trained on the earlier ones."""
+    return _by_trees(spark, input_dir, "gradient_boosting", cutoff, study)
 
 
 def forecast_regularized_boosting(
     spark: SparkSession, input_dir: str, cutoff: datetime.date = HOLDOUT_START, study: Study = Study()
 ) -> DataFrame:
-    """Predict the months from ``cutoff`` on with deeper boosted trees that sample features and penalize leaves."""
-    return _fit_once(spark, input_dir, "regularized_boosting", cutoff, study).drop("is_holdout")
+    """Predict the months from ``cutoff`` on with deeper boosted trees that sample features and avoid small leaves.
+
+    This approximates leaf penalties, which MLlib lacks, by a least leaf size, and samples features per node.
+    """
+    return _by_trees(spark, input_dir, "regularized_boosting", cutoff, study)
 
 
 def forecast_voting(
     spark: SparkSession, input_dir: str, cutoff: datetime.date = HOLDOUT_START, study: Study = Study()
 ) -> DataFrame:
     """Predict the months from ``cutoff`` on by the mean of ridge, lasso and two boosted models, showing each."""
-    blend = study.model("voting")
-    members = [Model(name, member, blend.features) for name, member in zip(_MEMBER_COLUMNS, blend.learner.members)]
-    rows = study.feature_rows(read_monthly(spark, input_dir))
-    return forecasts.forecast_from(rows, study, [*members, replace(blend, name="predicted")], cutoff).drop("is_holdout")
+    rows, blend = checkpoint(study.feature_rows(read_monthly(spark, input_dir))), study.model("voting")
+    members = dict(zip(_MEMBER_COLUMNS, blend.learner.members))
+    boosted = {name: member for name, member in members.items() if isinstance(member, TreeEnsemble)}
+    linear = [Model(name, member, blend.features) for name, member in members.items() if name not in boosted]
+    both = join_on(
+        forecasts.forecast_from(rows, study, linear, cutoff).drop("is_holdout"),
+        forecasts.pooled_tree_forecasts(rows, study, boosted, cutoff).drop("actual"),
+        [*study.keys, "month_start"],
+    )
+    return both.withColumn("predicted", total(map(F.col, members)) / len(members))
 
 
 def tune_penalties(spark: SparkSession, input_dir: str, study: Study = Study()) -> DataFrame:
@@ -154,7 +167,8 @@ def resume_backtest(
 ) -> DataFrame:
     """Store a one-step backtest as ``backtest/<model>`` in runs of ``instalment`` origins, until none is open.
 
-    After a stop, call it again with the same folder: what is stored is neither fitted nor written again.
+    After a stop, call it again with the same folder: what is stored is neither fitted nor written again. That
+    also holds if months have been added since; only they are then predicted.
     """
     stored = StoredBacktest(spark, f"{output_folder(spark, output_dir, 'backtest')}/backtest/{model}", study)
     return stored.finish(checkpoint(study.feature_rows(read_monthly(spark, input_dir))), study.model(model), instalment)

@@ -2,17 +2,34 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.sources.folders import write_parquet
-from pricetide.sources.spreadsheets import read_spreadsheets
+from pricetide.runtime import output_folder, run_together
+from pricetide.sources.folders import exists, write_parquet
+from pricetide.sources.spreadsheets import SHEETS, as_table, listed_cells, read_records
 
 
 def import_spreadsheets(
-    spark: SparkSession, input_dir: str, output_dir: str, table: str, product_name: str = "crude oil"
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    product_name: str = "crude oil",
+    max_columns: int = 64,
 ) -> DataFrame:
-    """Turn CSV files, one per area or series, into ``sector_panel``, ``yearly_prices`` or ``monthly_series``.
+    """Turn the CSV files in the folders ``sector``, ``prices`` and ``monthly`` into the three input tables.
 
-    ``output_dir`` can then be the input folder of the other jobs.
+    Each file is one area or series, and any of the folders may be absent. Writes ``sector_panel``, ``yearly_prices``
+    and ``monthly_series``, so that ``output_dir`` can be the input folder of the other jobs; if a file lacks a needed
+    column among its first ``max_columns``, nothing is written. A price file without products is about
+    ``product_name``. Returns every imported cell with the record that it stood in.
     """
-    return write_parquet(read_spreadsheets(spark, input_dir, table, product_name), f"{output_dir}/{table}.parquet")
+    kinds = [kind for kind in SHEETS if exists(spark, f"{input_dir}/{kind}")]
+    if not kinds:
+        raise FileNotFoundError(f"{input_dir} has none of the folders {', '.join(SHEETS)}.")
+    sheets = run_together(spark, *[partial(read_records, spark, input_dir, kind, max_columns) for kind in kinds])
+    output_dir = output_folder(spark, output_dir, "imported")
+    for kind, records in zip(kinds, sheets):
+        write_parquet(as_table(records, kind, product_name), f"{output_dir}/{SHEETS[kind].table}.parquet")
+    return reduce(DataFrame.unionByName, map(listed_cells, sheets, kinds))

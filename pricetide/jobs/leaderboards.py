@@ -21,7 +21,7 @@ from pricetide.sources.tables import read_monthly
 
 
 def _comparison(spark: SparkSession, input_dir: str, study: Study) -> Comparison:
-    return Comparison(read_monthly(spark, input_dir), study, study.models(DETERMINISTIC_MODELS))
+    return Comparison.run(read_monthly(spark, input_dir), study, study.models(DETERMINISTIC_MODELS))
 
 
 def core_leaderboard(
@@ -106,10 +106,9 @@ def save_best_models(
 
 
 def score_saved_models(spark: SparkSession, input_dir: str, models_dir: str, study: Study = Study()) -> DataFrame:
-    """Score each series' latest months with the models saved in ``models_dir``. Nothing is trained."""
-    latest = study.feature_rows(read_monthly(spark, input_dir)).where(study.backtest.is_holdout)
-    saved, rows = spark.read.parquet(models_dir), latest.withColumn("actual", F.col(study.label))
-    return score(saved, rows, study.keys, study.models(ALL_MODELS), carry=["actual"])
+    """Score each series' months after its training with the models saved in ``models_dir``. Nothing is trained."""
+    rows = study.feature_rows(read_monthly(spark, input_dir)).withColumn("actual", F.col(study.label))
+    return score(spark.read.parquet(models_dir), rows, study.keys, study.models(ALL_MODELS), carry=["actual"])
 
 
 def save_and_score_best_model(

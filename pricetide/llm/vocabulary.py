@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
+import string
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -21,7 +22,10 @@ from pricetide.llm.batches import as_lists, byte_view, joined_lists, offsets_of
 _SHORT_PIECE = 48
 
 # A text with every kind of place at which a tokenizer might look across the boundary between two words.
-_PROBE = "It's 12  o'clock,\n\n said  \tMüller .\r\nok "
+_PROBE = "It's 12  o'clock,\n\n said \xa0 \tMüller .\r\nok.Yes,'s it's... "
+
+# Letters that no normalizer combines with a neighbour. Most words are nothing but a space and some of these.
+_PLAIN_LETTERS = "".join(letter for letter in map(chr, range(0x100)) if letter.isalpha())
 
 
 def _space_endings() -> np.ndarray:
@@ -40,12 +44,15 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts in a row, and the offsets of the texts in them.
 
     A text is cut before each space or line feed that follows something other than white space, so a word keeps the
-    white space before it. No pre-token spans such a cut, and a word's ids do not depend on its neighbours.
+    white space before it, and between an ASCII letter and a full stop or comma. No pre-token spans such a cut, and
+    a word's ids do not depend on its neighbours.
     """
     data, text_starts = byte_view(texts)
     blanks = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[blanks] = ~_SPACE_ENDINGS[data.take(blanks - 2, mode="clip"), data.take(blanks - 1, mode="clip")]
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    is_cut[marks] = np.isin(data.take(marks - 1, mode="clip"), list(string.ascii_letters.encode()))
     is_cut[text_starts] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -65,7 +72,7 @@ class Vocabulary:
         model, added = settings["model"], settings["added_tokens"]
         options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
         options += [token[name] for token in added for name in ("single_word", "lstrip", "rstrip", "normalized")]
-        options += [re.search(r"\s", token["content"]) for token in added]
+        options += [re.search(r"\s|[A-Za-z][.,]", token["content"]) for token in added]
         if model["type"] != "BPE" or "ByteLevel" not in json.dumps(settings["pre_tokenizer"]) or any(options):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
 
@@ -84,6 +91,7 @@ class Vocabulary:
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self._ranks = pd.Index([ids[left] << 32 | ids[right] for left, right in merges], dtype=np.int64)
         self._merged_ids = np.array([ids[left + right] for left, right in merges])
+        self._plain_word, self._plain_symbols = self._shortcut()
 
         tokenizer.no_padding()
         tokenizer.no_truncation()
@@ -94,14 +102,14 @@ class Vocabulary:
     def encode_words(self, words: Sequence[str]) -> pa.LargeListArray:
         """The ids of each word: it is normalized and split into pre-tokens, and those are merged rank by rank."""
         pieces, offsets, special_at = [], [0], {}
-        normalize = self._normalizer.normalize_str if self._normalizer else str
         for word in words:
-            for part in self._special.split(word):
-                if part in self._special_ids:
-                    special_at[len(pieces)] = self._special_ids[part]
-                    pieces.append("!")
-                else:
-                    pieces += [piece for piece, _ in self._pre_tokenizer.pre_tokenize_str(normalize(part))]
+            if self._plain_word.fullmatch(word):
+                pieces.append(word.translate(self._plain_symbols))
+            else:
+                for part in self._special.split(word):
+                    if part in self._special_ids:
+                        special_at[len(pieces)] = self._special_ids[part]
+                    pieces += ["!"] if part in self._special_ids else self._pre_tokens(part)
             offsets.append(len(pieces))
         ids, starts = self._merge(pieces)
         # A special token has stood in as one symbol, which takes one id.
@@ -122,6 +130,21 @@ class Vocabulary:
             return pc.binary_join(as_lists(tokens, offsets), pa.scalar(" ", pa.large_string()))
         return pa.array([self._decoder.decode(of_text.as_py()) for of_text in as_lists(tokens, offsets)], pa.string())
 
+    def _pre_tokens(self, text: str) -> list[str]:
+        normalized = self._normalizer.normalize_str(text) if self._normalizer else text
+        return [piece for piece, _ in self._pre_tokenizer.pre_tokenize_str(normalized)]
+
+    def _shortcut(self) -> tuple[re.Pattern, dict[int, str]]:
+        """The words that are one pre-token, and the symbols of each of their characters, as the library gives them.
+
+        A tokenizer that splits runs of letters, say where their case changes, has no such words.
+        """
+        symbols = {ord(char): "".join(self._pre_tokens(char)) for char in f" {_PLAIN_LETTERS}"}
+        probes = (_PLAIN_LETTERS, f" {_PLAIN_LETTERS[::-1]}", *_PLAIN_LETTERS)
+        holds = all(self._pre_tokens(probe) == [probe.translate(symbols)] for probe in probes)
+        holds &= not any(map(str.isalpha, self._special_ids))
+        return re.compile(f" ?[{_PLAIN_LETTERS}]+" if holds else "(?!)"), symbols
+
     def _merge(self, pieces: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pre-tokens in a row, and their offsets. Merging works in place; -1 marks a freed slot."""
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))

@@ -36,11 +36,14 @@ def fold_metrics(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _block_metrics(predictions.where(F.col("scheme") == CV), keys)
 
 
-def rank_models(predictions: DataFrame, keys: Sequence[str], rank_by: Sequence[str] = RANK_BY) -> DataFrame:
+def rank_models(
+    predictions: DataFrame, keys: Sequence[str], rank_by: Sequence[str] = RANK_BY, rounded: bool = True
+) -> DataFrame:
     """Per series and model: ``model_rank``, three cross-validation figures and four holdout figures.
 
     By default the holdout decides, which flatters the winner's holdout score. Rank by ``cv_rmse_mean`` to
-    keep that score an honest estimate. A model whose figures are NaN ranks last.
+    keep that score an honest estimate. A model whose figures are NaN ranks last. The figures are compared as they
+    are, or ``rounded`` by :func:`comparable`.
     """
 
     def in_folds(metric: str) -> Column:
@@ -54,7 +57,7 @@ def rank_models(predictions: DataFrame, keys: Sequence[str], rank_by: Sequence[s
     }
     blocks = _block_metrics(predictions, keys).repartition(task_count(predictions.sparkSession), *keys)
     scores = blocks.groupBy(*keys, "model").agg(*[value.alias(name) for name, value in figures.items()])
-    order = Window.partitionBy(*keys).orderBy(*map(comparable, rank_by), "model")
+    order = Window.partitionBy(*keys).orderBy(*map(comparable if rounded else F.col, rank_by), "model")
     return scores.select(*keys, "model", F.row_number().over(order).alias("model_rank"), *figures)
 
 

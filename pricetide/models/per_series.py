@@ -15,12 +15,15 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pricetide.functions.numbers import total
-from pricetide.models.learner import Blend, Learner, Model, Repeat
+from pricetide.models.learner import CONVERGED, Blend, Learner, Model, Repeat
 from pricetide.operators.columns import output_schema, stacked
 from pricetide.operators.series import POSITION
 from pricetide.operators.splits import TRAIN_ROWS
 from pricetide.runtime import task_count
 
+# What absurd values can raise in a fit. That must stop neither the other series nor the other fits of this one.
+_NUMERIC_FAILURES = (ArithmeticError, np.linalg.LinAlgError)
+
 
 def matrix(table: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
     """Arrow columns as a matrix of doubles, with NaN for null."""
@@ -33,14 +36,27 @@ def by_series(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], task
     return needed.repartition(task_count(rows.sparkSession, tasks_per_core), *keys).groupBy(*keys)
 
 
-def _predict_splits(learner: Learner, x: np.ndarray, y: np.ndarray, train_rows: np.ndarray) -> pa.Array:
-    predicted, is_trained = np.full(len(y), np.nan), train_rows > 0
-    sizes = np.unique(train_rows[is_trained]).astype(int).tolist()
-    # A value so absurd that the arithmetic overflows must not stop the other series.
-    with suppress(np.linalg.LinAlgError), np.errstate(all="ignore"):
-        for size, parameters in zip(sizes, learner.fit_prefixes(x, y, sizes) if sizes else []):
-            predicted[train_rows == size] = learner.predict(parameters, x[train_rows == size])
-    return pa.array(predicted, mask=~is_trained)
+def _predict_splits(learner: Learner, x: np.ndarray, y: np.ndarray, train_rows: np.ndarray) -> list[pa.Array]:
+    """Each row's prediction, and what went wrong with its fit, if anything."""
+    predicted, problems, is_trained = np.full(len(y), np.nan), np.full(len(y), None), train_rows > 0
+    sizes, fits = np.unique(train_rows[is_trained]).astype(int).tolist(), {}
+    with np.errstate(all="ignore"):
+        # If the shared work fails, each fit runs by itself below, and only those that fail again are lost.
+        with suppress(*_NUMERIC_FAILURES):
+            fits = dict(zip(sizes, learner.fit_prefixes(x, y, sizes) if sizes else []))
+        for size in sizes:
+            rows = train_rows == size
+            try:
+                parameters = fits[size] if fits else learner.fit(x[:size], y[:size])
+                predicted[rows] = learner.predict(parameters, x[rows])
+            except _NUMERIC_FAILURES as failure:
+                problems[rows] = f"failed: {failure}"
+                continue
+            if not np.isfinite(predicted[rows]).all():
+                problems[rows] = "failed: a prediction is not finite"
+            elif not parameters.get(CONVERGED, True):
+                problems[rows] = "not converged"
+    return [pa.array(predicted, mask=~is_trained), pa.array(problems, pa.string())]
 
 
 def predict(
@@ -50,39 +66,47 @@ def predict(
     models: Sequence[Model],
     carry: Sequence[str] = ("month_start",),
     tasks_per_core: int = 1,
+    with_problems: bool = False,
 ) -> DataFrame:
     """Predict each row that has ``train_rows`` by a fresh fit on that many leading rows of its series.
 
     Returns the keys, the ``carry`` columns, ``actual`` and one column named after each model, which is null
     where nothing trains and NaN where a fit broke down. Naive models and blends are plain column expressions,
-    and a learner that several models share is fitted once.
+    and a learner that several models share is fitted once. ``with_problems`` adds a column ``<model>_problem``
+    that says where a fit failed or did not converge.
     """
     fitted: list[tuple[Learner, tuple[str, ...]]] = []
     passed = dict.fromkeys([*keys, *carry, label])
 
-    def prediction(learner: Learner, features: tuple[str, ...]) -> Column:
+    def outcome(learner: Learner, features: tuple[str, ...]) -> tuple[Column, Column]:
         if isinstance(learner, Repeat):
             passed[features[0]] = None
-            return F.col(features[0])
+            return F.col(features[0]), F.lit(None).cast("string")
         if isinstance(learner, Blend):
-            return total(prediction(member, features) for member in learner.members) / len(learner.members)
+            values, problems = zip(*[outcome(member, features) for member in learner.members])
+            return total(values) / len(values), F.coalesce(*problems)
         if (learner, features) not in fitted:
             fitted.append((learner, features))
-        return F.col(f"_fit_{fitted.index((learner, features))}")
+        number = fitted.index((learner, features))
+        return F.col(f"_fit_{number}"), F.col(f"_problem_{number}")
 
     def fit_and_predict(series: pa.Table) -> pa.Table:
         series = series.sort_by(POSITION)
         y, train_rows = matrix(series, [label, TRAIN_ROWS]).T
         result = series.select(list(passed))
         for number, (learner, features) in enumerate(fitted):
-            predicted = _predict_splits(learner, matrix(series, features), y, train_rows)
-            result = result.append_column(f"_fit_{number}", predicted)
+            predicted, problems = _predict_splits(learner, matrix(series, features), y, train_rows)
+            result = result.append_column(f"_fit_{number}", predicted).append_column(f"_problem_{number}", problems)
         return result.filter(series[TRAIN_ROWS].is_valid())
 
-    predictions = [prediction(model.learner, model.features).alias(model.name) for model in models]
+    outcomes = {model.name: outcome(model.learner, model.features) for model in models}
+    predictions = [predicted.alias(name) for name, (predicted, _) in outcomes.items()]
+    if with_problems:
+        predictions += [problem.alias(f"{name}_problem") for name, (_, problem) in outcomes.items()]
     if fitted:
         inputs = [*passed, POSITION, TRAIN_ROWS, *[name for _, features in fitted for name in features]]
-        schema = output_schema(rows, passed, **{f"_fit_{number}": "double" for number in range(len(fitted))})
+        added = [f"_fit_{number} double, _problem_{number} string" for number in range(len(fitted))]
+        schema = ", ".join([output_schema(rows, passed), *added])
         scored = by_series(rows, keys, inputs, tasks_per_core).applyInArrow(fit_and_predict, schema)
     else:
         scored = rows.dropna(subset=TRAIN_ROWS)
@@ -90,8 +114,8 @@ def predict(
 
 
 def stack_models(predictions: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """Turn the model columns of :func:`predict` into rows with ``model`` and ``predicted``."""
-    variants = {model.name: {"predicted": F.col(f"`{model.name}`")} for model in models}
-    return predictions.select(
-        *[name for name in predictions.columns if name not in variants], stacked("model", variants)
-    )
+    """Turn the columns of :func:`predict` with problems into rows of ``model``, ``predicted`` and ``problem``."""
+    columns = {model.name: {"predicted": model.name, "problem": f"{model.name}_problem"} for model in models}
+    shared = predictions.drop(*[name for of_model in columns.values() for name in of_model.values()]).columns
+    variants = {model: {part: F.col(f"`{name}`") for part, name in parts.items()} for model, parts in columns.items()}
+    return predictions.select(*shared, stacked("model", variants))

@@ -12,18 +12,23 @@ from pricetide.functions.text import parse_price
 from pricetide.functions.windows import trailing_statistics
 from pricetide.operators.columns import drop_incomplete, require_columns, stacked
 from pricetide.operators.series import Series, look_back
-from pricetide.operators.skew import fan_out
+from pricetide.operators.skew import fan_out, find_hot_keys, look_up
+from pricetide.runtime import checkpoint
+from pricetide.sources.upsert_table import UpsertTable
+
+FEED_MONTH = ("feed_id", "month_start")
 
 # Each price of the modelling table, and the column of the economies table that names its feed.
 FEED_COLUMNS = {"fx_price": "fx_feed_id", "crude_price": "crude_feed_id", "commodity_index": "commodity_feed_id"}
 
 
-def parse_quotes(quotes: DataFrame) -> DataFrame:
-    """Raw quotes with a typed ``quote_date`` and ``price``, each null where its text is unreadable."""
+def parse_quotes(quotes: DataFrame, *kept: str) -> DataFrame:
+    """Ids and ``kept`` columns of raw quotes, with a ``quote_date`` and ``price`` that are null where unreadable."""
     require_columns(quotes.columns, ["quote_id", "feed_id", "date_text", "price_text"], "the market quotes")
     return quotes.select(
         "quote_id",
         "feed_id",
+        *kept,
         parse_day_first(F.col("date_text")).alias("quote_date"),
         parse_price(F.col("price_text")).alias("price"),
     )
@@ -55,7 +60,12 @@ def monthly_closes(parsed: DataFrame, keys: Sequence[str] = ("feed_id",), order:
     )
 
 
-def prices_side_by_side(closes: DataFrame, key: str, label: str, feeds: Mapping[str, str]) -> DataFrame:
+def latest_closes(closes: DataFrame, keys: Sequence[str] = ("feed_id",)) -> DataFrame:
+    """Merge the :func:`monthly_closes` of several deliveries."""
+    return monthly_closes(closes.withColumnsRenamed({"close_date": "quote_date", "close_price": "price"}), keys)
+
+
+def prices_side_by_side(closes: DataFrame, keys: Sequence[str], label: str, feeds: Mapping[str, str]) -> DataFrame:
     """One column per feed, for the months in which every feed has a close.
 
     ``feeds`` maps each output column to the value that marks its closes in the column ``label``.
@@ -63,7 +73,7 @@ def prices_side_by_side(closes: DataFrame, key: str, label: str, feeds: Mapping[
     if not feeds:
         raise ValueError("At least one market feed is needed.")
     prices = [F.max(F.when(F.col(label) == mark, F.col("close_price"))).alias(name) for name, mark in feeds.items()]
-    return drop_incomplete(closes.groupBy(key, "month_start").agg(*prices), feeds)
+    return drop_incomplete(closes.groupBy(*keys, "month_start").agg(*prices), feeds)
 
 
 def subscriptions(economies: DataFrame, feeds: Mapping[str, str] = FEED_COLUMNS) -> DataFrame:
@@ -75,12 +85,26 @@ def subscriptions(economies: DataFrame, feeds: Mapping[str, str] = FEED_COLUMNS)
     return economies.select("economy_id", stacked("price_name", uses))
 
 
-def economy_prices(closes: DataFrame, economies: DataFrame, feeds: Mapping[str, str] = FEED_COLUMNS) -> DataFrame:
+def economy_prices(
+    closes: DataFrame, economies: DataFrame, feeds: Mapping[str, str] = FEED_COLUMNS, also_by: Sequence[str] = ()
+) -> DataFrame:
     """Each economy's closes side by side by month. Most economies share the world feeds, hence the salted join."""
-    delivered = fan_out(
-        subscriptions(economies, feeds), closes.select("feed_id", "month_start", "close_price"), "feed_id"
-    )
-    return prices_side_by_side(delivered, "economy_id", "price_name", {name: name for name in feeds})
+    items = closes.select("feed_id", *also_by, "month_start", "close_price")
+    delivered = fan_out(subscriptions(economies, feeds), items, "feed_id")
+    return prices_side_by_side(delivered, ["economy_id", *also_by], "price_name", {name: name for name in feeds})
+
+
+def months_priced_by(closes: DataFrame, economies: DataFrame) -> DataFrame:
+    """``economy_id`` and ``month_start`` of the months that take a price from one of some ``closes``; not distinct."""
+    return fan_out(subscriptions(economies), closes.select(*FEED_MONTH), "feed_id").select("economy_id", "month_start")
+
+
+def prices_of_months(months: DataFrame, closes: UpsertTable, economies: DataFrame) -> DataFrame:
+    """:func:`economy_prices` for just some distinct months of economies, reading only the stored closes they need."""
+    needs = checkpoint(months.select("economy_id", "month_start").join(subscriptions(economies), "economy_id"))
+    known = closes.matching(needs.select(*FEED_MONTH).dropna()).select(*FEED_MONTH, "close_price")
+    delivered = look_up(needs, known, FEED_MONTH, find_hot_keys(needs, FEED_MONTH), "inner")
+    return prices_side_by_side(delivered, ["economy_id"], "price_name", {name: name for name in FEED_COLUMNS})
 
 
 def each_quote_once(quotes: DataFrame) -> DataFrame:

@@ -17,11 +17,14 @@ from pricetide.sources.upsert_table import UpsertTable
 
 
 class StoredBacktest:
-    """One model's predictions by series and ``origin_no``, each with the ``run_no`` that wrote it."""
+    """One model's predictions by series and month, each with the ``run_no`` that wrote it.
+
+    A month's place in the holdout shifts when its series grows, so that place is never stored.
+    """
 
     def __init__(self, spark: SparkSession, path: str, study: Study = Study()):
         self.study = study
-        self.table = UpsertTable(spark, path, [*study.keys, "origin_no"])
+        self.table = UpsertTable(spark, path, [*study.keys, "month_start"])
 
     def advance(self, rows: DataFrame, model: Model, instalment: int) -> DataFrame:
         """Fit each series' next ``instalment`` open origins, store them as one atomic run, and return them.
@@ -30,20 +33,21 @@ class StoredBacktest:
         """
         keys, window = self.study.keys, self.study.series.window
         run_no = max(self.table.version(), 0) + 1
-        tagged = self.study.backtest.tag(rows, [HOLDOUT]).withColumnRenamed("split_no", "origin_no")
-        is_open = F.isnotnull("origin_no")
+        tagged, is_open = self.study.backtest.tag(rows, [HOLDOUT]), F.isnotnull("split_no")
         if run_no > 1:
-            done = self.table.read().groupBy(*keys).agg(F.collect_set("origin_no").alias("done"))
+            done = self.table.read().groupBy(*keys).agg(F.collect_set("month_start").alias("done"))
             tagged = join_on(tagged, done, keys, "left")
-            is_open &= F.isnull("done") | ~F.array_contains("done", F.col("origin_no"))
+            is_open &= F.isnull("done") | ~F.array_contains("done", F.col("month_start"))
         is_due = is_open & (F.count_if(is_open).over(so_far(window)) <= instalment)
         work = {TRAIN_ROWS: F.when(is_due, F.col(TRAIN_ROWS)), "has_work": F.bool_or(is_open).over(throughout(window))}
         due, renamed = tagged.withColumns(work).where("has_work"), replace(model, name="predicted")
-        predicted = predict(due, keys, self.study.label, [renamed], carry=["origin_no", "month_start"])
+        predicted = predict(due, keys, self.study.label, [renamed])
         return self.table.upsert(predicted.withColumn("run_no", F.lit(run_no)), run_no)
 
     def finish(self, rows: DataFrame, model: Model, instalment: int) -> DataFrame:
-        """Advance until a run finds nothing to add, and return the whole store."""
+        """Advance until a run finds nothing to add, and return the stored holdout of ``rows`` by ``origin_no``."""
         while not self.advance(rows, model, instalment).isEmpty():
             pass
-        return self.table.read()
+        keys, holdout = self.study.keys, self.study.backtest.tag(rows, [HOLDOUT]).dropna(subset="split_no")
+        origins = holdout.select(*keys, F.col("split_no").alias("origin_no"), "month_start")
+        return join_on(origins, self.table.read(), [*keys, "month_start"])

@@ -3,47 +3,64 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.operators.skew import join_on
 from pricetide.plans.dataset import OfficialLabels, baskets_side_by_side, headline_rows, modelling_table
 from pricetide.plans.index_series import INDEX_KEYS, keep_preferred
-from pricetide.plans.market import economy_prices, monthly_closes, parse_quotes, subscriptions
+from pricetide.plans.market import (
+    FEED_MONTH,
+    economy_prices,
+    latest_closes,
+    monthly_closes,
+    months_priced_by,
+    parse_quotes,
+    prices_of_months,
+)
 from pricetide.runtime import checkpoint, run_together
-from pricetide.sources.tables import MONTHLY_VALUES
-from pricetide.sources.upsert_table import UpsertTable
+from pricetide.sources.folders import exists, read_note, write_note
+from pricetide.sources.tables import MONTHLY_VALUES, PRICE_COLUMNS
+from pricetide.sources.upsert_table import BY_YEAR, UpsertTable, by_hash
 
-MONTH_KEYS = ["economy_id", "month_start"]
+_ECONOMY = ["economy_id"]
+MONTH_KEYS = [*_ECONOMY, "month_start"]
 
 # A value has to move by more than this to count as updated.
 CHANGE_TOLERANCE = 1e-9
 
 
-def _latest_closes(closes: DataFrame) -> DataFrame:
-    return monthly_closes(closes.withColumnsRenamed({"close_date": "quote_date", "close_price": "price"}))
-
-
 class StoredDataset:
     """The official modelling table, stored with the preferred index rows and monthly closes behind it.
 
-    Those two are all that a later merge needs, so raw history is never read again.
+    Those two are all that a later merge needs, so raw history is never read again. All three are stored by year, and
+    what belongs to an economy also in one of ``buckets``, a number that must not change later.
     """
 
-    def __init__(self, spark: SparkSession, path: str, labels: OfficialLabels = OfficialLabels()):
+    def __init__(self, spark: SparkSession, path: str, labels: OfficialLabels = OfficialLabels(), buckets: int = 4):
         self.spark = spark
+        self.path = path
         self.labels = labels
-        self.index_rows = UpsertTable(spark, f"{path}/index_rows", [*INDEX_KEYS, "month_start"])
-        self.closes = UpsertTable(spark, f"{path}/closes", ["feed_id", "month_start"])
-        self.table = UpsertTable(spark, f"{path}/table", MONTH_KEYS)
+        partitions = [BY_YEAR, by_hash(_ECONOMY, buckets)]
+        self.index_rows = UpsertTable(spark, f"{path}/index_rows", [*INDEX_KEYS, "month_start"], partitions)
+        self.closes = UpsertTable(spark, f"{path}/closes", FEED_MONTH, [BY_YEAR])
+        self.table = UpsertTable(spark, f"{path}/table", MONTH_KEYS, partitions)
+
+    def version_named(self, name: str) -> int:
+        """The version that was current when ``name`` was first asked for."""
+        note = f"{self.path}/names/{quote(name, safe='')}"
+        if not (exists(self.spark, note) and read_note(self.spark, note)):
+            write_note(self.spark, note, str(self.table.version()))
+        return int(read_note(self.spark, note))
 
     def merge(self, facts: DataFrame, quotes: DataFrame, economies: DataFrame) -> int:
         """Take in new index rows and quotes of any month, and return the table's new version.
 
-        Economies that they touch are rebuilt, since a late row also moves the fills around it. Inserts, updates
-        and deletes then become visible together, in the last write. Merging the same rows again changes
-        nothing, and a merge also completes whatever a stopped one left undone. Economies must keep their feeds.
+        A changed close updates its own month only. An economy is filled again only if one of its index rows has
+        changed or it has gained a month, since that also moves the fills around it. Inserts, updates and deletes
+        then become visible together, in the last write. Merging the same rows again changes nothing, and a merge
+        also completes whatever a stopped one left undone. Economies must keep their feeds.
         """
         published = self.table.version()
         version = max(published, self.index_rows.version(), self.closes.version()) + 1
@@ -51,37 +68,48 @@ class StoredDataset:
         def absorb(stored: UpsertTable, new: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> None:
             if stored.version() >= 0:
                 new = checkpoint(new)
-                new = choose(new.unionByName(join_on(stored.read(), new, stored.keys, "left_semi")))
+                old = checkpoint(stored.matching(new.select(*stored.keys)).select(*new.columns))
+                new = choose(new.union(old)).subtract(old)
             stored.upsert(new, version)
 
         run_together(
             self.spark,
             lambda: absorb(self.index_rows, keep_preferred(headline_rows(facts, self.labels)), keep_preferred),
-            lambda: absorb(self.closes, monthly_closes(parse_quotes(quotes)), _latest_closes),
+            lambda: absorb(self.closes, monthly_closes(parse_quotes(quotes)), latest_closes),
         )
         if published < 0:
-            self.table.upsert(self._build(self.index_rows.read(), economies), version)
+            indices = baskets_side_by_side(self.index_rows.read(), _ECONOMY)
+            prices = economy_prices(self.closes.read(), economies)
+            self.table.upsert(modelling_table(indices, prices, _ECONOMY), version)
         else:
             self.table.upsert(self._differences(published, economies), version, deleted="is_gone")
         return version
 
-    def _build(self, index_rows: DataFrame, economies: DataFrame) -> DataFrame:
-        indices = baskets_side_by_side(index_rows, ["economy_id"])
-        return modelling_table(indices, economy_prices(self.closes.read(), economies), ["economy_id"])
-
-    def _differences(self, published: int, economies: DataFrame) -> DataFrame:
-        repriced = subscriptions(economies).join(self.closes.changed_keys(published), "feed_id", "left_semi")
+    def _economies_to_refill(self, published: int, closes: DataFrame, economies: DataFrame) -> DataFrame:
+        """Those with a changed index row, and those with index rows in a month that one of the ``closes`` is new to."""
+        new_closes = closes.join(self.closes.matching(closes, published), list(FEED_MONTH), "left_anti")
+        may_have_come = self.index_rows.matching(months_priced_by(new_closes, economies))
         revised = self.index_rows.changed_keys(published)
-        touched = checkpoint(repriced.select("economy_id").union(revised.select("economy_id")).distinct())
+        return checkpoint(revised.select(*_ECONOMY).union(may_have_come.select(*_ECONOMY)).distinct())
 
-        def of_touched(rows: DataFrame) -> DataFrame:
-            return rows.join(touched, "economy_id", "left_semi")
+    def _differences(self, published: int, economies: DataFrame) -> DataFrame:
+        closes = self.closes.changed_keys(published)
+        refilled = self._economies_to_refill(published, closes, economies)
+        only_repriced = months_priced_by(closes, economies).join(refilled, _ECONOMY, "left_anti")
+        stale, indices = run_together(
+            self.spark,
+            lambda: checkpoint(self.table.matching(only_repriced)),
+            lambda: checkpoint(baskets_side_by_side(self.index_rows.matching(refilled), _ECONOMY)),
+        )
+        months = stale.select(*MONTH_KEYS).union(indices.select(*MONTH_KEYS))
+        prices = checkpoint(prices_of_months(months, self.closes, economies))
+        repriced = stale.drop(*PRICE_COLUMNS).join(prices, MONTH_KEYS)
 
         def packed(table: DataFrame, name: str) -> DataFrame:
             return table.select(*MONTH_KEYS, F.struct(*MONTHLY_VALUES).alias(name))
 
-        rebuilt = self._build(of_touched(self.index_rows.read()), of_touched(economies))
-        both = packed(rebuilt, "new").join(packed(of_touched(self.table.read()), "old"), MONTH_KEYS, "full")
+        new = packed(modelling_table(indices, prices, _ECONOMY).unionByName(repriced), "new")
+        both = new.join(packed(self.table.matching(refilled).unionByName(stale), "old"), MONTH_KEYS, "full")
         changed = both.where(~F.col("new").eqNullSafe(F.col("old")))
         return changed.select(*MONTH_KEYS, "new.*", F.isnull("new").alias("is_gone"))
 

@@ -13,6 +13,7 @@ from pricetide.models.catalog import ALL_MODELS, standard_models
 from pricetide.models.leaderboard import RANK_BY, rank_models
 from pricetide.models.learner import Model
 from pricetide.models.per_series import predict, stack_models
+from pricetide.models.trees import SPLIT_BINS
 from pricetide.operators.columns import drop_incomplete, require_columns
 from pricetide.operators.quality import PASSED, passing_months, validate
 from pricetide.operators.series import Series, number_rows
@@ -31,13 +32,16 @@ HOLDOUT_START = datetime.date(2024, 1, 1)
 class Study:
     """The set-up of a modelling run: what names a series, and its features, splits and ranking.
 
-    A monthly table has the keys, ``ref_year``, ``month_code``, the label and the indicators.
+    A monthly table has the keys, ``ref_year``, ``month_code``, the label and the indicators. With
+    ``rounded_ranks``, figures that agree to six decimals tie. Trees split between ``tree_bins`` bins of a feature.
     """
 
     keys: tuple[str, ...] = ("series_id",)
     features: FeatureSet = FeatureSet()
     backtest: Backtest = Backtest()
     rank_by: tuple[str, ...] = RANK_BY
+    rounded_ranks: bool = True
+    tree_bins: int = SPLIT_BINS
 
     @property
     def series(self) -> Series:
@@ -51,7 +55,7 @@ class Study:
 
     def models(self, names: Sequence[str] = ALL_MODELS) -> list[Model]:
         """Standard models on this study's features."""
-        return standard_models(self.features.names, names)
+        return standard_models(self.features.names, names, self.tree_bins)
 
     def model(self, name: str) -> Model:
         """One standard model on this study's features."""
@@ -90,11 +94,11 @@ class Study:
     def predictions(
         self, rows: DataFrame, models: Sequence[Model], schemes: Sequence[str] = (CV, HOLDOUT), tasks_per_core: int = 1
     ) -> DataFrame:
-        """Backtest ``models`` on feature rows: one row per series, model and predicted month."""
-        carry = ["month_start", "scheme", "split_no"]
-        wide = predict(self.backtest.tag(rows, schemes), self.keys, self.label, models, carry, tasks_per_core)
+        """Backtest ``models`` on feature rows: a row per series, model and predicted month, with any ``problem``."""
+        tagged, carry = self.backtest.tag(rows, schemes), ["month_start", "scheme", "split_no"]
+        wide = predict(tagged, self.keys, self.label, models, carry, tasks_per_core, with_problems=True)
         return stack_models(wide, models)
 
     def leaderboard(self, predictions: DataFrame) -> DataFrame:
         """The models of each series, scored and ranked."""
-        return rank_models(predictions, self.keys, self.rank_by)
+        return rank_models(predictions, self.keys, self.rank_by, self.rounded_ranks)

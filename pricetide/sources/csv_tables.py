@@ -2,38 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from pricetide.operators.columns import ddl, null_non_finite, require_columns
 from pricetide.sources.folders import replacing
 
 Schema = Mapping[str, str]
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Whether quoted fields hold line ends: true, false, or auto to look at the files first.
+MULTILINE_SETTING = "spark.pricetide.csv.multiLine"
+
+DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # The reader turns a bare empty field into its null marker, and the marker into null. With a marker that is
 # not itself empty, a quoted empty field stays an empty text.
 _NULL_MARKER = "\x00null"
 
 
-def _reader(spark: SparkSession, schema: Schema) -> DataFrameReader:
-    """Text may hold line ends, which rules out splitting a file. Tables of numbers and dates stay splittable."""
-    has_text = "string" in schema.values()
-    text_options = {"multiLine": True, "nullValue": _NULL_MARKER} if has_text else {}
-    return spark.read.schema(ddl(schema)).options(mode="FAILFAST", **_DIALECT, **text_options)
+def _is_multiline(spark: SparkSession, path: str) -> bool:
+    """Whether a field holds a line end, which leaves its line with an odd number of quotes.
+
+    Only files without one can be split among tasks. Looking costs a scan of plain lines, which always can be.
+    """
+    choice = spark.conf.get(MULTILINE_SETTING, "auto").lower()
+    if choice != "auto":
+        return choice == "true"
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return spark.read.text(path).where(quotes % 2 == 1).count() > 0
+
+
+def _reader(spark: SparkSession, schema: Schema, multiline: bool) -> DataFrameReader:
+    nulls = {"nullValue": _NULL_MARKER} if "string" in schema.values() else {}
+    return spark.read.schema(ddl(schema)).options(header=True, mode="FAILFAST", multiLine=multiline, **DIALECT, **nulls)
+
+
+def in_reading_order(rows: DataFrame, owner: Iterable[str], *order: str) -> DataFrame:
+    """Lay rows out so that, once written, all of an ``owner`` stand together in one file, ascending with nulls last."""
+    return rows.repartition(*owner).sortWithinPartitions(*owner, *map(F.asc_nulls_last, order))
+
+
+def read_back(rows: DataFrame, path: str, whole_files: bool = False) -> DataFrame:
+    """The table that :func:`write_csv` has made of ``rows``. With ``whole_files``, no file is split among tasks."""
+    spark, schema = rows.sparkSession, dict(rows.dtypes)
+    return _reader(spark, schema, whole_files or "string" in schema.values() and _is_multiline(spark, path)).csv(path)
 
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the CSV table at ``path``, a folder with one headed file per task, and return it as stored."""
-    replacing(rows, path).options(**_DIALECT).csv(path)
-    return _reader(rows.sparkSession, dict(rows.dtypes)).csv(path)
+def write_csv(rows: DataFrame, path: str, whole_files: bool = False) -> DataFrame:
+    """Replace the CSV table at ``path``, a folder with one headed file per task, and :func:`read_back` its rows."""
+    replacing(rows, path).options(header=True, maxRecordsPerFile=0, **DIALECT).csv(path)
+    return read_back(rows, path, whole_files)
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:
     """The column names of a CSV file, or of the first one in a folder."""
-    return spark.read.options(**_DIALECT).csv(path).columns
+    return spark.read.options(header=True, **DIALECT).csv(path).columns
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema, headers: Mapping[str, str] | None = None) -> DataFrame:
@@ -47,5 +72,6 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, headers: Mapping[st
     found = csv_header(spark, path)
     require_columns(found, wanted, path)
     layout = {header: schema[wanted[header]] if header in wanted else "string" for header in found}
-    rows = _reader(spark, layout).csv(path, enforceSchema=False)
+    multiline = "string" in layout.values() and _is_multiline(spark, path)
+    rows = _reader(spark, layout, multiline).csv(path, enforceSchema=False)
     return null_non_finite(rows.selectExpr(*[f"`{header}` as `{name}`" for header, name in wanted.items()]))

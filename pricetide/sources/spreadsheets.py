@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.sources.csv_tables import csv_header, read_csv
+from pricetide.functions.text import parse_number, parse_whole_number
+from pricetide.operators.columns import ddl, require_columns
+from pricetide.operators.skew import broadcast_if_small
+from pricetide.runtime import checkpoint
+from pricetide.sources.csv_tables import DIALECT
 from pricetide.sources.tables import MONTH_PRICE_COLUMNS, SCHEMAS
 
 # The header that each column of an input table has in such files.
@@ -42,7 +48,11 @@ HEADERS = {
         "miscellaneous": "Miscellaneous",
         "general_index": "General index",
     },
-    "yearly_prices": {"ref_year": "Year", **{column: month for month, column in MONTH_PRICE_COLUMNS.items()}},
+    "yearly_prices": {
+        "product_name": "Product",
+        "ref_year": "Year",
+        **{column: month for month, column in MONTH_PRICE_COLUMNS.items()},
+    },
     "monthly_series": {
         "ref_year": "Year",
         "month_code": "Month",
@@ -59,26 +69,92 @@ HEADERS = {
 }
 
 # Columns that a file may lack; they are then null.
-OPTIONAL_COLUMNS = ("housing", "fx_price")
+OPTIONAL_COLUMNS = ("housing", "product_name", "fx_price")
+
+
+class Sheet(NamedTuple):
+    """A kind of file: the ``table`` that it fills, the id that its path gives, and the columns that place a record."""
+
+    table: str
+    owner: str
+    label: str | None
+    year: str
+    month: str | None
+
+    @property
+    def headers(self) -> dict[str, str]:
+        """The header of each column."""
+        return HEADERS[self.table]
+
+
+# By the name of the folder that holds them.
+SHEETS = {
+    "sector": Sheet("sector_panel", "area_id", "sector", "year_text", "month_name"),
+    "prices": Sheet("yearly_prices", "area_id", "product_name", "ref_year", None),
+    "monthly": Sheet("monthly_series", "series_id", None, "ref_year", "month_code"),
+}
+
+
+def _owner_id(file: Column, kind: str) -> Column:
+    """7 for ``7.csv``, ``7/any.csv`` or ``area_id=7/any.csv``. A name that is no number gives its hash."""
+    name = F.regexp_extract(file, rf".*/{kind}/(?:\w+=)?([^/]+?)(?:(?i)\.csv|/.+)?$", 1)
+    return F.coalesce(name.try_cast("long"), F.xxhash64(name))
 
 
-def read_spreadsheets(spark: SparkSession, path: str, table: str, product_name: str = "crude oil") -> DataFrame:
-    """A file, or a folder of files with equal headers, in the layout of the input table ``table``.
+def read_records(spark: SparkSession, root: str, kind: str, max_columns: int) -> DataFrame:
+    """The records of all files of one kind as text, with ``row_id``, ``owner_id``, ``record_no`` and ``file``.
 
-    Each file is one area or series. Its id is a hash of the file's name, which is kept in ``file_name``, so
-    files of the same name belong to the same area. Row ids follow the order of the lines; store the result
-    to fix them. ``product_name`` says what a file of yearly prices is about.
+    Each file has its own header, so columns may differ in order from file to file. Row ids ascend within a file.
     """
-    if table not in HEADERS:
-        raise ValueError(f"Unknown table {table!r}; choose from {list(HEADERS)}.")
-    schema, headers, found = SCHEMAS[table], HEADERS[table], csv_header(spark, path)
-    absent = [name for name in OPTIONAL_COLUMNS if name in headers and headers[name] not in found]
-    rows = read_csv(spark, path, {name: schema[name] for name in headers if name not in absent}, headers)
-    added = {
-        "row_id": F.monotonically_increasing_id(),
-        **dict.fromkeys(["area_id", "series_id"], F.xxhash64("file_name")),
-        "product_name": F.lit(product_name),
-        **{name: F.lit(None).cast(schema[name]) for name in absent},
-    }
-    named = rows.withColumn("file_name", F.substring_index(F.input_file_name(), "/", -1))
-    return named.withColumns(added).select(*schema, "file_name")
+    headers, fields = SHEETS[kind].headers, [f"field_{at}" for at in range(max_columns)]
+    reader = spark.read.schema(ddl(dict.fromkeys(fields, "string"))).options(multiLine=True, **DIALECT)
+    lines = checkpoint(
+        reader.csv(f"{root}/{kind}", recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("file"),
+            F.monotonically_increasing_id().alias("row_id"),
+            F.array(*fields).alias("cells"),
+        )
+    )
+    header = F.min_by("cells", "row_id").alias("header")
+    places = F.array(*[F.array_position("header", title) - 1 for title in headers.values()]).cast("array<int>")
+    files = lines.groupBy("file").agg(F.min("row_id").alias("header_id"), header)
+    files = checkpoint(files.withColumn("places", places))
+
+    needed = [title for name, title in headers.items() if name not in OPTIONAL_COLUMNS]
+    for faulty in files.where(F.size(F.array_except(F.lit(needed), "header")) > 0).head(1):
+        require_columns(list(filter(None, faulty.header)), needed, faulty.file)
+
+    records = lines.join(broadcast_if_small(files.drop("header")), "file").where("row_id > header_id")
+    return records.select(
+        "row_id",
+        _owner_id(F.col("file"), kind).alias("owner_id"),
+        (F.col("row_id") - F.col("header_id")).cast("int").alias("record_no"),
+        "file",
+        (F.col("places")[0] >= 0).alias("has_label"),
+        *[F.get("cells", F.col("places")[at]).alias(name) for at, name in enumerate(headers)],
+    )
+
+
+def as_table(records: DataFrame, kind: str, product_name: str) -> DataFrame:
+    """Records in the layout of their input table, with the ``file`` of each. Text that is no number becomes null."""
+    sheet, parsers = SHEETS[kind], {"double": parse_number, "int": parse_whole_number}
+    schema, rows = SCHEMAS[sheet.table], records.withColumnRenamed("owner_id", sheet.owner)
+    typed = {name: parsers[type_name](F.col(name)) for name, type_name in schema.items() if type_name in parsers}
+    if "product_name" in schema:
+        typed["product_name"] = F.when(F.col("has_label"), F.col("product_name")).otherwise(product_name)
+    return rows.withColumns(typed).select(*schema, "file")
+
+
+def listed_cells(records: DataFrame, kind: str) -> DataFrame:
+    """One row per record and value column: where the cell stood, and its ``cell_value`` if it is a number."""
+    sheet = SHEETS[kind]
+    places = {"label": sheet.label, "year_text": sheet.year, "month_text": sheet.month}
+    values = [name for name in sheet.headers if name not in places.values()]
+    return records.select("*", F.posexplode(F.array(*values)).alias("at", "cell")).select(
+        F.lit(kind).alias("sheet_kind"),
+        "owner_id",
+        "record_no",
+        F.lit(values)[F.col("at")].alias("column_name"),
+        *[(F.col(column) if column else F.lit(None).cast("string")).alias(name) for name, column in places.items()],
+        parse_number(F.col("cell")).alias("cell_value"),
+    )

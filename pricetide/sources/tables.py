@@ -27,6 +27,11 @@ _MONTHLY_COLUMNS = {"ref_year": "int", "month_code": "int", **dict.fromkeys(MONT
 # The month columns of the wide price table, by short month name.
 MONTH_PRICE_COLUMNS = {month[:3]: f"{month[:3].lower()}_price" for month in MONTH_NAMES}
 
+_FILE_COLUMNS = {"file_id": "bigint", "folder_id": "bigint", "file_name": "string", "file_bytes": "binary"}
+
+# Only a stream passes this column on, so a CSV table need not have it.
+_FOOTNOTE = "footnote"
+
 SCHEMAS: dict[str, Schema] = {
     "cpi_facts": {
         "row_id": "bigint",
@@ -37,6 +42,7 @@ SCHEMAS: dict[str, Schema] = {
         "index_value": "double",
         "inflation": "double",
         "released_at": "timestamp_ntz",
+        _FOOTNOTE: "string",
     },
     "market_quotes": {
         "quote_id": "bigint",
@@ -46,7 +52,8 @@ SCHEMAS: dict[str, Schema] = {
         "received_at": "timestamp_ntz",
     },
     "economies": dict.fromkeys(["economy_id", "fx_feed_id", "crude_feed_id", "commodity_feed_id"], "bigint"),
-    "source_files": {"file_id": "bigint", "folder_id": "bigint", "file_name": "string", "file_bytes": "binary"},
+    "source_files": _FILE_COLUMNS,
+    "history_files": _FILE_COLUMNS,
     "monthly_series": {"series_id": "bigint", **_MONTHLY_COLUMNS},
     "sector_panel": {
         "row_id": "bigint",
@@ -72,7 +79,9 @@ def table_path(spark: SparkSession, input_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """One input table, with NaN and infinities read as null."""
     path = table_path(spark, input_dir, name)
-    return read_csv(spark, path, SCHEMAS[name]) if path.endswith(".csv") else null_non_finite(spark.read.parquet(path))
+    if path.endswith(".csv"):
+        return read_csv(spark, path, {column: kind for column, kind in SCHEMAS[name].items() if column != _FOOTNOTE})
+    return null_non_finite(spark.read.parquet(path))
 
 
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
@@ -81,11 +90,17 @@ def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, key | _MONTHLY_COLUMNS)
 
 
+def monthly_path(spark: SparkSession, input_dir: str) -> str:
+    """Where the modelling input lies: ``monthly_series``, or else the ``dataset`` that a build published there."""
+    table, dataset = table_path(spark, input_dir, "monthly_series"), f"{input_dir}/dataset"
+    return dataset if not exists(spark, table) and exists(spark, dataset) else table
+
+
 def read_monthly(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The modelling input: ``monthly_series``, or else the ``dataset`` that a build published in that folder."""
-    if exists(spark, table_path(spark, input_dir, "monthly_series")) or not exists(spark, f"{input_dir}/dataset"):
+    """The table at :func:`monthly_path`. A published dataset's key also serves as its ``series_id``."""
+    if (path := monthly_path(spark, input_dir)) != f"{input_dir}/dataset":
         return read_table(spark, input_dir, "monthly_series")
-    dataset = read_dataset(spark, f"{input_dir}/dataset")
+    dataset = read_dataset(spark, path)
     return dataset.withColumn("series_id", dataset[0])
 
 

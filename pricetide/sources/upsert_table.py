@@ -2,18 +2,39 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pricetide.sources.folders import entry_names, finished_at, replacing
+from pricetide.operators.skew import join_on
+from pricetide.sources.folders import entry_names, finished_at, read_note, replacing, write_note
 
 _VERSION = "_version"
 _DELETED = "_deleted"
 
 
+class Partition(NamedTuple):
+    """One level of a table's folders: an SQL ``expression`` of some of its key ``columns``, with few values."""
+
+    name: str
+    columns: Sequence[str]
+    expression: str
+
+
+BY_YEAR = Partition("year_part", ["month_start"], "coalesce(year(month_start), 0)")
+
+
+def by_hash(columns: Sequence[str], buckets: int) -> Partition:
+    """Equal shares of the values of some columns."""
+    return Partition("hash_part", columns, f"pmod(hash({', '.join(columns)}), {buckets})")
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """Each version is a folder of changed rows, and reading takes the latest row of each key.
@@ -29,6 +50,7 @@ class UpsertTable:
     spark: SparkSession
     path: str
     keys: Sequence[str]
+    partitions: Sequence[Partition] = ()
     snapshot_every: int = 16
 
     def _numbers(self, kind: str) -> list[int]:
@@ -45,6 +67,23 @@ class UpsertTable:
         numbers = [n for n in self._numbers("changes") if after < n <= up_to and self._is_finished("changes", n)]
         return [f"{self.path}/changes/{number}" for number in numbers]
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        parts = {part.name: F.expr(part.expression) for part in self.partitions}
+        placed = rows.withColumns(parts).hint("rebalance", *parts) if parts else rows
+        if parts and self.version() < 0:
+            # A partitioned write of no rows leaves no file that could tell the schema.
+            write_note(self.spark, f"{self.path}/schema.json", placed.schema.json())
+        replacing(placed, folder).partitionBy(*parts).parquet(folder)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not self.partitions:
+            return self.spark.read.parquet(*folders)
+        schema = StructType.fromJson(json.loads(read_note(self.spark, f"{self.path}/schema.json")))
+        return reduce(DataFrame.union, [self.spark.read.schema(schema).parquet(folder) for folder in folders])
+
+    def _plain(self, stored: DataFrame) -> DataFrame:
+        return stored.drop(_VERSION, _DELETED, *[part.name for part in self.partitions])
+
     def version(self) -> int:
         """The latest finished version; -1 if there is none."""
         return self._latest("changes")
@@ -59,27 +98,26 @@ class UpsertTable:
         if self._is_finished("changes", version):
             # A stream saves its state only when the whole batch has been computed.
             rows.write.format("noop").mode("append").save()
-            return self.spark.read.parquet(folder).drop(_VERSION, _DELETED)
-        flagged = rows.withColumnRenamed(deleted, _DELETED) if deleted else rows.withColumn(_DELETED, F.lit(False))
-        stamped = flagged.withColumn(_VERSION, F.lit(version).cast("long"))
-        replacing(stamped, folder).parquet(folder)
-        if self.keys and version - self._latest("snapshots") >= self.snapshot_every:
-            snapshot = f"{self.path}/snapshots/{version}"
-            replacing(self._live_rows(version), snapshot).parquet(snapshot)
-        return self.spark.read.schema(stamped.schema).parquet(folder).drop(_VERSION, _DELETED)
+        else:
+            flagged = rows.withColumnRenamed(deleted, _DELETED) if deleted else rows.withColumn(_DELETED, F.lit(False))
+            self._write(flagged.withColumn(_VERSION, F.lit(version).cast("long")), folder)
+            if self.keys and version - self._latest("snapshots") >= self.snapshot_every:
+                self._write(self._live_rows(version), f"{self.path}/snapshots/{version}")
+        return self._plain(self._scan([folder]))
 
     def changed_keys(self, after: int) -> DataFrame:
         """The keys written by the versions later than ``after``, of which there must be at least one."""
-        return self.spark.read.parquet(*self._change_folders(after, float("inf"))).select(*self.keys)
+        return self._scan(self._change_folders(after, float("inf"))).select(*self.keys)
 
-    def _live_rows(self, version: float) -> DataFrame:
-        snapshot = self._latest("snapshots", version)
-        folders = self._change_folders(snapshot, version)
+    def _live_rows(self, version: int | None, *in_partitions: Column) -> DataFrame:
+        up_to = float("inf") if version is None else version
+        snapshot = self._latest("snapshots", up_to)
+        folders = self._change_folders(snapshot, up_to)
         if snapshot >= 0:
             folders.append(f"{self.path}/snapshots/{snapshot}")
         if not folders:
             raise FileNotFoundError(f"No finished version of the table at {self.path}.")
-        rows = self.spark.read.parquet(*folders)
+        rows = reduce(DataFrame.where, in_partitions, self._scan(folders))
         if self.keys and len(folders) > 1:
             latest = [F.max_by(name, _VERSION).alias(name) for name in rows.columns if name not in self.keys]
             rows = rows.groupBy(*self.keys).agg(*latest).select(*rows.columns)
@@ -87,4 +125,11 @@ class UpsertTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at an earlier ``version``."""
-        return self._live_rows(float("inf") if version is None else version).drop(_VERSION, _DELETED)
+        return self._plain(self._live_rows(version))
+
+    def matching(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows that agree with a row of ``wanted``, which has some of the keys. No other partition is read."""
+        parts = [part for part in self.partitions if set(part.columns) <= set(wanted.columns)]
+        values = wanted.select(F.count("*"), *[F.collect_set(F.expr(part.expression)) for part in parts]).first()[1:]
+        rows = self._live_rows(version, *[F.col(part.name).isin(touched) for part, touched in zip(parts, values)])
+        return join_on(self._plain(rows), wanted.distinct(), wanted.columns, "left_semi")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricetide.operators.skew import fan_out
 from pricetide.plans.dataset import OfficialLabels, baskets_side_by_side, headline_rows
 from pricetide.plans.index_series import preferred_row
-from pricetide.plans.market import economy_prices, latest_quote, parse_quotes, subscriptions, usable_month
-from pricetide.sources.upsert_table import UpsertTable
+from pricetide.plans.market import latest_quote, months_priced_by, parse_quotes, prices_of_months, usable_month
+from pricetide.runtime import checkpoint
+from pricetide.sources.upsert_table import BY_YEAR, UpsertTable
 from pricetide.streaming.sink import start_updates
 
 _MONTH_KEYS = ["economy_id", "month_start"]
@@ -36,18 +36,17 @@ def start_joined_months(
 
     A stream-stream join could neither wait without limit nor take back a row. Both streams are instead reduced
     to their current monthly inputs in one aggregation, and each batch joins again the months that it touched.
+    The inputs are stored by year, and no other year is read.
     """
-    inputs = UpsertTable(facts.sparkSession, f"{output_dir}/inputs", _INPUT_KEYS)
+    inputs = UpsertTable(facts.sparkSession, f"{output_dir}/inputs", _INPUT_KEYS, [BY_YEAR])
     joined = joined_table(facts.sparkSession, output_dir)
 
     def publish(changed: DataFrame, batch: int) -> None:
         changed = inputs.upsert(changed, batch)
-        repriced = fan_out(subscriptions(economies), changed.select("feed_id", "month_start"), "feed_id")
-        touched = changed.select(*_MONTH_KEYS).union(repriced.select(*_MONTH_KEYS))
-        current = inputs.read(batch)
-        indices = baskets_side_by_side(current.dropna(subset="economy_id"), ["economy_id"])
-        prices = economy_prices(current.dropna(subset="close_price"), economies)
-        joined.upsert(indices.join(touched, _MONTH_KEYS, "left_semi").join(prices, _MONTH_KEYS), batch)
+        revised, repriced = changed.select(*_MONTH_KEYS), months_priced_by(changed, economies)
+        touched = checkpoint(revised.union(repriced).dropna().distinct())
+        indices = baskets_side_by_side(inputs.matching(touched), ["economy_id"])
+        joined.upsert(indices.join(prices_of_months(touched, inputs, economies), _MONTH_KEYS), batch)
 
     dated_quotes = parse_quotes(quotes).withColumn("month_start", usable_month())
     arrivals = headline_rows(facts, labels).unionByName(dated_quotes, allowMissingColumns=True)

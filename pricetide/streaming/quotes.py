@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetide.plans.market import latest_quote, monthly_closes, parse_quotes, usable_month
-from pricetide.sources.downloads import DownloadNames
+from pricetide.sources.downloads import DownloadNames, empty_downloads, stream_downloads
 from pricetide.sources.quote_files import list_quote_files, parse_quote_files
 from pricetide.sources.upsert_table import UpsertTable
 from pricetide.streaming.sink import start_updates
@@ -35,11 +35,22 @@ def file_log_table(spark: SparkSession, output_dir: str) -> UpsertTable:
 
 
 def start_file_intake(
-    files: DataFrame, output_dir: str, interval: str | None = None, names: DownloadNames = DownloadNames()
+    files: DataFrame,
+    output_dir: str,
+    interval: str | None = None,
+    names: DownloadNames = DownloadNames(),
+    root: str | None = None,
 ) -> StreamingQuery:
-    """Append each new quote file to :func:`file_quotes_table` and log it, even if it holds nothing readable."""
+    """Append each new quote file to :func:`file_quotes_table` and log it, even if it holds nothing readable.
+
+    If the files come from real folders, name their ``root``: an empty file starts a batch there, but is no row of it.
+    """
     quotes, log = file_quotes_table(files.sparkSession, output_dir), file_log_table(files.sparkSession, output_dir)
 
+    def new_empty_files(batch: int) -> DataFrame:
+        empty = empty_downloads(files.sparkSession, root)
+        return empty.join(log.read(batch - 1), "file_id", "left_anti") if batch else empty
+
     def take_in(arrived: DataFrame, batch: int) -> None:
         lines, last = quotes.upsert(parse_quote_files(arrived, names), batch), latest_quote("line_no")
         contents = lines.groupBy("file_id").agg(
@@ -48,7 +59,15 @@ def start_file_intake(
             last["quote_date"].alias("last_date"),
             last["price"].alias("last_price"),
         )
-        entries = list_quote_files(arrived, names).drop("has_header").join(contents, "file_id", "left")
+        landed = arrived.unionByName(new_empty_files(batch)) if root else arrived
+        entries = list_quote_files(landed, names).drop("has_header").join(contents, "file_id", "left")
         log.upsert(entries.fillna({"line_count": 0, "usable_count": 0}), batch)
 
     return start_updates(files.where(F.col("file_name").endswith(names.quote_suffix)), output_dir, take_in, interval)
+
+
+def start_folder_intake(
+    spark: SparkSession, root: str, output_dir: str, interval: str | None = None, names: DownloadNames = DownloadNames()
+) -> StreamingQuery:
+    """:func:`start_file_intake` of the files that land below ``root``, empty ones included."""
+    return start_file_intake(stream_downloads(spark, root), output_dir, interval, names, root)

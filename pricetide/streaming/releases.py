@@ -11,9 +11,8 @@ from pricetide.functions.metrics import mae, rmse
 from pricetide.functions.numbers import null_count
 from pricetide.operators.columns import drop_incomplete, stacked
 from pricetide.operators.quality import with_month, with_valid_month
-from pricetide.operators.skew import join_on
 from pricetide.plans.index_series import INDEX_KEYS, keep_preferred
-from pricetide.sources.upsert_table import UpsertTable
+from pricetide.sources.upsert_table import UpsertTable, by_hash
 from pricetide.streaming.sink import start_updates
 
 # Each naive model, and how many calendar months back it takes its prediction from.
@@ -112,17 +111,21 @@ def errors_table(spark: SparkSession, output_dir: str) -> UpsertTable:
     return UpsertTable(spark, f"{output_dir}/errors", [*INDEX_KEYS, "model"])
 
 
-def start_forecast_errors(facts: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_forecast_errors(
+    facts: DataFrame, output_dir: str, interval: str | None = None, buckets: int = 32
+) -> StreamingQuery:
     """Publish :func:`errors_table` after each batch.
 
     A new or replaced rate changes up to four errors. The series of a batch are scored again from their
-    stored rates, so corrections leave no floating-point residue in running sums.
+    stored rates, so corrections leave no floating-point residue in running sums. The rates are stored in
+    ``buckets`` by series, a number that must not change later, and a batch reads only the buckets that it touches.
     """
-    rates = UpsertTable(facts.sparkSession, f"{output_dir}/rates", [*INDEX_KEYS, "ref_year"])
-    errors = errors_table(facts.sparkSession, output_dir)
+    spark = facts.sparkSession
+    rates = UpsertTable(spark, f"{output_dir}/rates", [*INDEX_KEYS, "ref_year"], [by_hash(INDEX_KEYS, buckets)])
+    errors = errors_table(spark, output_dir)
 
     def rescore(changed: DataFrame, batch: int) -> None:
-        touched = rates.upsert(changed, batch).select(*INDEX_KEYS).distinct()
-        errors.upsert(naive_errors(join_on(rates.read(batch), touched, INDEX_KEYS, "left_semi")), batch)
+        touched = rates.upsert(changed, batch).select(*INDEX_KEYS)
+        errors.upsert(naive_errors(rates.matching(touched)), batch)
 
     return start_updates(yearly_rates(facts), output_dir, rescore, interval)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 import datetime
 import math
 import random
@@ -56,6 +57,12 @@ def _arrival(chance: random.Random) -> datetime.datetime:
     return datetime.datetime(2025, 1, 1) + datetime.timedelta(days=chance.randint(-40, 8))
 
 
+def closing_quote(feed_id: int, month: datetime.date, price: float) -> dict:
+    """A quote that replaces any other as the close of its month."""
+    last_day = month.replace(day=calendar.monthrange(month.year, month.month)[1])
+    return {"quote_id": 2**62, "feed_id": feed_id, "date_text": f"{last_day:%d-%m-%Y}", "price_text": str(price)}
+
+
 def cpi_facts() -> list[dict]:
     chance, rows = random.Random(1), []
     headline = [(group, f"{group}-Overall") for group in ("Consumer Food Price", "Fuel and Light", "General")]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -66,6 +67,20 @@ def stored_csv(folder: Path | str) -> pd.DataFrame:
     return pd.concat([part for part in parts if len(part)] or parts, ignore_index=True)
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]):
+    """Spoil some files of the test's own for a while, so that any job which opens one fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    try:
+        for file, content in contents.items():
+            file.write_bytes(bytes(len(content)))
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, before any adaptive change."""
     return rows._jdf.queryExecution().executedPlan().toString()

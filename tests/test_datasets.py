@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import datetime
+
+import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
-from pricetide.jobs import datasets, features, inspection, market
+from pricetide.jobs import datasets, features, forecasts, inspection, leaderboards, market, publishing
 from pricetide.jobs.datasets_sql import OFFICIAL_DATASET
+from pricetide.jobs.sectors_sql import CLEAN_PANEL
 from pricetide.operators.columns import MissingColumnError
 from pricetide.operators.quality import SeriesValidationError
 from pricetide.plans.dataset import index_frame, with_year_and_month
 from pricetide.plans.stored_dataset import StoredDataset
 from pricetide.sources.tables import read_table
-from tests import made_up
-from tests.support import assert_same_rows, hot_above, run_sql, stored_csv, tuples
+from tests import brute_force, made_up
+from tests.brute_force import LABEL
+from tests.support import assert_same_rows, hot_above, run_sql, stored_csv, tuples, unreadable
 
 
 def _inputs(spark, input_dir):
@@ -65,6 +71,78 @@ def test_merges_delete_rows_survive_a_stop_and_can_be_repeated(spark, dirty_dir,
     assert {row.change_type for row in stored.compared_with(second).collect()} == {"unchanged"}
 
 
+def test_a_changed_close_touches_only_its_month_and_a_new_one_refills(spark, dirty_dir, tmp_path):
+    facts, quotes, economies = _inputs(spark, dirty_dir)
+    stored, expected = StoredDataset(spark, f"{tmp_path}/store"), run_sql(OFFICIAL_DATASET, dirty_dir)
+    in_may = "coalesce(date_text like '__-05-%', false)"
+    stored.merge(facts, quotes.where(f"not {in_may}"), economies)
+    version = stored.merge(facts.where("false"), quotes.where(in_may), economies)
+    assert_same_rows(with_year_and_month(stored.table.read()), expected)
+
+    month = stored.table.read().join(economies, "economy_id").orderBy("month_start", "economy_id").first()
+    correction = made_up.closing_quote(month.crude_feed_id, month.month_start, 4321)
+    made_up.write_table(tmp_path, "market_quotes", [correction])
+    year = f"year_part={month.month_start.year}"
+    with unreadable(file for file in (tmp_path / "store").rglob("*.parquet") if year not in file.parts):
+        stored.merge(facts.where("false"), read_table(spark, str(tmp_path), "market_quotes"), economies)
+    changed = stored.compared_with(version).where("change_type <> 'unchanged'")
+    assert tuples(changed.select("month_start", "crude_price").distinct()) == [(month.month_start, 4321)]
+
+
+def test_a_repeated_refresh_gives_the_same_report(spark, tiny_dir, tmp_path):
+    first, second = (tuples(datasets.refresh_dataset(spark, tiny_dir, str(tmp_path))) for _ in range(2))
+    assert first == second and {row[-1] for row in first} == {"inserted", "updated", "unchanged"}
+
+
+def test_replayed_forecasts_are_those_of_the_input_known_at_the_time(spark, sample_dir, tmp_path):
+    found = datasets.backtest_as_released(spark, sample_dir).checkpoint()
+    assert found.select("cutoff_date").distinct().count() == 24
+    final = run_sql(OFFICIAL_DATASET, sample_dir).to_pandas().set_index(["economy_id", "ref_year", "month_code"])[LABEL]
+    arrivals = {"cpi_facts": "released_at", "market_quotes": "received_at", "economies": "'1900'"}
+    for cutoff in (datetime.date(2024, 1, 1), datetime.date(2025, 7, 1)):
+        then = tmp_path / str(cutoff)
+        then.mkdir()
+        for name, arrival in arrivals.items():
+            known = run_sql(f"select * from {name} where {arrival} < '{cutoff}'", sample_dir)
+            pq.write_table(known, then / f"{name}.parquet")
+        table = run_sql(OFFICIAL_DATASET, str(then)).rename_columns({"economy_id": "series_id"})
+        pq.write_table(table, then / "monthly_series.parquet")
+
+        last_labels = brute_force.feature_rows(str(then)).groupby("series_id")[LABEL].last()
+        ahead = {
+            economy: (month, predicted, last_labels[economy], final.get((economy, month.year, month.month)))
+            for economy, month, _, predicted in forecasts.next_month_forecast(spark, str(then)).collect()
+        }
+        expected = [
+            (row.series_id, cutoff, row.raw_rows, row.status, *ahead.get(row.series_id, [None] * 4))
+            for row in leaderboards.run_summary(spark, str(then)).collect()
+        ]
+        assert 0 < len(ahead) < len(expected)
+        assert_same_rows(found.where(found.cutoff_date == cutoff), pd.DataFrame(expected, columns=found.columns), 1e-7)
+
+
+@pytest.mark.parametrize("threshold", [200, 100_000])
+def test_ordered_files_hold_each_owner_together_and_in_order(spark, dirty_dir, tmp_path, threshold):
+    with hot_above(spark, threshold):
+        contents = publishing.publish_ordered_files(spark, dirty_dir, str(tmp_path))
+    outputs = {
+        "dataset": (run_sql(OFFICIAL_DATASET, dirty_dir).to_pandas(), ["economy_id", "ref_year", "month_code"]),
+        "panel": (run_sql(CLEAN_PANEL, dirty_dir).to_pandas(), ["area_id", "sector", "month_start", "row_id"]),
+        "leaderboard": (brute_force.leaderboard(dirty_dir), ["series_id", "model_rank"]),
+    }
+    labels, expected = {"dataset": "{ref_year}-{month_code:02}", "panel": "{row_id}", "leaderboard": "{model}"}, []
+    for name, (table, order) in outputs.items():
+        stored = stored_csv(tmp_path / name)
+        assert list(stored.columns) == list(table.columns)
+        for owner, rows in table.sort_values(order).groupby(order[0]):
+            in_file = stored[stored[order[0]] == owner]
+            in_order = list(map(labels[name].format_map, rows.to_dict("records")))
+            assert list(map(labels[name].format_map, in_file.to_dict("records"))) == in_order
+            assert in_file.index[-1] - in_file.index[0] == len(rows) - 1
+            expected += [(name, owner, number, label) for number, label in enumerate(in_order, start=1)]
+    assert tuples(contents) == sorted(expected)
+
+
 @pytest.mark.parametrize("threshold", [200, 100_000])
 def test_validation_hands_on_or_quarantines_every_row(spark, dirty_dir, tmp_path, threshold):
     with hot_above(spark, threshold):
