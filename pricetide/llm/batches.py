@@ -3,38 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 << 20
 
 
-def _byte_sizes(column: pa.Array) -> np.ndarray:
-    if pa.types.is_list(column.type):
-        return pc.list_value_length(column).fill_null(0).to_numpy() * np.int64(column.type.value_type.byte_width)
-    return pc.binary_length(column).fill_null(0).to_numpy()
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark hand Python about ``BATCH_BYTES`` of whole rows at a time, unless the session names a size itself.
+
+    A task holds several copies of a batch, all outside the heap, and Spark's default of 64 MB is meant for numbers.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
-def map_slices(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, by: str = "text") -> DataFrame:
+def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Apply ``work``, which returns the columns of ``schema`` by name, to a few megabytes of rows at a time.
 
-    A slice holds about ``SLICE_BYTES`` of the column ``by``, and never less than one whole row. A task's memory
-    therefore depends on its longest text, but not on how many texts it gets.
+    A task's memory therefore depends on its longest text, but not on how many texts it gets.
     """
+    limit_batch_bytes(rows.sparkSession)
     columns = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slice_numbers = np.cumsum(_byte_sizes(batch[by])) // SLICE_BYTES
-            for start, end in pairwise([*run_starts(slice_numbers), batch.num_rows]):
-                yield pa.RecordBatch.from_pydict(work(batch[start:end]), arrow_schema)
+        return (pa.RecordBatch.from_pydict(work(batch), arrow_schema) for batch in batches if batch.num_rows)
 
     return rows.mapInArrow(run, columns)
 

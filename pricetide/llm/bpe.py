@@ -1,7 +1,7 @@
 """BPE encoding and decoding of a corpus, with the ids and texts that the ``tokenizers`` library gives.
 
 Most of a corpus consists of few words. Spark counts them, their ids are compiled into a transducer, and every
-executor maps that file into memory. Only the other words are merged, once per slice of texts.
+executor maps that file into memory. Only the other words are merged, once per batch of texts.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.llm.batches import joined_lists, map_slices
+from pricetide.llm.batches import joined_lists, map_batches
 from pricetide.llm.documents import whole_text
 from pricetide.llm.transducer import Transducer, compile_lexicon
 from pricetide.llm.vocabulary import Vocabulary, split_words
@@ -23,6 +23,7 @@ from pricetide.runtime import shared_folder
 from pricetide.sources.folders import write_bytes
 
 _LONGEST_LEXICON_WORD = 64
+_DECODED = "doc_id bigint, ids array<int>, text string"
 
 
 @dataclass(frozen=True)
@@ -48,14 +49,14 @@ def encodable_texts(docs: DataFrame) -> DataFrame:
 
 
 def _frequent_words(docs: DataFrame, size: int) -> list[str]:
-    """The ``size`` most frequent words of all texts. A slice reports only the words that it holds more than once."""
+    """The ``size`` most frequent words of all texts. A batch reports only the words that it holds more than once."""
 
     def count(batch: pa.RecordBatch) -> dict:
         counts = split_words(batch["text"])[0].value_counts()
         recurring = counts.filter(counts.field("counts").to_numpy() > 1)
         return {"word": recurring.field("values"), "uses": recurring.field("counts")}
 
-    counts = map_slices(encodable_texts(docs), count, "word string, uses bigint")
+    counts = map_batches(encodable_texts(docs), count, "word string, uses bigint")
     totals = counts.where(F.octet_length("word") <= _LONGEST_LEXICON_WORD).groupBy("word").agg(F.sum("uses").alias("n"))
     return totals.orderBy(F.desc("n"), "word").limit(size).toArrow()["word"].to_pylist()
 
@@ -83,7 +84,7 @@ def encode_documents(docs: DataFrame, encoder: Encoder) -> DataFrame:
     def work(batch: pa.RecordBatch) -> dict:
         return {"doc_id": batch["doc_id"], "ids": encoder.encode(batch["text"])}
 
-    return map_slices(encodable_texts(docs), work, "doc_id bigint, ids array<int>")
+    return map_batches(encodable_texts(docs), work, "doc_id bigint, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -92,4 +93,14 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def work(batch: pa.RecordBatch) -> dict:
         return {"doc_id": batch["doc_id"], "ids": batch["ids"], "text": vocabulary.decode(batch["ids"])}
 
-    return map_slices(encoded.select("doc_id", "ids"), work, "doc_id bigint, ids array<int>, text string", by="ids")
+    return map_batches(encoded.select("doc_id", "ids"), work, _DECODED)
+
+
+def round_trip(docs: DataFrame, encoder: Encoder) -> DataFrame:
+    """:func:`decode_documents` of :func:`encode_documents` in one step, so that a task needs one worker, not two."""
+
+    def work(batch: pa.RecordBatch) -> dict:
+        ids = encoder.encode(batch["text"])
+        return {"doc_id": batch["doc_id"], "ids": ids, "text": encoder.vocabulary.decode(ids)}
+
+    return map_batches(encodable_texts(docs), work, _DECODED)

@@ -30,6 +30,8 @@ _DISK_BACKED_STATE = {
     f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
     # RocksDB would otherwise reserve megabytes of disk for every partition of the state, however small.
     f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
+    # The stream stops after one batch, and open databases would hold their memory against the jobs that follow.
+    f"{_STATE_STORE}.unloadOnCommit": "true",
 }
 
 _TEXTS = "doc_id bigint, text string"

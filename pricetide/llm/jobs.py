@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.llm.bpe import Encoder, compile_encoder, decode_documents, encode_documents
+from pricetide.llm.bpe import Encoder, compile_encoder, round_trip
 from pricetide.llm.exact_dedup import exact_duplicate_groups, sha256
 from pricetide.llm.main_text import extract_main_text, learn_weights
 from pricetide.llm.mixing import Mix, cycled_weights
@@ -61,8 +61,7 @@ def corpus_encoder(docs: DataFrame, tokenizer_path: str | None = None) -> Encode
 
 def encode_and_decode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Per row: doc_id, n_tokens, the digests of its ids and of the text that they decode to, and the ``ids``."""
-    encoder = corpus_encoder(docs, tokenizer_path)
-    return decode_documents(encode_documents(docs, encoder), encoder.vocabulary).select(
+    return round_trip(docs, corpus_encoder(docs, tokenizer_path)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.llm.batches import map_slices, utf8
+from pricetide.llm.batches import map_batches, utf8
 from pricetide.llm.html_tokens import Token, tokenize
 
 # The score of one word or tag, by its zone of the page and its kind.
@@ -104,7 +104,7 @@ def learn_weights(pages: DataFrame, label_column: str | None = None) -> Weights:
     """
     label = F.col(label_column) if label_column else F.lit(None)
     labelled = pages.select("html", label.cast("string").alias("label"))
-    counts = map_slices(labelled, _count_tokens, "zone string, kind string, seen bigint, content bigint", by="html")
+    counts = map_batches(labelled, _count_tokens, "zone string, kind string, seen bigint, content bigint")
     both_ways = counts.withColumn("zone", F.explode(F.array_distinct(F.array("zone", F.lit(UNMARKED)))))
     totals = {row[:2]: row[2:] for row in both_ways.groupBy("zone", "kind").sum("seen", "content").collect()}
 
@@ -137,4 +137,4 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
         texts = [_main_text(page, weights) for page in utf8(batch["html"])]
         return {"page_id": batch["page_id"], "url": batch["url"], "text": texts}
 
-    return map_slices(pages.select("page_id", "url", "html"), work, "page_id bigint, url string, text string", "html")
+    return map_batches(pages.select("page_id", "url", "html"), work, "page_id bigint, url string, text string")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.llm.batches import as_lists, map_slices
+from pricetide.llm.batches import as_lists, map_batches
 from pricetide.runtime import checkpoint, task_count
 
 # Bounds are doubles and scores are integers. Bounds are widened by this share, far more than rounding can take.
@@ -65,7 +65,7 @@ def _pivot_table(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
         distances = as_lists(table.ravel(), np.arange(len(table) + 1) * len(pivots))
         return {"vec_id": batch["vec_id"], "vector": batch["vector"], "distances": distances}
 
-    return map_slices(vectors, work, "vec_id bigint, vector array<bigint>, distances array<double>", by="vector")
+    return map_batches(vectors, work, "vec_id bigint, vector array<bigint>, distances array<double>")
 
 
 def best_in_bound_order(

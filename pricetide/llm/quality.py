@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.llm.batches import limit_batch_bytes
 from pricetide.llm.text_statistics import STATISTICS, text_statistics
 from pricetide.operators.skew import find_hot_keys, look_up
 from pricetide.runtime import checkpoint
@@ -55,11 +56,13 @@ class QualityModel:
 
     def keep_good(self, docs: DataFrame, threshold: float) -> DataFrame:
         """The rows, with all their columns, whose text scores at least ``threshold``. Nothing is shuffled."""
+        limit_batch_bytes(docs.sparkSession)
         return docs.where(self.score(text_statistics("text")) >= threshold)
 
 
 def describe_texts(docs: DataFrame) -> DataFrame:
     """(doc_id, statistics) for every row. A null text is empty, and other columns are ignored."""
+    limit_batch_bytes(docs.sparkSession)
     return docs.select("doc_id", text_statistics("text").alias("statistics"))
 
 

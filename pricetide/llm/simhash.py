@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.llm.batches import map_slices, utf8
+from pricetide.llm.batches import map_batches, utf8
 from pricetide.llm.components import connected_components
 from pricetide.llm.documents import IDENTITY, IDENTITY_SCHEMA, Lookup, identity, packed
 from pricetide.llm.hamming_trie import spanning_links
@@ -43,7 +43,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         values = [_simhash(text, shingle_words) for text in utf8(batch["text"])]
         return {name: batch[name] for name in IDENTITY} | {"fingerprint": values}
 
-    return map_slices(docs.select(*identity(), "text"), work, f"{IDENTITY_SCHEMA}, fingerprint bigint")
+    return map_batches(docs.select(*identity(), "text"), work, f"{IDENTITY_SCHEMA}, fingerprint bigint")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.llm.batches import as_lists, map_slices, offsets_of, run_starts, utf8
+from pricetide.llm.batches import as_lists, map_batches, offsets_of, run_starts, utf8
 from pricetide.llm.documents import IDENTITY, IDENTITY_SCHEMA, Lookup, identity
 from pricetide.operators.series import so_far
 from pricetide.operators.skew import find_hot_keys, look_up
@@ -66,7 +66,7 @@ def _window_runs(docs: DataFrame, window: int) -> DataFrame:
         }
 
     schema = f"{IDENTITY_SCHEMA}, anchor bigint, start int, hashes array<bigint>"
-    return map_slices(docs.select(*identity(), "text"), work, schema)
+    return map_batches(docs.select(*identity(), "text"), work, schema)
 
 
 def _find_common_anchors(runs: DataFrame) -> Column | None:
@@ -158,4 +158,4 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     texts = docs.select(*identity(), "text")
     marked = look_up(texts, removed, IDENTITY, find_hot_keys(texts, ["doc_id"]))
     schema = "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>, text string"
-    return map_slices(marked.withColumn("removed", F.coalesce("removed", F.array())), cut, schema)
+    return map_batches(marked.withColumn("removed", F.coalesce("removed", F.array())), cut, schema)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.llm.batches import map_slices
+from pricetide.llm.batches import map_batches
 from pricetide.llm.bpe import Encoder, encodable_texts
 from pricetide.llm.segment_tree import SegmentTree
 
@@ -45,7 +45,7 @@ def count_tokens(docs: DataFrame, encoder: Encoder) -> DataFrame:
         trees = [SegmentTree.over(list(map(len, cut)), list(islice(counts, len(cut)))) for cut in documents]
         return {"doc_id": batch["doc_id"], "text": batch["text"], **_tree_columns(trees)}
 
-    return map_slices(encodable_texts(docs), work, _COUNTED)
+    return map_batches(encodable_texts(docs), work, _COUNTED)
 
 
 def _tree_columns(trees: Sequence[SegmentTree]) -> dict:
@@ -119,4 +119,4 @@ def apply_edits(counted: DataFrame, encoder: Encoder, edits_column: str = "edits
         }
 
     rows = counted.select("doc_id", "text", "tree", F.col(edits_column).cast(EDITS_TYPE).alias("edits"))
-    return map_slices(rows, work, f"{_COUNTED}, token_change bigint, reencoded_chars bigint")
+    return map_batches(rows, work, f"{_COUNTED}, token_change bigint, reencoded_chars bigint")
