@@ -25,13 +25,19 @@ _CALIBRATION_STEPS = 500
 
 @dataclass(frozen=True)
 class _FourierFeatures:
-    """A map whose inner products approximate the Gaussian kernel. A last feature of ones carries the intercept."""
+    """A map whose inner products approximate the Gaussian kernel. A last feature of ones carries the intercept.
+
+    Far from all examples a kernel knows nothing, so each statistic is held within the range that they span. A text
+    longer than any labelled one is thus judged as if it were as long as the longest.
+    """
 
     frequencies: np.ndarray
     phases: np.ndarray
+    lowest: np.ndarray
+    highest: np.ndarray
 
     def __call__(self, statistics: pa.Array) -> np.ndarray:
-        x = statistics.flatten().to_numpy().reshape(-1, len(STATISTICS))
+        x = statistics.flatten().to_numpy().reshape(-1, len(STATISTICS)).clip(self.lowest, self.highest)
         waves = np.cos(x @ self.frequencies + self.phases) * np.sqrt(2 / len(self.phases))
         return np.column_stack([waves, np.ones(len(x))])
 
@@ -68,11 +74,13 @@ def describe_texts(docs: DataFrame) -> DataFrame:
 
 def _draw_features(examples: DataFrame, count: int, bandwidth: float, seed: int) -> _FourierFeatures:
     """Random features for a kernel that is ``bandwidth`` standard deviations wide in each statistic."""
-    spreads = examples.agg(*[F.stddev_pop(F.col("statistics")[at]) for at in range(len(STATISTICS))]).first()
-    widths = bandwidth * np.array([spread if spread and spread > 1e-6 else 1.0 for spread in spreads])
+    columns = [F.col("statistics")[at] for at in range(len(STATISTICS))]
+    figures = examples.agg(*[F.array(*map(figure, columns)) for figure in (F.stddev_pop, F.min, F.max)]).first()
+    spreads, lowest, highest = np.nan_to_num(np.array(list(figures), float))
+    widths = bandwidth * np.where(spreads > 1e-6, spreads, 1.0)
     random = np.random.default_rng(seed)
     frequencies = random.standard_normal((len(STATISTICS), count)) / widths[:, None]
-    return _FourierFeatures(frequencies, random.uniform(0, 2 * np.pi, count))
+    return _FourierFeatures(frequencies, random.uniform(0, 2 * np.pi, count), lowest, highest)
 
 
 def _normal_equations(examples: DataFrame, features: _FourierFeatures) -> tuple[np.ndarray, np.ndarray]:
