@@ -24,6 +24,7 @@ from pricetide.runtime import checkpoint, task_count
 # Bounds are doubles and scores are integers. Bounds are widened by this share, far more than rounding can take.
 _SLACK = 1e-9
 _FIRST_STEP = 64
+_FOUND = "query_id bigint, vec_id bigint, score bigint"
 
 
 def quantized(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -78,7 +79,7 @@ def best_in_bound_order(
     while scored < reach:
         step = order[scored : min(2 * scored + _FIRST_STEP, reach)]
         scored += len(step)
-        scores = np.einsum("ij,j->i", vectors[step], query)
+        scores = (vectors.take(step, axis=0) @ query).astype(np.int64)
         if len(best_ids) == k:
             step, scores = step[scores >= best_scores[-1]], scores[scores >= best_scores[-1]]
         best_ids, best_scores = np.append(best_ids, ids[step]), np.append(best_scores, scores)
@@ -91,20 +92,26 @@ def best_in_bound_order(
 
 def score_bounds(query_distances: np.ndarray, table: np.ndarray) -> np.ndarray:
     """Upper bounds of a query's inner products. ``table`` has a row per pivot, that of the origin first."""
-    apart = np.zeros(table.shape[1])
+    apart, gap = np.zeros((2, table.shape[1]))
     for to_pivot, distance in zip(table, query_distances):
-        np.maximum(apart, np.abs(to_pivot - distance), out=apart)
+        np.maximum(apart, np.abs(np.subtract(to_pivot, distance, out=gap), out=gap), out=apart)
     apart = np.maximum(apart - _SLACK * query_distances.max(), 0)
     return ((query_distances[0] ** 2 + table[0] ** 2) * (1 + _SLACK) - apart**2) / 2
 
 
+def _exact_type(query_length: float, length: float) -> type:
+    """The fastest type in which whole vectors of at most these lengths multiply without rounding."""
+    largest_sum = max(query_length, 1) * max(length, 1)
+    return np.float32 if largest_sum < 2**24 else np.float64 if largest_sum < 2**52 else np.int64
+
+
 def _search_tile(queries: pa.Table, candidates: pa.Table, pivots: np.ndarray, k: int) -> pa.Table:
     (pivot_count, width), ids = pivots.shape, candidates["vec_id"].to_numpy()
-    vectors, table = _matrix(candidates["vector"], width), _matrix(candidates["distances"], pivot_count).T.copy()
+    query_table, table = (_matrix(side["distances"], pivot_count).T.copy() for side in (queries, candidates))
     longest, found = table[0].max(initial=0), [np.zeros((3, 0), np.int64)]
-    for query_id, query, distances in zip(
-        queries["vec_id"].to_numpy(), _matrix(queries["vector"], width), _matrix(queries["distances"], pivot_count)
-    ):
+    exact = _exact_type(query_table[0].max(initial=0), longest)
+    query_vectors, vectors = (_matrix(side["vector"], width).astype(exact) for side in (queries, candidates))
+    for query_id, query, distances in zip(queries["vec_id"].to_numpy(), query_vectors, query_table.T):
         bounds, is_own = score_bounds(distances, table), ids == query_id
         if distances[0] * longest >= 2**63 and (np.abs(vectors[~is_own] @ query.astype(float)) >= 2**63).any():
             raise OverflowError(f"An inner product of vector {query_id} does not fit into 64 bits.")
@@ -147,7 +154,7 @@ def top_inner_products(
 
     query_blocks = max(math.ceil(query_rows / block_rows), 1)
     blocks = max(math.ceil(rows / block_rows), math.ceil(spark.sparkContext.defaultParallelism / query_blocks))
-    tile, tasks = ("query_block", "block"), max(task_count(spark, per_core=2), query_blocks, blocks)
+    tile, tasks = ("query_block", "block"), max(task_count(spark, per_core=8), query_blocks, blocks)
 
     def tiles(side: DataFrame, query_block: Column, block: Column):
         placed = _pivot_table(side, pivots).select("*", query_block.alias(tile[0]), block.alias(tile[1]))
@@ -156,7 +163,7 @@ def top_inner_products(
     found = (
         tiles(queries, _block(query_blocks), _every_block(blocks))
         .cogroup(tiles(candidates, _every_block(query_blocks), _block(blocks)))
-        .applyInArrow(lambda left, right: _search_tile(left, right, pivots, k), "query_id long, vec_id long, score long")
+        .applyInArrow(lambda left, right: _search_tile(left, right, pivots, k), _FOUND)
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -17,7 +17,8 @@ VECTORS = "vec_id bigint, vector array<bigint>"
 def plain_search(vectors: list[list[int]], query_ids, k: int) -> list[tuple]:
     found = []
     for query in query_ids:
-        scores = [(-sum(map(int.__mul__, vectors[query], other)), at) for at, other in enumerate(vectors) if at != query]
+        others = [(at, other) for at, other in enumerate(vectors) if at != query]
+        scores = [(-sum(map(int.__mul__, vectors[query], other)), at) for at, other in others]
         found += [(query, rank, at, -loss) for rank, (loss, at) in enumerate(sorted(scores)[:k], start=1)]
     return found
 
@@ -26,7 +27,7 @@ def test_job_equals_its_statement(spark, holed_dir):
     assert_same_rows(jobs.nearest_vectors(spark, holed_dir), run_sql(jobs_sql.NEAREST_VECTORS, holed_dir))
 
 
-@pytest.mark.parametrize("width, largest", [(1, 50), (2, 3), (3, 10**9), (24, 100)])
+@pytest.mark.parametrize("width, largest", [(1, 50), (2, 3), (2, 10**5), (3, 10**9), (24, 100)])
 def test_blocks_find_what_comparing_all_finds(spark, width, largest):
     vectors = np.random.default_rng(width).integers(-largest, largest, (400, width)).tolist()
     vectors += [vectors[0]] * 200
