@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.llm.batches import as_lists, map_batches
+from pricetide.llm.documents import Lookup
 from pricetide.runtime import checkpoint, task_count
 
 # Bounds are doubles and scores are integers. Bounds are widened by this share, far more than rounding can take.
@@ -36,7 +37,12 @@ def quantized(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     components = F.col("embedding").cast("array<double>")
     usable = embeddings.where(F.col("vec_id").isNotNull() & F.forall(components, lambda x: F.abs(x) < math.inf))
     vector = F.transform(components, lambda x: F.floor(x * scale))
-    return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max(vector).alias("vector"))
+    vectors = checkpoint(usable.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector")))
+    repeated = Lookup(vectors.groupBy("vec_id").count().where("count > 1"))
+    if not repeated.size:
+        return vectors
+    greatest = repeated.onto(vectors, ["vec_id"], "left_semi").groupBy("vec_id").agg(F.max("vector"))
+    return repeated.onto(vectors, ["vec_id"], "left_anti").union(greatest)
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
