@@ -1,4 +1,7 @@
-"""Figures that describe how a text is written, whatever its language."""
+"""Figures that describe how a text is written, whatever its language.
+
+The length of its lines is none of them: that tells how a text was extracted, and a page's main text is one line.
+"""
 
 from __future__ import annotations
 
@@ -37,7 +40,6 @@ def _measure(text: bytes) -> dict[str, float]:
     return {
         "words": math.log1p(len(words)),
         "word_length": math.log1p(visible / max(len(words), 1)),
-        "line_length": math.log1p(len(words) / max(len(lines), 1)),
         "capitals": _share(capitals, visible),
         "digits": _share(digits, visible),
         "prose_marks": _share(marks, visible),
