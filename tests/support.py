@@ -1,10 +1,11 @@
-"""Comparing results."""
+"""Comparing results, and disturbing the jobs that make them."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Event, Thread
 
 import duckdb
 import numpy as np
@@ -14,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.operators.skew import HOT_KEY_ROWS_SETTING
 
+# Fewer than the four failures in a row after which Spark gives up on a stage.
+LOSSES = 3
+
 
 def run_sql(sql: str, input_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a folder."""
@@ -103,3 +107,32 @@ def setting(spark: SparkSession, name: str, value: object):
 def hot_above(spark: SparkSession, rows: int):
     """Treat keys with more than ``rows`` rows as hot, so that small tables take the plans for skew."""
     return setting(spark, HOT_KEY_ROWS_SETTING, rows)
+
+
+@contextmanager
+def losing_shuffle_output(spark):
+    """Forget all shuffle output whenever two more Spark jobs have started. Yields the list of losses so far."""
+    context, done, losses = spark.sparkContext, Event(), []
+    executor = context._jsc.sc().env()
+
+    def latest_job() -> int:
+        return max(context.statusTracker().getActiveJobsIds(), default=-1)
+
+    def lose_repeatedly() -> None:
+        due = None
+        while len(losses) < LOSSES and not done.wait(0.005):
+            if (job := latest_job()) < 0:
+                continue
+            if due is not None and job >= due:
+                executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+                losses.append(job)
+            if due is None or job >= due:
+                due = job + 2
+
+    thread = Thread(target=lose_repeatedly)
+    thread.start()
+    try:
+        yield losses
+    finally:
+        done.set()
+        thread.join()

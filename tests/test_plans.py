@@ -45,7 +45,7 @@ def test_shuffle_count_and_no_python(spark, tiny_dir, job):
 
 
 def test_fits_reuse_the_partitioning_of_the_features(spark, tiny_dir):
-    plan = plan_of(forecasts.forecast_voting(spark, tiny_dir))
+    plan = plan_of(forecasts.walk_forward(spark, tiny_dir, ["voting"]))
     assert plan.count("Exchange ") == 2 and plan.count("InArrow") == 1
 
 

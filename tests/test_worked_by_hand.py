@@ -42,14 +42,16 @@ def test_copies_and_conflicts(spark, tmp_path):
 
 def test_feed_quality(spark, tmp_path):
     rows = [(1, "15-01-2020", "1,000")] * 3 + [(2, "30-02-2020", "1"), (3, "01-03-2020", "n/a"), (4, None, None)]
-    quotes = [dict(zip(("quote_id", "date_text", "price_text"), row), feed_id=7) for row in [*rows, (5, "01-04-2020", "0")]]
+    rows += [(5, "01-04-2020", "0")]
+    quotes = [dict(zip(("quote_id", "date_text", "price_text"), row), feed_id=7) for row in rows]
     found = market.quote_feed_quality(spark, write_table(tmp_path, "market_quotes", quotes))
     assert tuples(found) == [(7, 5, 2, 2, 2, date(2020, 1, 1), date(2020, 4, 1), 2)]
 
 
 def test_correlations(spark, tmp_path):
     columns = ("month_code", "food_index", "fuel_index", "crude_price")
-    rows = [dict(zip(columns, row), series_id=1, ref_year=2020) for row in [(1, 1, 9, 4), (2, 3, 6, None), (3, 2, 3, 5)]]
+    months = [(1, 1, 9, 4), (2, 3, 6, None), (3, 2, 3, 5)]
+    rows = [dict(zip(columns, month), series_id=1, ref_year=2020) for month in months]
     found = inspection.correlation_matrix(spark, write_table(tmp_path, "monthly_series", rows))
     assert {row[2]: row[3:] for row in found.where("column_a = 'month_code'").collect()} == {
         "month_code": (3, pytest.approx(1)),
@@ -70,7 +72,7 @@ def test_official_against_averaged_indices(spark, tmp_path):
         for (state, month), (level, rate) in published.items()
         for group in BASKETS.values()
     ]
-    quotes = [{"quote_id": month, "feed_id": 1, "date_text": f"01-0{month}-2020", "price_text": "1"} for month in (1, 2)]
+    quotes = [{"quote_id": at, "feed_id": 1, "date_text": f"01-0{at}-2020", "price_text": "1"} for at in (1, 2)]
     write_table(tmp_path, "cpi_facts", [row | {"row_id": at} for at, row in enumerate(facts)])
     write_table(tmp_path, "market_quotes", quotes)
     write_table(tmp_path, "economies", [{"economy_id": 1, "fx_feed_id": 1, "crude_feed_id": 1, "commodity_feed_id": 1}])
