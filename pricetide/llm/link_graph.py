@@ -43,9 +43,12 @@ class Propagation:
         forward = links.select(F.lit(False).alias("blocked"), "host", "target")
         ranks = self._walk(forward.union(links.select(F.lit(True), "target", "host")), seeds)
 
-        trust, distrust = (F.sum(F.when(F.col("blocked") == side, F.col("rank")).otherwise(0)) for side in (False, True))
-        is_blocked = (distrust >= self.threshold) & (distrust > trust)
-        return ranks.groupBy("host").agg(trust.alias("trust"), distrust.alias("distrust"), is_blocked.alias("is_blocked"))
+        blocked, rank, distrust = F.col("blocked"), F.col("rank"), F.col("distrust")
+        hosts = ranks.groupBy("host").agg(
+            F.sum(F.when(~blocked, rank).otherwise(0)).alias("trust"),
+            F.sum(F.when(blocked, rank).otherwise(0)).alias("distrust"),
+        )
+        return hosts.withColumn("is_blocked", (distrust >= self.threshold) & (distrust > F.col("trust")))
 
     def _walk(self, edges: DataFrame, seeds: DataFrame) -> DataFrame:
         """Power iteration. A host with very many edges has them salted, and what it receives is summed in parts."""
