@@ -80,12 +80,15 @@ class DuplicateLedger:
 
     Files may be added at any time, but those taken in must stay, as the locators point into them. Columns other
     than doc_id and text are ignored. Rows are told apart by where they lie, so ids may be null or repeated.
+
+    Hits that lie in more than ``max_listed_files`` files are fetched by a scan of all files, to the same result.
     """
 
     spark: SparkSession
     landing: str
     store: str
     digest: Callable[[Column], Column] = sha256
+    max_listed_files: int = 10_000
 
     def update(self, bytes_per_batch: int = 1 << 36) -> None:
         """Take in the files that have landed since the last call. A stopped call is finished by the next one."""
@@ -150,9 +153,11 @@ class DuplicateLedger:
         return pairs.where(differs).select("document", _normalized("text").alias("variant"))
 
     def _fetch(self, wanted: Lookup) -> DataFrame:
-        """Add the ``text`` of each wanted ``document``, opening only the files that hold one."""
-        files = [row.file for row in wanted.table.select("document.file").distinct().collect()]
-        stored = self._texts(self.spark.read).where(_file_key().isin(files))
+        """Add the ``text`` of each wanted ``document``. If few files hold one, no other file is opened."""
+        files = wanted.table.select("document.file").distinct().head(self.max_listed_files + 1)
+        stored = self._texts(self.spark.read)
+        if len(files) <= self.max_listed_files:
+            stored = stored.where(_file_key().isin([row.file for row in files]))
         texts = checkpoint(wanted.onto(stored.select(_locator(), whole_text().alias("text")), ["document"], "inner"))
         if texts.count() != wanted.size:
             raise FileNotFoundError(f"Documents taken in earlier are no longer where they were in {self.landing}.")
