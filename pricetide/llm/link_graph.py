@@ -7,13 +7,15 @@ backward, from blocked seeds to the hosts that link to them (Krishnan and Raj, 2
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.operators.skew import find_hot_keys, look_up
-from pricetide.runtime import checkpoint
+from pricetide.operators.skew import MAX_SALTS, find_hot_keys, look_up
+from pricetide.runtime import checkpoint, task_count
 
 # Both walks run as one, on two copies of the graph that the column ``blocked`` tells apart.
 _NODE = ("blocked", "host")
@@ -51,23 +53,44 @@ class Propagation:
         return hosts.withColumn("is_blocked", (distrust >= self.threshold) & (distrust > F.col("trust")))
 
     def _walk(self, edges: DataFrame, seeds: DataFrame) -> DataFrame:
-        """Power iteration. A host with very many edges has them salted, and what it receives is summed in parts."""
-        is_hub = find_hot_keys(edges, _NODE)
-        degrees = checkpoint(edges.groupBy(*_NODE).agg(F.count("*").alias("degree")))
-        edges = checkpoint(look_up(edges, degrees, _NODE, is_hub))
-        passed_on = (F.col("rank") * self.damping / F.col("degree")).alias("rank")
-
+        """Power iteration. What a host receives is summed in parts, so one that all others link to is no burden."""
         ranks, totals = seeds, _totals(seeds)
         enough = {side: self.tolerance * seed_count for side, seed_count in totals.items()}
-        for _ in range(math.ceil(math.log(self.tolerance, self.damping))):
-            flows = look_up(edges, ranks, _NODE, is_hub, "inner").select("blocked", "target", passed_on)
-            ranks = checkpoint(seeds.union(flows).groupBy(*_NODE).agg(F.sum("rank").alias("rank")))
-            before, totals = totals, _totals(ranks)
-            if all(totals[side] - before[side] < enough[side] for side in totals):
-                break
+        with spreading(edges) as spread:
+            for _ in range(math.ceil(math.log(self.tolerance, self.damping))):
+                flows = spread(ranks.withColumn("rank", F.col("rank") * self.damping))
+                ranks = checkpoint(seeds.union(flows).groupBy(*_NODE).agg(F.sum("rank").alias("rank")))
+                before, totals = totals, _totals(ranks)
+                if all(totals[side] - before[side] < enough[side] for side in totals):
+                    break
         return ranks
 
 
+@contextmanager
+def spreading(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that shares out ranks (blocked, host, rank) evenly along ``edges`` (blocked, host, target).
+
+    The edges are partitioned and sorted once, those of a hub salted over all tasks, so that a step moves only ranks.
+    They stay cached until the block ends; what a lost executor held comes back from their checkpoint.
+    """
+    tasks, is_hub, keys = task_count(edges.sparkSession), find_hot_keys(edges, _NODE), [*_NODE, "salt"]
+    salts = F.lit(1) if is_hub is None else F.when(is_hub, min(tasks, MAX_SALTS)).otherwise(1)
+    degrees = checkpoint(edges.groupBy(*_NODE).agg(F.count("*").alias("degree")))
+    salted = checkpoint(look_up(edges, degrees, _NODE, is_hub).withColumn("salt", F.pmod(F.hash("target"), salts)))
+    placed = salted.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
+
+    def spread(ranks: DataFrame) -> DataFrame:
+        flows = placed.join(ranks.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))), keys)
+        return flows.selectExpr("blocked", "target as host", "rank / degree as rank")
+
+    try:
+        # Only once the cache is filled does Spark know how it is partitioned.
+        placed.count()
+        yield spread
+    finally:
+        placed.unpersist()
+
+
 def _totals(ranks: DataFrame) -> dict[bool, float]:
     """All trust and all distrust. Ranks only grow, so the growth of a total is the whole change of a step."""
     return dict(ranks.groupBy("blocked").sum("rank").collect())

@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 
 from pricetide.llm import jobs
-from pricetide.llm.link_graph import Propagation
+from pricetide.llm.link_graph import Propagation, spreading
 from pricetide.llm.url_filter import Rule, host_links, judge_urls
 from tests.llm.corpus import by_id, stored_rows, with_clashing_columns
-from tests.support import hot_above, tuples
+from tests.support import hot_above, losing_shuffle_output, plan_of, setting, tuples
 
 PAGES = "page_id bigint, url string, html string"
 SEEDS = "host string, blocked boolean"
@@ -86,6 +86,30 @@ def test_ranks_solve_the_pagerank_equations(spark, hot_rows):
         np.testing.assert_allclose(ranks, expected, atol=2e-4)
 
 
+def star(spark, size: int):
+    """Edges from one hub to ``size`` hosts."""
+    return spark.range(size).selectExpr("false as blocked", "'hub' as host", "concat('h', id) as target")
+
+
+def test_a_step_shuffles_ranks_but_no_edges_and_splits_a_hub(spark):
+    ranks = spark.createDataFrame([(False, "hub", 800.0)], "blocked boolean, host string, rank double")
+    with hot_above(spark, 10), setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        with spreading(star(spark, 400)) as spread:
+            flows = spread(ranks).selectExpr("host", "rank", "spark_partition_id() as task")
+            shuffles, found = plan_of(flows).count("ENSURE_REQUIREMENTS"), flows.collect()
+    assert shuffles == 1
+    assert sorted(row[:2] for row in found) == sorted((f"h{at}", 2.0) for at in range(400))
+    assert len({row.task for row in found}) > 2
+
+
+def test_edges_lost_from_the_cache_come_back(spark):
+    ranks = spark.createDataFrame([(False, "hub", 50.0)], "blocked boolean, host string, rank double")
+    with hot_above(spark, 10), losing_shuffle_output(spark) as losses, spreading(star(spark, 50)) as spread:
+        spark.catalog.clearCache()
+        assert tuples(spread(ranks)) == sorted((False, f"h{at}", 1.0) for at in range(50))
+    assert losses
+
+
 def test_an_unknown_verdict_is_refused(spark):
     with pytest.raises(ValueError, match="verdict"):
         judge_urls(pages_of(spark, []), [Rule("deny", "a.test")])
