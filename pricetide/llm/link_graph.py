@@ -27,7 +27,8 @@ class Propagation:
 
     Every seed starts with one unit, and every host passes the share ``damping`` of what it has on to its
     neighbours, in equal parts. That is personalised PageRank in units of one seed, so ``threshold`` means the same
-    on a graph of any size. The walk ends when a step moves less than ``tolerance`` units per seed.
+    on a graph of any size. The walk ends when all further steps together could add less than ``tolerance`` units, so
+    no rank falls short by more than that, however many seeds there are. Keep it well below ``threshold``.
     """
 
     damping: float = 0.85
@@ -53,18 +54,28 @@ class Propagation:
         return hosts.withColumn("is_blocked", (distrust >= self.threshold) & (distrust > F.col("trust")))
 
     def _walk(self, edges: DataFrame, seeds: DataFrame) -> DataFrame:
-        """Power iteration. What a host receives is summed in parts, so one that all others link to is no burden."""
-        ranks, totals = seeds, _totals(seeds)
-        enough = {side: self.tolerance * seed_count for side, seed_count in totals.items()}
+        """Power iteration. What a host receives is summed in parts, so one that all others link to is no burden.
+
+        ``moving`` is what a host received in the last step and has yet to pass on. Its total shrinks by ``damping``
+        or more in every step.
+        """
+        ranks = seeds.withColumn("moving", F.col("rank"))
         with spreading(edges) as spread:
-            for _ in range(math.ceil(math.log(self.tolerance, self.damping))):
-                flows = spread(ranks.withColumn("rank", F.col("rank") * self.damping))
-                ranks = checkpoint(seeds.union(flows).groupBy(*_NODE).agg(F.sum("rank").alias("rank")))
-                before, totals = totals, _totals(ranks)
-                if all(totals[side] - before[side] < enough[side] for side in totals):
+            for _ in range(self._steps_left(ranks)):
+                passed = ranks.where("moving > 0").select(*_NODE, (F.col("moving") * self.damping).alias("rank"))
+                flows = spread(passed).withColumn("moving", F.col("rank"))
+                parts = ranks.withColumn("moving", F.lit(0.0)).unionByName(flows).groupBy(*_NODE)
+                ranks = checkpoint(parts.agg(F.sum("rank").alias("rank"), F.sum("moving").alias("moving")))
+                if not self._steps_left(ranks):
                     break
         return ranks
 
+    def _steps_left(self, ranks: DataFrame) -> int:
+        """The most steps that it can take until the trust and the distrust still to come are within the tolerance."""
+        moving = max((total for _, total in ranks.groupBy("blocked").sum("moving").collect()), default=0.0)
+        to_come = moving * self.damping / (1 - self.damping)
+        return math.ceil(math.log(self.tolerance / to_come, self.damping)) if to_come > self.tolerance else 0
+
 
 @contextmanager
 def spreading(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
@@ -89,8 +100,3 @@ def spreading(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
         yield spread
     finally:
         placed.unpersist()
-
-
-def _totals(ranks: DataFrame) -> dict[bool, float]:
-    """All trust and all distrust. Ranks only grow, so the growth of a total is the whole change of a step."""
-    return dict(ranks.groupBy("blocked").sum("rank").collect())

@@ -86,6 +86,27 @@ def test_ranks_solve_the_pagerank_equations(spark, hot_rows):
         np.testing.assert_allclose(ranks, expected, atol=2e-4)
 
 
+def unlinked_seeds(spark, count: int):
+    """Blocked hosts that neither link nor are linked to."""
+    return spark.range(count).selectExpr("concat('idle', id) as host", "true as blocked")
+
+
+def test_unlinked_seeds_change_no_rank_and_no_verdict(spark):
+    links = spark.createDataFrame([("far", "feeder"), ("feeder", "spam")], "host string, target string")
+    seeds = spark.createDataFrame([("spam", True)], SEEDS)
+    few, many = (by_id(Propagation().ranks(links, seeds.union(unlinked_seeds(spark, count)))) for count in (0, 5000))
+    assert {host: many.get(host) for host in few} == few
+    assert many["far"].is_blocked and many["far"].distrust == pytest.approx(0.85**2)
+
+
+def test_the_rank_of_many_seeds_is_followed_round_a_cycle_until_it_fades(spark):
+    seeds, propagation = spark.range(5000).selectExpr("concat('h', id) as host", "true as blocked"), Propagation(0.3)
+    cycle = spark.createDataFrame([("hub", "mirror"), ("mirror", "hub")], "host string, target string")
+    found = by_id(propagation.ranks(cycle.union(seeds.selectExpr("'hub'", "host")), seeds))
+    hub = 5000 * 0.3 / (1 - 0.3**2)
+    assert [found["hub"].distrust, found["mirror"].distrust] == pytest.approx([hub, 0.3 * hub], abs=1e-3)
+
+
 def star(spark, size: int):
     """Edges from one hub to ``size`` hosts."""
     return spark.range(size).selectExpr("false as blocked", "'hub' as host", "concat('h', id) as target")
