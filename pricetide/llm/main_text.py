@@ -4,8 +4,11 @@ Every word scores above zero and every tag below. The contiguous stretch with th
 
 The scores come from labelled pages. With p the share of tokens of its kind that are content, a word scores p and a
 tag log p. So prose attracts, paragraph breaks cost next to nothing, and the tags that part an article from what
-surrounds it cost several words each. Kinds are counted apart for the inside and the outside of a page's ``article``
-or ``main`` element, and once more regardless of it, for the pages that have none.
+surrounds it cost several words each.
+
+A page that labels itself by its ``article`` or ``main`` element teaches only the scores that take no notice of that
+element. They serve for the pages that have none, and for whatever may be more of the story beside one. Only pages with
+a known main text can teach how far the element itself is to be believed.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,7 +28,7 @@ from pricetide.llm.html_tokens import Token, tokenize
 # The score of one word or tag, by its zone of the page and its kind.
 Weights = Mapping[tuple[str, str], float]
 
-INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
+INSIDE, BESIDE, OUTSIDE, UNMARKED = "inside", "beside", "outside", "unmarked"
 
 # The share of content that is assumed for each kind of token on an unmarked page, until labelled pages tell more.
 _PRIOR_SHARES = {
@@ -36,6 +39,8 @@ _PRIOR_SHARES = {
 _PRIOR_TOKENS = 20
 # An element with less than this share of a page's prose is a teaser, not the article.
 _LEAST_CONTAINER_SHARE = 0.15
+# Unmarked prose on one side of the article may be the story, or part of it, from this share of the article's length.
+_LEAST_RIVAL_SHARE = 1 / 3
 
 
 def best_stretch(scores: Iterable[float]) -> slice:
@@ -50,16 +55,36 @@ def best_stretch(scores: Iterable[float]) -> slice:
     return best
 
 
-def _zones(tokens: Sequence[Token]) -> list[str]:
-    """Whether each token is inside or outside the article element with the most prose, if the page has one."""
+def _prose(tokens: Iterable[Token]) -> Counter:
+    """The words that are neither links nor furniture, by container."""
     prose = Counter()
     for token in tokens:
         if token.words and token.kind not in ("link", "furniture"):
             prose[token.container] += token.words
+    return prose
+
+
+def _zones(tokens: Sequence[Token]) -> list[str]:
+    """Where each token stands towards the article element with the most prose, if the page has one.
+
+    A part of the page around it is beside it if it holds marked prose or much prose, and else outside.
+    """
+    prose = _prose(tokens)
     article = max(filter(None, prose), key=prose.get, default=0)
     if not article or prose[article] < _LEAST_CONTAINER_SHARE * prose.total():
         return [UNMARKED] * len(tokens)
-    return [INSIDE if token.container == article else OUTSIDE for token in tokens]
+
+    def zone(part: Sequence[Token]) -> str:
+        if part[0].container == article:
+            return INSIDE
+        rival = _prose(part)
+        return BESIDE if rival.keys() - {0} or rival.total() >= _LEAST_RIVAL_SHARE * prose[article] else OUTSIDE
+
+    zones = []
+    for _, run in groupby(tokens, lambda token: token.container == article):
+        part = list(run)
+        zones += [zone(part)] * len(part)
+    return zones
 
 
 def _aligned(tokens: Sequence[Token], main_text: str) -> list[bool]:
@@ -75,15 +100,18 @@ def _aligned(tokens: Sequence[Token], main_text: str) -> list[bool]:
     return [stretch.start <= at < stretch.stop for at in range(len(tokens))]
 
 
+def _examples(tokens: Sequence[Token], main_text: str | None) -> Iterable[tuple[Token, str, bool]]:
+    """(token, zone, is content) for the tokens whose label is known. A zone that gives the label is withheld."""
+    zones = _zones(tokens)
+    if main_text is not None:
+        return zip(tokens, zones, _aligned(tokens, main_text))
+    return ((token, UNMARKED, zone == INSIDE) for token, zone in zip(tokens, zones) if zone in (INSIDE, OUTSIDE))
+
+
 def _count_tokens(batch: pa.RecordBatch) -> dict:
     seen, content = Counter(), Counter()
     for page, main_text in zip(utf8(batch["html"]), batch["label"].to_pylist()):
-        tokens = tokenize(page.decode(errors="replace"))
-        zones = _zones(tokens)
-        if main_text is None and UNMARKED in zones:
-            continue
-        labels = [zone == INSIDE for zone in zones] if main_text is None else _aligned(tokens, main_text)
-        for token, zone, is_content in zip(tokens, zones, labels):
+        for token, zone, is_content in _examples(tokenize(page.decode(errors="replace")), main_text):
             seen[zone, token.kind] += token.words or 1
             if is_content and token.kind != "furniture":
                 content[zone, token.kind] += token.words or 1
@@ -108,12 +136,16 @@ def learn_weights(pages: DataFrame, label_column: str | None = None) -> Weights:
     both_ways = counts.withColumn("zone", F.explode(F.array_distinct(F.array("zone", F.lit(UNMARKED)))))
     totals = {row[:2]: row[2:] for row in both_ways.groupBy("zone", "kind").sum("seen", "content").collect()}
 
+    def content_share(zone: str, kind: str, prior: float) -> float:
+        seen, content = totals.get((zone, kind), (0, 0))
+        return min(max((content + prior * _PRIOR_TOKENS) / (seen + _PRIOR_TOKENS), 0.001), 0.999)
+
     weights = {}
     for kind, unmarked_prior in _PRIOR_SHARES.items():
         priors = {INSIDE: 0.001 if kind == "furniture" else 0.999, OUTSIDE: 0.001, UNMARKED: unmarked_prior}
+        priors[BESIDE] = content_share(UNMARKED, kind, unmarked_prior)
         for zone, prior in priors.items():
-            seen, content = totals.get((zone, kind), (0, 0))
-            share = min(max((content + prior * _PRIOR_TOKENS) / (seen + _PRIOR_TOKENS), 0.001), 0.999)
+            share = content_share(zone, kind, prior)
             weights[zone, kind] = math.log(share) if kind.startswith("<") else share
     return weights
 
