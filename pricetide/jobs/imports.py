@@ -16,19 +16,18 @@ def import_spreadsheets(
     input_dir: str,
     output_dir: str | None = None,
     product_name: str = "crude oil",
-    max_columns: int = 64,
 ) -> DataFrame:
     """Turn the CSV files in the folders ``sector``, ``prices`` and ``monthly`` into the three input tables.
 
     Each file is one area or series, and any of the folders may be absent. Writes ``sector_panel``, ``yearly_prices``
     and ``monthly_series``, so that ``output_dir`` can be the input folder of the other jobs; if a file lacks a needed
-    column among its first ``max_columns``, nothing is written. A price file without products is about
-    ``product_name``. Returns every imported cell with the record that it stood in.
+    column, nothing is written. A price file without products is about ``product_name``. Returns every imported cell
+    with the record that it stood in.
     """
     kinds = [kind for kind in SHEETS if exists(spark, f"{input_dir}/{kind}")]
     if not kinds:
         raise FileNotFoundError(f"{input_dir} has none of the folders {', '.join(SHEETS)}.")
-    sheets = run_together(spark, *[partial(read_records, spark, input_dir, kind, max_columns) for kind in kinds])
+    sheets = run_together(spark, *[partial(read_records, spark, input_dir, kind) for kind in kinds])
     output_dir = output_folder(spark, output_dir, "imported")
     for kind, records in zip(kinds, sheets):
         write_parquet(as_table(records, kind, product_name), f"{output_dir}/{SHEETS[kind].table}.parquet")

@@ -101,20 +101,34 @@ def _owner_id(file: Column, kind: str) -> Column:
     return F.coalesce(name.try_cast("long"), F.xxhash64(name))
 
 
-def read_records(spark: SparkSession, root: str, kind: str, max_columns: int) -> DataFrame:
+def _read_lines(spark: SparkSession, folder: str, fields: list[str], **options: str) -> DataFrame:
+    """The records of all files in a folder, headers included, as ``file``, ``row_id`` and an array of ``cells``."""
+    reader = spark.read.schema(ddl(dict.fromkeys(fields, "string"))).options(multiLine=True, **DIALECT, **options)
+    return reader.csv(folder, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.array(*fields).alias("cells"),
+    )
+
+
+def _widest_header(spark: SparkSession, folder: str) -> int:
+    """Enough fields for the header of every file in a folder. A comma within a title only adds a spare one.
+
+    Asked for one field, the reader takes any longer record for corrupt and hands over its whole text.
+    """
+    lines = _read_lines(spark, folder, ["first", "whole"], columnNameOfCorruptRecord="whole")
+    commas = F.regexp_count(F.col("cells")[1], F.lit(","))
+    headers = lines.groupBy("file").agg(F.min_by(commas, "row_id").alias("commas"))
+    return (headers.agg(F.max("commas")).first()[0] or 0) + 1
+
+
+def read_records(spark: SparkSession, root: str, kind: str) -> DataFrame:
     """The records of all files of one kind as text, with ``row_id``, ``owner_id``, ``record_no`` and ``file``.
 
     Each file has its own header, so columns may differ in order from file to file. Row ids ascend within a file.
     """
-    headers, fields = SHEETS[kind].headers, [f"field_{at}" for at in range(max_columns)]
-    reader = spark.read.schema(ddl(dict.fromkeys(fields, "string"))).options(multiLine=True, **DIALECT)
-    lines = checkpoint(
-        reader.csv(f"{root}/{kind}", recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("file"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.array(*fields).alias("cells"),
-        )
-    )
+    headers, folder = SHEETS[kind].headers, f"{root}/{kind}"
+    lines = checkpoint(_read_lines(spark, folder, [f"field_{at}" for at in range(_widest_header(spark, folder))]))
     header = F.min_by("cells", "row_id").alias("header")
     places = F.array(*[F.array_position("header", title) - 1 for title in headers.values()]).cast("array<int>")
     files = lines.groupBy("file").agg(F.min("row_id").alias("header_id"), header)

@@ -76,3 +76,17 @@ def test_every_spreadsheet_has_its_own_column_order(spark, tmp_path):
     (folder / "9.csv").write_text(f"{months}\n1\n")
     with pytest.raises(MissingColumnError, match=r"9\.csv: Year"):
         imports.import_spreadsheets(spark, str(tmp_path), out)
+
+
+@pytest.mark.parametrize("last", ["Product", "Year"])
+def test_columns_are_found_however_wide_a_spreadsheet_is(spark, tmp_path, last):
+    folder, out = tmp_path / "prices", f"{tmp_path}/in"
+    folder.mkdir()
+    record = dict.fromkeys(MONTH_PRICE_COLUMNS, 1.5) | {"Product": "gas", "Year": 2014}
+    notes = {f'Note,\n"{at}"': "x" for at in range(300)}
+    wide = {header: cell for header, cell in record.items() if header != last} | notes | {last: record[last]}
+    pd.DataFrame([record]).to_csv(folder / "1.csv", index=False)
+    pd.DataFrame([wide]).to_csv(folder / "2.csv", index=False)
+    imports.import_spreadsheets(spark, str(tmp_path), out)
+    stored = read_table(spark, out, "yearly_prices").select("area_id", "product_name", "ref_year", "dec_price")
+    assert tuples(stored) == [(1, "gas", 2014, 1.5), (2, "gas", 2014, 1.5)]
