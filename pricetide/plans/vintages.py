@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.operators.skew import join_on
+from pricetide.operators.series import LENGTH, so_far
+from pricetide.operators.skew import fan_out
 from pricetide.plans.dataset import (
     OfficialLabels,
     baskets_side_by_side,
@@ -18,12 +19,22 @@ from pricetide.plans.dataset import (
 )
 from pricetide.plans.forecasts import next_month
 from pricetide.plans.index_series import preferred_row
-from pricetide.plans.market import economy_prices, latest_closes, monthly_closes, parse_quotes
+from pricetide.plans.market import (
+    FEED_COLUMNS,
+    FEED_MONTH,
+    latest_closes,
+    monthly_closes,
+    parse_quotes,
+    prices_side_by_side,
+    subscriptions,
+)
 from pricetide.plans.study import Study
-from pricetide.runtime import checkpoint
+from pricetide.runtime import checkpoint, tasks_for
+from pricetide.sources.tables import MONTHLY_VALUES
 
 CUTOFF = "cutoff_date"
 _VINTAGE_KEYS = ("economy_id", CUTOFF)
+_ECONOMY_MONTH = ("economy_id", "month_start")
 
 
 @dataclass(frozen=True)
@@ -39,30 +50,58 @@ class Cutoffs:
         first = F.greatest(next_month_start, F.lit(self.first_cutoff.replace(day=1)))
         return rows.withColumn(CUTOFF, first).where(F.col(CUTOFF) <= self._last())
 
-    def from_then_on(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for its own ``cutoff_date`` and all later ones."""
-        return rows.withColumn(CUTOFF, F.explode(F.sequence(CUTOFF, self._last(), F.expr("interval 1 month"))))
+    def with_span(self, versions: DataFrame, name: str) -> DataFrame:
+        """Turn the ``cutoff_date`` of each version of a month into the cut-offs ``<name>_from`` and ``<name>_to``."""
+        replaced = F.lead(CUTOFF).over(Window.partitionBy(*_ECONOMY_MONTH).orderBy(CUTOFF))
+        last = F.coalesce(F.add_months(replaced, -1), self._last())
+        return versions.withColumn(f"{name}_to", last).withColumnRenamed(CUTOFF, f"{name}_from")
 
     def _last(self) -> Column:
         return F.add_months(F.lit(self.first_cutoff.replace(day=1)), self.cutoff_count - 1)
 
 
+def _at_each_change(arrivals: DataFrame) -> DataFrame:
+    """Repeat each row for its own ``cutoff_date`` and for the later ones that bring news of its economy and month."""
+    changes = F.collect_set(CUTOFF).over(Window.partitionBy(*_ECONOMY_MONTH))
+    from_then_on = F.filter("changes", lambda cutoff: cutoff >= F.col(CUTOFF))
+    return arrivals.withColumn("changes", changes).withColumn(CUTOFF, F.explode(from_then_on)).drop("changes")
+
+
+def _price_versions(quotes: DataFrame, economies: DataFrame, cutoffs: Cutoffs) -> DataFrame:
+    """Each economy's prices side by side by month, at the cut-offs where one of them changes."""
+    arrived = monthly_closes(parse_quotes(cutoffs.first_after(quotes, "received_at"), CUTOFF), ["feed_id", CUTOFF])
+    close = F.struct("close_date", "quote_id", "close_price")
+    is_news = close == F.max(close).over(so_far(Window.partitionBy(*FEED_MONTH).orderBy(CUTOFF)))
+    news = arrived.withColumn("is_news", is_news).where("is_news").drop("is_news")
+    delivered = _at_each_change(fan_out(subscriptions(economies), news, "feed_id"))
+    closes = latest_closes(delivered, [*_VINTAGE_KEYS, "price_name", "feed_id"])
+    return prices_side_by_side(closes, _VINTAGE_KEYS, "price_name", {name: name for name in FEED_COLUMNS})
+
+
+def _at_each_cutoff(versions: DataFrame) -> DataFrame:
+    """Repeat each pair of an index and a price version for the cut-offs at which both stand, in its economy's task."""
+    first, last = F.greatest("index_from", "price_from"), F.least("index_to", "price_to")
+    versions = checkpoint(versions.where(first <= last))
+    row_count = versions.agg(F.sum(F.months_between(last, first) + 1).cast("long")).first()[0] or 0
+    placed = versions.repartition(tasks_for(versions.sparkSession, row_count), "economy_id")
+    repeated = placed.withColumn(CUTOFF, F.explode(F.sequence(first, last, F.expr("interval 1 month"))))
+    return repeated.select(*_VINTAGE_KEYS, "month_start", *MONTHLY_VALUES)
+
+
 def tables_as_released(
     facts: DataFrame, quotes: DataFrame, economies: DataFrame, cutoffs: Cutoffs, labels: OfficialLabels
 ) -> DataFrame:
     """Per economy and ``cutoff_date``: the official modelling table of the rows that had arrived before it.
 
-    The raw rows are read once, and reduced to one per month and first cut-off before they are repeated for later ones.
+    Few months change from one cut-off to the next, so only their versions are joined, stored and shuffled. The result
+    is partitioned by economy, and work on its tables needs no further shuffle.
     """
     releases = cutoffs.first_after(headline_rows(facts, labels), "released_at")
     values = [value.alias(name) for name, value in preferred_row(F.col("row_id")).items()]
     preferred = releases.groupBy(*_VINTAGE_KEYS, "group_name", "month_start").agg(*values)
-    indices = baskets_side_by_side(cutoffs.from_then_on(preferred), _VINTAGE_KEYS)
-
-    feed_keys = ["feed_id", CUTOFF]
-    new_closes = monthly_closes(parse_quotes(cutoffs.first_after(quotes, "received_at"), CUTOFF), feed_keys)
-    closes = latest_closes(cutoffs.from_then_on(new_closes), feed_keys)
-    return modelling_table(indices, economy_prices(closes, economies, also_by=[CUTOFF]), _VINTAGE_KEYS)
+    indices = cutoffs.with_span(baskets_side_by_side(_at_each_change(preferred), _VINTAGE_KEYS), "index")
+    prices = cutoffs.with_span(_price_versions(quotes, economies, cutoffs), "price")
+    return modelling_table(indices, prices, _VINTAGE_KEYS, lay_out=_at_each_cutoff)
 
 
 def forecasts_as_released(vintages: DataFrame, final: DataFrame, study: Study) -> DataFrame:
@@ -70,11 +109,11 @@ def forecasts_as_released(vintages: DataFrame, final: DataFrame, study: Study) -
 
     ``actual`` is that month's label in the ``final`` table, and the only thing that later arrivals can change.
     """
-    study, monthly = replace(study, keys=_VINTAGE_KEYS), checkpoint(with_year_and_month(vintages))
-    rows = checkpoint(study.feature_rows(monthly))
-    forecasts = next_month(rows, study, study.model("ridge").learner, carry=[study.label])
+    study, monthly = replace(study, keys=_VINTAGE_KEYS), with_year_and_month(vintages)
+    rows = study.feature_rows(monthly, in_place=True).withColumn("feature_rows", F.col(LENGTH))
+    forecasts = next_month(rows, study, study.model("ridge").learner, [study.label, "feature_rows"], in_place=True)
     outcomes = final.select("economy_id", "month_start", study.label).toDF("economy_id", "forecast_month", "actual")
-    judged = join_on(study.readiness(monthly, rows), forecasts, study.keys, "left")
+    judged = study.with_verdicts(monthly, forecasts)
     return judged.join(outcomes, ["economy_id", "forecast_month"], "left").select(
         *study.keys,
         F.col("row_count").alias("known_rows"),
