@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,23 +13,55 @@ from pricetide.functions.metrics import mae, rmse
 from pricetide.functions.numbers import null_count
 from pricetide.operators.columns import drop_incomplete, stacked
 from pricetide.operators.quality import with_month, with_valid_month
-from pricetide.plans.index_series import INDEX_KEYS, keep_preferred
+from pricetide.plans.index_series import INDEX_KEYS, INDEX_SERIES, keep_preferred
+from pricetide.runtime import tasks_for
 from pricetide.sources.upsert_table import UpsertTable, by_hash
 from pricetide.streaming.sink import start_updates
 
 # Each naive model, and how many calendar months back it takes its prediction from.
 NAIVE_LAGS = {"naive": 1, "seasonal_naive": 12}
 
+_RELEASE_COLUMNS = ("ref_year", "month_code", "row_id", "index_value", "inflation")
+
 
 def releases_table(spark: SparkSession, output_dir: str) -> UpsertTable:
     """The preferred row of each series and month, with the number of ``rows_seen`` for it."""
     return UpsertTable(spark, f"{output_dir}/releases", [*INDEX_KEYS, "month_start"])
 
 
+def _merged_releases(facts: DataFrame, table: UpsertTable, batch: int) -> DataFrame:
+    """The rows of ``table`` that one batch adds or changes, from its ``facts`` and the table as it was before it."""
+    dated = with_valid_month(facts).select(*table.keys, "row_id", "index_value", "inflation")
+    rows_by_month = dict(dated.groupBy("month_start").count().collect())
+    arrived = INDEX_SERIES.measured(dated).route(
+        dated,
+        short=lambda rows: rows.withColumn("new_rows", F.lit(1)),
+        long=lambda rows: keep_preferred(rows, F.count("*").alias("new_rows")),
+    )
+    rows, row_count = arrived.withColumn("rows_seen", F.lit(0)), sum(rows_by_month.values())
+    if batch:
+        # A replaced row is never preferred and never counts more rows, so the versions need no merging beforehand.
+        stored = replace(table, keys=()).read(batch - 1).where(F.col("month_start").isin(*rows_by_month))
+        rows, row_count = rows.unionByName(stored.withColumn("new_rows", F.lit(0))), row_count + stored.count()
+    placed = rows.repartition(tasks_for(table.spark, row_count), *INDEX_KEYS)
+    new_rows = F.sum("new_rows")
+    merged = keep_preferred(placed, (F.max("rows_seen") + new_rows).alias("rows_seen"), (new_rows > 0).alias("is_new"))
+    # In month order, later batches can skip the parts of a file that hold none of their months.
+    return merged.where("is_new").drop("is_new").sortWithinPartitions("month_start")
+
+
 def start_releases(facts: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
-    """Keep :func:`releases_table` current. An estimate gives way to a row with a rate and never replaces one."""
-    preferred = keep_preferred(with_valid_month(facts), F.count("*").alias("rows_seen"))
-    return start_updates(preferred, output_dir, releases_table(facts.sparkSession, output_dir).upsert, interval)
+    """Keep :func:`releases_table` current. An estimate gives way to a row with a rate and never replaces one.
+
+    Each batch is merged with the stored rows of its months. No month ever closes, so streaming state would be a
+    second copy of the whole table.
+    """
+
+    def store(arrived: DataFrame, batch: int) -> None:
+        table = releases_table(arrived.sparkSession, output_dir)
+        table.upsert(_merged_releases(arrived, table, batch), batch)
+
+    return start_updates(facts.select(*INDEX_KEYS, *_RELEASE_COLUMNS), output_dir, store, interval)
 
 
 def quarantine_table(spark: SparkSession, output_dir: str) -> UpsertTable:
