@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.runtime import checkpoint, task_count
+from pricetide.runtime import checkpoint, task_count, tasks_for
 
 HOT_KEY_ROWS_SETTING = "spark.pricetide.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -35,6 +35,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.expr(f"{key_hash} in ({', '.join(f'{row.key_hash}L' for row in heaviest)})") if heaviest else None
 
 
+def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Partition about ``row_count`` rows by ``keys``, into tasks whose size does not grow with the table."""
+    return rows.repartition(tasks_for(rows.sparkSession, row_count), *keys)
+
+
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
     """Compute a narrow summary once and count it. Only a small one is marked for broadcast; a larger is shuffled."""
     summary = checkpoint(summary)

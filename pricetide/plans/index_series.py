@@ -12,6 +12,7 @@ from pricetide.functions.numbers import percent_change
 from pricetide.functions.windows import change_over
 from pricetide.operators.quality import values_differ, with_valid_month
 from pricetide.operators.series import Series
+from pricetide.operators.skew import spread
 
 INDEX_KEYS = ("economy_id", "state_name", "sector", "group_name", "subgroup")
 INDEX_SERIES = Series(INDEX_KEYS)
@@ -58,7 +59,8 @@ def monthly_rows_by_series(facts: DataFrame) -> DataFrame:
     bounded = INDEX_SERIES.measured(facts).route(dated, short=lambda rows: rows, long=keep_preferred)
     by_preference = Window.partitionBy(*INDEX_KEYS).orderBy(*INDEX_SERIES.ordering, F.isnull("inflation"), "row_id")
     is_repeat = F.lag("month_start").over(by_preference).eqNullSafe(F.col("month_start"))
-    return bounded.withColumn("is_repeat", is_repeat).where(~F.col("is_repeat")).drop("is_repeat")
+    placed = spread(bounded, INDEX_KEYS, facts.count())
+    return placed.withColumn("is_repeat", is_repeat).where(~F.col("is_repeat")).drop("is_repeat")
 
 
 def repeated_months(facts: DataFrame) -> DataFrame:
