@@ -19,3 +19,7 @@ def _assert_sized_by_rows(spark, input_dir, job, sql):
 
 def test_interpolation_is_sized_by_rows(spark, dirty_dir):
     _assert_sized_by_rows(spark, dirty_dir, index_series.interpolate_inflation, index_series_sql.INTERPOLATED_RATES)
+
+
+def test_carrying_levels_is_sized_by_rows(spark, dirty_dir):
+    _assert_sized_by_rows(spark, dirty_dir, index_series.fill_index_levels, index_series_sql.CARRIED_LEVELS)
