@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricetide.functions.text import parse_number, parse_whole_number
 from pricetide.operators.columns import ddl, require_columns
 from pricetide.operators.skew import broadcast_if_small
-from pricetide.runtime import checkpoint
+from pricetide.runtime import checkpoint, task_count
 from pricetide.sources.csv_tables import DIALECT
 from pricetide.sources.tables import MONTH_PRICE_COLUMNS, SCHEMAS
 
@@ -101,25 +101,33 @@ def _owner_id(file: Column, kind: str) -> Column:
     return F.coalesce(name.try_cast("long"), F.xxhash64(name))
 
 
-def _read_lines(spark: SparkSession, folder: str, fields: list[str], **options: str) -> DataFrame:
-    """The records of all files in a folder, headers included, as ``file``, ``row_id`` and an array of ``cells``."""
-    reader = spark.read.schema(ddl(dict.fromkeys(fields, "string"))).options(multiLine=True, **DIALECT, **options)
-    return reader.csv(folder, recursiveFileLookup=True).select(
+def _read_lines(spark: SparkSession, folder: str, width: int) -> DataFrame:
+    """The records of all files in a folder, headers included, as ``file``, ``row_id`` and ``width`` ``cells``.
+
+    The reader takes a record of another length for corrupt and hands over its whole text. The column ``width`` then
+    has enough fields for it; a comma within a field only adds a spare one.
+    """
+    fields = [f"field_{at}" for at in range(width)]
+    reader = spark.read.schema(ddl(dict.fromkeys([*fields, "whole"], "string"))).options(multiLine=True, **DIALECT)
+    return reader.csv(folder, recursiveFileLookup=True, columnNameOfCorruptRecord="whole").select(
         F.col("_metadata.file_path").alias("file"),
         F.monotonically_increasing_id().alias("row_id"),
         F.array(*fields).alias("cells"),
+        (F.regexp_count("whole", F.lit(",")) + 1).alias("width"),
     )
 
 
-def _widest_header(spark: SparkSession, folder: str) -> int:
-    """Enough fields for the header of every file in a folder. A comma within a title only adds a spare one.
+def _lines_and_files(spark: SparkSession, folder: str, width: int) -> tuple[DataFrame, DataFrame]:
+    """All lines of a folder, and each file's ``header`` and ``header_id``. Only a wider header costs a second read.
 
-    Asked for one field, the reader takes any longer record for corrupt and hands over its whole text.
+    Spark gives a task only a few dozen files, however small, and every later step would inherit that many tasks.
     """
-    lines = _read_lines(spark, folder, ["first", "whole"], columnNameOfCorruptRecord="whole")
-    commas = F.regexp_count(F.col("cells")[1], F.lit(","))
-    headers = lines.groupBy("file").agg(F.min_by(commas, "row_id").alias("commas"))
-    return (headers.agg(F.max("commas")).first()[0] or 0) + 1
+    lines = checkpoint(_read_lines(spark, folder, width).coalesce(task_count(spark, per_core=4)))
+    first_line = F.min_by("cells", "row_id").alias("header"), F.min_by("width", "row_id").alias("width")
+    files = checkpoint(lines.groupBy("file").agg(F.min("row_id").alias("header_id"), *first_line))
+    if (widest := files.agg(F.max("width")).first()[0] or 0) > width:
+        return _lines_and_files(spark, folder, widest)
+    return lines.drop("width"), files.drop("width")
 
 
 def read_records(spark: SparkSession, root: str, kind: str) -> DataFrame:
@@ -127,12 +135,10 @@ def read_records(spark: SparkSession, root: str, kind: str) -> DataFrame:
 
     Each file has its own header, so columns may differ in order from file to file. Row ids ascend within a file.
     """
-    headers, folder = SHEETS[kind].headers, f"{root}/{kind}"
-    lines = checkpoint(_read_lines(spark, folder, [f"field_{at}" for at in range(_widest_header(spark, folder))]))
-    header = F.min_by("cells", "row_id").alias("header")
+    headers = SHEETS[kind].headers
+    lines, files = _lines_and_files(spark, f"{root}/{kind}", len(headers))
     places = F.array(*[F.array_position("header", title) - 1 for title in headers.values()]).cast("array<int>")
-    files = lines.groupBy("file").agg(F.min("row_id").alias("header_id"), header)
-    files = checkpoint(files.withColumn("places", places))
+    files = files.withColumn("places", places)
 
     needed = [title for name, title in headers.items() if name not in OPTIONAL_COLUMNS]
     for faulty in files.where(F.size(F.array_except(F.lit(needed), "header")) > 0).head(1):
