@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +40,23 @@ def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     return rows.repartition(tasks_for(rows.sparkSession, row_count), *keys)
 
 
+def aggregate_spread(
+    rows: DataFrame,
+    keys: Sequence[str],
+    row_count: int,
+    is_hot: Column | None,
+    aggregate: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply an ``aggregate`` of small groups, which include ``keys``, to rows that are :func:`spread` first.
+
+    Aggregating before the shuffle would hold nearly a whole file in memory and save little. Only the rows that
+    ``is_hot`` marks, which must be whole groups, still take that way.
+    """
+    if is_hot is None:
+        return aggregate(spread(rows, keys, row_count))
+    return aggregate(spread(rows.where(~is_hot), keys, row_count)).unionByName(aggregate(rows.where(is_hot)))
+
+
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
     """Compute a narrow summary once and count it. Only a small one is marked for broadcast; a larger is shuffled."""
     summary = checkpoint(summary)

@@ -12,7 +12,7 @@ from pricetide.functions.numbers import percent_change
 from pricetide.functions.windows import change_over
 from pricetide.operators.quality import values_differ, with_valid_month
 from pricetide.operators.series import Series
-from pricetide.operators.skew import spread
+from pricetide.operators.skew import aggregate_spread, spread
 
 INDEX_KEYS = ("economy_id", "state_name", "sector", "group_name", "subgroup")
 INDEX_SERIES = Series(INDEX_KEYS)
@@ -65,12 +65,16 @@ def monthly_rows_by_series(facts: DataFrame) -> DataFrame:
 
 def repeated_months(facts: DataFrame) -> DataFrame:
     """The months that a series holds more than once, and whether their rows disagree."""
-    months = with_valid_month(facts).groupBy(*INDEX_KEYS, "month_start")
-    return months.agg(
-        (F.count("*") - 1).alias("extra_rows"),
-        F.count("inflation").alias("rows_with_inflation"),
-        (values_differ("index_value") | values_differ("inflation")).alias("is_conflicting"),
-    ).where(F.col("extra_rows") > 0)
+
+    def repeats(dated: DataFrame) -> DataFrame:
+        return dated.groupBy(*INDEX_KEYS, "month_start").agg(
+            (F.count("*") - 1).alias("extra_rows"),
+            F.count("inflation").alias("rows_with_inflation"),
+            (values_differ("index_value") | values_differ("inflation")).alias("is_conflicting"),
+        )
+
+    is_hot = INDEX_SERIES.measured(facts).is_long
+    return aggregate_spread(with_valid_month(facts), INDEX_KEYS, facts.count(), is_hot, repeats).where("extra_rows > 0")
 
 
 def basket_means(facts: DataFrame) -> DataFrame:

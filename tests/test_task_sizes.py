@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+
 from pricetide.jobs import index_series, index_series_sql
 from pricetide.runtime import TASK_ROWS_SETTING
 from tests import made_up
-from tests.support import assert_same_rows, run_sql, setting
+from tests.support import assert_same_rows, hot_above, run_sql, setting
 
 TASK_ROWS = 100
 
@@ -23,3 +25,9 @@ def test_interpolation_is_sized_by_rows(spark, dirty_dir):
 
 def test_carrying_levels_is_sized_by_rows(spark, dirty_dir):
     _assert_sized_by_rows(spark, dirty_dir, index_series.fill_index_levels, index_series_sql.CARRIED_LEVELS)
+
+
+@pytest.mark.parametrize("threshold", [200, 100_000])
+def test_finding_repeats_is_sized_by_rows(spark, dirty_dir, threshold):
+    with hot_above(spark, threshold):
+        _assert_sized_by_rows(spark, dirty_dir, index_series.duplicate_months, index_series_sql.DUPLICATE_MONTHS)
