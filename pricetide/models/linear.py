@@ -11,6 +11,7 @@ from pricetide.models.learner import CONVERGED, Learner, Parameters, centre_and_
 
 # Directions this much weaker than the strongest are floating-point noise on an exact dependence.
 DEPENDENCE_TOLERANCE = 1e-10
+_CLEAR_MARGIN = 100
 _SLOPE_TOLERANCE = 1e-9
 _TWIN_TOLERANCE = 1e-12
 _MAX_STEPS = 10_000
@@ -39,12 +40,11 @@ def penalized_weights(
     if l1 == 0:
         return np.linalg.solve(gram, moment), True
     weights = np.zeros_like(moment) if start is None else start * is_eligible
-    signs = np.sign(weights)
+    signs, least_slope = np.sign(weights), l1 + _SLOPE_TOLERANCE * np.abs(moment).max()
     for _ in range(_MAX_STEPS):
-        active = np.flatnonzero(signs)
-        goal = np.zeros_like(weights)
-        goal[active] = np.linalg.solve(gram[active][:, active], moment[active] - l1 * signs[active])
-        crossing = np.flatnonzero(goal * signs < 0)
+        (active,), goal = signs.nonzero(), np.zeros(len(weights))
+        goal[active] = np.linalg.solve(gram.take(active, 0).take(active, 1), (moment - l1 * signs)[active])
+        (crossing,) = (goal * signs < 0).nonzero()
         if crossing.size:
             shares = weights[crossing] / (weights[crossing] - goal[crossing])
             weights += shares.min() * (goal - weights)
@@ -54,12 +54,32 @@ def penalized_weights(
         weights = goal
         slopes = np.where((signs == 0) & is_eligible, moment - gram @ weights, 0)
         steepest = np.abs(slopes).argmax()
-        if not abs(slopes[steepest]) > l1 + _SLOPE_TOLERANCE * np.abs(moment).max():
+        if not abs(slopes[steepest]) > least_slope:
             return weights, True
         signs[steepest] = np.sign(slopes[steepest])
     return weights, False
 
 
+def _dependent_directions(scaled: np.ndarray) -> np.ndarray:
+    """As columns, the directions in which weights change no prediction."""
+    _, strengths, directions = np.linalg.svd(scaled, full_matrices=False)
+    return directions[strengths <= DEPENDENCE_TOLERANCE * strengths[0]].T
+
+
+def _least_norm_weights(scaled: np.ndarray, target: np.ndarray, dependent: np.ndarray) -> np.ndarray | None:
+    """The least-squares weights of least norm; None unless clearly just the given directions are ``dependent``."""
+    strength, dependent = np.linalg.norm(scaled), np.linalg.qr(dependent)[0]
+    noise = DEPENDENCE_TOLERANCE * strength
+    if not np.linalg.norm(scaled @ dependent) < noise / _CLEAR_MARGIN:
+        return None
+    targets = np.concatenate([target, np.zeros(dependent.shape[1])])
+    factor = np.linalg.qr(np.column_stack([np.vstack([scaled, strength * dependent.T]), targets]), "r")[:-1]
+    if not np.abs(factor.diagonal()).min() > noise:
+        return None
+    inverse = np.linalg.inv(factor[:, :-1])
+    return inverse @ factor[:, -1] if np.linalg.norm(inverse) * noise * _CLEAR_MARGIN**2 < 1 else None
+
+
 class LinearLearner(Learner):
     """A learner whose parameters are ``centre``, ``scale``, ``weights`` and ``intercept``."""
 
@@ -82,6 +102,26 @@ class LeastSquares(LinearLearner):
             weights = np.linalg.lstsq(scaled, y - intercept, rcond=DEPENDENCE_TOLERANCE)[0]
         return {"centre": centre, "scale": scale, "weights": weights, "intercept": intercept}
 
+    def fit_prefixes(self, x: np.ndarray, y: np.ndarray, sizes: Sequence[int]) -> list[Parameters]:
+        # One triangular factor takes in the rows as they come. Its first row gives the means, and the rest is centred.
+        # Dependences between features seldom change, so they are searched for again only when they no longer hold.
+        values = np.column_stack([x, y])[: sizes[-1]]
+        offsets = np.column_stack([np.ones(len(values)), values - values[0]])
+        factor, dependent, fits = offsets[:0], np.zeros((x.shape[1], 0)), []
+        for size, part in zip(sizes, np.split(offsets, sizes[:-1])):
+            factor, weights = np.linalg.qr(np.vstack([factor, part]), "r"), None
+            mean, variance = values[0] + factor[0, 1:] / factor[0, 0], np.square(factor[1:, 1:]).sum(axis=0) / size
+            if fits and size >= offsets.shape[1] and np.isfinite(variance).all() and variance[:-1].any():
+                scale = scale_of(mean, variance)[:-1] if self.standardize else np.ones(x.shape[1])
+                scaled, target = factor[1:, 1:-1] / scale, factor[1:, -1]
+                if (weights := _least_norm_weights(scaled, target, dependent * scale[:, None])) is None:
+                    dependent = _dependent_directions(scaled) / scale[:, None]
+            if weights is None:
+                fits.append(self.fit(x[:size], y[:size]))
+            else:
+                fits.append({"centre": mean[:-1], "scale": scale, "weights": weights, "intercept": mean[-1]})
+        return fits
+
 
 @dataclass(frozen=True)
 class ElasticNet(LinearLearner):

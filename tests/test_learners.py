@@ -114,6 +114,24 @@ def test_a_constant_label_is_predicted_exactly(name):
         assert set(learner.predict(learner.fit(features, np.full(len(features), 0.3)), x)) == {0.3}
 
 
+@pytest.mark.parametrize("standardize", [True, False])
+def test_least_squares_refits_reuse_dependences_until_they_end(monkeypatch, standardize):
+    (x, y), learner, sizes = _sample(), LeastSquares(standardize), list(range(40, 70))
+    x = np.column_stack([x, x[:, :3].mean(axis=1), np.full(len(x), 0.1), np.arange(len(x)) > 55])
+    expected = [learner.fit(x[:size], y[:size]) for size in sizes]
+    lstsq, solved = np.linalg.lstsq, []
+
+    def recording(*arguments, **options):
+        solved.append(arguments)
+        return lstsq(*arguments, **options)
+
+    monkeypatch.setattr(np.linalg, "lstsq", recording)
+    for shared, alone in zip(learner.fit_prefixes(x, y, sizes), expected, strict=True):
+        for name, values in alone.items():
+            np.testing.assert_allclose(shared[name], values, rtol=0, atol=1e-11)
+    assert len(solved) <= 3
+
+
 def test_least_squares_gives_nan_where_the_arithmetic_overflows():
     (x, y), learner = _sample(), LeastSquares(standardize=False)
     x[1:3, 0] = 1.7e308
