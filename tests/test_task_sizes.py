@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pricetide.jobs import index_series, index_series_sql
+from pricetide.jobs import datasets, datasets_sql, index_series, index_series_sql
 from pricetide.runtime import TASK_ROWS_SETTING
 from tests import made_up
 from tests.support import assert_same_rows, hot_above, run_sql, setting
@@ -31,3 +31,11 @@ def test_carrying_levels_is_sized_by_rows(spark, dirty_dir):
 def test_finding_repeats_is_sized_by_rows(spark, dirty_dir, threshold):
     with hot_above(spark, threshold):
         _assert_sized_by_rows(spark, dirty_dir, index_series.duplicate_months, index_series_sql.DUPLICATE_MONTHS)
+
+
+@pytest.mark.parametrize("threshold", [200, 100_000])
+def test_state_tables_are_filled_in_several_tasks(spark, dirty_dir, tmp_path, threshold):
+    with hot_above(spark, threshold), setting(spark, TASK_ROWS_SETTING, 30):
+        result = datasets.build_state_datasets(spark, dirty_dir, str(tmp_path))
+    assert len({file.name.split("-")[1] for file in tmp_path.rglob("part-*.parquet")}) > 2
+    assert_same_rows(result, run_sql(datasets_sql.STATE_DATASETS, dirty_dir))
