@@ -24,17 +24,19 @@ def _with_anchors(rows: DataFrame, series: Series, columns: Sequence[str]) -> Da
     cells = {cell: f"{name}_at" for name in columns for cell in (name, f"{name}_at")}
     kept = [f"`{name}`" for name in (*rows.columns, POSITION)]
 
-    def nearest_within(partition: str) -> dict[str, str]:
+    def nearest_within(partition: str, forward: str = POSITION) -> dict[str, str]:
         return {
             f"`_{side}_{cell}`": f"last(`{cell}`, true) over "
-            f"(partition by {partition} order by {POSITION} {order} rows unbounded preceding)"
-            for side, (order, _) in _SIDES.items()
+            f"(partition by {partition} order by {order} rows unbounded preceding)"
+            for side, order in zip(_SIDES, (forward, f"{POSITION} desc"))
             for cell in cells
         }
 
     def by_window(part: DataFrame) -> DataFrame:
         placed = part.withColumn(POSITION, F.row_number().over(series.window)).selectExpr("*", *places)
-        anchors = nearest_within(", ".join(f"`{key}`" for key in series.keys))
+        # The rows already lie in the series' order. Asking for it by position would sort and hold them once more.
+        as_sorted = ", ".join(f"`{name}` asc nulls last" for name in series.order)
+        anchors = nearest_within(", ".join(f"`{key}`" for key in series.keys), as_sorted)
         return placed.selectExpr(*kept, *[f"{anchor} as {name}" for name, anchor in anchors.items()])
 
     def by_block(part: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,10 @@ MAX_BROADCAST_ROWS = 100_000
 
 _SALT = "_salt"
 
+# Up to this many partitions, a shuffle streams its rows to disk. For more, each task first sorts all that it has read.
+_STREAMED_PARTITIONS_SETTING = "spark.shuffle.sort.bypassMergeThreshold"
+_MAX_TASK_STRETCH = 10
+
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task should be given."""
@@ -36,8 +41,16 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
-    """Partition about ``row_count`` rows by ``keys``, into tasks whose size does not grow with the table."""
-    return rows.repartition(tasks_for(rows.sparkSession, row_count), *keys)
+    """Partition about ``row_count`` rows by ``keys``, into tasks of a bounded size.
+
+    A split of a well compressed file holds many times the rows of such a task. So rather than have the scan sort
+    them in memory, tasks take up to ten times their usual rows.
+    """
+    spark = rows.sparkSession
+    tasks = tasks_for(spark, row_count)
+    streamed = int(spark.sparkContext.getConf().get(_STREAMED_PARTITIONS_SETTING, "200"))
+    least = tasks_for(spark, math.ceil(row_count / _MAX_TASK_STRETCH))
+    return rows.repartition(min(tasks, streamed) if least <= streamed else tasks, *keys)
 
 
 def aggregate_spread(

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from pricetide.jobs import datasets, datasets_sql, index_series, index_series_sql
 from pricetide.runtime import TASK_ROWS_SETTING
 from tests import made_up
-from tests.support import assert_same_rows, hot_above, run_sql, setting
+from tests.support import assert_same_rows, hot_above, plan_of, run_sql, setting
 
 TASK_ROWS = 100
 
@@ -27,6 +29,20 @@ def test_carrying_levels_is_sized_by_rows(spark, dirty_dir):
     _assert_sized_by_rows(spark, dirty_dir, index_series.fill_index_levels, index_series_sql.CARRIED_LEVELS)
 
 
+def test_carrying_levels_stretches_its_tasks_before_the_scan_has_to_sort(spark, dirty_dir):
+    def shuffle(task_rows: int) -> int:
+        with setting(spark, TASK_ROWS_SETTING, task_rows):
+            plan = plan_of(index_series.fill_index_levels(spark, dirty_dir))
+        return int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1])
+
+    assert shuffle(task_rows=5) == shuffle(task_rows=2) == 200
+    assert shuffle(task_rows=1) == len(made_up.cpi_facts())
+
+
+def test_carrying_levels_sorts_once_in_each_direction(spark, dirty_dir):
+    assert plan_of(index_series.fill_index_levels(spark, dirty_dir)).count("Sort [") == 2
+
+
 @pytest.mark.parametrize("threshold", [200, 100_000])
 def test_finding_repeats_is_sized_by_rows(spark, dirty_dir, threshold):
     with hot_above(spark, threshold):
