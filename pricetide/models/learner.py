@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import numpy as np
 
@@ -58,6 +59,25 @@ def centre_and_scale(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return centre, scale_of(centre, offsets.var(axis=0))
 
 
+def prefix_moments(values: np.ndarray, sizes: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The means and population covariances of the leading rows, for each of the ascending ``sizes``.
+
+    Running sums serve all prefixes. Taken around the first row, they are exactly zero for a constant column.
+    """
+    offsets, counts = values[: sizes[-1]] - values[0], np.array(sizes)
+    means = offsets.cumsum(axis=0)[counts - 1] / counts[:, None]
+    parts = [offsets[start:end] for start, end in pairwise([0, *sizes])]
+    products = np.array(list(accumulate(part.T @ part for part in parts)))
+    return values[0] + means, products / counts[:, None, None] - means[:, :, None] * means[:, None, :]
+
+
+def prefix_variances(values: np.ndarray, sizes: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The means of :func:`prefix_moments` with just the variances."""
+    offsets, counts = values[: sizes[-1]] - values[0], np.array(sizes)
+    means, squares = (terms.cumsum(axis=0)[counts - 1] / counts[:, None] for terms in (offsets, np.square(offsets)))
+    return values[0] + means, squares - np.square(means)
+
+
 @dataclass(frozen=True)
 class Repeat(Learner):
     """Predicts its one feature unchanged. On a lag of the label, that is a naive forecast."""

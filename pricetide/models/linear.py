@@ -7,7 +7,15 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from pricetide.models.learner import CONVERGED, Learner, Parameters, centre_and_scale, scale_of
+from pricetide.models.learner import (
+    CONVERGED,
+    Learner,
+    Parameters,
+    centre_and_scale,
+    prefix_moments,
+    prefix_variances,
+    scale_of,
+)
 
 # Directions this much weaker than the strongest are floating-point noise on an exact dependence.
 DEPENDENCE_TOLERANCE = 1e-10
@@ -16,11 +24,21 @@ _SLOPE_TOLERANCE = 1e-9
 _TWIN_TOLERANCE = 1e-12
 _MAX_STEPS = 10_000
 
+# Normal equations lose as many digits as their condition number has.
+_MAX_CONDITION = 1e5
+
 
 def _has_earlier_twin(gram: np.ndarray) -> np.ndarray:
     """Which features coincide with an earlier one, up to sign and rounding error."""
-    mean_square = (gram.diagonal() + gram.diagonal()[:, None]) / 2
-    return np.triu(np.abs(gram) >= mean_square * (1 - _TWIN_TOLERANCE), 1).any(axis=0)
+    squares = gram.diagonal(0, -2, -1)
+    mean_square = (squares[..., None, :] + squares[..., None]) / 2
+    return np.triu(np.abs(gram) >= mean_square * (1 - _TWIN_TOLERANCE), 1).any(axis=-2)
+
+
+def _standardized(mean: np.ndarray, covariance: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features' scale, Gram matrix and moment with the label, which is in last place; for one fit or a stack."""
+    scale = scale_of(mean, covariance.diagonal(0, -2, -1))[..., :-1]
+    return scale, covariance[..., :-1, :-1] / scale[..., None, :] / scale[..., None], covariance[..., :-1, -1] / scale
 
 
 def penalized_weights(
@@ -34,11 +52,27 @@ def penalized_weights(
 
     Without ``l2``, coinciding features could share a weight in any way. The first of them then takes it all.
     """
-    is_eligible = ~_has_earlier_twin(gram) if l1 and not l2 else True
+    return _penalized_path(gram[None], moment[None], np.array([l1]), np.array([l2]), start)[0]
+
+
+def _penalized_path(
+    grams: np.ndarray, moments: np.ndarray, l1: np.ndarray, l2: np.ndarray, start: np.ndarray | None = None
+) -> list[tuple[np.ndarray, bool]]:
+    """:func:`penalized_weights` for a stack of similar problems. Each search starts where the one before ended."""
     # A trace of ridge keeps the system solvable while linearly dependent features are in it together.
-    gram = gram + np.eye(len(moment)) * max(l2, 1e-13)
-    if l1 == 0:
-        return np.linalg.solve(gram, moment), True
+    systems, path = grams + np.eye(moments.shape[1]) * np.maximum(l2, 1e-13)[:, None, None], []
+    if not l1.any():
+        return [(weights, True) for weights in np.linalg.solve(systems, moments[..., None])[..., 0]]
+    is_eligible, is_lasso = np.full(moments.shape, True), (l1 != 0) & (l2 == 0)
+    is_eligible[is_lasso] = ~_has_earlier_twin(grams[is_lasso])
+    for problem in zip(systems, moments, l1, is_eligible):
+        path.append(_search_signs(*problem, start=path[-1][0] if path else start))
+    return path
+
+
+def _search_signs(
+    gram: np.ndarray, moment: np.ndarray, l1: float, is_eligible: np.ndarray, start: np.ndarray | None
+) -> tuple[np.ndarray, bool]:
     weights = np.zeros_like(moment) if start is None else start * is_eligible
     signs, least_slope = np.sign(weights), l1 + _SLOPE_TOLERANCE * np.abs(moment).max()
     for _ in range(_MAX_STEPS):
@@ -60,24 +94,27 @@ def penalized_weights(
     return weights, False
 
 
-def _dependent_directions(scaled: np.ndarray) -> np.ndarray:
-    """As columns, the directions in which weights change no prediction."""
-    _, strengths, directions = np.linalg.svd(scaled, full_matrices=False)
-    return directions[strengths <= DEPENDENCE_TOLERANCE * strengths[0]].T
-
+def _least_norm_path(
+    scaled: np.ndarray, y: np.ndarray, sizes: np.ndarray, rescaling: np.ndarray, noise: np.ndarray
+) -> Sequence[np.ndarray]:
+    """The least-squares weights of least norm, for as many of the prefixes as clearly keep the first one's dependences.
 
-def _least_norm_weights(scaled: np.ndarray, target: np.ndarray, dependent: np.ndarray) -> np.ndarray | None:
-    """The least-squares weights of least norm; None unless clearly just the given directions are ``dependent``."""
-    strength, dependent = np.linalg.norm(scaled), np.linalg.qr(dependent)[0]
-    noise = DEPENDENCE_TOLERANCE * strength
-    if not np.linalg.norm(scaled @ dependent) < noise / _CLEAR_MARGIN:
-        return None
-    targets = np.concatenate([target, np.zeros(dependent.shape[1])])
-    factor = np.linalg.qr(np.column_stack([np.vstack([scaled, strength * dependent.T]), targets]), "r")[:-1]
-    if not np.abs(factor.diagonal()).min() > noise:
-        return None
-    inverse = np.linalg.inv(factor[:, :-1])
-    return inverse @ factor[:, -1] if np.linalg.norm(inverse) * noise * _CLEAR_MARGIN**2 < 1 else None
+    ``scaled`` is centred and scaled for the first prefix, and ``rescaling`` turns it to each prefix's own scale, in
+    which directions weaker than its ``noise`` are dependent. All are solved in the basis that makes the first
+    orthonormal, where further rows leave the normal equations well conditioned.
+    """
+    _, strengths, directions = np.linalg.svd(scaled[: sizes[0]], full_matrices=False)
+    rank = np.count_nonzero(strengths > DEPENDENCE_TOLERANCE * strengths[0])
+    basis, dependent = directions[:rank].T / strengths[:rank], directions[rank:].T
+    condition, drift = (np.square(scaled @ part).sum(axis=1).cumsum()[sizes - 1] for part in (basis, dependent))
+    stay_dependent = np.sqrt(drift) * rescaling.max(axis=1) < noise / _CLEAR_MARGIN
+    stay_independent = strengths[rank - 1] * rescaling.min(axis=1) > noise * _CLEAR_MARGIN**2
+    if not (count := np.cumprod(stay_dependent & stay_independent & (condition < _MAX_CONDITION)).sum()):
+        return []
+    _, covariances = prefix_moments(np.column_stack([scaled @ basis, y]), sizes[:count])
+    weights = basis @ np.linalg.solve(covariances[:, :-1, :-1], covariances[:, :-1, -1:]) / rescaling[:count, :, None]
+    idle = np.linalg.qr(dependent / rescaling[:count, :, None])[0]
+    return (weights - idle @ (idle.swapaxes(1, 2) @ weights))[..., 0]
 
 
 class LinearLearner(Learner):
@@ -103,23 +140,19 @@ class LeastSquares(LinearLearner):
         return {"centre": centre, "scale": scale, "weights": weights, "intercept": intercept}
 
     def fit_prefixes(self, x: np.ndarray, y: np.ndarray, sizes: Sequence[int]) -> list[Parameters]:
-        # One triangular factor takes in the rows as they come. Its first row gives the means, and the rest is centred.
         # Dependences between features seldom change, so they are searched for again only when they no longer hold.
-        values = np.column_stack([x, y])[: sizes[-1]]
-        offsets = np.column_stack([np.ones(len(values)), values - values[0]])
-        factor, dependent, fits = offsets[:0], np.zeros((x.shape[1], 0)), []
-        for size, part in zip(sizes, np.split(offsets, sizes[:-1])):
-            factor, weights = np.linalg.qr(np.vstack([factor, part]), "r"), None
-            mean, variance = values[0] + factor[0, 1:] / factor[0, 0], np.square(factor[1:, 1:]).sum(axis=0) / size
-            if fits and size >= offsets.shape[1] and np.isfinite(variance).all() and variance[:-1].any():
-                scale = scale_of(mean, variance)[:-1] if self.standardize else np.ones(x.shape[1])
-                scaled, target = factor[1:, 1:-1] / scale, factor[1:, -1]
-                if (weights := _least_norm_weights(scaled, target, dependent * scale[:, None])) is None:
-                    dependent = _dependent_directions(scaled) / scale[:, None]
-            if weights is None:
-                fits.append(self.fit(x[:size], y[:size]))
-            else:
-                fits.append({"centre": mean[:-1], "scale": scale, "weights": weights, "intercept": mean[-1]})
+        (means, variances), counts, fits = prefix_variances(np.column_stack([x, y]), sizes), np.array(sizes), []
+        scales = (scale_of(means, variances) if self.standardize else np.ones_like(means))[:, :-1]
+        noise = DEPENDENCE_TOLERANCE * np.sqrt(counts * (variances[:, :-1] / np.square(scales)).sum(axis=1))
+        noise[~np.isfinite(variances).all(axis=1)] = np.nan
+        while (at := len(fits)) < len(sizes):
+            if len(sizes) > 1 and sizes[at] > x.shape[1] and noise[at] > 0:
+                scaled = (x - means[at, :-1]) / scales[at]
+                path = _least_norm_path(scaled, y, counts[at:], scales[at] / scales[at:], noise[at:])
+                for weights, mean, scale in zip(path, means[at:], scales[at:]):
+                    fits.append({"centre": mean[:-1], "scale": scale, "weights": weights, "intercept": mean[-1]})
+            if len(fits) == at:
+                fits.append(self.fit(x[: sizes[at]], y[: sizes[at]]))
         return fits
 
 
@@ -138,23 +171,19 @@ class ElasticNet(LinearLearner):
         return self.fit_prefixes(x, y, [len(y)])[0]
 
     def fit_prefixes(self, x: np.ndarray, y: np.ndarray, sizes: Sequence[int]) -> list[Parameters]:
-        # Running sums serve all prefixes. Taken around the first row, they are exactly zero for a constant column.
-        values, counts = np.column_stack([x, y])[: sizes[-1]], np.array(sizes)
-        offsets = values - values[0]
-        means = offsets.cumsum(axis=0)[counts - 1] / counts[:, None]
-        products = np.cumsum([part.T @ part for part in np.split(offsets, sizes[:-1])], axis=0)
-        covariances = products / counts[:, None, None] - means[:, :, None] * means[:, None, :]
-        fits: list[Parameters] = []
-        for size, mean, covariance in zip(sizes, values[0] + means, covariances):
-            fits.append(self.fit_moments(size, mean, covariance, start=fits[-1]["weights"] if fits else None))
-        return fits
+        means, covariances = prefix_moments(np.column_stack([x, y]), sizes)
+        scales, grams, moments = _standardized(means, covariances)
+        path = _penalized_path(grams, moments, *np.transpose([self.penalties(size) for size in sizes]))
+        return [
+            {"centre": mean[:-1], "scale": scale, "weights": weights, "intercept": mean[-1], CONVERGED: converged}
+            for mean, scale, (weights, converged) in zip(means, scales, path)
+        ]
 
     def fit_moments(
         self, row_count: int, mean: np.ndarray, covariance: np.ndarray, start: np.ndarray | None = None
     ) -> Parameters:
         """Fit from the means and population covariances of the features and, in last place, the label."""
-        scale = scale_of(mean, covariance.diagonal())[:-1]
-        gram, moment = covariance[:-1, :-1] / scale / scale[:, None], covariance[:-1, -1] / scale
+        scale, gram, moment = _standardized(mean, covariance)
         weights, converged = penalized_weights(gram, moment, *self.penalties(row_count), start)
         return {"centre": mean[:-1], "scale": scale, "weights": weights, "intercept": mean[-1], CONVERGED: converged}
 

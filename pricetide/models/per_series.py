@@ -101,9 +101,10 @@ def predict(
     def fit_and_predict(series: pa.Table) -> pa.Table:
         series = series.sort_by(POSITION)
         y, train_rows = matrix(series, [label, TRAIN_ROWS]).T
+        x = {features: matrix(series, features) for features in {features for _, features in fitted}}
         result = series.select(list(passed))
         for number, (learner, features) in enumerate(fitted):
-            predicted, problems = _predict_splits(learner, matrix(series, features), y, train_rows)
+            predicted, problems = _predict_splits(learner, x[features], y, train_rows)
             result = result.append_column(f"_fit_{number}", predicted).append_column(f"_problem_{number}", problems)
         return result.filter(series[TRAIN_ROWS].is_valid())
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from pricetide.models.learner import CONVERGED, Learner, Parameters, centre_and_scale
+from pricetide.models.learner import CONVERGED, Learner, Parameters, centre_and_scale, prefix_variances, scale_of
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -29,11 +30,15 @@ class NearestNeighbors(Learner):
     def fit(self, x: np.ndarray, y: np.ndarray) -> Parameters:
         return {"scale": centre_and_scale(x)[1], "rows": x, "labels": y}
 
+    def fit_prefixes(self, x: np.ndarray, y: np.ndarray, sizes: Sequence[int]) -> list[Parameters]:
+        scales = scale_of(*prefix_variances(x, sizes))
+        return [{"scale": scale, "rows": x[:size], "labels": y[:size]} for size, scale in zip(sizes, scales)]
+
     def predict(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
         inverse_variance = parameters["scale"] ** -2.0
         all_distances = np.sqrt([np.einsum("jk,k->j", (parameters["rows"] - row) ** 2, inverse_variance) for row in x])
         nearest = np.argsort(all_distances, axis=1, kind="stable")[:, : self.neighbors]
-        distances, labels = np.take_along_axis(all_distances, nearest, axis=1), parameters["labels"][nearest]
+        distances, labels = all_distances[np.arange(len(x))[:, None], nearest], parameters["labels"][nearest]
         is_match = distances == 0
         weights = np.where(is_match[:, :1], is_match, 1 / np.where(is_match, 1, distances))
         # Averaging offsets from the nearest label returns equal labels exactly.

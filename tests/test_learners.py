@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pytest
 
@@ -132,6 +134,22 @@ def test_least_squares_refits_reuse_dependences_until_they_end(monkeypatch, stan
     assert len(solved) <= 3
 
 
+@pytest.mark.parametrize("name", ["linear", "ridge"])
+def test_the_refits_of_a_series_are_solved_together(monkeypatch, name):
+    (x, y), learner, sizes, calls = _sample(156, 36), LEARNERS[name], list(range(128, 156)), []
+    x = np.column_stack([x.cumsum(axis=0), x[:, :3].cumsum(axis=0).mean(axis=1)])
+    expected = [learner.fit(x[:size], y[:size])["weights"] for size in sizes]
+
+    def recording(solver, *arguments, **options):
+        calls.append(solver)
+        return solver(*arguments, **options)
+
+    for solver in ("inv", "lstsq", "qr", "solve", "svd"):
+        monkeypatch.setattr(np.linalg, solver, partial(recording, getattr(np.linalg, solver)))
+    np.testing.assert_allclose([fit["weights"] for fit in learner.fit_prefixes(x, y, sizes)], expected, atol=1e-10)
+    assert len(calls) <= 3
+
+
 def test_least_squares_gives_nan_where_the_arithmetic_overflows():
     (x, y), learner = _sample(), LeastSquares(standardize=False)
     x[1:3, 0] = 1.7e308
