@@ -224,3 +224,12 @@ def test_a_restart_reuses_the_finished_stages(spark, sample_dir, tmp_path, monke
 def test_nothing_to_model_is_no_error(spark, dirty_dir, empty_dir):
     assert training.compare_models(spark, empty_dir).collect() == []
     assert {row.status for row in training.rebuild_and_compare(spark, dirty_dir).collect()} == {"gap"}
+
+
+def test_many_series_are_backtested_in_tasks_of_about_one(spark, tmp_path):
+    count = 20 * spark.sparkContext.defaultParallelism
+    rows = [row for series_id in range(count) for row in made_up.sound_series(series_id)]
+    training.compare_models(spark, made_up.write_table(tmp_path, "monthly_series", rows), f"{tmp_path}/out", ["ridge"])
+    placed = spark.read.parquet(f"{tmp_path}/out/backtest").select("series_id", F.input_file_name().alias("file"))
+    series_per_task = placed.distinct().toPandas().groupby("file").size()
+    assert series_per_task.sum() == count and series_per_task.mean() < 2
